@@ -19,6 +19,10 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def _nulls_first(row: tuple) -> list:
+    return [(value is not None, value) for value in row]
+
+
 def _comparable(table: pa.Table) -> tuple[list[tuple[str, str]], list[tuple]]:
     """Column names with types, and sorted rows. Instants become microseconds, whatever zone they are shown in."""
     types = ["timestamp" if pa.types.is_timestamp(kind) else str(kind) for kind in table.schema.types]
@@ -26,7 +30,7 @@ def _comparable(table: pa.Table) -> tuple[list[tuple[str, str]], list[tuple]]:
         (column.cast(pa.int64()) if kind == "timestamp" else column).to_pylist()
         for column, kind in zip(table.columns, types)
     ]
-    rows = sorted(zip(*columns), key=lambda row: [(value is not None, value) for value in row])
+    rows = sorted(zip(*columns), key=_nulls_first)
     return list(zip(table.column_names, types)), rows
 
 
@@ -42,3 +46,9 @@ def assert_same_as_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert actual_columns == expected_columns, (actual_columns, expected_columns)
     differing = [(ours, theirs) for ours, theirs in zip(actual, expected) if not all(map(_agree, ours, theirs))]
     assert len(actual) == len(expected) and not differing, (len(actual), len(expected), differing[:3])
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """Sorted tuples of some columns, or of all, with instants in UTC."""
+    table = (result.select(*columns) if columns else result).toArrow()
+    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_nulls_first)

@@ -1,0 +1,288 @@
+"""Page-view analytics on Spark: one command for each job."""
+
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from viewtally import schemas
+from viewtally.functions.payloads import decode, valid
+from viewtally.functions.text import dated_folder
+from viewtally.functions.times import SECOND_MS
+from viewtally.jobs import archive as archive_jobs
+from viewtally.jobs import export
+from viewtally.jobs.backfill import backfill_late_windows, rebuild_days
+from viewtally.jobs.raw_compaction import TARGET_BYTES, compact_lines
+from viewtally.operators.event_time import DEFAULT_POLICY, LatenessPolicy
+from viewtally.operators.topic_health import committed_positions
+from viewtally.plans.index import named_queries
+from viewtally.session import build_session
+from viewtally.sources.datasets import stream_files
+from viewtally.sources.generated import VIEWS_PER_SECOND, generated_stream
+from viewtally.sources.raw_archive import FILE_PREFIX, RawArchive
+from viewtally.sources.topics import LATE_TOPIC, VIEW_TOPIC, Topic, open_topic
+from viewtally.sources.warehouse import LAYOUTS, Warehouse
+from viewtally.streaming.archiving import ArchiveJob, PublishJob
+from viewtally.streaming.counting import CountJob, FinalCountJob
+from viewtally.streaming.frequent import FrequentPagesJob
+from viewtally.streaming.job import DEFAULT_INTERVAL, StreamJob
+from viewtally.streaming.sessions import SessionJob
+from viewtally.streaming.silence import SilenceJob
+from viewtally.streaming.updates import HourlyTotalsJob, UpdateMergeJob
+from viewtally.streaming.watermarked import DistinctCountJob, LiveCountJob, SlidingCountJob
+
+LIVE_JOBS = {
+    job.name: job for job in (LiveCountJob, SlidingCountJob, DistinctCountJob, SessionJob, SilenceJob, FrequentPagesJob)
+}
+
+Option = Callable[[ArgumentParser], object]
+_COMMANDS: list[tuple[Callable[[SparkSession, Namespace], None], Sequence[Option]]] = []
+
+
+def option(*names: str, **details) -> Option:
+    return lambda parser: parser.add_argument(*names, **details)
+
+
+def command(*options: Option):
+    """Register a function as a command. Its name and docstring become the command's name and help."""
+
+    def register(run):
+        _COMMANDS.append((run, options))
+        return run
+
+    return register
+
+
+def setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
+def seconds(text: str) -> int:
+    return int(text) * SECOND_MS
+
+
+def _duration(flag: str, policy_field: str, meaning: str) -> Option:
+    default = getattr(DEFAULT_POLICY, policy_field)
+    text = f"{meaning} (default: {default // SECOND_MS})"
+    return option(flag, dest=policy_field, type=seconds, default=default, metavar="SECONDS", help=text)
+
+
+def _day(flag: str, meaning: str) -> Option:
+    return option(flag, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD", help=meaning)
+
+
+ADDRESS = "kafka://host:port, or a folder with one subfolder per topic"
+WAREHOUSE = option("--warehouse", required=True, help="path of the tables")
+RAW_PATH = option("--raw-path", required=True, help="root of the raw JSON-lines files")
+FILE_NAMES = option("--file-prefix", default=FILE_PREFIX, help="how raw files begin (default: %(default)s)")
+CLIENT = option("--client-setting", type=setting, action="append", default=[], metavar="NAME=VALUE", help="for Kafka")
+TOPIC = option("--topic", default=VIEW_TOPIC, help="the topic of views (default: %(default)s)")
+LATE = option("--late-topic", default=LATE_TOPIC, help="the topic of too-late views (default: %(default)s)")
+SOURCE = (option("--source", required=True, help=ADDRESS), TOPIC, CLIENT)
+STRICT = option("--strict", action="store_true", help="stop at an invalid message instead of quarantining it")
+WINDOW = _duration("--window", "window_length_ms", "length of a window")
+DAYS = (_day("--first-day", "first UTC day"), _day("--last-day", "last UTC day, included"))
+PUBLISHED_TABLE = option("table", choices=export.PUBLISHED_COLUMNS)
+TRIGGER = (
+    option("--interval", default=DEFAULT_INTERVAL, help="time between checkpoints (default: %(default)s)"),
+    option("--until-caught-up", action="store_true", help="stop once the input is read, instead of waiting for more"),
+)
+STREAM = (WAREHOUSE, option("--checkpoint", help="path of the checkpoint (default: in the warehouse)"), *TRIGGER)
+
+
+def _topic(spark: SparkSession, args: Namespace, address: str, name: str) -> Topic:
+    return open_topic(spark, address, name, dict(args.client_setting))
+
+
+def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
+    job.start(stream, None if args.until_caught_up else args.interval).awaitTermination()
+
+
+def _views_to_publish(parser: ArgumentParser) -> None:
+    choice = parser.add_mutually_exclusive_group(required=True)
+    choice.add_argument("--views", help="folder of Parquet files with user_id, postcode, webpage and event_ms")
+    choice.add_argument(
+        "--generate", type=int, nargs="?", const=VIEWS_PER_SECOND, metavar="PER_SECOND", help="publish made-up views"
+    )
+
+
+@command(
+    _views_to_publish,
+    option("--destination", required=True, help=ADDRESS),
+    option("--checkpoint", required=True, help="path of the checkpoint"),
+    TOPIC,
+    CLIENT,
+    *TRIGGER,
+)
+def publish(spark: SparkSession, args: Namespace) -> None:
+    """Publish views to the topic as JSON messages."""
+    views = stream_files(spark, args.views, schemas.DECODED_RECORD) if args.views else generated_stream(spark, args.generate)
+    _run(PublishJob(_topic(spark, args, args.destination, args.topic), args.checkpoint), views, args)
+
+
+@command(
+    *SOURCE,
+    *STREAM,
+    RAW_PATH,
+    FILE_NAMES,
+    STRICT,
+    option("--resume-from", metavar="PATH", help="Parquet table of committed offsets to start at"),
+    option("--group", default=ArchiveJob.name, help="whose offsets to resume from (default: %(default)s)"),
+    option("--partition-count", type=int, default=0, help="lets Kafka seek to the offsets rather than read up to them"),
+)
+def archive(spark: SparkSession, args: Namespace) -> None:
+    """Archive the topic as raw JSON-lines files and as a typed table."""
+    positions = committed_positions(spark.read.parquet(args.resume_from), args.group) if args.resume_from else None
+    raw = RawArchive(spark, args.raw_path, args.file_prefix)
+    job = ArchiveJob(Warehouse(spark, args.warehouse), raw, args.strict, positions, args.checkpoint)
+    starts = {partition: job.start_positions.get(partition) for partition in range(args.partition_count)}
+    _run(job, _topic(spark, args, args.source, args.topic).stream(starts), args)
+
+
+@command(
+    *SOURCE,
+    *STREAM,
+    option("--late-destination", help=f"{ADDRESS} (default: the source)"),
+    LATE,
+    STRICT,
+    WINDOW,
+    _duration("--out-of-order", "out_of_order_ms", "wait after a window's end before publishing it"),
+    _duration("--allowed-lateness", "allowed_lateness_ms", "how much longer a published count is refined"),
+    option("--slowest-of", type=int, nargs="+", metavar="PARTITION", help="let the slowest of these set event time"),
+    option("--final-only", action="store_true", help="append each count once it is final, instead of upserting"),
+)
+def count(spark: SparkSession, args: Namespace) -> None:
+    """Count views per postcode and window, and divert those that come too late."""
+    job = (FinalCountJob if args.final_only else CountJob)(
+        Warehouse(spark, args.warehouse),
+        _topic(spark, args, args.late_destination or args.source, args.late_topic),
+        policy=LatenessPolicy(args.window_length_ms, args.out_of_order_ms, args.allowed_lateness_ms),
+        strict=args.strict,
+        partitions=args.slowest_of,
+        checkpoint=args.checkpoint,
+    )
+    _run(job, _topic(spark, args, args.source, args.topic).stream(), args)
+
+
+@command(option("--late-source", required=True, help=ADDRESS), LATE, CLIENT, WAREHOUSE, WINDOW)
+def backfill(spark: SparkSession, args: Namespace) -> None:
+    """Recount from the archive the windows that lost views to lateness."""
+    late_records = _topic(spark, args, args.late_source, args.late_topic).read()
+    backfill_late_windows(Warehouse(spark, args.warehouse), late_records, args.window_length_ms)
+
+
+@command(option("job", choices=LIVE_JOBS), *SOURCE, *STREAM)
+def live(spark: SparkSession, args: Namespace) -> None:
+    """Keep another live view of the topic's valid messages."""
+    job = LIVE_JOBS[args.job](Warehouse(spark, args.warehouse), checkpoint=args.checkpoint)
+    _run(job, valid(decode(_topic(spark, args, args.source, args.topic).stream())), args)
+
+
+@command(
+    option("--updates", required=True, help="folder in which Parquet files of count updates arrive"),
+    option("--hourly-totals", action="store_true", help="also keep totals per postcode and hour"),
+    *STREAM,
+)
+def merge_updates(spark: SparkSession, args: Namespace) -> None:
+    """Apply a stream of upserts to the count table."""
+    job = (HourlyTotalsJob if args.hourly_totals else UpdateMergeJob)(Warehouse(spark, args.warehouse), args.checkpoint)
+    _run(job, stream_files(spark, args.updates, schemas.COUNT_UPDATE), args)
+
+
+@command(WAREHOUSE, *DAYS, WINDOW)
+def rebuild_counts(spark: SparkSession, args: Namespace) -> None:
+    """Replace whole days of the count table by a recount from the archive."""
+    rebuild_days(Warehouse(spark, args.warehouse), args.first_day, args.last_day, args.window_length_ms)
+
+
+@command(WAREHOUSE, RAW_PATH)
+def rebuild_archive(spark: SparkSession, args: Namespace) -> None:
+    """Replace the typed archive by the valid lines of the raw files."""
+    archive_jobs.rebuild_from_raw(Warehouse(spark, args.warehouse), RawArchive(spark, args.raw_path).lines())
+
+
+@command(WAREHOUSE, RAW_PATH)
+def repair_archive(spark: SparkSession, args: Namespace) -> None:
+    """Restore from the raw files the views that the typed archive has lost."""
+    restored = archive_jobs.restore_lost_views(Warehouse(spark, args.warehouse), RawArchive(spark, args.raw_path).lines())
+    print(f"restored {restored.count()} views")
+
+
+@command(
+    RAW_PATH,
+    option("--target-path", required=True, help="root of the compacted files"),
+    _day("--before", "compact the folders before this day, which must be complete"),
+    option("--target-bytes", type=int, default=TARGET_BYTES, help="size of a file (default: %(default)s)"),
+    FILE_NAMES,
+)
+def compact_raw(spark: SparkSession, args: Namespace) -> None:
+    """Copy the raw files of past days into a few large files each."""
+    lines = RawArchive(spark, args.raw_path).lines().where(F.col("folder") < dated_folder(F.lit(args.before)))
+    written = compact_lines(lines, RawArchive(spark, args.target_path, args.file_prefix), args.target_bytes)
+    written.orderBy(F.desc("folder")).show(truncate=False)
+
+
+@command(WAREHOUSE, _day("--before", "compact the days before this one"))
+def compact_archive(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite past days of the typed archive as a few large files each."""
+    print(f"compacted {len(archive_jobs.compact_days(Warehouse(spark, args.warehouse), args.before))} days")
+
+
+@command(WAREHOUSE, _day("--first-kept-day", "earlier days are reduced to totals per postcode"))
+def expire_archive(spark: SparkSession, args: Namespace) -> None:
+    """Drop old days from the typed archive, keeping their daily totals."""
+    archive_jobs.expire_days(Warehouse(spark, args.warehouse), args.first_kept_day)
+
+
+@command(WAREHOUSE)
+def unused_folders(spark: SparkSession, args: Namespace) -> None:
+    """List the data folders that no table uses, for your own clean-up."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for name in LAYOUTS:
+        for folder in warehouse[name].unused_folders():
+            print(folder)
+
+
+@command(PUBLISHED_TABLE, WAREHOUSE, option("--catalog", required=True, help="name of a Spark catalog"), *DAYS)
+def export_table(spark: SparkSession, args: Namespace) -> None:
+    """Copy days of a table into an Iceberg catalog."""
+    export.export_days(Warehouse(spark, args.warehouse), args.table, args.catalog, args.first_day, args.last_day)
+
+
+@command(PUBLISHED_TABLE, WAREHOUSE, option("--from-table", required=True, help="full name of a catalog table"))
+def import_table(spark: SparkSession, args: Namespace) -> None:
+    """Start a table from the rows of a catalog table."""
+    export.import_table(Warehouse(spark, args.warehouse), args.table, spark.table(args.from_table))
+
+
+@command(
+    option("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s"),
+    option("--data-dir", required=True, help="folder with the input tables as NAME.parquet"),
+    option("--output", help="new folder for the result as Parquet (default: show the first rows)"),
+)
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a named query."""
+    result = named_queries()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
+    parser = ArgumentParser(prog="viewtally", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    for run, options in _COMMANDS:
+        own = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        own.set_defaults(run=run)
+        for add_to in options:
+            add_to(own)
+    return parser.parse_args(arguments)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    args = parse_arguments(arguments)
+    args.run(build_session(f"viewtally {args.command}"), args)

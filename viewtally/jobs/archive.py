@@ -65,7 +65,7 @@ def compact_days(warehouse: Warehouse, before: date) -> list[date]:
     The archiving job may go on running meanwhile.
     """
     archive = warehouse.existing("page_view")
-    days = sorted(day for day in archive.crowded_days(folders=2) if day < before)
+    days = sorted(day for day, folders in archive.folders_per_day().items() if folders > 1 and day < before)
     archive.compact(days)
     return days
 

@@ -33,8 +33,7 @@ def backfill_late_windows(warehouse: Warehouse, late_records: DataFrame, window_
         def only_marked(rows: DataFrame) -> DataFrame:
             return rows.join(marked, COUNT_KEY, "left_semi")
 
-        recounted = only_marked(count_views(archive.read(days), window_length_ms))
-        # A correction takes over the stored update_id, so an old update that is delivered again cannot undo it.
+        recounted = only_marked(count_views(archive.read(days), window_length_ms)).selectExpr("*", "true AS recounted")
         stored = counts.read(days, only_marked).selectExpr(*COUNT_KEY, "view_count AS stored_count", "update_id")
         counts.upsert(recounted.join(stored, COUNT_KEY, "left").where("view_count IS DISTINCT FROM stored_count"))
 

@@ -26,5 +26,6 @@ def cluster_rhythms(views: DataFrame, clusters: int = 4, min_views: int = 50, se
     profiles = pin(day_profiles(views, min_views)).withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
         return profiles.selectExpr("postcode", "view_count", "0 AS cluster_id")
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, predictionCol="cluster_id").fit(profiles)
+    # The row solver, unlike the block solver, copes with fewer distinct profiles than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster_id").fit(profiles)
     return model.transform(profiles).select("postcode", "view_count", "cluster_id")

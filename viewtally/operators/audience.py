@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.text import page_of
 from viewtally.functions.times import DAY_MS, period_start, utc_day
 
-# 2**14 registers: at most 8 kB per sketch, and a standard error of 0.8%.
+# 2**14 registers: a byte each, so at most 16 kB per sketch, and a standard error of 0.8%.
 SKETCH_BITS = 14
 
 

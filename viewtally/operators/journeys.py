@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.text import page_of
 from viewtally.functions.times import MINUTE_MS
-from viewtally.operators import scaling
 from viewtally.operators.ordered import with_previous
-from viewtally.operators.scaling import cached, join_lookup, pin
+from viewtally.operators.scaling import cached, join_lookup, pin, size_in_bytes
+from viewtally.session import temporary_settings
 
 VISIT_GAP_MS = 30 * MINUTE_MS
-LINKS_PER_SALT = 1_000_000
+LINKS_PER_TASK = 1_000_000
 _STEPS_PER_CYCLE = 8
 
 
@@ -43,31 +43,45 @@ def rank_pages(views: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be at least 0 and below 1, and the tolerance positive")
-    pages = pin(views.select(page_of("webpage").alias("page")).distinct().withColumn("node", F.monotonically_increasing_id()))
-    links = transitions(views)
-    pages_bytes = scaling.size_in_bytes(pages)
-    for end, node in (("from_page", "node"), ("to_page", "target")):
-        links = join_lookup(links, pages.selectExpr(f"page AS {end}", f"node AS {node}"), [end], lookup_bytes=pages_bytes)
-    links = pin(links.selectExpr("node", "target", f"move_share * {damping}D AS chance"))
-    salts = links.groupBy("node").agg(F.expr(f"count(*) div {LINKS_PER_SALT} + 1 AS salts")).where("salts > 1")
-    state = pin(pages.join(salts, "node", "left").selectExpr("node", "coalesce(salts, 1) AS salts", "0D AS visits", "1D AS walkers"))
-    # A page with very many links has them spread over salts. The link without a chance carries a page's
-    # own columns through a step.
-    salted = (
-        join_lookup(links, salts, ["node"], "left")
-        .selectExpr("node", "pmod(xxhash64(target), coalesce(salts, 1)) AS salt", "target", "chance")
-        .union(pages.selectExpr("node", "0L", "node AS target", "double(NULL)"))
-    )
-    with cached(salted.repartition("node", "salt").sortWithinPartitions("node", "salt")) as steps:
-        error = float("inf") if pages_bytes else 0
+    pages, links = _numbered_graph(views, damping)
+    link_count, most_salts = pages.selectExpr("coalesce(sum(links + 1), 0)", "max(salts)").first()
+    keys = ["node"] if most_salts == 1 else ["node", "salt"]
+    state = pages.selectExpr("node", "salts", "0D AS visits", "1D AS walkers")
+    # Every step has the same size, so one fixed partitioning serves them all and the links never move again.
+    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(link_count // LINKS_PER_TASK + 2)}
+    with temporary_settings(views.sparkSession, fixed_plan), cached(links.repartition(*keys).sortWithinPartitions(*keys)) as placed:
+        error = float("inf") if link_count else 0
         while error > tolerance:
-            state, unfollowed = _walk_one_cycle(state, steps)
+            state, unfollowed = _walk_one_cycle(state, placed, keys)
             error = 2 * unfollowed / (1 - damping)
     scores = state.join(pages, "node").withColumn("all_visits", state.selectExpr("sum(visits + walkers)").scalar())
     return scores.selectExpr("page", "(visits + walkers) / all_visits AS score")
 
 
-def _walk_one_cycle(state: DataFrame, links: DataFrame) -> tuple[DataFrame, float]:
+def _numbered_graph(views: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """The pages, each with a ``node`` number, and the links between these with the ``chance`` of following each.
+
+    A page with very many links has them spread over several ``salts``. Every page also has a link to itself
+    without a chance, which carries its own columns through a step.
+    """
+    moves = pin(count_moves(views))
+    seen = views.select(page_of("webpage").alias("page"), F.lit(None).alias("move_count"))
+    pages = pin(
+        seen.union(moves.select("from_page", "move_count"))
+        .groupBy("page")
+        .agg(F.sum("move_count").alias("leaving"), F.count("move_count").alias("links"))
+        .selectExpr("*", f"links div {LINKS_PER_TASK} + 1 AS salts", "monotonically_increasing_id() AS node")
+    )
+    size = size_in_bytes(pages)
+    moves = join_lookup(moves, pages.withColumnRenamed("page", "from_page"), ["from_page"], lookup_bytes=size)
+    moves = join_lookup(moves, pages.selectExpr("page AS to_page", "node AS target"), ["to_page"], lookup_bytes=size)
+    links = moves.selectExpr(
+        "node", "pmod(xxhash64(target), salts) AS salt", "target", f"{damping}D * move_count / leaving AS chance"
+    )
+    return pages, pin(links.union(pages.selectExpr("node", "0L", "node AS target", "double(NULL)")))
+
+
+def _walk_one_cycle(state: DataFrame, links: DataFrame, keys: list[str]) -> tuple[DataFrame, float]:
     """Take several steps, and return the new state with the walkers left per visit counted.
 
     Walkers that are caught in a closed loop of pages die out slowly. Blending the states after each step so
@@ -79,7 +93,7 @@ def _walk_one_cycle(state: DataFrame, links: DataFrame) -> tuple[DataFrame, floa
         kept = [F.expr(f"max(if(chance IS NULL, {name}, NULL)) AS {name}") for name in walk.columns[1:]]
         walk = (
             walk.selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt")
-            .join(links.hint("merge"), ["node", "salt"])
+            .join(links.hint("merge"), keys)
             .groupBy(F.col("target").alias("node"))
             .agg(*kept, F.expr(f"coalesce(sum(after_{step} * chance), 0D) AS after_{step + 1}"))
         )

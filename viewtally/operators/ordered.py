@@ -4,10 +4,11 @@ The order is cut into consecutive blocks. Each block is scanned on its own, and
 before it add up to, which takes one row per block to work out.
 """
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,27 +22,49 @@ _FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZo
 _COMBINE = {"max": "greatest({}, {})", "min": "least({}, {})", "sum": "coalesce({}, 0) + coalesce({}, 0)"}
 
 
-def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``BLOCK``, a number that rises along ``order`` and cuts it into parts of about equal size.
+class _Cuts:
+    """Rows that cut an order into blocks of about equal size. Each is the last row of its block.
 
-    The cuts come from a sample of bounded size and may fall anywhere, so a hot user, partition or instant
-    is split like everything else. They enter the plan as a constant: a task that is run again puts each row
-    in the same block.
+    They come from a sample of bounded size and may fall anywhere, so a hot user, partition or instant is split
+    like everything else. They enter the plan as constants: a task that is run again puts each row in the same
+    block, which range partitioning does not promise across two reads of the same rows.
     """
-    count = rows.count()
-    wanted = max(count / ROWS_PER_BLOCK, 4 * rows.sparkSession.sparkContext.defaultParallelism)
-    depth = math.ceil(math.log2(min(wanted, MAX_BLOCKS)))
-    keys = rows.select(*order)
-    sample = keys.sample(min(1.0, 2**depth * _SAMPLES_PER_BLOCK / max(count, 1)), seed=0)
-    spaced = F.expr(f"filter(sampled, (key, index) -> (index + 1) % (size(sampled) div {2**depth} + 1) = 0)")
-    sampled = sample.agg(F.sort_array(F.collect_set(F.struct(*order))).alias("sampled"))
-    cuts_text = sampled.select(F.to_json(spaced, _FULL_PRECISION)).first()[0]
-    cuts = F.from_json(F.lit(cuts_text), ArrayType(keys.schema), _FULL_PRECISION)
 
-    def halve(passed, step):
-        return F.when(F.try_element_at(cuts, passed + step) <= F.struct(*order), passed + step).otherwise(passed)
+    def __init__(self, keys: DataFrame):
+        self._schema = keys.schema
+        count = keys.count()
+        blocks = min(max(math.ceil(count / ROWS_PER_BLOCK), 4 * keys.sparkSession.sparkContext.defaultParallelism), MAX_BLOCKS)
+        key = F.struct(*keys.columns)
+        sample = keys.sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / max(count, 1)), seed=0)
+        exact = sample.where(F.from_json(F.to_json(key, _FULL_PRECISION), self._schema, _FULL_PRECISION) == key)
+        spaced = F.expr(f"filter(sampled, (key, index) -> (index + 1) % (size(sampled) div {blocks} + 1) = 0)")
+        sampled = exact.agg(F.sort_array(F.collect_set(key)).alias("sampled"))
+        self._rows = json.loads(sampled.select(F.to_json(spaced, _FULL_PRECISION)).first()[0])
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``BLOCK``, the number of cuts below each row, by a binary search that is unrolled for code generation."""
+        depth = len(self._rows).bit_length()
+        levels = {
+            f"_level_{level}": self._constant(self._rows[2 ** (depth - level - 1) - 1 :: 2 ** (depth - level)])
+            for level in range(depth)
+        }
+        halvings = (
+            f"2 * _half_{level} + if(get({cuts}, _half_{level}) < _key, 1, 0) AS _half_{level + 1}"
+            for level, cuts in enumerate(levels)
+        )
+        searched = rows.withColumns({"_key": F.struct(*self._schema.names), **levels}).selectExpr("*", "0 AS _half_0", *halvings)
+        return searched.selectExpr(*rows.columns, f"_half_{depth} AS {BLOCK}")
+
+    def row_before_block(self) -> Column:
+        return F.get(self._constant(self._rows), F.col(BLOCK) - 1)
+
+    def _constant(self, rows: list[dict]) -> Column:
+        return F.from_json(F.lit(json.dumps(rows)), ArrayType(self._schema), _FULL_PRECISION)
+
 
-    return rows.withColumn(BLOCK, F.aggregate(F.lit([2**level for level in reversed(range(depth))]), F.lit(0), halve))
+def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``BLOCK``, a number that rises along ``order`` and cuts it into parts of about equal size."""
+    return _Cuts(rows.select(*order)).assign(rows)
 
 
 def running(
@@ -80,6 +103,7 @@ def with_previous(rows: DataFrame, repeats: bool = False) -> DataFrame:
 
     If rows may repeat, say so: each is then taken once.
     """
-    blocks = in_blocks(rows, rows.columns)
-    whole_row = f"struct({', '.join(rows.columns)})"
-    return running(blocks.distinct() if repeats else blocks, rows.columns, {"previous": ("max", whole_row)})
+    cuts = _Cuts(rows)
+    within_block = F.lag(F.struct(*rows.columns)).over(Window.partitionBy(BLOCK).orderBy(*rows.columns))
+    blocks = cuts.assign(rows.distinct() if repeats else rows)
+    return blocks.withColumn("previous", F.coalesce(within_block, cuts.row_before_block())).drop(BLOCK)

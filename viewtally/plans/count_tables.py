@@ -21,6 +21,10 @@ FIRST_REBUILT_DAY = date(2024, 12, 20)
 LAST_REBUILT_DAY = date(2024, 12, 24)
 
 
+def _replay_updates(spark: SparkSession, data_dir: str, job: UpdateMergeJob) -> None:
+    replay_in_order(load(spark, data_dir, "count_updates"), job, instant="commit_time", min_pieces=3)
+
+
 def minute_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views per postcode and minute over the whole archive, regardless of when they arrived."""
     return count_views(load(spark, data_dir, "page_view"))
@@ -46,7 +50,7 @@ def count_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace.holding(spark, data_dir, "postcode_view_count")
     counts = workspace["postcode_view_count"]
     starting_keys = counts.read().selectExpr(*COUNT_KEY, "true AS was_stored")
-    replay_in_order(load(spark, data_dir, "count_updates"), UpdateMergeJob(workspace.reopened()), instant="commit_time")
+    _replay_updates(spark, data_dir, UpdateMergeJob(workspace.reopened()))
     origin = "CASE WHEN update_id IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END AS origin"
     return counts.read().join(starting_keys, COUNT_KEY, "left").selectExpr(*COUNT_COLUMNS, origin)
 
@@ -62,7 +66,7 @@ FROM {sql.COUNTS} AS stored FULL JOIN ({UPSERT_LATEST_COUNTS_SQL}) AS latest USI
 def hourly_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly totals kept downstream of the update stream, without counting a refined minute twice."""
     job = HourlyTotalsJob(Workspace.holding(spark, data_dir, "postcode_view_count"))
-    replay_in_order(load(spark, data_dir, "count_updates"), job, instant="commit_time")
+    _replay_updates(spark, data_dir, job)
     return job.hours.read().drop("hour_day")
 
 

@@ -18,7 +18,7 @@ def event_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the decoded feed as JSON messages, and read the topic back."""
     workspace = Workspace(spark)
     topic = workspace.topic(VIEW_TOPIC)
-    PublishJob(workspace, topic).drain(load_stream(spark, data_dir, "view_feed"))
+    PublishJob(topic, workspace.checkpoint("publish")).drain(load_stream(spark, data_dir, "view_feed"))
     return topic.read().select("payload")
 
 
@@ -72,7 +72,7 @@ def raw_jsonl_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every message in dated JSON-lines files, and read their lines back."""
     workspace = Workspace(spark)
     raw = workspace.raw_archive()
-    RawCopyJob(workspace, raw).drain(load_stream(spark, data_dir, "view_topic"))
+    RawCopyJob(raw, workspace.checkpoint("raw-copy")).drain(load_stream(spark, data_dir, "view_topic"))
     return raw.lines().select("folder", "line")
 
 

@@ -62,7 +62,7 @@ def valid(records: str) -> str:
 
 def windowed(views: str) -> str:
     return f"""(
-    SELECT *, {floor_to("epoch_ms(arrival_time)", 60000)} AS batch_ms,
+    SELECT *, epoch_ms({minute("arrival_time")}) AS batch_ms,
            {floor_to("event_ms", 60000)} + 60000 AS end_ms,
            epoch_ms({floor_to("event_ms", 60000)}) AS window_start
     FROM {views})"""

@@ -40,19 +40,21 @@ class Layout:
     """How a table is stored.
 
     ``day`` names the partition column and the timestamp column whose UTC date it holds. With a ``key``,
-    which must determine the day, the last write per key wins; ``newest_by`` names an optional column that
-    outranks the order of writes. A row that matches ``deleted_when`` removes its key.
+    which must determine the day, the last write per key wins; ``newest_by`` names optional columns that
+    outrank the order of writes. A row that matches ``deleted_when`` removes its key.
     """
 
     schema: str
     day: tuple[str, str] | None = None
     key: Sequence[str] = ()
-    newest_by: str | None = None
+    newest_by: Sequence[str] = ()
     deleted_when: str | None = None
 
     @property
-    def types(self) -> dict[str, str]:
-        return dict(column.split() for column in self.schema.split(","))
+    def stored_columns(self) -> list[tuple[str, str]]:
+        """The name and type of each column in the files."""
+        own = [tuple(column.split()) for column in self.schema.split(",")]
+        return [*own, (_WRITTEN_IN, "bigint")] if self.key else own
 
 
 @dataclass(frozen=True)
@@ -99,9 +101,12 @@ class Table:
         """The stored days from ``first`` to ``last``, both included."""
         return sorted(day for day in set(map(_day_of, self.folders())) if first <= day <= last)
 
-    def crowded_days(self, folders: int = CROWDED_FOLDERS) -> list[date | None]:
-        """The days that are spread over at least so many folders. A table without days has one, ``None``."""
-        return [day for day, count in Counter(map(_day_of, self.folders())).items() if count >= folders]
+    def folders_per_day(self) -> Counter[date | None]:
+        """How many folders each day is spread over. A table without days has just one, ``None``."""
+        return Counter(map(_day_of, self.folders()))
+
+    def crowded_days(self) -> list[date | None]:
+        return [day for day, folders in self.folders_per_day().items() if folders >= CROWDED_FOLDERS]
 
     def read(self, days: Iterable[date] | None = None, narrow: Transform | None = None) -> DataFrame:
         """The current rows of the given days, or of the whole table.
@@ -113,9 +118,7 @@ class Table:
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some folders as they were written, superseded ones included."""
-        schema = self.layout.schema
-        if self.layout.key:
-            schema += f", {_WRITTEN_IN} bigint"
+        schema = ", ".join(map(" ".join, self.layout.stored_columns))
         if self.layout.day:
             schema += f", {self.layout.day[0]} date"
         if not folders:
@@ -152,12 +155,9 @@ class Table:
     def stage(self, rows: DataFrame) -> list[str]:
         """Write rows to new folders and return these. No reader sees them before ``commit``."""
         layout, version = self.layout, self._head().version + 1
-        defaults = {_WRITTEN_IN: version, layout.newest_by: "NULL"}
-        given = set(rows.columns)
-        types = layout.types | ({_WRITTEN_IN: "bigint"} if layout.key else {})
-        rows = rows.selectExpr(
-            *(f"CAST({name if name in given else defaults.get(name, name)} AS {kind}) AS {name}" for name, kind in types.items())
-        )
+        absent = dict.fromkeys(layout.newest_by, "NULL") | {_WRITTEN_IN: version}
+        values = absent | {name: name for name in rows.columns}
+        rows = rows.selectExpr(*(f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in layout.stored_columns))
         day_column = layout.day[:1] if layout.day else ()
         if layout.day:
             rows = rows.withColumn(layout.day[0], utc_day(layout.day[1]))
@@ -223,7 +223,7 @@ class Table:
         rewritten = {folder for folder in folders if layout.key and writes[_day_of(folder)] > 1}
         rows = rows_of([folder for folder in folders if folder not in rewritten])
         if rewritten:
-            order = f"struct({layout.newest_by}, {_WRITTEN_IN})" if layout.newest_by else _WRITTEN_IN
+            order = f"struct({', '.join(layout.newest_by)}, {_WRITTEN_IN})" if layout.newest_by else _WRITTEN_IN
             newest = [F.expr(f"max_by({name}, {order}) AS {name}") for name in rows.columns if name not in layout.key]
             rows = rows.unionByName(rows_of(sorted(rewritten)).groupBy(*layout.key).agg(*newest))
         return rows.where(f"NOT ({layout.deleted_when})") if layout.deleted_when else rows

@@ -11,7 +11,7 @@ DATABASE = "pageviews"
 _WINDOW_DAY = ("window_day", "window_start")
 _COMMIT_DAY = ("commit_day", "commit_time")
 _VIEWS = Layout(schemas.VIEW, day=("event_day", "event_time"))
-_COUNTS = Layout(f"{schemas.COUNT}, update_id bigint", _WINDOW_DAY, COUNT_KEY, newest_by="update_id")
+_COUNTS = Layout(schemas.COUNT, _WINDOW_DAY, COUNT_KEY)
 _QUARANTINE = Layout(f"{schemas.TOPIC_RECORD}, reason string", ("arrival_day", "arrival_time"), POSITION)
 
 LAYOUTS = {
@@ -19,7 +19,13 @@ LAYOUTS = {
     "distinct_page_view": Layout(f"{schemas.VIEW}, copies bigint", _VIEWS.day),
     "expired_day_total": Layout("event_day date, postcode string, view_count bigint"),
     "daily_user_sketch": Layout("postcode string, day_start timestamp, users binary", ("event_day", "day_start")),
-    "postcode_view_count": _COUNTS,
+    # A recount outranks the update that it corrects, even if that is delivered again, but not a newer one.
+    "postcode_view_count": Layout(
+        f"{schemas.COUNT}, update_id bigint, recounted boolean",
+        _WINDOW_DAY,
+        COUNT_KEY,
+        newest_by=["update_id", "recounted"],
+    ),
     "live_view_count": _COUNTS,
     "distinct_view_count": _COUNTS,
     "final_view_count": Layout(f"{schemas.COUNT}, closed_in timestamp", ("closing_day", "closed_in")),

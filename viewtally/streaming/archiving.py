@@ -14,16 +14,14 @@ from viewtally.sources.raw_archive import RawArchive, lines_of_records
 from viewtally.sources.storage import BatchId
 from viewtally.sources.topics import Topic
 from viewtally.sources.warehouse import Warehouse
-from viewtally.streaming.job import StreamJob
+from viewtally.streaming.job import StreamJob, WarehouseJob
 
 
 class PublishJob(StreamJob):
     """Publishes every row as a JSON message, at least once."""
 
-    name = "publish"
-
-    def __init__(self, warehouse: Warehouse, topic: Topic, checkpoint: str | None = None):
-        super().__init__(warehouse, checkpoint)
+    def __init__(self, topic: Topic, checkpoint: str):
+        super().__init__(topic.spark, checkpoint)
         self.topic = topic
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -36,10 +34,8 @@ class PublishJob(StreamJob):
 class RawCopyJob(StreamJob):
     """Keeps every non-null payload in the raw archive, without looking inside it."""
 
-    name = "raw-copy"
-
-    def __init__(self, warehouse: Warehouse, raw: RawArchive, checkpoint: str | None = None):
-        super().__init__(warehouse, checkpoint)
+    def __init__(self, raw: RawArchive, checkpoint: str):
+        super().__init__(raw.spark, checkpoint)
         self.raw = raw
         raw.open_for_writing()
 
@@ -50,7 +46,7 @@ class RawCopyJob(StreamJob):
         self.raw.write(rows, str(batch))
 
 
-class ArchiveJob(StreamJob):
+class ArchiveJob(WarehouseJob):
     """Archives one read of the topic twice: unchanged in raw files, and as typed rows of ``page_view``.
 
     Bad records go to ``archive_quarantine``. In ``strict`` mode the first one stops the job instead, before

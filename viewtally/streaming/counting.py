@@ -28,7 +28,7 @@ from viewtally.sources.storage import BatchId
 from viewtally.sources.table import Layout
 from viewtally.sources.topics import Topic
 from viewtally.sources.warehouse import Warehouse
-from viewtally.streaming.job import StreamJob
+from viewtally.streaming.job import WarehouseJob
 from viewtally.streaming.progress import CLOCK, CLOCK_ROW_BYTES, Progress
 
 
@@ -47,7 +47,7 @@ def _with_window_ms(counts: DataFrame) -> DataFrame:
     return counts.selectExpr(*COUNT_COLUMNS, "unix_millis(window_start) AS window_ms")
 
 
-class LateViewJob(StreamJob):
+class LateViewJob(WarehouseJob):
     """Follows event time and sends the views that are too late, unchanged, to ``late_topic``.
 
     The stream holds topic records, or records that are already decoded. Invalid payloads go to

@@ -7,10 +7,10 @@ from viewtally.session import side_by_side
 from viewtally.sources.storage import BatchId
 from viewtally.sources.table import Layout
 from viewtally.sources.warehouse import Warehouse
-from viewtally.streaming.job import StreamJob
+from viewtally.streaming.job import WarehouseJob
 
 
-class FrequentPagesJob(StreamJob):
+class FrequentPagesJob(WarehouseJob):
     """A Misra-Gries summary, merged with each micro-batch as in Agarwal et al., "Mergeable Summaries" (2012).
 
     The micro-batch's exact counts are added to the counters. Then the first count that does not fit is taken

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.session import temporary_settings
@@ -34,12 +34,13 @@ class StreamJob(ABC):
     ``process`` must then leave every output as a single run would have.
     """
 
-    name: ClassVar[str]
     uses_state_store: ClassVar[bool] = False
 
-    def __init__(self, warehouse: Warehouse, checkpoint: str | None = None):
-        self.spark = warehouse.spark
-        self.checkpoint = checkpoint or warehouse.checkpoint(self.name)
+    def __init__(self, spark: SparkSession, checkpoint: str):
+        if not checkpoint:
+            raise ValueError("a streaming job needs a checkpoint path")
+        self.spark = spark
+        self.checkpoint = checkpoint
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The part of the work that is declared once, on the stream."""
@@ -79,3 +80,12 @@ class StreamJob(ABC):
         if Folder(self.spark, self.checkpoint).is_local():
             settings |= _MOUNTED_DISK_SETTINGS
         return {name: value for name, value in settings.items() if self.spark.conf.get(name, None) is None}
+
+
+class WarehouseJob(StreamJob):
+    """A job that writes to a warehouse, and by default keeps its checkpoint there under its ``name``."""
+
+    name: ClassVar[str]
+
+    def __init__(self, warehouse: Warehouse, checkpoint: str | None = None):
+        super().__init__(warehouse.spark, checkpoint or warehouse.checkpoint(self.name))

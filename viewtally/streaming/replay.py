@@ -9,15 +9,20 @@ from viewtally.session import scratch_folder, temporary_settings
 from viewtally.sources.storage import Folder
 from viewtally.streaming.job import StreamJob
 
-PIECES = 3
+_ROWS_PER_CORE_AND_PIECE = 4_000_000
 _BYTES_PER_STATE_PARTITION = 2 * 2**20
 
 
-def equal_spans(rows: DataFrame, instant: str, pieces: int = PIECES) -> Column:
-    """The number of each row's piece, when the time that the rows cover is cut into equal spans."""
-    first, last = rows.selectExpr(f"min(unix_micros({instant}))", f"max(unix_micros({instant}))").first()
-    if first is None:
+def equal_spans(rows: DataFrame, instant: str, min_pieces: int = 2) -> Column:
+    """The number of each row's piece, when the time that the rows cover is cut into equal spans.
+
+    There are more spans the more rows there are, so that a micro-batch stays within what the cluster can hold.
+    """
+    first, last, count = rows.selectExpr(f"min(unix_micros({instant}))", f"max(unix_micros({instant}))", "count(*)").first()
+    if not count:
         return F.lit(0)
+    capacity = _ROWS_PER_CORE_AND_PIECE * rows.sparkSession.sparkContext.defaultParallelism
+    pieces = max(min_pieces, math.ceil(count / capacity))
     return F.expr(f"(unix_micros({instant}) - {first}L) div {(last - first) // pieces + 1}L")
 
 
@@ -73,7 +78,7 @@ class Replay:
         return {setting: str(min(needed, int(self.spark.conf.get(setting))))}
 
 
-def replay_in_order(rows: DataFrame, *jobs: StreamJob, instant: str = "arrival_time") -> None:
+def replay_in_order(rows: DataFrame, *jobs: StreamJob, instant: str = "arrival_time", min_pieces: int = 2) -> None:
     """Run jobs over all the rows, in several micro-batches that follow a timestamp column."""
-    with Replay(rows, equal_spans(rows, instant)) as replay:
+    with Replay(rows, equal_spans(rows, instant, min_pieces)) as replay:
         replay.run(*jobs)

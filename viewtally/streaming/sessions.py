@@ -16,14 +16,14 @@ from viewtally.session import side_by_side
 from viewtally.sources.storage import BatchId
 from viewtally.sources.table import Layout
 from viewtally.sources.warehouse import Warehouse
-from viewtally.streaming.job import StreamJob
+from viewtally.streaming.job import WarehouseJob
 
 RELEASE_EVERY_MS = HOUR_MS
 _FRAGMENTS = Layout("user_id bigint, webpage string, first_ms bigint, last_ms bigint, view_count bigint")
 _SPAN_BYTES = 64
 
 
-class SessionJob(StreamJob):
+class SessionJob(WarehouseJob):
     """Keeps every session in ``user_session``, open ones too. Late views extend sessions or join them.
 
     A micro-batch appends its fragments and works out the sessions of its own users again. Now and then one

@@ -8,10 +8,10 @@ from viewtally.session import side_by_side
 from viewtally.sources.storage import BatchId
 from viewtally.sources.table import Layout
 from viewtally.sources.warehouse import Warehouse
-from viewtally.streaming.job import StreamJob
+from viewtally.streaming.job import WarehouseJob
 
 
-class SilenceJob(StreamJob):
+class SilenceJob(WarehouseJob):
     """Writes to ``silence_alert`` once a postcode has been quiet for more than ``quiet_ms``.
 
     The alert has no ``resumed_at`` while the silence lasts, and is completed by the next view. Time is the

@@ -8,10 +8,10 @@ from viewtally.operators.scaling import cached, days_present
 from viewtally.session import side_by_side
 from viewtally.sources.storage import BatchId
 from viewtally.sources.warehouse import Warehouse
-from viewtally.streaming.job import StreamJob
+from viewtally.streaming.job import WarehouseJob
 
 
-class UpdateMergeJob(StreamJob):
+class UpdateMergeJob(WarehouseJob):
     """Applies updates to ``postcode_view_count``, one commit per micro-batch.
 
     The table keeps the largest ``update_id`` per key, so an update that comes late or twice changes nothing,

@@ -10,7 +10,7 @@ from viewtally.operators.scaling import cached, days_present
 from viewtally.schemas import COUNT_COLUMNS, COUNT_KEY, VIEW_COLUMNS
 from viewtally.sources.storage import BatchId
 from viewtally.sources.warehouse import Warehouse
-from viewtally.streaming.job import StreamJob
+from viewtally.streaming.job import WarehouseJob
 
 
 def _watermarked(views: DataFrame, delay_ms: int) -> DataFrame:
@@ -29,7 +29,7 @@ def _near_arrival(feed: DataFrame, tolerance_ms: int) -> DataFrame:
     return _watermarked(feed.where(F.isnotnull("postcode") & is_near_arrival(tolerance_ms)), 2 * tolerance_ms + MINUTE_MS)
 
 
-class LiveCountJob(StreamJob):
+class LiveCountJob(WarehouseJob):
     """Upserts every changed count into ``live_view_count`` at once, and drops the views that are too late.
 
     Spark judges a micro-batch by the watermark from before the previous one, so a view that has only just
@@ -58,7 +58,7 @@ class LiveCountJob(StreamJob):
         self.counts.upsert(rows)
 
 
-class SlidingCountJob(StreamJob):
+class SlidingCountJob(WarehouseJob):
     """Keeps in ``sliding_view_count`` each postcode's views over ``length_ms``, for a window every ``step_ms``."""
 
     name = "sliding-counts"
@@ -85,7 +85,7 @@ class SlidingCountJob(StreamJob):
         self.counts.upsert(rows)
 
 
-class DistinctCountJob(StreamJob):
+class DistinctCountJob(WarehouseJob):
     """Keeps counts in ``distinct_view_count`` in which a view counts once, however often it is delivered.
 
     Copies are recognised by an aggregation rather than by ``dropDuplicates``, because only an aggregation
