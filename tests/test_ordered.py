@@ -30,7 +30,7 @@ def test_running_totals_cross_block_boundaries(frame):
 
 def test_previous_row_skips_repeats_and_orders_text_by_code_point(frame):
     texts = ["", "B", "a", "￮", "😀"]
-    rows = with_previous(frame([(text,) for text in texts * 50], "text string"), repeats=True)
+    rows = with_previous(frame([(text,) for text in texts * 50], "text string"))
     assert rows_of(rows.selectExpr("text", "previous.text AS earlier")) == list(zip(texts, [None, *texts]))
 
 

@@ -33,13 +33,20 @@ _STANDARD_JSON = {
     "maxStringLen": _NO_LIMIT,
 }
 
-# Nearly all messages have the producers' own layout and no escapes. Splitting those at their quotes is
+# Nearly all messages have the producers' own layout and no escapes. Cutting those at their punctuation is
 # several times cheaper than parsing them.
-_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
-_PLAIN_STRING = r'"[^"\\\x00-\x1f]*+"'
+_INTEGER = r"-?(?:0|[1-9]\d*+)"
+_PLAIN_STRING = r'"[ !#-\[\]-\x{10FFFF}]*+"'
 _USUAL_LAYOUT = (
     rf'\A\{{"userId":{_INTEGER},"postcode":{_PLAIN_STRING},"webpage":{_PLAIN_STRING},"timestamp":{_INTEGER}\}}\z'
 )
+# Where each value lies in the usual layout, as two steps of ``substring_index``.
+_USUAL_PLACES = {
+    "userId": ((",", 1), (":", -1)),
+    "postcode": (('"', 6), ('"', -1)),
+    "webpage": (('"', -4), ('"', 1)),
+    "timestamp": ((":", -1), ("}", 1)),
+}
 
 
 def encode() -> Column:
@@ -54,26 +61,28 @@ def decode(records: DataFrame, payload: str = "payload") -> DataFrame:
     ``reason`` is null for a valid payload. Otherwise it is the first that applies of ``malformed``,
     ``unknown_field``, ``missing_field`` and ``bad_type``. Of a repeated name, the last value counts.
     """
-    tokens = _parse(records, payload).selectExpr(
-        "*",
-        *(
-            f"get(_values, int(array_position(_names, '{_TAG}{name}')) - 1) AS _{column}_token"
-            for name, column in FIELDS.items()
-        ),
+    values = {
+        "userId": _member("userId"),
+        "postcode": _text(_member("postcode")),
+        "webpage": _text(_member("webpage")),
+        "timestamp": _member("timestamp"),
+    }
+    user_id, postcode, webpage, event_ms = (
+        f"if(_usual, {_cut(payload, name)}, {parsed})" for name, parsed in values.items()
     )
-    typed = tokens.selectExpr(
+    typed = _parse(records, payload).selectExpr(
         "*",
-        "try_cast(coalesce(btrim(_pieces[2], ':,'), _user_id_token) AS int) AS _user_id",
-        f"coalesce(_pieces[5], {_text('_postcode_token')}) AS _postcode",
-        f"coalesce(_pieces[9], {_text('_webpage_token')}) AS _webpage",
-        "try_cast(coalesce(btrim(_pieces[12], ':}'), _event_ms_token) AS bigint) AS _event_ms",
+        f"bigint(try_cast({user_id} AS int)) AS _user_id",
+        f"{postcode} AS _postcode",
+        f"{webpage} AS _webpage",
+        f"try_cast({event_ms} AS bigint) AS _event_ms",
     )
     known_names = ", ".join(f"'{_TAG}{name}'" for name in FIELDS)
-    any_missing = " OR ".join(f"_{column}_token IS NULL" for column in FIELDS.values())
+    any_missing = " OR ".join(f"{_member(name)} IS NULL" for name in FIELDS)
     reason = f"""CASE
-        WHEN _pieces IS NULL AND _names IS NULL THEN 'malformed'
-        WHEN _pieces IS NULL AND size(array_except(_names, array({known_names}))) > 0 THEN 'unknown_field'
-        WHEN _pieces IS NULL AND ({any_missing}) THEN 'missing_field'
+        WHEN _usual IS NOT TRUE AND _names IS NULL THEN 'malformed'
+        WHEN NOT _usual AND size(array_except(_names, array({known_names}))) > 0 THEN 'unknown_field'
+        WHEN NOT _usual AND ({any_missing}) THEN 'missing_field'
         WHEN _user_id IS NULL OR _postcode IS NULL OR _webpage IS NULL
           OR _event_ms IS NULL OR _event_ms NOT BETWEEN {FIRST_MS} AND {LAST_MS} THEN 'bad_type'
     END"""
@@ -81,7 +90,7 @@ def decode(records: DataFrame, payload: str = "payload") -> DataFrame:
     # every mention. The output of a generator is computed once.
     return typed.selectExpr(
         *records.columns,
-        f"""inline(array(struct(bigint(_user_id), _postcode, _webpage, _event_ms, {reason})))
+        f"""inline(array(struct(_user_id, _postcode, _webpage, _event_ms, {reason})))
             AS (user_id, postcode, webpage, event_ms, reason)""",
     )
 
@@ -108,25 +117,37 @@ def top_level_fields(records: DataFrame, payload: str = "payload") -> DataFrame:
     END"""
     other = f"map_from_entries(transform(array_distinct(_names), name -> struct({_text('name')}, {kind})))"
     return _parse(records, payload).selectExpr(
-        *records.columns, f"explode(if(_pieces IS NULL, {other}, {usual})) AS (field_name, value_kind)"
+        *records.columns, f"explode(if(_usual, {usual}, {other})) AS (field_name, value_kind)"
     )
 
 
+def _cut(payload: str, name: str) -> str:
+    """SQL for the text of a field in a payload that has the usual layout."""
+    for mark, count in _USUAL_PLACES[name]:
+        payload = f"substring_index({payload}, '{mark}', {count})"
+    return payload
+
+
+def _member(name: str) -> str:
+    """SQL for the last token that the parsed object has under a name; null if that is absent or a JSON null."""
+    return f"get(_values, int(array_position(_names, '{_TAG}{name}')) - 1)"
+
+
 def _text(token: str) -> str:
     """SQL for the text of a token that was a JSON string; null for any other."""
     return f"if(startswith({token}, '{_TAG}'), substr({token}, {len(_TAG) + 1}), NULL)"
 
 
 def _parse(records: DataFrame, payload: str) -> DataFrame:
-    """Add ``_pieces`` for the usual layout, or else the object's tagged ``_names`` and ``_values``, last first.
+    """Add whether the payload has the ``_usual`` layout, or else its tagged ``_names`` and ``_values``, last first.
 
-    All three are null if the payload is not exactly one JSON object.
+    Both arrays are null if the payload is not exactly one JSON object.
     """
-    split = records.withColumn("_pieces", F.when(F.col(payload).rlike(_USUAL_LAYOUT), F.split(payload, '"')))
+    sorted_out = records.withColumn("_usual", F.col(payload).rlike(_USUAL_LAYOUT))
     tagged = F.regexp_replace(payload, _STRING_TOKEN, f'"{_TAG}$1')
     wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":0}]}'))
-    parsed = split.withColumn("_json", F.when(F.isnull("_pieces"), F.from_json(wrapped, _WRAPPER, _STANDARD_JSON)))
+    parsed = sorted_out.withColumn("_json", F.when(~F.col("_usual"), F.from_json(wrapped, _WRAPPER, _STANDARD_JSON)))
     members = "if(_json.broken IS NULL AND map_contains_key(get(_json.items, 1), 'end'), _json.items[0], NULL)"
     return parsed.selectExpr(
-        *split.columns, f"reverse(map_keys({members})) AS _names", f"reverse(map_values({members})) AS _values"
+        *sorted_out.columns, f"reverse(map_keys({members})) AS _names", f"reverse(map_values({members})) AS _values"
     )

@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANKS = " \t\N{NO-BREAK SPACE}"
+# How the raw archive names the folder of a day.
+DATED_FOLDER_PATTERN = "'year='yyyy'/month='MM'/day='dd"
 
 
 def page_of(webpage: str) -> Column:
@@ -25,4 +27,4 @@ def plain_postcode(postcode: str) -> Column:
 
 def dated_folder(day: Column) -> Column:
     """The raw archive's folder for a day, such as ``year=2025/month=01/day=02``."""
-    return F.format_string("year=%04d/month=%02d/day=%02d", F.year(day), F.month(day), F.day(day))
+    return F.date_format(day, DATED_FOLDER_PATTERN)

@@ -1,52 +1,18 @@
-"""Copy the two main tables into a Spark catalog, such as Apache Iceberg's, for other engines to read."""
+"""Copy the two main tables between the warehouse and a catalog."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from viewtally.functions.times import at
-from viewtally.sources.warehouse import DATABASE, Warehouse
+from viewtally.sources.catalog import CatalogTable, from_published
+from viewtally.sources.warehouse import Warehouse
 
-# The published columns of each table: their name, their type, and the warehouse column that fills them.
-PUBLISHED_COLUMNS = {
-    "page_view": [
-        ("userId", "int", "user_id"),
-        ("postCode", "string", "postcode"),
-        ("webpage", "string", "webpage"),
-        ("timestamp", "timestamp", "event_time"),
-    ],
-    "postcode_view_count": [
-        ("postCode", "string", "postcode"),
-        ("timestamp", "timestamp", "window_start"),
-        ("count", "bigint", "view_count"),
-    ],
-}
 
-
-def as_published(rows: DataFrame, name: str) -> DataFrame:
-    return rows.select(*(F.col(own).cast(kind).alias(column) for column, kind, own in PUBLISHED_COLUMNS[name]))
-
-
-def from_published(rows: DataFrame, name: str) -> DataFrame:
-    return rows.select(*(F.col(column).alias(own) for column, _, own in PUBLISHED_COLUMNS[name]))
-
-
-def table_definition(catalog: str, name: str, table_format: str = "iceberg") -> str:
-    columns = ", ".join(f"`{column}` {kind} NOT NULL" for column, kind, _ in PUBLISHED_COLUMNS[name])
-    return (
-        f"CREATE TABLE IF NOT EXISTS {catalog}.{DATABASE}.{name} ({columns})"
-        f" USING {table_format} PARTITIONED BY (days(`timestamp`))"
-    )
-
-
-def export_days(warehouse: Warehouse, name: str, catalog: str, first_day: date, last_day: date) -> None:
-    """Make these days of the catalog's table equal to the warehouse's, in one commit. Creates the table if absent."""
-    table = warehouse.existing(name)
-    warehouse.spark.sql(table_definition(catalog, name))
-    rows = as_published(table.read(table.days(first_day, last_day)), name)
-    in_range = (F.col("timestamp") >= at(first_day)) & (F.col("timestamp") < at(last_day + timedelta(days=1)))
-    rows.writeTo(f"{catalog}.{DATABASE}.{name}").overwrite(in_range)
+def export_days(warehouse: Warehouse, target: CatalogTable, first_day: date, last_day: date) -> None:
+    """Make these days of the catalog's table equal to the warehouse's, as after a backfill or a repair."""
+    table = warehouse.existing(target.name)
+    target.create()
+    target.replace_days(table.read(table.days(first_day, last_day)), first_day, last_day)
 
 
 def import_table(warehouse: Warehouse, name: str, published: DataFrame) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.operators.scaling import pin
-from viewtally.sources.datasets import literal_rows
+from viewtally.sources.literals import literal_rows
 from viewtally.sources.raw_archive import RawArchive
 
 TARGET_BYTES = 128 * 2**20

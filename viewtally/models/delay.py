@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.text import host_of
@@ -40,24 +40,28 @@ class DelayModel:
     @classmethod
     def fit(cls, labelled: DataFrame, prior_views: float = 50) -> "DelayModel":
         """Fit hosts first, then postcodes to what they leave. Each starts from ``prior_views`` average views."""
-        cells = pin(labelled.groupBy("host", "postcode").agg(F.count("*").alias("views"), F.count_if("delayed").alias("delays")))
+        cells = pin(
+            labelled.groupBy("host", "postcode").agg(F.count("*").alias("views"), F.count_if("delayed").alias("delays"))
+        )
         rate = cells.selectExpr("(coalesce(sum(delays), 0) + 0.5D) / (coalesce(sum(views), 0) + 1)").first()[0]
         base = math.log(rate / (1 - rate))
         totals = [F.sum("views").alias("view_count"), F.sum("delays").alias("delayed_views")]
+
         odds = (F.sum("delays") + prior_views * rate) / (F.expr("sum(views - delays)") + prior_views * (1 - rate))
         hosts = pin(cells.groupBy("host").agg(*totals, (F.log(odds) - base).alias("effect")))
-        by_host = _with_effect(cells, hosts, "host").withColumn("chance", 1 / (1 + F.exp(-base - F.col("host_effect"))))
+
+        by_host = _with_effect(cells, hosts, "host").withColumn("chance", _probability(F.col("host_effect") + base))
         # One Newton step on the penalised log-likelihood.
-        step = F.expr("sum(delays - views * chance)") / (
-            F.expr("sum(views * chance * (1 - chance))") + prior_views * rate * (1 - rate)
-        )
-        return cls(base, hosts, pin(by_host.groupBy("postcode").agg(*totals, step.alias("effect"))))
+        slope = F.expr("sum(delays - views * chance)")
+        curvature = F.expr("sum(views * chance * (1 - chance))") + prior_views * rate * (1 - rate)
+        postcodes = pin(by_host.groupBy("postcode").agg(*totals, (slope / curvature).alias("effect")))
+        return cls(base, hosts, postcodes)
 
     def predict(self, views: DataFrame) -> DataFrame:
         """Add ``delay_probability`` to rows that have a ``host`` and a ``postcode``."""
         scored = _with_effect(_with_effect(views, self.hosts, "host"), self.postcodes, "postcode")
         log_odds = F.col("host_effect") + F.col("postcode_effect") + self.base
-        return scored.select(*views.columns, (1 / (1 + F.exp(-log_odds))).alias("delay_probability"))
+        return scored.select(*views.columns, _probability(log_odds).alias("delay_probability"))
 
     def sources(self) -> DataFrame:
         """Every host and postcode with the factor by which it multiplies the odds of a delay."""
@@ -67,6 +71,10 @@ class DelayModel:
         )
 
 
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
 def _with_effect(rows: DataFrame, effects: DataFrame, feature: str) -> DataFrame:
     joined = join_lookup(rows, effects.select(feature, "effect"), [feature], "left", size_in_bytes(effects))
     return joined.selectExpr(*rows.columns, f"coalesce(effect, 0D) AS {feature}_effect")

@@ -30,11 +30,11 @@ def nowcast_day(
         .where("early_views > 0")
     )
     past = hours.where(f"hour_ms < {epoch_ms(day)}").selectExpr("*", "final_views - early_views AS late_views")
-    slope, mean_early, mean_late = past.selectExpr(
-        "coalesce(regr_slope(late_views, early_views), 0)", "coalesce(avg(early_views), 0)", "coalesce(avg(late_views), 0)"
-    ).first()
+    line = past.selectExpr("regr_slope(late_views, early_views)", "avg(early_views)", "avg(late_views)").first()
+    slope, mean_early, mean_late = (value or 0.0 for value in line)
     expected = F.greatest((F.col("early_views") - mean_early) * slope + mean_late, F.lit(0.0))
-    factors = past.groupBy("postcode").agg(((F.sum("late_views") + prior_views) / (F.sum(expected) + prior_views)).alias("factor"))
+    factor = (F.sum("late_views") + prior_views) / (F.sum(expected) + prior_views)
+    factors = past.groupBy("postcode").agg(factor.alias("factor"))
     return (
         hours.where(f"hour_ms >= {epoch_ms(day)}")
         .join(factors, "postcode", "left")

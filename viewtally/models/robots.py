@@ -18,7 +18,7 @@ _SMALLEST_DEVIATION = 0.1
 
 def user_habits(views: DataFrame) -> DataFrame:
     """Per user: the distinct instants with a view, the hours and days they fall in, and the usual gap in a visit."""
-    steps = with_previous(views.select("user_id", "event_time"), repeats=True).selectExpr(
+    steps = with_previous(views.select("user_id", "event_time")).selectExpr(
         "user_id", "event_time", "if(previous.user_id = user_id, previous.event_time, NULL) AS earlier"
     )
 
@@ -44,11 +44,13 @@ def score_users(views: DataFrame, min_views: int = 20, threshold: float = 3) ->
     """
     habits = pin(user_habits(views))
     judged = f"view_count >= {min_views} AND typical_gap_seconds IS NOT NULL"
-    quartiles = habits.where(judged).selectExpr(*(f"percentile_approx({trait}, array(0.25, 0.5, 0.75))" for trait in _TRAITS.values()))
+    traits = [F.expr(trait) for trait in _TRAITS.values()]
+    quartiles = habits.where(judged).select(*(F.percentile_approx(trait, [0.25, 0.5, 0.75]) for trait in traits))
     deviations = []
-    for trait, learned in zip(_TRAITS.values(), quartiles.first()):
+    for trait, learned in zip(traits, quartiles.first(), strict=True):
         low, middle, high = learned or (0, 0, 0)
-        deviations.append((F.expr(trait) - middle) / max((high - low) / _QUARTILE_RANGE_IN_DEVIATIONS, _SMALLEST_DEVIATION))
+        usual_deviation = max((high - low) / _QUARTILE_RANGE_IN_DEVIATIONS, _SMALLEST_DEVIATION)
+        deviations.append((trait - middle) / usual_deviation)
     score = F.greatest(F.when(F.expr(judged), F.least(*deviations)), F.lit(0.0))
     return habits.withColumn("robot_score", score).withColumn("is_robot", F.col("robot_score") >= threshold)
 

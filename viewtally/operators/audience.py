@@ -1,6 +1,6 @@
 """The people behind the views, and what they look at."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.text import page_of
@@ -25,15 +25,17 @@ def top_pages(views: DataFrame, places: int = 3) -> DataFrame:
     ).where(f"page_position <= {places}")
 
 
+def _user_days(views: DataFrame) -> DataFrame:
+    """The days on which each user was seen. A window over one user's days is small, even for a robot."""
+    return views.select("user_id", utc_day("event_time").alias("event_day")).distinct()
+
+
 def daily_users(views: DataFrame) -> DataFrame:
     """Per day and postcode: views, users, those never seen before, and those also seen the day before."""
     dated = views.select("user_id", utc_day("event_time").alias("event_day"), "postcode")
     visits = dated.groupBy("user_id", "event_day", "postcode").agg(F.count("*").alias("views"))
-    absences = (
-        dated.select("user_id", "event_day")
-        .distinct()
-        .selectExpr("*", "datediff(event_day, lag(event_day) OVER (PARTITION BY user_id ORDER BY event_day)) AS days_away")
-    )
+    day_before = F.lag("event_day").over(Window.partitionBy("user_id").orderBy("event_day"))
+    absences = _user_days(views).withColumn("days_away", F.datediff("event_day", day_before))
     return (
         visits.join(absences, ["user_id", "event_day"])
         .groupBy("event_day", "postcode")
@@ -46,6 +48,16 @@ def daily_users(views: DataFrame) -> DataFrame:
     )
 
 
+def retention(views: DataFrame) -> DataFrame:
+    """For the users first seen on each day: how many, and what share, were seen a number of days later."""
+    cohorts = _user_days(views).withColumn("first_day", F.min("event_day").over(Window.partitionBy("user_id")))
+    returns = cohorts.groupBy("first_day", F.datediff("event_day", "first_day").alias("days_later")).agg(
+        F.count("*").alias("user_count")
+    )
+    cohort_size = F.max("user_count").over(Window.partitionBy("first_day"))
+    return returns.withColumn("cohort_share", F.col("user_count") / cohort_size)
+
+
 def user_sketches(views: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of the ``users`` of each postcode and day. Sketches merge without counting anyone twice."""
     return views.groupBy("postcode", period_start("event_time", DAY_MS).alias("day_start")).agg(

@@ -57,13 +57,13 @@ def revisions_since(counts: DataFrame, updates: DataFrame, moment: datetime) ->
 
 def increments(counts: DataFrame, updates: DataFrame) -> DataFrame:
     """What each commit's updates added to each key, starting from ``counts``."""
-    # A starting count has no update_id, so it sorts before the updates of its key.
-    starting = counts.select(*COUNT_COLUMNS).join(updates.select(*COUNT_KEY).distinct(), COUNT_KEY, "left_semi")
-    history = updates.select(*COUNT_KEY, "update_id", "commit_time", "view_count").unionByName(starting, allowMissingColumns=True)
+    steps = with_previous(updates.select(*COUNT_KEY, "update_id", "commit_time", "view_count"))
     same_key = "previous.postcode = postcode AND previous.window_start = window_start"
-    return (
-        with_previous(history, repeats=True)
-        .where("update_id IS NOT NULL")
+    commits = (
+        steps.withColumn("replaced", F.expr(f"if({same_key}, previous.view_count, NULL)"))
         .groupBy(*COUNT_KEY, "commit_time")
-        .agg(F.expr(f"sum(view_count - if({same_key}, previous.view_count, 0)) AS delta"))
+        .agg(F.expr("sum(view_count - coalesce(replaced, 0)) AS added"), F.expr("any(replaced IS NULL) AS is_first"))
+    )
+    return commits.join(counts.select(*COUNT_COLUMNS), COUNT_KEY, "left").selectExpr(
+        *COUNT_KEY, "commit_time", "added - if(is_first, coalesce(view_count, 0), 0) AS delta"
     )

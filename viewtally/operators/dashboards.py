@@ -1,6 +1,6 @@
 """Reports over the count table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import DAY_MS, HOUR_MS, period_start, slot, utc_day, utc_hour_of_day
@@ -34,7 +34,8 @@ def busiest_postcodes(counts: DataFrame, places: int = 5) -> DataFrame:
     top = hours.selectExpr(
         "*", "row_number() OVER (PARTITION BY hour_start ORDER BY view_count DESC, postcode) AS hour_rank"
     ).where(f"hour_rank <= {places}")
-    totals = counts.groupBy(period_start("window_start", HOUR_MS).alias("hour_start")).agg(F.sum("view_count").alias("total"))
+    hour = period_start("window_start", HOUR_MS).alias("hour_start")
+    totals = counts.groupBy(hour).agg(F.sum("view_count").alias("total"))
     return top.join(totals, "hour_start").selectExpr(
         "hour_start", "hour_rank", "postcode", "view_count", "try_divide(view_count, total) AS hour_share"
     )
@@ -42,17 +43,17 @@ def busiest_postcodes(counts: DataFrame, places: int = 5) -> DataFrame:
 
 def gapless_hours(counts: DataFrame) -> DataFrame:
     """All 24 hours of each day on which a postcode has a count, with the day's running total."""
-    by_hour = ", ".join(f"sum(if(hour = {hour}, view_count, 0))" for hour in range(24))
+    through_hour = ", ".join(f"sum(if(hour <= {hour}, view_count, 0))" for hour in range(24))
     days = (
         counts.withColumn("hour", utc_hour_of_day("window_start"))
         .groupBy("postcode", period_start("window_start", DAY_MS).alias("day_start"))
-        .agg(F.expr(f"array({by_hour}) AS hours"))
+        .agg(F.expr(f"array({through_hour}) AS totals"))
     )
-    return days.selectExpr("*", "posexplode(hours) AS (hour, view_count)").selectExpr(
+    return days.selectExpr("*", "posexplode(totals) AS (hour, day_to_date)").selectExpr(
         "postcode",
         f"timestamp_millis(unix_millis(day_start) + hour * {HOUR_MS}) AS hour_start",
-        "view_count",
-        "aggregate(slice(hours, 1, hour + 1), 0L, (total, views) -> total + views) AS day_to_date",
+        "day_to_date - coalesce(get(totals, hour - 1), 0) AS view_count",
+        "day_to_date",
     )
 
 
@@ -67,13 +68,12 @@ def spikes(counts: DataFrame, min_views: int = 5, factor: float = 2, lookback_ms
     own = slot("unix_micros(window_start)", stretch_us)
     reach = slot(f"unix_micros(window_start) + {lookback_us}", stretch_us)
     spread = counts.select(*COUNT_COLUMNS, F.posexplode(F.sequence(own, reach)).alias("lent", "stretch"))
-    judged = spread.selectExpr(
-        "*",
-        f"""coalesce(max(view_count) OVER (PARTITION BY postcode, stretch ORDER BY unix_micros(window_start)
-                                           RANGE BETWEEN {lookback_us} PRECEDING AND 1 PRECEDING), 0) AS previous_peak""",
-    )
-    return judged.where(f"lent = 0 AND view_count >= {min_views} AND view_count > {factor} * previous_peak").select(
-        *COUNT_COLUMNS, "previous_peak"
+    in_order = Window.partitionBy("postcode", "stretch").orderBy(F.unix_micros("window_start"))
+    previous_peak = F.coalesce(F.max("view_count").over(in_order.rangeBetween(-lookback_us, -1)), F.lit(0))
+    return (
+        spread.withColumn("previous_peak", previous_peak)
+        .where(f"lent = 0 AND view_count >= {min_views} AND view_count > {factor} * previous_peak")
+        .select(*COUNT_COLUMNS, "previous_peak")
     )
 
 

@@ -1,5 +1,7 @@
 """How long views take to arrive, and event times that no delay can explain."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,21 +23,28 @@ def _delays(feed: DataFrame) -> DataFrame:
 def delay_profile(feed: DataFrame) -> DataFrame:
     """Per day of arrival, the number, extremes and share of the views in each class of delay."""
     classes = " ".join(f"WHEN delay_ms <= {longest} THEN '{name}'" for name, longest in DELAY_CLASSES.items())
-    profile = _delays(feed).groupBy("arrival_day", F.expr(f"CASE {classes} ELSE 'older' END").alias("delay_class")).agg(
-        F.count("*").alias("view_count"),
-        F.min("delay_ms").alias("min_delay_ms"),
-        F.max("delay_ms").alias("max_delay_ms"),
+    profile = (
+        _delays(feed)
+        .groupBy("arrival_day", F.expr(f"CASE {classes} ELSE 'older' END").alias("delay_class"))
+        .agg(
+            F.count("*").alias("view_count"),
+            F.min("delay_ms").alias("min_delay_ms"),
+            F.max("delay_ms").alias("max_delay_ms"),
+        )
     )
     return profile.selectExpr("*", "view_count / sum(view_count) OVER (PARTITION BY arrival_day) AS day_share")
 
 
-def delay_quantiles(feed: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def delay_quantiles(feed: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000) -> DataFrame:
     """The median and tail of delay per partition and day, off by at most 1/``accuracy`` in rank."""
-    sketched = _delays(feed).groupBy("partition_id", "arrival_day").agg(
-        F.count("*").alias("view_count"), F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy).alias("quantiles")
-    )
-    return sketched.selectExpr(
-        "partition_id", "arrival_day", "view_count", "quantiles[0] AS p50_ms", "quantiles[1] AS p90_ms", "quantiles[2] AS p99_ms"
+    quantiles = F.percentile_approx("delay_ms", [percent / 100 for percent in percents], accuracy)
+    return (
+        _delays(feed)
+        .groupBy("partition_id", "arrival_day")
+        .agg(
+            F.count("*").alias("view_count"),
+            *(quantiles[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)),
+        )
     )
 
 

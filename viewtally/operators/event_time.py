@@ -91,7 +91,9 @@ def countable_views(records: DataFrame, policy: LatenessPolicy = DEFAULT_POLICY)
 
 def batch_clock(views: DataFrame) -> DataFrame:
     """The clock set by the largest event time in any partition, with each batch's own size and peak."""
-    batches = views.groupBy("batch_ms").agg(F.expr("count(event_ms) AS usable_rows"), F.expr("max(event_ms) AS max_event_ms"))
+    batches = views.groupBy("batch_ms").agg(
+        F.count("event_ms").alias("usable_rows"), F.max("event_ms").alias("max_event_ms")
+    )
     return batches.selectExpr(
         "*",
         "max(max_event_ms) OVER (ORDER BY batch_ms ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_ms",
@@ -146,7 +148,11 @@ def with_first_batch_reaching(goals: DataFrame, clock: DataFrame) -> DataFrame:
     An as-of join, meant for a few goals per window: goals and batches are laid on one axis of event time,
     which is scanned backwards a day at a time.
     """
-    batches = clock.where("through_ms IS NOT NULL").selectExpr("-through_ms AS _axis", "false AS _is_goal", "batch_ms AS _batch")
-    axis = goals.selectExpr("*", "-goal_ms AS _axis", "true AS _is_goal").unionByName(batches, allowMissingColumns=True)
-    scanned = running(axis.withColumn(BLOCK, slot("_axis", DAY_MS)), ["_axis", "_is_goal"], {"reached_in_ms": ("min", "_batch")})
+    batches = clock.selectExpr("-through_ms AS _axis", "false AS _is_goal", "batch_ms AS _batch").dropna()
+    axis = (
+        goals.selectExpr("*", "-goal_ms AS _axis", "true AS _is_goal")
+        .unionByName(batches, allowMissingColumns=True)
+        .withColumn(BLOCK, slot("_axis", DAY_MS))
+    )
+    scanned = running(axis, ["_axis", "_is_goal"], {"reached_in_ms": ("min", "_batch")})
     return scanned.where("_is_goal").select(*goals.columns, "reached_in_ms")

@@ -16,7 +16,7 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import slot
@@ -29,73 +29,97 @@ def concatenate_small_files(files: DataFrame, group_bytes: int = 1_024, checkpoi
     """One row per group: its first file, folder, number of files, bytes, and the texts joined in order."""
     if group_bytes < 1 or checkpoints < 1:
         raise ValueError("the group size and the number of checkpoints must be positive")
-    sizes = in_blocks(files, _ORDER).select(
-        BLOCK, *_ORDER, slot("checkpoint_no", checkpoints).alias("cycle"), F.octet_length("file_text").alias("bytes")
-    )
+    weighed = _weigh(files, group_bytes, checkpoints)
+    entries = _chain(_summarise(weighed, group_bytes), group_bytes)
+    labels = _label(weighed, entries, group_bytes)
+
     # Any number of empty files fit in a group. Of the others it has at most one per byte.
     texts = "collect_list(struct(checkpoint_no, file_id, file_text)) FILTER (WHERE file_text != '')"
-    groups = files.join(_label_groups(sizes, group_bytes), "file_id").groupBy("folder", "label").agg(
-        F.expr("min(struct(checkpoint_no, file_id)).file_id AS first_file_id"),
-        F.expr("count(*) AS file_count"),
-        F.expr("sum(octet_length(file_text)) AS byte_count"),
-        F.expr(f"array_join(sort_array({texts}).file_text, '') AS file_text"),
+    return (
+        files.join(labels, "file_id")
+        .groupBy("folder", "label")
+        .agg(
+            F.expr("min(struct(checkpoint_no, file_id)).file_id AS first_file_id"),
+            F.expr("count(*) AS file_count"),
+            F.expr("sum(octet_length(file_text)) AS byte_count"),
+            F.expr(f"array_join(sort_array({texts}).file_text, '') AS file_text"),
+        )
+        .select("first_file_id", "folder", "file_count", "byte_count", "file_text")
     )
-    return groups.select("first_file_id", "folder", "file_count", "byte_count", "file_text")
 
 
-def _label_groups(sizes: DataFrame, full: int) -> DataFrame:
-    """Label each ``file_id`` with the total weight of all files before its group."""
+def _weigh(files: DataFrame, full: int, checkpoints: int) -> DataFrame:
+    """Each file's block, ``place`` in it and ``weight``: its bytes, but the last file of a cycle fills any group."""
+    cycle = F.concat_ws(" ", slot("checkpoint_no", checkpoints), "folder")
+    sizes = files.select(*_ORDER, cycle.alias("cycle"), F.octet_length("file_text").alias("bytes"))
+    in_order = Window.partitionBy(BLOCK).orderBy(*_ORDER)
+    ends_cycle = F.lead("cycle").over(in_order) != F.col("cycle")
+    return in_blocks(sizes, _ORDER).select(
+        BLOCK,
+        F.row_number().over(in_order).alias("place"),
+        "file_id",
+        "cycle",
+        F.when(ends_cycle, full).otherwise(F.least("bytes", F.lit(full))).cast("bigint").alias("weight"),
+    )
 
-    def weigh(block: pd.DataFrame) -> tuple[pd.DataFrame, np.ndarray]:
-        """Sort a block. A file weighs its bytes, but the last one of a cycle fills any group."""
-        block = block.sort_values(_ORDER)
-        weights = np.minimum(block["bytes"].to_numpy(np.int64), full)
-        folders, cycles = block["folder"].to_numpy(), block["cycle"].to_numpy()
-        weights[:-1][(folders[1:] != folders[:-1]) | (cycles[1:] != cycles[:-1])] = full
-        return block, weights
+
+def _summarise(weighed: DataFrame, full: int) -> DataFrame:
+    """Per block, each weight at which its ``first_close`` may come, and the fill that is then ``left_open``."""
 
     def summarise(block: pd.DataFrame) -> pd.DataFrame:
-        block, weights = weigh(block)
-        ends = np.unique(np.cumsum(weights))
+        block = block.sort_values("place")
+        ends = np.unique(block["weight"].cumsum())
         # From a group that closes at each end, jump to the last group that closes within the block.
         following = np.searchsorted(ends, ends + full)
         last_close = np.where(following < len(ends), following, np.arange(len(ends)))
         for _ in range(len(ends).bit_length()):
             last_close = last_close[last_close]
         reachable = np.searchsorted(ends, full) + 1
-        first, last = block.iloc[0], block.iloc[-1]
         summary = {
-            BLOCK: first[BLOCK],
-            "first_cycle": f"{first['cycle']} {first['folder']}",
-            "last_cycle": f"{last['cycle']} {last['folder']}",
+            BLOCK: block[BLOCK].iloc[0],
+            "first_cycle": block["cycle"].iloc[0],
+            "last_cycle": block["cycle"].iloc[-1],
             "weight": ends[-1],
             "first_close": ends[:reachable],
             "left_open": ends[-1] - ends[last_close[:reachable]],
         }
         return pd.DataFrame([summary])
 
-    def chain(summaries: pd.DataFrame) -> pd.DataFrame:
+    schema = (
+        f"{BLOCK} int, first_cycle string, last_cycle string, weight bigint, "
+        "first_close array<bigint>, left_open array<bigint>"
+    )
+    return weighed.groupBy(BLOCK).applyInPandas(summarise, schema)
+
+
+def _chain(summaries: DataFrame, full: int) -> DataFrame:
+    """Per block, the ``weight_before`` it and the ``fill`` it is entered with. The number of blocks has a limit."""
+
+    def chain(blocks: pd.DataFrame) -> pd.DataFrame:
         entries, weight_before, fill, cycle = [], 0, 0, None
-        for summary in summaries.sort_values(BLOCK).to_dict("records"):
-            if summary["first_cycle"] != cycle:
+        for block in blocks.sort_values(BLOCK).to_dict("records"):
+            if block["first_cycle"] != cycle:
                 weight_before, fill = weight_before + full, 0
-            entries.append((summary[BLOCK], weight_before, fill))
-            close = np.searchsorted(summary["first_close"], full - fill)
-            fill = summary["left_open"][close] if close < len(summary["left_open"]) else fill + summary["weight"]
-            weight_before, cycle = weight_before + summary["weight"], summary["last_cycle"]
+            entries.append((block[BLOCK], weight_before, fill))
+            close = np.searchsorted(block["first_close"], full - fill)
+            fill = block["left_open"][close] if close < len(block["left_open"]) else fill + block["weight"]
+            weight_before, cycle = weight_before + block["weight"], block["last_cycle"]
         return pd.DataFrame(entries, columns=[BLOCK, "weight_before", "fill"])
 
+    return summaries.groupBy().applyInPandas(chain, f"{BLOCK} int, weight_before bigint, fill bigint")
+
+
+def _label(weighed: DataFrame, entries: DataFrame, full: int) -> DataFrame:
+    """Label each ``file_id`` with the total weight of all files before its group."""
+
+    def add(fill: int, weight: int) -> int:
+        return 0 if fill + weight >= full else fill + weight
+
     def label(block: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
-        block, weights = weigh(block)
-        fills = accumulate(
-            weights[:-1].tolist(), lambda fill, weight: 0 if fill + weight >= full else fill + weight, initial=entry["fill"][0]
-        )
+        block = block.sort_values("place")
+        weights = block["weight"].to_numpy()
+        fills = np.fromiter(accumulate(weights[:-1].tolist(), add, initial=entry["fill"][0]), np.int64)
         starts = entry["weight_before"][0] + np.cumsum(weights) - weights
-        return pd.DataFrame({"file_id": block["file_id"].to_numpy(), "label": starts - np.fromiter(fills, np.int64)})
+        return pd.DataFrame({"file_id": block["file_id"].to_numpy(), "label": starts - fills})
 
-    summaries = sizes.groupBy(BLOCK).applyInPandas(
-        summarise,
-        f"{BLOCK} int, first_cycle string, last_cycle string, weight bigint, first_close array<bigint>, left_open array<bigint>",
-    )
-    entries = summaries.groupBy().applyInPandas(chain, f"{BLOCK} int, weight_before bigint, fill bigint")
-    return sizes.groupBy(BLOCK).cogroup(entries.groupBy(BLOCK)).applyInPandas(label, "file_id bigint, label bigint")
+    return weighed.groupBy(BLOCK).cogroup(entries.groupBy(BLOCK)).applyInPandas(label, "file_id bigint, label bigint")

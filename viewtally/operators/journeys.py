@@ -1,125 +1,55 @@
-"""How visitors move between pages, and which pages those moves lead to in the long run."""
+"""How visitors move between pages, and where their visits begin and end."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.text import page_of
 from viewtally.functions.times import MINUTE_MS
 from viewtally.operators.ordered import with_previous
-from viewtally.operators.scaling import cached, join_lookup, pin, size_in_bytes
-from viewtally.session import temporary_settings
+from viewtally.operators.scaling import join_lookup, pin
 
 VISIT_GAP_MS = 30 * MINUTE_MS
-LINKS_PER_TASK = 1_000_000
-_STEPS_PER_CYCLE = 8
+
+
+def _steps(views: DataFrame, max_gap_ms: int) -> DataFrame:
+    """Each distinct view as ``to_page``, with the user's ``from_page`` before it; null if it begins a visit."""
+    ordered = with_previous(views.select("user_id", "event_time", page_of("webpage").alias("page")))
+    gap_us = F.unix_micros("event_time") - F.unix_micros("previous.event_time")
+    same_visit = (F.col("previous.user_id") == F.col("user_id")) & (gap_us <= max_gap_ms * 1000)
+    return ordered.select(F.when(same_visit, F.col("previous.page")).alias("from_page"), F.col("page").alias("to_page"))
 
 
 def count_moves(views: DataFrame, max_gap_ms: int = VISIT_GAP_MS) -> DataFrame:
-    """How often a user's view of ``from_page`` was followed soon enough by one of ``to_page``."""
-    steps = with_previous(views.select("user_id", "event_time", page_of("webpage").alias("page")), repeats=True)
+    """How often a view of ``from_page`` was followed by one of ``to_page``. Visits begin from a null page."""
+    return _steps(views, max_gap_ms).groupBy("from_page", "to_page").agg(F.count("*").alias("move_count"))
+
+
+def page_traffic(moves: DataFrame) -> DataFrame:
+    """Per page: its views, those that began a visit, the moves ``leaving`` it, and how many pages they lead to."""
+    ends = moves.selectExpr(
+        "move_count", "from_page IS NULL AS is_entry", "stack(2, to_page, true, from_page, false) AS (page, arrives)"
+    )
     return (
-        steps.where("previous.user_id = user_id")
-        .where(f"unix_micros(event_time) - unix_micros(previous.event_time) <= {max_gap_ms * 1000}")
-        .groupBy(F.col("previous.page").alias("from_page"), F.col("page").alias("to_page"))
-        .agg(F.count("*").alias("move_count"))
+        ends.where("page IS NOT NULL")
+        .groupBy("page")
+        .agg(
+            F.expr("sum(if(arrives, move_count, 0)) AS view_count"),
+            F.expr("sum(if(is_entry, move_count, 0)) AS entries"),
+            F.expr("sum(if(arrives, 0, move_count)) AS leaving"),
+            F.expr("count_if(NOT arrives) AS next_pages"),
+        )
     )
 
 
 def transitions(views: DataFrame, max_gap_ms: int = VISIT_GAP_MS) -> DataFrame:
     """The moves between pages, each with its share of all moves from the same page."""
-    moves = pin(count_moves(views, max_gap_ms))
+    moves = pin(count_moves(views, max_gap_ms).where("from_page IS NOT NULL"))
     leaving = moves.groupBy("from_page").agg(F.sum("move_count").alias("leaving"))
     return join_lookup(moves, leaving, ["from_page"]).selectExpr(*moves.columns, "move_count / leaving AS move_share")
 
 
-def rank_pages(views: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """PageRank over the observed moves. The errors of all scores add up to at most ``tolerance``.
-
-    One walker starts on every page, and goes on with probability ``damping`` while there is a move to
-    follow. A page's score is its share of all their visits; jumps to a random page only start the same
-    walk again, so they need no simulating. Each page holds the ``visits`` counted so far and the
-    ``walkers`` still to be followed.
-    """
-    if not 0 <= damping < 1 or tolerance <= 0:
-        raise ValueError("damping must be at least 0 and below 1, and the tolerance positive")
-    pages, links = _numbered_graph(views, damping)
-    link_count, most_salts = pages.selectExpr("coalesce(sum(links + 1), 0)", "max(salts)").first()
-    keys = ["node"] if most_salts == 1 else ["node", "salt"]
-    state = pages.selectExpr("node", "salts", "0D AS visits", "1D AS walkers")
-    # Every step has the same size, so one fixed partitioning serves them all and the links never move again.
-    fixed_plan = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(link_count // LINKS_PER_TASK + 2)}
-    with temporary_settings(views.sparkSession, fixed_plan), cached(links.repartition(*keys).sortWithinPartitions(*keys)) as placed:
-        error = float("inf") if link_count else 0
-        while error > tolerance:
-            state, unfollowed = _walk_one_cycle(state, placed, keys)
-            error = 2 * unfollowed / (1 - damping)
-    scores = state.join(pages, "node").withColumn("all_visits", state.selectExpr("sum(visits + walkers)").scalar())
-    return scores.selectExpr("page", "(visits + walkers) / all_visits AS score")
-
-
-def _numbered_graph(views: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
-    """The pages, each with a ``node`` number, and the links between these with the ``chance`` of following each.
-
-    A page with very many links has them spread over several ``salts``. Every page also has a link to itself
-    without a chance, which carries its own columns through a step.
-    """
-    moves = pin(count_moves(views))
-    seen = views.select(page_of("webpage").alias("page"), F.lit(None).alias("move_count"))
-    pages = pin(
-        seen.union(moves.select("from_page", "move_count"))
-        .groupBy("page")
-        .agg(F.sum("move_count").alias("leaving"), F.count("move_count").alias("links"))
-        .selectExpr("*", f"links div {LINKS_PER_TASK} + 1 AS salts", "monotonically_increasing_id() AS node")
-    )
-    size = size_in_bytes(pages)
-    moves = join_lookup(moves, pages.withColumnRenamed("page", "from_page"), ["from_page"], lookup_bytes=size)
-    moves = join_lookup(moves, pages.selectExpr("page AS to_page", "node AS target"), ["to_page"], lookup_bytes=size)
-    links = moves.selectExpr(
-        "node", "pmod(xxhash64(target), salts) AS salt", "target", f"{damping}D * move_count / leaving AS chance"
+def entries_and_exits(views: DataFrame, max_gap_ms: int = VISIT_GAP_MS) -> DataFrame:
+    """Per page, its distinct views, the visits that began and ended on it, and the share of views that ended one."""
+    return page_traffic(count_moves(views, max_gap_ms)).selectExpr(
+        "page", "view_count", "entries", "view_count - leaving AS exits", "exits / view_count AS exit_share"
     )
-    return pages, pin(links.union(pages.selectExpr("node", "0L", "node AS target", "double(NULL)")))
-
-
-def _walk_one_cycle(state: DataFrame, links: DataFrame, keys: list[str]) -> tuple[DataFrame, float]:
-    """Take several steps, and return the new state with the walkers left per visit counted.
-
-    Walkers that are caught in a closed loop of pages die out slowly. Blending the states after each step so
-    that their walkers cancel (reduced rank extrapolation) takes about a third as many steps. The blend is
-    used only where it beats the plain last step.
-    """
-    walk = state.withColumnRenamed("walkers", "after_0")
-    for step in range(_STEPS_PER_CYCLE):
-        kept = [F.expr(f"max(if(chance IS NULL, {name}, NULL)) AS {name}") for name in walk.columns[1:]]
-        walk = (
-            walk.selectExpr("*", "explode(sequence(0L, salts - 1)) AS salt")
-            .join(links.hint("merge"), keys)
-            .groupBy(F.col("target").alias("node"))
-            .agg(*kept, F.expr(f"coalesce(sum(after_{step} * chance), 0D) AS after_{step + 1}"))
-        )
-    walk = pin(walk)
-    after = [f"after_{step}" for step in range(_STEPS_PER_CYCLE + 1)]
-    plain = np.eye(len(after))[-1]
-
-    def blend(weights: np.ndarray) -> tuple[str, str]:
-        visits = " + ".join(f"{share:.17e} * {name}" for share, name in zip(1 - np.cumsum(weights), after))
-        return f"visits + {visits}", " + ".join(f"{weight:.17e} * {name}" for weight, name in zip(weights, after))
-
-    choices = [blend(plain), blend(_cancelling_weights(walk, after))]
-    totals = walk.selectExpr(
-        *(f"struct(sum(abs({walkers})), sum({visits} + {walkers})) AS choice_{index}" for index, (visits, walkers) in enumerate(choices))
-    ).first()
-    (unfollowed, counted), (visits, walkers) = min(zip(totals, choices))
-    return walk.selectExpr("node", "salts", f"{visits} AS visits", f"{walkers} AS walkers"), unfollowed / abs(counted)
-
-
-def _cancelling_weights(walk: DataFrame, columns: list[str]) -> np.ndarray:
-    """The weights that add up to one and make the weighted sum of the columns smallest, by least squares."""
-    products = ", ".join(f"{left} * {right}" for left in columns for right in columns)
-    sums = dict(walk.selectExpr(f"posexplode(array({products}))").groupBy("pos").sum("col").collect())
-    gram = np.reshape([sums[position] for position in sorted(sums)], (len(columns), -1))
-    norms = np.sqrt(np.diag(gram))
-    if not norms.all():
-        return np.eye(len(columns))[-1]
-    weights = np.linalg.solve(gram / np.outer(norms, norms) + 1e-12 * np.eye(len(columns)), 1 / norms) / norms
-    return weights / weights.sum()

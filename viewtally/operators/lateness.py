@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.times import HOUR_MS, SECOND_MS, floor_to
 from viewtally.operators.event_time import (
+    BATCH_MS,
     DEFAULT_POLICY,
     LatenessPolicy,
     batch_clock,
@@ -72,15 +73,39 @@ def late_by_record(feed: DataFrame, policy: LatenessPolicy = DEFAULT_POLICY) ->
     return views.where(policy.is_closed("max_seen_ms")).select(*POSITION, "postcode", "event_ms", "max_seen_ms")
 
 
-def changelog(feed: DataFrame, policy: LatenessPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Every accumulated count that is emitted: at a window's publication, then in each batch that adds to it."""
+def _published_views(feed: DataFrame, policy: LatenessPolicy) -> DataFrame:
+    """The counted views of the windows that get published, with the batch that does so as ``published_ms``."""
     views, clock = _with_clock(countable_views(feed, policy))
     counted = views.where(~policy.is_closed("before_ms"))
     windows = counted.selectExpr("window_ms", f"window_ms + {policy.publish_after_ms} AS goal_ms").distinct()
-    publications = with_first_batch_reaching(windows, clock).where("reached_in_ms IS NOT NULL")
+    publications = with_first_batch_reaching(windows, clock).selectExpr("window_ms", "reached_in_ms AS published_ms")
+    return join_lookup(counted, publications.dropna(), ["window_ms"])
+
+
+def publication_log(feed: DataFrame, policy: LatenessPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per published window: how long after its end the publishing batch was over, and how complete it was then.
+
+    ``latency_ms`` is negative where a clock that runs ahead had a window published before it had ended.
+    """
+    windows = (
+        _published_views(feed, policy)
+        .groupBy("window_ms", "published_ms")
+        .agg(F.expr("count_if(batch_ms <= published_ms) AS first_views"), F.count("*").alias("final_views"))
+    )
+    return windows.selectExpr(
+        "timestamp_millis(window_ms) AS window_start",
+        "timestamp_millis(published_ms) AS published_in",
+        f"published_ms + {BATCH_MS} - window_ms - {policy.window_length_ms} AS latency_ms",
+        "first_views",
+        "final_views",
+    )
+
+
+def changelog(feed: DataFrame, policy: LatenessPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Every accumulated count that is emitted: at a window's publication, then in each batch that adds to it."""
     added = (
-        join_lookup(counted, publications, ["window_ms"])
-        .groupBy("postcode", "window_ms", F.greatest("batch_ms", "reached_in_ms").alias("emitted_ms"))
+        _published_views(feed, policy)
+        .groupBy("postcode", "window_ms", F.greatest("batch_ms", "published_ms").alias("emitted_ms"))
         .agg(F.count("*").alias("added"))
     )
     return added.selectExpr(
@@ -98,8 +123,13 @@ def window_timeline(feed: DataFrame, policy: LatenessPolicy = DEFAULT_POLICY) ->
     the hours give the totals.
     """
     views, clock = _with_clock(countable_views(feed, policy))
-    keys = views.where(~policy.is_closed("before_ms")).groupBy("postcode", "window_ms").agg(F.min("batch_ms").alias("born_ms"))
-    cohorts = pin(keys.groupBy("window_ms", floor_to("born_ms", HOUR_MS).alias("born_ms")).agg(F.count("*").alias("keys")))
+    cohorts = pin(
+        views.where(~policy.is_closed("before_ms"))
+        .groupBy("postcode", "window_ms")
+        .agg(F.min("batch_ms").alias("born_ms"))
+        .groupBy("window_ms", floor_to("born_ms", HOUR_MS).alias("born_ms"))
+        .agg(F.count("*").alias("keys"))
+    )
     goals = cohorts.selectExpr(
         "born_ms",
         "keys",
@@ -171,7 +201,9 @@ def compare_allowed_lateness(
     )
 
 
-def compare_publish_delays(feed: DataFrame, bounds_seconds: Sequence[int], policy: LatenessPolicy = DEFAULT_POLICY) -> DataFrame:
+def compare_publish_delays(
+    feed: DataFrame, bounds_seconds: Sequence[int], policy: LatenessPolicy = DEFAULT_POLICY
+) -> DataFrame:
     """For each out-of-order bound, the views and keys that would miss their window's first publication."""
     views = with_record_progress(countable_views(feed, policy))
     return _overdue(views, f"max_seen_ms - window_ms - {policy.window_length_ms}", bounds_seconds).selectExpr(

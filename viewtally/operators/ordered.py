@@ -1,7 +1,8 @@
 """Running totals and previous rows along an order that is too long for one task.
 
-The order is cut into consecutive blocks. Each block is scanned on its own, and starts from what the blocks
-before it add up to, which takes one row per block to work out.
+A window partitioned by user or by topic partition would hand a robot's views, or a hot partition's records, to
+a single task. Here the order is cut into consecutive *blocks* of about equal size instead, wherever those cuts
+fall. Each block is scanned on its own, and starts from one row that sums up the blocks before it.
 """
 
 import json
@@ -15,6 +16,7 @@ from pyspark.sql.types import ArrayType
 BLOCK = "_block"
 ROWS_PER_BLOCK = 2_000_000
 MAX_BLOCKS = 2**16
+_BLOCKS_PER_CORE = 4
 _SAMPLES_PER_BLOCK = 16
 _FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -22,46 +24,6 @@ _FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZo
 _COMBINE = {"max": "greatest({}, {})", "min": "least({}, {})", "sum": "coalesce({}, 0) + coalesce({}, 0)"}
 
 
-class _Cuts:
-    """Rows that cut an order into blocks of about equal size. Each is the last row of its block.
-
-    They come from a sample of bounded size and may fall anywhere, so a hot user, partition or instant is split
-    like everything else. They enter the plan as constants: a task that is run again puts each row in the same
-    block, which range partitioning does not promise across two reads of the same rows.
-    """
-
-    def __init__(self, keys: DataFrame):
-        self._schema = keys.schema
-        count = keys.count()
-        blocks = min(max(math.ceil(count / ROWS_PER_BLOCK), 4 * keys.sparkSession.sparkContext.defaultParallelism), MAX_BLOCKS)
-        key = F.struct(*keys.columns)
-        sample = keys.sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / max(count, 1)), seed=0)
-        exact = sample.where(F.from_json(F.to_json(key, _FULL_PRECISION), self._schema, _FULL_PRECISION) == key)
-        spaced = F.expr(f"filter(sampled, (key, index) -> (index + 1) % (size(sampled) div {blocks} + 1) = 0)")
-        sampled = exact.agg(F.sort_array(F.collect_set(key)).alias("sampled"))
-        self._rows = json.loads(sampled.select(F.to_json(spaced, _FULL_PRECISION)).first()[0])
-
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add ``BLOCK``, the number of cuts below each row, by a binary search that is unrolled for code generation."""
-        depth = len(self._rows).bit_length()
-        levels = {
-            f"_level_{level}": self._constant(self._rows[2 ** (depth - level - 1) - 1 :: 2 ** (depth - level)])
-            for level in range(depth)
-        }
-        halvings = (
-            f"2 * _half_{level} + if(get({cuts}, _half_{level}) < _key, 1, 0) AS _half_{level + 1}"
-            for level, cuts in enumerate(levels)
-        )
-        searched = rows.withColumns({"_key": F.struct(*self._schema.names), **levels}).selectExpr("*", "0 AS _half_0", *halvings)
-        return searched.selectExpr(*rows.columns, f"_half_{depth} AS {BLOCK}")
-
-    def row_before_block(self) -> Column:
-        return F.get(self._constant(self._rows), F.col(BLOCK) - 1)
-
-    def _constant(self, rows: list[dict]) -> Column:
-        return F.from_json(F.lit(json.dumps(rows)), ArrayType(self._schema), _FULL_PRECISION)
-
-
 def in_blocks(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``BLOCK``, a number that rises along ``order`` and cuts it into parts of about equal size."""
     return _Cuts(rows.select(*order)).assign(rows)
@@ -80,30 +42,81 @@ def running(
     With ``by``, every group has its own order.
     """
     earlier_blocks = Window.partitionBy(*by).orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    per_block = rows.groupBy(*by, BLOCK).agg(*(F.expr(f"{kind}({value}) AS {name}") for name, (kind, value) in totals.items()))
-    carried = per_block.select(
-        *by,
-        BLOCK,
-        *(F.expr(f"{kind}({name})").over(earlier_blocks).alias(f"_before_{name}") for name, (kind, _) in totals.items()),
-    )
     earlier_rows = (
         Window.partitionBy(*by, BLOCK).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
     )
-    within = rows.withColumns(
-        {name: F.expr(f"{kind}({value})").over(earlier_rows) for name, (kind, value) in totals.items()}
+    aggregates = {name: F.expr(f"{kind}({value})") for name, (kind, value) in totals.items()}
+    kinds = {name: kind for name, (kind, _) in totals.items()}
+
+    per_block = rows.groupBy(*by, BLOCK).agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    carried = per_block.select(
+        *by,
+        BLOCK,
+        *(F.expr(f"{kind}({name})").over(earlier_blocks).alias(f"_before_{name}") for name, kind in kinds.items()),
     )
+    within = rows.withColumns({name: aggregate.over(earlier_rows) for name, aggregate in aggregates.items()})
     return within.join(carried, [*by, BLOCK]).selectExpr(
         *(column for column in rows.columns if column != BLOCK),
-        *(f"{_COMBINE[kind].format(f'_before_{name}', name)} AS {name}" for name, (kind, _) in totals.items()),
+        *(f"{_COMBINE[kind].format(f'_before_{name}', name)} AS {name}" for name, kind in kinds.items()),
     )
 
 
-def with_previous(rows: DataFrame, repeats: bool = False) -> DataFrame:
-    """Order rows by all their columns, and add the row before each as the struct ``previous``.
+def with_previous(rows: DataFrame) -> DataFrame:
+    """Order the distinct rows by all their columns, and add the row before each as the struct ``previous``."""
+    cuts, row = _Cuts(rows), F.struct(*rows.columns)
+    # A row with enough copies to overfill a block is one of the cuts, so its copies never reach the shuffle.
+    blocks = cuts.assign(rows).where(~row.eqNullSafe(cuts.last_row_of(F.col(BLOCK)))).union(cuts.as_rows())
+    within_block = F.lag(row).over(Window.partitionBy(BLOCK).orderBy(*rows.columns))
+    chained = blocks.withColumn("previous", F.coalesce(within_block, cuts.last_row_of(F.col(BLOCK) - 1)))
+    return chained.where(~row.eqNullSafe(F.col("previous"))).drop(BLOCK)
+
 
-    If rows may repeat, say so: each is then taken once.
+class _Cuts:
+    """The quantiles of an order: rows that cut it into blocks. Each is the last row of its block.
+
+    They come from a sample of bounded size, which affects the balance of the blocks but never a result. They
+    enter the plan as constants, so a task that is run again puts each row in the same block.
+    ``repartitionByRange`` does not promise that across two reads of the same rows.
     """
-    cuts = _Cuts(rows)
-    within_block = F.lag(F.struct(*rows.columns)).over(Window.partitionBy(BLOCK).orderBy(*rows.columns))
-    blocks = cuts.assign(rows.distinct() if repeats else rows)
-    return blocks.withColumn("previous", F.coalesce(within_block, cuts.row_before_block())).drop(BLOCK)
+
+    def __init__(self, keys: DataFrame):
+        self._spark, self._schema = keys.sparkSession, keys.schema
+        count = keys.count()
+        cores = self._spark.sparkContext.defaultParallelism
+        blocks = min(max(math.ceil(count / ROWS_PER_BLOCK), _BLOCKS_PER_CORE * cores), MAX_BLOCKS)
+
+        key = F.struct(*keys.columns)
+        survives_json = F.from_json(F.to_json(key, _FULL_PRECISION), self._schema, _FULL_PRECISION) == key
+        sample = keys.sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / max(count, 1)), seed=0).where(survives_json)
+        in_order = sample.agg(F.sort_array(F.collect_list(key)).alias("sampled"))
+        spaced = F.expr(f"filter(sampled, (key, index) -> (index + 1) % (size(sampled) div {blocks} + 1) = 0)")
+        self._rows = json.loads(in_order.select(F.to_json(F.array_distinct(spaced), _FULL_PRECISION)).first()[0])
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add ``BLOCK``, the number of cuts below each row, by a binary search with one column per step."""
+        depth = len(self._rows).bit_length()
+        levels = {
+            f"_level_{level}": self._constant(self._rows[2 ** (depth - level - 1) - 1 :: 2 ** (depth - level)])
+            for level in range(depth)
+        }
+        halvings = (
+            f"2 * _half_{level} + if(get({cuts}, _half_{level}) < _key, 1, 0) AS _half_{level + 1}"
+            for level, cuts in enumerate(levels)
+        )
+        return (
+            rows.withColumns({"_key": F.struct(*self._schema.names), **levels})
+            .selectExpr("*", "0 AS _half_0", *halvings)
+            # The generator keeps filters on the block from being pushed into the search, which would repeat it.
+            .selectExpr(*rows.columns, f"explode(array(_half_{depth})) AS {BLOCK}")
+        )
+
+    def last_row_of(self, block: Column) -> Column:
+        return F.get(self._constant(self._rows), block)
+
+    def as_rows(self) -> DataFrame:
+        """Each cut once, with its ``BLOCK``."""
+        numbered = self._spark.range(0, 1, 1, 1).select(F.posexplode(self._constant(self._rows)).alias(BLOCK, "cut"))
+        return numbered.select("cut.*", BLOCK)
+
+    def _constant(self, rows: list[dict]) -> Column:
+        return F.from_json(F.lit(json.dumps(rows)), ArrayType(self._schema), _FULL_PRECISION)

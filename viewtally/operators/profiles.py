@@ -33,7 +33,8 @@ def spelling_variants(views: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(-view_count, postcode)).postcode AS usual_spelling"), F.count("*").alias("variants"))
         .where("variants > 1 AND plain_form != ''")
     )
-    return join_lookup(spellings, usual, ["plain_form"]).select("postcode", "plain_form", "view_count", "usual_spelling")
+    variants = join_lookup(spellings, usual, ["plain_form"])
+    return variants.select("postcode", "plain_form", "view_count", "usual_spelling")
 
 
 def skew_profile(views: DataFrame) -> DataFrame:
@@ -45,9 +46,8 @@ def skew_profile(views: DataFrame) -> DataFrame:
         .selectExpr("*", "-view_count AS lightness")
     )
     order = ["lightness", "postcode"]
-    ranked = running(
-        in_blocks(loads, order), order, {"load_rank": ("sum", "1"), "running_views": ("sum", "view_count")}, include_own=True
-    )
+    totals = {"load_rank": ("sum", "1"), "running_views": ("sum", "view_count")}
+    ranked = running(in_blocks(loads, order), order, totals, include_own=True)
     return ranked.withColumn("all_views", loads.agg(F.sum("view_count")).scalar()).selectExpr(
         "postcode",
         "view_count",

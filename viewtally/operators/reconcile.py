@@ -22,7 +22,8 @@ def _tally(keys: list[str], **sides: DataFrame) -> DataFrame:
     for own, rows in sides.items():
         weight = "view_count" if "view_count" in rows.columns else "1L"
         stacked.append(rows.selectExpr(*keys, *(f"{weight if name == own else '0L'} AS {name}" for name in sides)))
-    return reduce(lambda a, b: a.union(b), stacked).groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sides))
+    everything = reduce(lambda rows, more: rows.union(more), stacked)
+    return everything.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sides))
 
 
 def corrections(late_counts: DataFrame, archive: DataFrame, counts: DataFrame) -> DataFrame:
@@ -66,3 +67,9 @@ def lost_views(raw_views: DataFrame, archive: DataFrame) -> DataFrame:
     """Each view as many times as the raw files hold it more often than the archive."""
     tallied = _tally(VIEW_COLUMNS, in_raw=raw_views, in_table=archive)
     return repeat_rows(tallied.selectExpr(*VIEW_COLUMNS, "in_raw - in_table AS lost"), "lost")
+
+
+def unarchived(late_views: DataFrame, archive: DataFrame) -> DataFrame:
+    """The late views that the archive does not hold, each once with its number of ``late_records``."""
+    tallied = _tally(VIEW_COLUMNS, late_records=late_views, in_table=archive)
+    return tallied.where("in_table = 0").drop("in_table")

@@ -4,14 +4,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import utc_day
 from viewtally.session import shared_folder
 
 BROADCAST_BYTES = 64 * 2**20
-SALTS = 4_096
+HOT_KEY_ROWS = 100_000
+MAX_HOT_KEYS = 10_000
 COPIES_PER_TASK = 1_000_000
 
 
@@ -41,20 +42,29 @@ def size_in_bytes(rows: DataFrame) -> int:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
 ) -> DataFrame:
-    """Join rows, however many of them share a key, with a table that has one row per key.
+    """An inner or left join of rows, however many of them share a key, with a table that has one row per key.
 
-    The lookup is pinned and measured, unless the caller knows its size. A small one is broadcast. Otherwise
-    each key is salted by the rows' other values, and a lookup row is copied only for the salts that its key
-    really has. Identical rows get the same salt, so count them up first.
+    The lookup is pinned and measured, unless the caller knows its size. A small one is broadcast. Of a large
+    one, only the rows of the hottest keys are, at most ``MAX_HOT_KEYS``. Rows with those keys then stay where
+    they are, and all others go through an ordinary join, which is left without any large key.
     """
+    keys = list(keys)
     if lookup_bytes is None:
         lookup = pin(lookup)
         lookup_bytes = size_in_bytes(lookup)
     if lookup_bytes <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)))
-    copies = salted.select(*keys, "_salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+        return rows.join(F.broadcast(lookup), keys, how)
+    is_hot = _has_hot_key(rows, keys)
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    return rows.where(~is_hot).join(lookup, keys, how).union(in_place)
+
+
+def _has_hot_key(rows: DataFrame, keys: list[str]) -> Column:
+    """A test for the keys that most of the rows have. Only their hashes leave the cluster."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    sizes = rows.groupBy(F.expr(key_hash)).count().where(F.col("count") >= HOT_KEY_ROWS)
+    hottest = [f"{value}L" for value, _ in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    return F.expr(f"{key_hash} IN ({', '.join(hottest)})") if hottest else F.lit(False)
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

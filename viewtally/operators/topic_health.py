@@ -16,8 +16,10 @@ def strict_reader_stops(records: DataFrame) -> DataFrame:
 
     Payloads are decoded once. The second pass reads positions only.
     """
-    stops = rejected(decode(records)).groupBy("partition_id").agg(
-        F.count("*").alias("bad_records"), F.min("msg_offset").alias("first_bad_offset")
+    stops = (
+        rejected(decode(records))
+        .groupBy("partition_id")
+        .agg(F.count("*").alias("bad_records"), F.min("msg_offset").alias("first_bad_offset"))
     )
     return (
         join_lookup(records.select(*POSITION), stops, ["partition_id"], "left")
@@ -63,16 +65,22 @@ def redeliveries(records: DataFrame) -> DataFrame:
     )
 
 
+def _positions(commits: DataFrame) -> DataFrame:
+    """The largest offset that each group committed for a partition at each instant."""
+    return commits.groupBy("group_name", "partition_id", "commit_time").agg(F.max("next_offset").alias("next_offset"))
+
+
 def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     """How far behind the end of its partition a consumer group was at each of its commits.
 
     An as-of join: commits and arrivals share one time axis per partition, scanned a minute at a time.
     """
-    ends = records.groupBy("partition_id", F.col("arrival_time").alias("moment")).agg(F.max("msg_offset").alias("last_offset"))
-    positions = commits.groupBy("group_name", "partition_id", F.col("commit_time").alias("moment")).agg(
-        F.max("next_offset").alias("next_offset")
+    ends = records.groupBy("partition_id", F.col("arrival_time").alias("moment")).agg(
+        F.max("msg_offset").alias("last_offset")
     )
-    axis = ends.unionByName(positions, allowMissingColumns=True).withColumn(BLOCK, slot("unix_millis(moment)", MINUTE_MS))
+    positions = _positions(commits).withColumnRenamed("commit_time", "moment")
+    axis = ends.unionByName(positions, allowMissingColumns=True)
+    axis = axis.withColumn(BLOCK, slot("unix_millis(moment)", MINUTE_MS))
     # Arrivals have no group, so they sort before the commits of the same instant.
     scanned = running(axis, ["moment", "group_name"], {"seen": ("max", "last_offset")}, by=["partition_id"])
     return scanned.where("group_name IS NOT NULL").selectExpr(
@@ -85,12 +93,27 @@ def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def rewinds(commits: DataFrame) -> DataFrame:
+    """The commits that moved a consumer group backwards, so that it read the offsets in between again."""
+    return (
+        with_previous(_positions(commits))
+        .where("previous.group_name = group_name AND previous.partition_id = partition_id")
+        .where("next_offset < previous.next_offset")
+        .selectExpr(
+            "group_name",
+            "partition_id",
+            "commit_time",
+            "previous.next_offset AS from_offset",
+            "next_offset AS to_offset",
+            "from_offset - to_offset AS repeated_offsets",
+        )
+    )
+
+
 def committed_positions(commits: DataFrame, group: str) -> dict[int, int]:
     """The next offset to read in each partition, by a group's latest commit, even if that was a rewind."""
-    latest = commits.where(F.col("group_name") == group).groupBy("partition_id").agg(
-        F.expr("max(struct(commit_time, next_offset)).next_offset")
-    )
-    return dict(latest.collect())
+    own = commits.where(F.col("group_name") == group)
+    return dict(own.groupBy("partition_id").agg(F.expr("max(struct(commit_time, next_offset)).next_offset")).collect())
 
 
 def missing_offsets(records: DataFrame) -> DataFrame:

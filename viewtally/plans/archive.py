@@ -93,12 +93,16 @@ SELECT user_id, postcode, webpage, event_time FROM {sql.valid(sql.RAW_LINES)} EX
 """
 
 
-def archive_range_scan(spark: SparkSession, data_dir: str, start: datetime = SCAN_START, end: datetime = SCAN_END) -> DataFrame:
+def archive_range_scan(
+    spark: SparkSession, data_dir: str, start: datetime = SCAN_START, end: datetime = SCAN_END
+) -> DataFrame:
     """Store the archive partitioned by day, and read a range of time back from it."""
     return archive.read_range(Workspace.holding(spark, data_dir, "page_view"), start, end)
 
 
-ARCHIVE_RANGE_SCAN_SQL = f"FROM {sql.VIEWS} WHERE event_time >= '{SCAN_START:%F %T}' AND event_time < '{SCAN_END:%F %T}'"
+ARCHIVE_RANGE_SCAN_SQL = f"""
+FROM {sql.VIEWS} WHERE event_time >= '{SCAN_START:%F %T}' AND event_time < '{SCAN_END:%F %T}'
+"""
 
 
 def archive_partition_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.jobs.archive import store_user_sketches
-from viewtally.operators import audience, catchments, journeys
+from viewtally.operators import audience, catchments, journeys, page_rank
 from viewtally.plans import sql_parts as sql
 from viewtally.plans.workspace import Workspace
 from viewtally.sources.datasets import load
@@ -38,6 +38,21 @@ FROM views JOIN users USING (user_id) GROUP BY ALL
 """
 
 
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the users first seen on each day, the share that came back one, two and more days later."""
+    return audience.retention(load(spark, data_dir, "page_view"))
+
+
+USER_RETENTION_COHORTS_SQL = f"""
+WITH users AS (
+    SELECT user_id, min(event_time)::DATE AS first_day, count(*) OVER (PARTITION BY first_day) AS cohort_size
+    FROM {sql.VIEWS} GROUP BY user_id)
+SELECT first_day, (event_time::DATE - first_day)::INTEGER AS days_later, count(DISTINCT user_id) AS user_count,
+       count(DISTINCT user_id) / max(cohort_size) AS cohort_share
+FROM {sql.VIEWS} JOIN users USING (user_id) GROUP BY ALL
+"""
+
+
 def approx_daily_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct users per day, by postcode and overall, in memory that does not grow with them."""
     return audience.estimate_daily_users(audience.user_sketches(load(spark, data_dir, "page_view")))
@@ -66,9 +81,26 @@ FROM steps GROUP BY from_page, to_page
 """
 
 
+def page_entries_and_exits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many visits begin and end on each page, to find the pages that bring visitors in and those that lose them."""
+    return journeys.entries_and_exits(load(spark, data_dir, "page_view"))
+
+
+PAGE_ENTRIES_AND_EXITS_SQL = f"""
+WITH steps AS (
+    SELECT page, (event_time - lag(event_time) OVER path <= INTERVAL 30 MINUTE) IS NOT TRUE AS is_entry,
+           (lead(event_time) OVER path - event_time <= INTERVAL 30 MINUTE) IS NOT TRUE AS is_exit
+    FROM (SELECT DISTINCT user_id, event_time, {sql.PAGE} AS page FROM {sql.VIEWS})
+    WINDOW path AS (PARTITION BY user_id ORDER BY event_time, page))
+SELECT page, count(*) AS view_count, count(*) FILTER (is_entry) AS entries, count(*) FILTER (is_exit) AS exits,
+       exits / view_count AS exit_share
+FROM steps GROUP BY page
+"""
+
+
 def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages scored by where visitors end up when they keep following the observed moves."""
-    return journeys.rank_pages(load(spark, data_dir, "page_view"))
+    return page_rank.rank_pages(load(spark, data_dir, "page_view"))
 
 
 def postcode_catchments(spark: SparkSession, data_dir: str) -> DataFrame:

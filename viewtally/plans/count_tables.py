@@ -25,6 +25,10 @@ def _replay_updates(spark: SparkSession, data_dir: str, job: UpdateMergeJob) ->
     replay_in_order(load(spark, data_dir, "count_updates"), job, instant="commit_time", min_pieces=3)
 
 
+def _late_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typed_views(decode(load(spark, data_dir, "late_topic")))
+
+
 def minute_view_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views per postcode and minute over the whole archive, regardless of when they arrived."""
     return count_views(load(spark, data_dir, "page_view"))
@@ -80,7 +84,8 @@ FROM ({COUNT_TABLE_MERGE_SQL}) GROUP BY ALL
 def count_delta_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accumulated counts turned into a stored log of increments per commit, which readers can add up."""
     workspace = Workspace(spark)
-    count_logs.log_increments(workspace, load(spark, data_dir, "postcode_view_count"), load(spark, data_dir, "count_updates"))
+    starting_counts = load(spark, data_dir, "postcode_view_count")
+    count_logs.log_increments(workspace, starting_counts, load(spark, data_dir, "count_updates"))
     return workspace["count_delta_log"].read().drop("commit_day")
 
 
@@ -129,8 +134,8 @@ FROM earlier JOIN ({COUNT_TABLE_MERGE_SQL}) USING (postcode, window_start)
 
 def backfill_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of the backfill: for each window with late views, the stored count, the recount and the difference."""
-    late_counts = count_views(typed_views(decode(load(spark, data_dir, "late_topic"))))
-    return reconcile.corrections(late_counts, load(spark, data_dir, "page_view"), load(spark, data_dir, "postcode_view_count"))
+    archive, counts = load(spark, data_dir, "page_view"), load(spark, data_dir, "postcode_view_count")
+    return reconcile.corrections(count_views(_late_views(spark, data_dir)), archive, counts)
 
 
 BACKFILL_CORRECTIONS_SQL = f"""
@@ -151,14 +156,15 @@ def late_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LATE_BACKFILL_JOB_SQL = f"""
 SELECT postcode, window_start, coalesce(new_count, view_count) AS view_count
-FROM {sql.COUNTS} FULL JOIN (FROM ({BACKFILL_CORRECTIONS_SQL}) WHERE new_count IS NOT NULL) USING (postcode, window_start)
+FROM {sql.COUNTS}
+FULL JOIN (FROM ({BACKFILL_CORRECTIONS_SQL}) WHERE new_count IS NOT NULL) USING (postcode, window_start)
 """
 
 
 def count_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count table checked against the archive, telling gaps that lateness explains from real faults."""
-    late_views = typed_views(decode(load(spark, data_dir, "late_topic")))
-    return reconcile.audit_counts(load(spark, data_dir, "postcode_view_count"), load(spark, data_dir, "page_view"), late_views)
+    archive, counts = load(spark, data_dir, "page_view"), load(spark, data_dir, "postcode_view_count")
+    return reconcile.audit_counts(counts, archive, _late_views(spark, data_dir))
 
 
 COUNT_TABLE_AUDIT_SQL = f"""
@@ -173,6 +179,18 @@ WHERE stored_count <> archived_count
 """
 
 
+def unarchived_late_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The too-late views that the archive lacks, and that no backfill can count until the archive is repaired."""
+    return reconcile.unarchived(_late_views(spark, data_dir), load(spark, data_dir, "page_view"))
+
+
+UNARCHIVED_LATE_VIEWS_SQL = f"""
+SELECT user_id, postcode, webpage, event_time, count(*) AS late_records
+FROM {sql.valid("late_topic")} ANTI JOIN {sql.VIEWS} USING (user_id, postcode, webpage, event_time)
+GROUP BY ALL
+"""
+
+
 def count_range_rebuild(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_REBUILT_DAY, last_day: date = LAST_REBUILT_DAY
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.payloads import FIELDS, decode
-from viewtally.functions.times import at
+from viewtally.functions.times import SECOND_MS, at
 from viewtally.jobs.backfill import backfill_late_windows
 from viewtally.operators.event_time import is_usable
 from viewtally.plans import sql_parts as sql
@@ -20,6 +20,7 @@ from viewtally.streaming.counting import CountJob, FinalCountJob, LateViewJob
 from viewtally.streaming.replay import Replay, replay_in_order
 
 RESTART_AT = datetime(2025, 1, 1, tzinfo=UTC)
+MAX_LEAD_MS = 20 * SECOND_MS
 
 
 def postcode_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,8 @@ def postcode_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 POSTCODE_COUNT_JOB_SQL = f"""
-SELECT postcode, window_start, count(*) AS view_count FROM {sql.TIMED_TOPIC} WHERE published AND NOT too_late GROUP BY ALL
+SELECT postcode, window_start, count(*) AS view_count
+FROM {sql.TIMED_TOPIC} WHERE published AND NOT too_late GROUP BY ALL
 """
 
 
@@ -58,10 +60,10 @@ def postcode_count_restart(spark: SparkSession, data_dir: str, restart_at: datet
 
 
 POSTCODE_COUNT_RESTART_SQL = f"""
-WITH views AS (SELECT *, arrival_time < TIMESTAMPTZ '{RESTART_AT}' AS before_stop FROM {sql.TIMED_FEED})
+WITH views AS (SELECT *, arrival_time < TIMESTAMPTZ '{RESTART_AT}' AS before_stop FROM {sql.TIMED_FEED}),
+progress_at_stop AS (SELECT max(event_ms) FROM views WHERE before_stop)
 SELECT postcode, window_start,
-       nullif(count(*) FILTER (before_stop AND end_ms + 20000 <= (SELECT max(event_ms) FROM views WHERE before_stop)), 0)
-           AS count_at_stop,
+       nullif(count(*) FILTER (before_stop AND end_ms + 20000 <= (FROM progress_at_stop)), 0) AS count_at_stop,
        count(*) AS view_count
 FROM views WHERE published AND NOT too_late GROUP BY postcode, window_start
 """
@@ -87,6 +89,25 @@ WHERE (end_ms + 86420000 <= before_ms) IS NOT TRUE AND end_ms + 20000 <= last_ms
 """
 
 
+def clock_guarded_counts_stream(spark: SparkSession, data_dir: str, max_lead_ms: int = MAX_LEAD_MS) -> DataFrame:
+    """Count with event time kept near arrival time, so that a clock that runs ahead cannot make other views late."""
+    workspace = Workspace(spark)
+    job = CountJob(workspace, workspace.topic(LATE_TOPIC), max_lead_ms=max_lead_ms)
+    replay_in_order(load(spark, data_dir, "view_feed"), job)
+    return job.counts.read().select(*COUNT_COLUMNS)
+
+
+CLOCK_GUARDED_COUNTS_STREAM_SQL = f"""
+WITH views AS (
+    SELECT *, least(event_ms, epoch_us(arrival_time) // 1000 + {MAX_LEAD_MS}) AS believed_ms,
+           max(believed_ms) OVER (ORDER BY batch_ms RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_ms,
+           max(believed_ms) OVER () AS last_ms
+    FROM {sql.windowed(sql.USABLE_FEED)})
+SELECT postcode, window_start, count(*) AS view_count
+FROM views WHERE (end_ms + 86420000 <= before_ms) IS NOT TRUE AND end_ms + 20000 <= last_ms GROUP BY ALL
+"""
+
+
 def final_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each count once, when no late view can change it any more, for consumers that can only append."""
     workspace = Workspace(spark)
@@ -110,10 +131,11 @@ def archive_count_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive and count one topic, each with its own checkpoint, then backfill: the counts before and after."""
     workspace = Workspace(spark)
     late_topic, counts = workspace.topic(LATE_TOPIC), workspace["postcode_view_count"]
-    replay_in_order(load(spark, data_dir, "view_topic"), ArchiveJob(workspace, workspace.raw_archive()), CountJob(workspace, late_topic))
-    streamed = counts.read().selectExpr(*COUNT_KEY, "view_count AS streamed")
+    jobs = ArchiveJob(workspace, workspace.raw_archive()), CountJob(workspace, late_topic)
+    replay_in_order(load(spark, data_dir, "view_topic"), *jobs)
+    streamed = counts.read().selectExpr(*COUNT_KEY, "view_count AS streamed_count")
     backfill_late_windows(workspace.reopened(), late_topic.read())
-    return counts.read().join(streamed, COUNT_KEY, "left").selectExpr(*COUNT_KEY, "coalesce(streamed, 0) AS streamed_count", "view_count")
+    return counts.read().join(streamed, COUNT_KEY, "left").select(*COUNT_KEY, "streamed_count", "view_count").fillna(0)
 
 
 ARCHIVE_COUNT_BACKFILL_JOB_SQL = f"""

@@ -27,7 +27,8 @@ def top_postcodes_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_POSTCODES_PER_HOUR_SQL = f"""
-SELECT hour_start, (row_number() OVER (PARTITION BY hour_start ORDER BY view_count DESC, postcode))::INTEGER AS hour_rank,
+SELECT hour_start,
+       (row_number() OVER (PARTITION BY hour_start ORDER BY view_count DESC, postcode))::INTEGER AS hour_rank,
        postcode, view_count, view_count / nullif(sum(view_count) OVER (PARTITION BY hour_start), 0) AS hour_share
 FROM (SELECT date_trunc('hour', window_start) AS hour_start, postcode, sum(view_count)::BIGINT AS view_count
       FROM {sql.COUNTS} GROUP BY ALL)
@@ -42,7 +43,8 @@ def filled_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FILLED_HOURLY_SERIES_SQL = f"""
 WITH hours AS (
-    SELECT postcode, date_trunc('hour', window_start) AS hour_start, sum(view_count) AS views FROM {sql.COUNTS} GROUP BY ALL),
+    SELECT postcode, date_trunc('hour', window_start) AS hour_start, sum(view_count) AS views
+    FROM {sql.COUNTS} GROUP BY ALL),
 grid AS (
     SELECT postcode, midnight + to_hours(unnest(range(24))) AS hour_start
     FROM (SELECT DISTINCT postcode, hour_start::DATE::TIMESTAMP AS midnight FROM hours))

@@ -21,7 +21,8 @@ SELECT *,
        max(max_event_ms) OVER (ORDER BY batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 20001
            AS watermark_before_ms,
        max(max_event_ms) OVER (ORDER BY batch_start) - 20001 AS watermark_after_ms
-FROM (SELECT {sql.minute("arrival_time")} AS batch_start, count(usable_ms) AS usable_rows, max(usable_ms) AS max_event_ms
+FROM (SELECT {sql.minute("arrival_time")} AS batch_start,
+             count(usable_ms) AS usable_rows, max(usable_ms) AS max_event_ms
       FROM (SELECT *, if(postcode IS NOT NULL AND {sql.IN_CALENDAR}, event_ms, NULL) AS usable_ms FROM view_feed)
       GROUP BY ALL)
 """
@@ -92,6 +93,22 @@ SELECT DISTINCT *, count(*) OVER (PARTITION BY postcode, window_start ORDER BY b
 """
 
 
+def publication_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each window, how soon after its end its counts were first published, and how complete they were then."""
+    return lateness.publication_log(load(spark, data_dir, "view_feed"))
+
+
+PUBLICATION_LATENCY_SQL = f"""
+WITH views AS {sql.TIMED_FEED},
+clock AS (SELECT DISTINCT batch_ms, through_ms FROM views)
+SELECT window_start, epoch_ms(published_ms) AS published_in, published_ms + 60000 - end_ms AS latency_ms,
+       count(*) FILTER (batch_ms <= published_ms) AS first_views, count(*) AS final_views
+FROM (SELECT *, (SELECT min(batch_ms) FROM clock WHERE clock.through_ms >= end_ms + 20000) AS published_ms
+      FROM views WHERE published AND NOT too_late)
+GROUP BY ALL
+"""
+
+
 def open_window_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how many counts are pending, still open to late views or final, for sizing the counting job."""
     return lateness.window_timeline(load(spark, data_dir, "view_feed"))

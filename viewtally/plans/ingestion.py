@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.payloads import decode
+from viewtally.functions.payloads import decode, rejected
+from viewtally.operators.salvage import salvage_views
 from viewtally.operators.topic_health import committed_positions
 from viewtally.plans import sql_parts as sql
 from viewtally.plans.workspace import Workspace
@@ -23,7 +24,8 @@ def event_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EVENT_PUBLISH_JOB_SQL = """
-SELECT json_object('userId', user_id, 'postcode', postcode, 'webpage', webpage, 'timestamp', event_ms)::VARCHAR AS payload
+SELECT json_object('userId', user_id, 'postcode', postcode, 'webpage', webpage, 'timestamp', event_ms)::VARCHAR
+           AS payload
 FROM view_feed
 """
 
@@ -49,7 +51,9 @@ def raw_sink_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ArchiveJob(workspace, workspace.raw_archive(), start_positions=positions)
     job.drain(load_stream(spark, data_dir, "view_topic"))
     both = before.selectExpr("event_day", "true AS is_before").union(archive.read().selectExpr("event_day", "false"))
-    days = both.groupBy("event_day").agg(F.expr("count_if(is_before) AS rows_before"), F.expr("count_if(NOT is_before) AS rows_after"))
+    days = both.groupBy("event_day").agg(
+        F.expr("count_if(is_before) AS rows_before"), F.expr("count_if(NOT is_before) AS rows_after")
+    )
     return days.selectExpr("event_day", "rows_before", "rows_after - rows_before AS rows_added", "rows_after")
 
 
@@ -93,3 +97,8 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 MESSAGE_QUARANTINE_SQL = f"""
 SELECT partition_id, msg_offset, reason, payload FROM {sql.judged("view_topic")} WHERE reason IS NOT NULL
 """
+
+
+def quarantine_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The views that can be recovered from rejected messages without guessing, ready to be published again."""
+    return salvage_views(rejected(decode(load(spark, data_dir, "view_topic"))))

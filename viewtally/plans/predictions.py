@@ -33,7 +33,8 @@ def delayed_view_classifier(spark: SparkSession, data_dir: str, start: datetime
     """For each view that arrives from ``start`` on, its chance of being delayed, learned from those before."""
     views = label_delays(load(spark, data_dir, "view_feed"))
     model = DelayModel.fit(views.where(F.col("arrival_time") < at(start)))
-    return model.predict(views.where(F.col("arrival_time") >= at(start))).select(*POSITION, "delayed", "delay_probability")
+    scored = model.predict(views.where(F.col("arrival_time") >= at(start)))
+    return scored.select(*POSITION, "delayed", "delay_probability")
 
 
 def delay_sources(spark: SparkSession, data_dir: str) -> DataFrame:

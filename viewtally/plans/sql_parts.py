@@ -83,7 +83,8 @@ def timed(views: str) -> str:
 
 
 def minute_counts(views: str) -> str:
-    return f"(SELECT postcode, {minute('event_time')} AS window_start, count(*) AS view_count FROM {views} GROUP BY ALL)"
+    return f"""(
+    SELECT postcode, {minute("event_time")} AS window_start, count(*) AS view_count FROM {views} GROUP BY ALL)"""
 
 
 TIMED_FEED = timed(USABLE_FEED)

@@ -67,6 +67,19 @@ FROM (SELECT *, (SELECT max(msg_offset) + 1 FROM view_topic
 """
 
 
+def consumer_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commits at which a consumer group went backwards, which explain stretches that it handled twice."""
+    return topic_health.rewinds(load(spark, data_dir, "consumer_offsets"))
+
+
+CONSUMER_REWINDS_SQL = f"""
+SELECT group_name, partition_id, {sql.utc("c.commit_time")} AS commit_time,
+       lag(max(next_offset)) OVER (PARTITION BY group_name, partition_id ORDER BY c.commit_time) AS from_offset,
+       max(next_offset) AS to_offset, from_offset - to_offset AS repeated_offsets
+FROM consumer_offsets AS c GROUP BY group_name, partition_id, c.commit_time QUALIFY repeated_offsets > 0
+"""
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges missing from each partition, as evidence of lost or skipped records."""
     return topic_health.missing_offsets(load(spark, data_dir, "view_topic"))

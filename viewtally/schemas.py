@@ -17,3 +17,8 @@ POSITION = ["partition_id", "msg_offset"]
 VIEW_COLUMNS = ["user_id", "postcode", "webpage", "event_time"]
 COUNT_KEY = ["postcode", "window_start"]
 COUNT_COLUMNS = [*COUNT_KEY, "view_count"]
+
+
+def columns_of(schema: str) -> dict[str, str]:
+    """The name and type of each column of a flat schema."""
+    return dict(column.split() for column in schema.split(","))

@@ -1,12 +1,9 @@
-"""Input tables stored as Parquet under one folder, and small literal tables."""
-
-import json
-from collections.abc import Iterable, Mapping
+"""The input tables of the named queries, and Parquet folders as streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewtally import schemas
+from viewtally.sources.warehouse import LAYOUTS, Warehouse
 
 INPUT_TABLES = {
     "view_topic": schemas.TOPIC_RECORD,
@@ -23,7 +20,11 @@ MICRO_BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The table ``NAME.parquet`` in the folder or, if the folder is a warehouse, the table that jobs keep there."""
+    schema = INPUT_TABLES[name]
+    if name in LAYOUTS and (table := Warehouse(spark, data_dir)[name]).exists():
+        return table.read().select(*schemas.columns_of(schema))
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,10 +37,3 @@ def stream_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Parquet files as a stream, oldest first, with a backlog cut into micro-batches that the cluster can hold."""
     limit = MICRO_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", limit).parquet(path)
-
-
-def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
-    """A few rows as a constant in the plan. Unlike ``createDataFrame``, this starts no Python workers."""
-    rows = list(rows)
-    constant = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{schema}>>")
-    return spark.range(0, 1, 1, 1).select(F.inline(constant)).limit(len(rows))

@@ -1,6 +1,7 @@
 """The raw archive: every message byte for byte, in JSON-lines files under ``year=/month=/day=`` folders."""
 
 import re
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,14 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.text import dated_folder
 from viewtally.functions.times import utc_day
+from viewtally.sources.literals import literal_rows
 from viewtally.sources.storage import Folder
 
 # How raw files are named by default.
 FILE_PREFIX = "raw-pageviews"
 FILE_SUFFIX = ".jsonl"
 
-_DATED = "year=[0-9]+/month=[0-9]+/day=[0-9]+"
+_DATED = "year=([0-9]+)/month=([0-9]+)/day=([0-9]+)"
 # A folder name that is not a date is stored in hexadecimal, so that data can never point outside the root.
 _UNDATED = "undated="
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -29,13 +31,15 @@ def lines_of_records(records: DataFrame) -> DataFrame:
 
 def lines_of_files(files: DataFrame) -> DataFrame:
     """Split whole files into ``folder``, ``file`` and ``line``. Only a line feed ends a line."""
-    without_last_feed = r"if(endswith(file_text, '\n'), left(file_text, length(file_text) - 1), file_text)"
-    return files.where("file_text != ''").selectExpr(
-        "folder", "string(file_id) AS file", rf"explode(split({without_last_feed}, '\n')) AS line"
-    )
+    split = files.withColumn("pieces", F.split("file_text", "\n"))
+    # What follows the last line feed is a line only if it is not empty.
+    lines = F.expr("slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))")
+    return split.select("folder", F.col("file_id").cast("string").alias("file"), F.explode(lines).alias("line"))
 
 
 class RawArchive:
+    """The dated folders under one root, whose files are named ``<prefix>-*.jsonl``."""
+
     def __init__(self, spark: SparkSession, path: str, prefix: str = FILE_PREFIX):
         if not prefix or prefix.startswith(("_", ".")) or "/" in prefix:
             raise ValueError(f"readers would not find files with the prefix {prefix!r}")
@@ -49,7 +53,8 @@ class RawArchive:
         self._root.finish_adding_files()
 
     def has_files(self, folder: str) -> bool:
-        return bool(self._root.names(folder if re.fullmatch(_DATED, folder) else _UNDATED + folder.encode().hex().upper()))
+        place = folder if re.fullmatch(_DATED, folder) else _UNDATED + folder.encode().hex().upper()
+        return bool(self._root.names(place))
 
     def write(self, lines: DataFrame, token: str) -> None:
         """Add lines to their folders, one file per task and folder. Writing a token again adds nothing."""
@@ -71,8 +76,18 @@ class RawArchive:
         self._root.add_files_once(token, stage)
 
     def lines(self) -> DataFrame:
-        """Every stored line with its ``folder`` and its ``file``. A filter on either skips the other files."""
-        text = self.spark.read.text(self._root.path, lineSep="\n", recursiveFileLookup=True)
+        """Every stored line with its ``folder`` and its ``file``."""
+        return self._read([self._root.path])
+
+    def lines_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The lines that arrived on these days, both included. The files of other days are not even listed."""
+        first, last = ((day.year, day.month, day.day) for day in (first_day, last_day))
+        dated = (re.fullmatch(_DATED, folder) for folder in self._root.matching("year=*/month=*/day=*"))
+        paths = [self._root / day[0] for day in dated if day and first <= tuple(map(int, day.groups())) <= last]
+        return self._read(paths) if paths else literal_rows(self.spark, [], "folder string, file string, line string")
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        text = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
         path = F.col("_metadata.file_path")
         parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
         undated = F.unhex(F.substring_index(parent, "=", -1)).cast("string")

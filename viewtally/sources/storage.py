@@ -4,10 +4,14 @@ import json
 import posixpath
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_FILES_PER_MOVER = 16
+_MAX_MOVERS = 64
+
 
 class BatchId(NamedTuple):
     """Names one micro-batch of one stream, so that an output can tell when it is written again."""
@@ -55,6 +59,12 @@ class Folder:
         entries = (status.getPath().getName() for status in self._files.listStatus(self._at(name)))
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern."""
+        depth = pattern.count("/") + 1
+        found = (status.getPath().toString() for status in self._files.globStatus(self._at(pattern)) or ())
+        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+
     def move(self, source: str, target: str) -> None:
         self.make(posixpath.dirname(target))
         if not self._files.rename(self._at(source), self._at(target)):
@@ -105,10 +115,14 @@ class Folder:
                 self._complete_moves(token)
 
     def _complete_moves(self, token: str) -> None:
-        for source, target in self.read_json(self._receipt(token)).items():
+        def complete(source: str, target: str) -> None:
             if self.exists(source) and not self.exists(target):
                 self.move(source, target)
 
+        moves = self.read_json(self._receipt(token))
+        with ThreadPoolExecutor(min(len(moves) // _FILES_PER_MOVER + 1, _MAX_MOVERS)) as movers:
+            list(movers.map(complete, moves, moves.values()))
+
     @staticmethod
     def _receipt(token: str) -> str:
         return f"_receipts/{token}.json"

@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import utc_day
-from viewtally.sources.datasets import literal_rows
+from viewtally.schemas import columns_of
+from viewtally.sources.literals import literal_rows
 from viewtally.sources.storage import BatchId, Folder
 
 CROWDED_FOLDERS = 32
@@ -42,6 +43,9 @@ class Layout:
     ``day`` names the partition column and the timestamp column whose UTC date it holds. With a ``key``,
     which must determine the day, the last write per key wins; ``newest_by`` names optional columns that
     outrank the order of writes. A row that matches ``deleted_when`` removes its key.
+
+    Rows are written by the tasks that hold them, without a shuffle. Set ``regroup`` where that would leave many
+    small files, because each task has only a few rows or has rows of all days.
     """
 
     schema: str
@@ -49,12 +53,12 @@ class Layout:
     key: Sequence[str] = ()
     newest_by: Sequence[str] = ()
     deleted_when: str | None = None
+    regroup: bool = False
 
     @property
-    def stored_columns(self) -> list[tuple[str, str]]:
+    def stored_columns(self) -> dict[str, str]:
         """The name and type of each column in the files."""
-        own = [tuple(column.split()) for column in self.schema.split(",")]
-        return [*own, (_WRITTEN_IN, "bigint")] if self.key else own
+        return columns_of(self.schema) | ({_WRITTEN_IN: "bigint"} if self.key else {})
 
 
 @dataclass(frozen=True)
@@ -70,6 +74,8 @@ def _day_of(folder: str) -> date | None:
 
 
 class Table:
+    """The table at a path. A DataFrame that was read from it keeps showing the rows of that moment."""
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
@@ -91,9 +97,11 @@ class Table:
         return self._head().notes
 
     def has(self, batch: BatchId | None) -> bool:
+        """Whether this micro-batch, or a later one of its stream, has been committed."""
         return batch is not None and self._head().batches.get(batch.stream, -1) >= batch.number
 
     def folders(self, days: Iterable[date] | None = None) -> list[str]:
+        """The folders that make up the given days, or the whole table."""
         wanted = None if days is None else set(days)
         return [folder for folder in self._head().folders if wanted is None or _day_of(folder) in wanted]
 
@@ -118,7 +126,7 @@ class Table:
 
     def scan(self, folders: Sequence[str]) -> DataFrame:
         """The rows of some folders as they were written, superseded ones included."""
-        schema = ", ".join(map(" ".join, self.layout.stored_columns))
+        schema = ", ".join(map(" ".join, self.layout.stored_columns.items()))
         if self.layout.day:
             schema += f", {self.layout.day[0]} date"
         if not folders:
@@ -150,22 +158,22 @@ class Table:
         """Rewrite days as few files without superseded rows, after ``fold`` if there is one."""
         if old := self.folders(days):
             rows = self._current(old)
-            self.commit(self.stage(fold(rows) if fold else rows), old)
+            self.commit(self.stage(fold(rows) if fold else rows, regroup=True), old)
 
-    def stage(self, rows: DataFrame) -> list[str]:
+    def stage(self, rows: DataFrame, regroup: bool = False) -> list[str]:
         """Write rows to new folders and return these. No reader sees them before ``commit``."""
         layout, version = self.layout, self._head().version + 1
-        absent = dict.fromkeys(layout.newest_by, "NULL") | {_WRITTEN_IN: version}
-        values = absent | {name: name for name in rows.columns}
-        rows = rows.selectExpr(*(f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in layout.stored_columns))
+        defaults = dict.fromkeys(layout.newest_by, "NULL") | {_WRITTEN_IN: version}
+        values = defaults | {name: name for name in rows.columns}
+        rows = rows.selectExpr(
+            *(f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in layout.stored_columns.items())
+        )
         day_column = layout.day[:1] if layout.day else ()
         if layout.day:
             rows = rows.withColumn(layout.day[0], utc_day(layout.day[1]))
-        # Only adaptive execution splits a large day over many writers, and stateful streams run without it.
-        if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        # Only adaptive execution splits a large day over many writers, so without it the rows stay where they are.
+        if (regroup or layout.regroup) and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
             rows = rows.hint("rebalance", *day_column)
-        if layout.day:
-            rows = rows.sortWithinPartitions(*layout.day)
         segment = f"segment={version:09d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*day_column).parquet(self._root / f"data/{segment}")
         folders = self._folders_of(segment)

@@ -40,10 +40,14 @@ class KafkaTopic:
         if positions:
             offsets = {str(part): _KAFKA_EARLIEST if offset is None else offset for part, offset in positions.items()}
             start = json.dumps({self.name: offsets})
-        return {**self.client_options(), "subscribe": self.name, "startingOffsets": start}
+        # By default a partition is read by one task. This cuts the larger ones into ranges of offsets.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        return {**self.client_options(), "subscribe": self.name, "startingOffsets": start, "minPartitions": tasks}
 
-    def stream(self, positions: Mapping[int, int | None] | None = None) -> DataFrame:
-        return self._records(self.spark.readStream.format("kafka").options(**self.read_options(positions)).load())
+    def stream(self, reader: str, positions: Mapping[int, int | None] | None = None) -> DataFrame:
+        """The records for one job. Brokers see it in a consumer group whose name begins with ``reader``."""
+        options = {**self.read_options(positions), "groupIdPrefix": reader}
+        return self._records(self.spark.readStream.format("kafka").options(**options).load())
 
     def read(self) -> DataFrame:
         return self._records(self.spark.read.format("kafka").options(**self.read_options()).load())
@@ -70,7 +74,7 @@ class FolderTopic:
         self._root = Folder(spark, path)
         self._root.make()
 
-    def stream(self, positions: Mapping[int, int | None] | None = None) -> DataFrame:
+    def stream(self, reader: str, positions: Mapping[int, int | None] | None = None) -> DataFrame:
         """All records. A folder cannot seek, so the reader has to skip those before its ``positions``."""
         return stream_files(self.spark, self._root.path, TOPIC_RECORD)
 

@@ -12,13 +12,15 @@ _WINDOW_DAY = ("window_day", "window_start")
 _COMMIT_DAY = ("commit_day", "commit_time")
 _VIEWS = Layout(schemas.VIEW, day=("event_day", "event_time"))
 _COUNTS = Layout(schemas.COUNT, _WINDOW_DAY, COUNT_KEY)
-_QUARANTINE = Layout(f"{schemas.TOPIC_RECORD}, reason string", ("arrival_day", "arrival_time"), POSITION)
+_QUARANTINE = Layout(f"{schemas.TOPIC_RECORD}, reason string", ("arrival_day", "arrival_time"), POSITION, regroup=True)
 
 LAYOUTS = {
     "page_view": _VIEWS,
-    "distinct_page_view": Layout(f"{schemas.VIEW}, copies bigint", _VIEWS.day),
+    "distinct_page_view": Layout(f"{schemas.VIEW}, copies bigint", _VIEWS.day, regroup=True),
     "expired_day_total": Layout("event_day date, postcode string, view_count bigint"),
-    "daily_user_sketch": Layout("postcode string, day_start timestamp, users binary", ("event_day", "day_start")),
+    "daily_user_sketch": Layout(
+        "postcode string, day_start timestamp, users binary", day=("event_day", "day_start"), regroup=True
+    ),
     # A recount outranks the update that it corrects, even if that is delivered again, but not a newer one.
     "postcode_view_count": Layout(
         f"{schemas.COUNT}, update_id bigint, recounted boolean",
@@ -37,11 +39,12 @@ LAYOUTS = {
         day=("hour_day", "hour_start"),
         key=["postcode", "hour_start"],
     ),
-    "count_update_log": Layout(f"{schemas.COUNT_UPDATE}, in_base boolean", _COMMIT_DAY, key=["update_id"]),
+    "count_update_log": Layout(f"{schemas.COUNT_UPDATE}, in_base boolean", _COMMIT_DAY, ["update_id"], regroup=True),
     "count_delta_log": Layout(
         "postcode string, window_start timestamp, commit_time timestamp, delta bigint",
         _COMMIT_DAY,
         key=[*COUNT_KEY, "commit_time"],
+        regroup=True,
     ),
     "user_session": Layout(
         "user_id bigint, session_start timestamp, session_end timestamp, view_count bigint, page_count bigint",
@@ -57,7 +60,9 @@ LAYOUTS = {
     "archive_quarantine": _QUARANTINE,
     "count_quarantine": _QUARANTINE,
     "late_quarantine": _QUARANTINE,
-    "line_quarantine": Layout("file string, line string, reason string, copies bigint", key=["file", "line"]),
+    "line_quarantine": Layout(
+        "file string, line string, reason string, copies bigint", key=["file", "line"], regroup=True
+    ),
 }
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from viewtally.functions.payloads import decode, encode, typed_views
 from viewtally.operators.scaling import cached
 from viewtally.session import side_by_side
-from viewtally.sources.datasets import literal_rows
+from viewtally.sources.catalog import CatalogTable
+from viewtally.sources.literals import literal_rows
 from viewtally.sources.quarantine import fail_on_rejected, quarantine_records
 from viewtally.sources.raw_archive import RawArchive, lines_of_records
 from viewtally.sources.storage import BatchId
@@ -50,7 +51,7 @@ class ArchiveJob(WarehouseJob):
     """Archives one read of the topic twice: unchanged in raw files, and as typed rows of ``page_view``.
 
     Bad records go to ``archive_quarantine``. In ``strict`` mode the first one stops the job instead, before
-    its micro-batch has written anything.
+    its micro-batch has written anything. A ``mirror`` in a catalog gets the same rows as the table.
 
     The next offset of each partition is committed together with the table's rows. With ``start_positions``
     the job skips what lies before those saved offsets or, for partitions that have none, before the given
@@ -63,8 +64,10 @@ class ArchiveJob(WarehouseJob):
         self,
         warehouse: Warehouse,
         raw: RawArchive,
+        *,
         strict: bool = False,
         start_positions: Mapping[int, int] | None = None,
+        mirror: CatalogTable | None = None,
         checkpoint: str | None = None,
     ):
         super().__init__(warehouse, checkpoint)
@@ -73,8 +76,11 @@ class ArchiveJob(WarehouseJob):
         self.views = warehouse["page_view"]
         self.quarantine = warehouse["archive_quarantine"]
         self.start_positions = {} if start_positions is None else {**start_positions, **self.saved_positions()}
+        self.mirror = mirror
         self.views.create()
         raw.open_for_writing()
+        if mirror:
+            mirror.create()
 
     def saved_positions(self) -> dict[int, int]:
         return {int(partition): offset for partition, offset in self.views.notes().get("positions", {}).items()}
@@ -86,7 +92,8 @@ class ArchiveJob(WarehouseJob):
                 ({"partition_id": partition, "start": offset} for partition, offset in self.start_positions.items()),
                 "partition_id bigint, start bigint",
             )
-            stream = stream.join(starts, "partition_id", "left").where("start IS NULL OR msg_offset >= start").drop("start")
+            unread = stream.join(starts, "partition_id", "left").where("start IS NULL OR msg_offset >= start")
+            stream = unread.drop("start")
         return decode(stream)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
@@ -103,7 +110,10 @@ class ArchiveJob(WarehouseJob):
                 lambda: self.raw.write(lines_of_records(rows), str(batch)),
                 lambda: quarantine_records(rows, self.quarantine, batch),
             )
-        saved = self.saved_positions()
-        positions = saved | {partition: max(offset, saved.get(partition, offset)) for partition, offset in read_up_to.items()}
+            if self.mirror:
+                self.mirror.append(typed_views(rows), batch)
+        positions = self.saved_positions()
+        for partition, offset in read_up_to.items():
+            positions[partition] = max(offset, positions.get(partition, offset))
         # Last, because this commit is what marks the micro-batch as done.
         self.views.commit(folders, batch=batch, notes={"positions": positions})

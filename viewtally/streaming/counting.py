@@ -10,26 +10,30 @@ repeated micro-batch starts from the same state and writes the same rows.
 
 from collections.abc import Iterable
 from contextlib import ExitStack
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.payloads import decode, encode, valid
 from viewtally.functions.times import DAY_MS, epoch_ms
-from viewtally.operators.counts import add_up
 from viewtally.operators.event_time import DEFAULT_POLICY, LatenessPolicy, countable_views, with_first_batch_reaching
 from viewtally.operators.scaling import cached, join_lookup
-from viewtally.schemas import COUNT, COUNT_COLUMNS, COUNT_KEY
 from viewtally.session import side_by_side
-from viewtally.sources.datasets import literal_rows
+from viewtally.sources.catalog import CatalogTable
 from viewtally.sources.quarantine import fail_on_rejected, quarantine_records
 from viewtally.sources.storage import BatchId
 from viewtally.sources.table import Layout
 from viewtally.sources.topics import Topic
 from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming.job import WarehouseJob
-from viewtally.streaming.progress import CLOCK, CLOCK_ROW_BYTES, Progress
+from viewtally.streaming.progress import CLOCK_ROW_BYTES, Progress
+
+# The deadlines are tested on ``window_ms``. Storing it beside ``window_start`` lets those tests reach the files.
+_PARTIAL_COUNTS = Layout(
+    "postcode string, window_ms bigint, window_start timestamp, view_count bigint", day=("window_day", "window_start")
+)
+_KEY = ["postcode", "window_ms"]
 
 
 @dataclass(frozen=True)
@@ -42,17 +46,28 @@ class _Step:
     before: Progress
     after: Progress
 
+    def increments(self) -> DataFrame:
+        return _totals(self.counted.withColumn("view_count", F.lit(1)))
+
 
-def _with_window_ms(counts: DataFrame) -> DataFrame:
-    return counts.selectExpr(*COUNT_COLUMNS, "unix_millis(window_start) AS window_ms")
+def _totals(*parts: DataFrame) -> DataFrame:
+    """The sum of partial counts per postcode and window."""
+    stacked, *others = (part.select(*_KEY, "view_count") for part in parts)
+    for other in others:
+        stacked = stacked.union(other)
+    totals = stacked.groupBy(*_KEY).agg(F.sum("view_count").alias("view_count"))
+    return totals.withColumn("window_start", F.timestamp_millis("window_ms"))
 
 
 class LateViewJob(WarehouseJob):
     """Follows event time and sends the views that are too late, unchanged, to ``late_topic``.
 
     The stream holds topic records, or records that are already decoded. Invalid payloads go to
-    ``count_quarantine``, or stop the job if it is ``strict``. If ``partitions`` are named, the slowest of
-    them sets event time, so that a fast one cannot make the others late.
+    ``count_quarantine``, or stop the job if it is ``strict``.
+
+    Two options keep event time from running away. If ``partitions`` are named, the slowest of them sets it, so
+    that a fast one cannot make the others late. With ``max_lead_ms``, a view moves it at most that far past its
+    own arrival, so that one wrong clock cannot close every open window.
     """
 
     name = "late-views"
@@ -61,25 +76,33 @@ class LateViewJob(WarehouseJob):
         self,
         warehouse: Warehouse,
         late_topic: Topic,
+        *,
         policy: LatenessPolicy = DEFAULT_POLICY,
         strict: bool = False,
         partitions: Iterable[int] | None = None,
+        max_lead_ms: int | None = None,
         checkpoint: str | None = None,
     ):
         super().__init__(warehouse, checkpoint)
         self.late_topic = late_topic
         self.policy = policy
         self.strict = strict
+        self.max_lead_ms = max_lead_ms
         self.quarantine = warehouse["count_quarantine"]
-        self.open_windows = self.state_table("open_windows", Layout(COUNT, day=("window_day", "window_start")))
+        self.open_windows = self.state_table("open_windows", _PARTIAL_COUNTS)
         self._at_start = Progress(partitions=None if partitions is None else [(known, None) for known in partitions])
+        if self.open_windows.notes().get("policy", asdict(policy)) != asdict(policy):
+            raise ValueError(f"the checkpoint at {self.checkpoint} was made with other windows or deadlines")
 
     def progress(self) -> Progress:
         saved = self.open_windows.notes().get("progress")
         return Progress(**saved) if saved else self._at_start
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return decode(stream) if "payload" in stream.columns else stream
+        if "payload" not in stream.columns:
+            return stream
+        # Only the quarantine needs the text, so that of valid records is not held while a micro-batch runs.
+        return decode(stream).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         if self.open_windows.has(batch):
@@ -92,9 +115,12 @@ class LateViewJob(WarehouseJob):
                 if self.strict:
                     fail_on_rejected(rows)
                 other_writes.append(lambda: quarantine_records(rows, self.quarantine, batch))
+
             views = before.admit(countable_views(records, self.policy))
-            clock = held.enter_context(cached(before.clock(views)))
-            after, batches = before.advance(views, clock)
+            believed = self._believed(views)
+            clock = held.enter_context(cached(before.clock(believed)))
+            after, batches = before.advance(believed, clock)
+
             timed = join_lookup(views, clock, ["batch_ms"], lookup_bytes=batches * CLOCK_ROW_BYTES)
             too_late = self.policy.is_closed("before_ms")
             new_state, *_ = side_by_side(
@@ -103,48 +129,62 @@ class LateViewJob(WarehouseJob):
                 lambda: self.late_topic.write(timed.where(too_late).select(encode()), batch),
                 *other_writes,
             )
-        self.open_windows.commit(new_state, self._closed_folders(after), batch, {"progress": asdict(after)})
-        self.open_windows.compact(self.open_windows.crowded_days(), lambda parts: add_up(self._still_open(parts, after)))
+        self._commit_state(new_state, after, batch)
 
     def _count(self, step: _Step) -> list[str]:
         """Write the counts that a micro-batch makes due, and return the staged folders to add to the state."""
         return []
 
-    def _increments(self, step: _Step) -> DataFrame:
-        window_start = F.timestamp_millis("window_ms").alias("window_start")
-        return _with_window_ms(step.counted.groupBy("postcode", window_start).agg(F.count("*").alias("view_count")))
+    def _believed(self, views: DataFrame) -> DataFrame:
+        """The views with the event time that each may move the progress to."""
+        if self.max_lead_ms is None:
+            return views
+        return views.withColumn("event_ms", F.least("event_ms", F.unix_millis("arrival_time") + self.max_lead_ms))
 
     def _still_open(self, counts: DataFrame, progress: Progress) -> DataFrame:
         """The last batch may not be over, so a window counts as open until the progress before it closes it."""
-        return _with_window_ms(counts).where(~self.policy.is_closed(progress.before_ms))
+        return counts.where(~self.policy.is_closed(progress.before_ms))
 
-    def _closed_folders(self, progress: Progress) -> list[str]:
-        """The state to release: all days whose last window has closed."""
-        if progress.before_ms is None:
-            return []
-        newest_closed_ms = progress.before_ms - self.policy.close_after_ms
-        return self.open_windows.folders(day for day in self.open_windows.days() if epoch_ms(day) + DAY_MS - 1 <= newest_closed_ms)
+    def _commit_state(self, staged: list[str], progress: Progress, batch: BatchId | None = None) -> None:
+        """Add partial counts, release the days whose last window has closed, and fold those with many parts."""
+        state, closed_days = self.open_windows, []
+        if progress.before_ms is not None:
+            newest_closed_ms = progress.before_ms - self.policy.close_after_ms
+            closed_days = [day for day in state.days() if epoch_ms(day) + DAY_MS - 1 <= newest_closed_ms]
+        notes = {"progress": asdict(progress), "policy": asdict(self.policy)}
+        state.commit(staged, state.folders(closed_days), batch, notes)
+        state.compact(state.crowded_days(), lambda parts: _totals(self._still_open(parts, progress)))
 
 
 class CountJob(LateViewJob):
-    """Upserts a window's count into ``postcode_view_count`` when it is published, and again as it is refined."""
+    """Upserts a window's count into ``postcode_view_count`` when it is published, and again as it is refined.
+
+    A ``mirror`` in a catalog gets the same upserts.
+    """
 
     name = "aggregate"
 
-    def __init__(self, warehouse: Warehouse, late_topic: Topic, **options):
+    def __init__(self, warehouse: Warehouse, late_topic: Topic, *, mirror: CatalogTable | None = None, **options):
         super().__init__(warehouse, late_topic, **options)
         self.counts = warehouse["postcode_view_count"]
+        self.mirror = mirror
         self.counts.create()
+        if mirror:
+            mirror.create()
 
     def _count(self, step: _Step) -> list[str]:
-        with cached(self._increments(step)) as increments:
+        with cached(step.increments()) as increments:
             # This fills the cache too, so Spark knows the size of the increments when it plans the lookup.
             new_state = self.open_windows.stage(self._still_open(increments, step.after))
-            stored = _with_window_ms(self.open_windows.read())
+
+            stored = self.open_windows.read()
             was_published = self.policy.is_published(step.before.through_ms)
-            refined = stored.where(was_published).join(increments, COUNT_KEY, "left_semi")
-            changed = increments.union(refined).union(stored.where(~was_published))
-            self.counts.upsert(add_up(changed.where(self.policy.is_published(step.after.through_ms))), step.batch)
+            refined = stored.where(was_published).join(increments, _KEY, "left_semi")
+            waiting = stored.where(~was_published)
+            due = _totals(increments, refined, waiting).where(self.policy.is_published(step.after.through_ms))
+            self.counts.upsert(due, step.batch)
+            if self.mirror:
+                self.mirror.upsert(due)
         return new_state
 
 
@@ -165,29 +205,25 @@ class FinalCountJob(LateViewJob):
     def finish(self) -> None:
         """At the end of a finite input, emit the windows that its last batch has closed."""
         progress = self.progress()
-        sealed = asdict(progress) | {"before_ms": progress.through_ms}
-        self._emit(self.open_windows.read(), literal_rows(self.spark, [sealed], CLOCK), progress.through_ms)
-        self.open_windows.commit(remove=self._closed_folders(Progress(**sealed)), notes={"progress": sealed})
+        sealed = replace(progress, before_ms=progress.through_ms)
+        self._emit([self.open_windows.read()], sealed.as_clock(self.spark), sealed.before_ms)
+        self._commit_state([], sealed)
 
     def _count(self, step: _Step) -> list[str]:
-        increments = self._increments(step)
-        parts = increments.union(_with_window_ms(self.open_windows.read()))
-        clock = step.clock.union(literal_rows(self.spark, [asdict(step.before)], CLOCK))
-        new_state, _ = side_by_side(
-            self.spark,
-            lambda: self.open_windows.stage(self._still_open(increments, step.after)),
-            lambda: self._emit(parts, clock, step.after.before_ms),
-        )
+        with cached(step.increments()) as increments:
+            new_state = self.open_windows.stage(self._still_open(increments, step.after))
+            clock = step.clock.union(step.before.as_clock(self.spark))
+            self._emit([increments, self.open_windows.read()], clock, step.after.before_ms)
         return new_state
 
-    def _emit(self, parts: DataFrame, clock: DataFrame, progress_ms: int | None) -> None:
+    def _emit(self, parts: list[DataFrame], clock: DataFrame, progress_ms: int | None) -> None:
         """Append the windows that ``progress_ms`` closes. The output notes how far it got, so none comes twice."""
         emitted_ms = self.final_counts.notes().get("emitted_ms")
         if progress_ms is None or (emitted_ms is not None and progress_ms <= emitted_ms):
             return
-        closing = _with_window_ms(parts).where(self.policy.is_closed(progress_ms) & ~self.policy.is_closed(emitted_ms))
-        goals = closing.selectExpr("window_start", f"window_ms + {self.policy.close_after_ms} AS goal_ms").distinct()
-        closed = add_up(closing).join(with_first_batch_reaching(goals, clock), "window_start")
+        closing = _totals(*parts).where(self.policy.is_closed(progress_ms) & ~self.policy.is_closed(emitted_ms))
+        goals = closing.selectExpr("window_ms", f"window_ms + {self.policy.close_after_ms} AS goal_ms").distinct()
+        closed = join_lookup(closing, with_first_batch_reaching(goals, clock), ["window_ms"])
         self.final_counts.append(
             closed.withColumn("closed_in", F.timestamp_millis("reached_in_ms")), notes={"emitted_ms": progress_ms}
         )

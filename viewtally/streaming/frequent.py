@@ -33,8 +33,9 @@ class FrequentPagesJob(WarehouseJob):
             return
         merged = rows.union(self.summary.read()).groupBy("webpage").agg(F.sum("views").alias("views"))
         largest = merged.orderBy(F.desc("views")).limit(self.counters + 1)
-        kept = largest.selectExpr("webpage", f"views - if(count(*) OVER () > {self.counters}, min(views) OVER (), 0) AS views")
-        new_state, added = side_by_side(self.spark, lambda: self.summary.stage(kept.where("views > 0")), rows.count)
+        overflow = f"if(count(*) OVER () > {self.counters}, min(views) OVER (), 0)"
+        kept = largest.selectExpr("webpage", f"views - {overflow} AS views").where("views > 0")
+        new_state, added = side_by_side(self.spark, lambda: self.summary.stage(kept), rows.count)
         self.summary.commit(new_state, self.summary.folders(), batch, {"total_views": self.total_views() + added})
 
     def total_views(self) -> int:

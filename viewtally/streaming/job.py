@@ -14,15 +14,21 @@ from viewtally.sources.warehouse import Warehouse
 DEFAULT_INTERVAL = "1 minute"
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
+# Lets adaptive execution size the partitions of cached rows too, and with them the files that are written.
+_BATCH_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state, for a metric, would cost a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Updates are emitted with the data that causes them, so a micro-batch without data has nothing to write.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 # On a mounted disk Hadoop keeps checksums already, and the default file manager starts processes to rename.
 _MOUNTED_DISK_SETTINGS = {
-    "spark.sql.streaming.checkpointFileManagerClass": f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
@@ -76,7 +82,7 @@ class StreamJob(ABC):
 
     def _settings(self) -> dict[str, str]:
         """Defaults for this query. Whatever the session has set stays."""
-        settings = dict(_STATE_STORE_SETTINGS) if self.uses_state_store else {}
+        settings = _BATCH_SETTINGS | (_STATE_STORE_SETTINGS if self.uses_state_store else {})
         if Folder(self.spark, self.checkpoint).is_local():
             settings |= _MOUNTED_DISK_SETTINGS
         return {name: value for name, value in settings.items() if self.spark.conf.get(name, None) is None}

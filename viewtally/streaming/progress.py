@@ -1,14 +1,13 @@
 """Event-time progress, carried from one micro-batch to the next."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.operators.event_time import batch_clock, partition_peaks, slowest_progress
-from viewtally.sources.datasets import literal_rows
+from viewtally.sources.literals import literal_rows
 
-CLOCK = "batch_ms bigint, before_ms bigint, through_ms bigint"
 CLOCK_ROW_BYTES = 32
 
 
@@ -25,6 +24,9 @@ class Progress:
     through_ms: int | None = None
     partitions: list[tuple[int, int | None]] | None = None
 
+    def as_clock(self, spark: SparkSession) -> DataFrame:
+        return literal_rows(spark, [asdict(self)], "batch_ms bigint, before_ms bigint, through_ms bigint")
+
     def admit(self, views: DataFrame) -> DataFrame:
         """Put views of a batch that has already been left into the current one, so that time never goes back."""
         return views.withColumn("batch_ms", F.greatest("batch_ms", F.lit(self.batch_ms)))
@@ -53,6 +55,7 @@ class Progress:
             return self, 0
         if self.partitions is None:
             return Progress(*last), batches
+        # One row per partition of the topic, as many as the stream itself keeps offsets for.
         peaks = dict(self.partitions)
         for partition, peak in views.groupBy("partition_id").agg(F.max("event_ms")).collect():
             peaks[partition] = peak if peaks.get(partition) is None else max(peak, peaks[partition])

@@ -18,12 +18,13 @@ def equal_spans(rows: DataFrame, instant: str, min_pieces: int = 2) -> Column:
 
     There are more spans the more rows there are, so that a micro-batch stays within what the cluster can hold.
     """
-    first, last, count = rows.selectExpr(f"min(unix_micros({instant}))", f"max(unix_micros({instant}))", "count(*)").first()
+    micros = f"unix_micros({instant})"
+    first, last, count = rows.selectExpr(f"min({micros})", f"max({micros})", "count(*)").first()
     if not count:
         return F.lit(0)
     capacity = _ROWS_PER_CORE_AND_PIECE * rows.sparkSession.sparkContext.defaultParallelism
     pieces = max(min_pieces, math.ceil(count / capacity))
-    return F.expr(f"(unix_micros({instant}) - {first}L) div {(last - first) // pieces + 1}L")
+    return F.expr(f"({micros} - {first}L) div {(last - first) // pieces + 1}L")
 
 
 class Replay:

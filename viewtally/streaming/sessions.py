@@ -5,7 +5,7 @@ has closed. Here the state is a table of *fragments* instead: a user's views of
 is known to lie in one session. Even a robot's endless session is then many small rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import DAY_MS, HOUR_MS, slot
@@ -33,7 +33,11 @@ class SessionJob(WarehouseJob):
     name = "sessions"
 
     def __init__(
-        self, warehouse: Warehouse, gap_ms: int = VISIT_GAP_MS, tolerance_ms: int = DAY_MS, checkpoint: str | None = None
+        self,
+        warehouse: Warehouse,
+        gap_ms: int = VISIT_GAP_MS,
+        tolerance_ms: int = DAY_MS,
+        checkpoint: str | None = None,
     ):
         super().__init__(warehouse, checkpoint)
         self.gap_ms = gap_ms
@@ -52,23 +56,29 @@ class SessionJob(WarehouseJob):
         now_ms = rows.selectExpr("max(unix_millis(arrival_time))").first()[0]
         if now_ms is None:
             return
+        release, folders = self._release_is_due(now_ms), self.fragments.folders()
+        fresh, known = rows.drop("arrival_time"), self.fragments.scan(folders)
+        if not release:
+            known = join_lookup(known, fresh.select("user_id").distinct(), ["user_id"])
+        fragments = self._in_slots(fresh.selectExpr("*", "true AS is_new").union(known.selectExpr("*", "false")))
+
+        with cached(self._spans(fragments)) as spans:
+            placed = join_lookup(fragments, spans, ["user_id", "slot"], lookup_bytes=_SPAN_BYTES * spans.count())
+            reachable = placed.where(f"end_ms + {self.gap_ms} >= {now_ms - self.tolerance_ms}")
+            kept = _fold(reachable, "start_ms") if release else _fold(self._in_slots(fresh), "slot")
+            new_state, _ = side_by_side(
+                self.spark,
+                lambda: self.fragments.stage(kept),
+                lambda: self.sessions.upsert(_changes(placed, spans), batch),
+            )
+        if release:
+            self.fragments.commit(new_state, folders, batch, {"released_ms": now_ms})
+        else:
+            self.fragments.commit(new_state, batch=batch)
+
+    def _release_is_due(self, now_ms: int) -> bool:
         released_ms = self.fragments.notes().get("released_ms")
-        release = released_ms is None or now_ms - released_ms >= RELEASE_EVERY_MS or bool(self.fragments.crowded_days())
-        folders = self.fragments.folders()
-        with cached(_fold(self._in_slots(rows), "slot")) as fresh:
-            known = self.fragments.scan(folders)
-            if not release:
-                known = join_lookup(known, fresh.select("user_id").distinct(), ["user_id"], lookup_bytes=16 * fresh.count())
-            fragments = self._in_slots(fresh.withColumn("is_new", F.lit(True)).union(known.withColumn("is_new", F.lit(False))))
-            with cached(self._spans(fragments)) as spans:
-                placed = join_lookup(fragments, spans, ["user_id", "slot"], lookup_bytes=_SPAN_BYTES * spans.count())
-                reachable = placed.where(f"end_ms + {self.gap_ms} >= {now_ms - self.tolerance_ms}")
-                new_state, _ = side_by_side(
-                    self.spark,
-                    lambda: self.fragments.stage(_fold(reachable, "start_ms") if release else fresh),
-                    lambda: self.sessions.upsert(_changes(placed, spans), batch),
-                )
-        self.fragments.commit(new_state, folders if release else (), batch, {"released_ms": now_ms} if release else None)
+        return released_ms is None or now_ms - released_ms >= RELEASE_EVERY_MS or bool(self.fragments.crowded_days())
 
     def _in_slots(self, fragments: DataFrame) -> DataFrame:
         """A slot is as long as the gap, so all fragments of a user that start in one belong to one session."""
@@ -87,33 +97,36 @@ class SessionJob(WarehouseJob):
             F.expr("max(if(is_new, NULL, last_ms)) AS old_last_ms"),
             F.expr("max(is_new) AS is_new"),
         )
-        in_order = "PARTITION BY user_id ORDER BY slot"
+        in_order = Window.partitionBy("user_id").orderBy("slot")
+        session = Window.partitionBy("user_id", "start_ms")
 
-        def start(first: str, last: str) -> str:
-            reached = f"max({last}) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-            return f"if({first} - {reached} <= {self.gap_ms}, NULL, {first})"
+        def start(first: str, last: str) -> Column:
+            reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+            return F.when(F.col(first) - reached <= self.gap_ms, None).otherwise(F.col(first))
 
+        starts = {"begins_ms": start("first_ms", "last_ms"), "old_start_ms": start("old_first_ms", "old_last_ms")}
         return (
-            slots.selectExpr("*", f"{start('first_ms', 'last_ms')} AS begins_ms", f"{start('old_first_ms', 'old_last_ms')} AS old_start_ms")
-            .selectExpr("*", f"max(begins_ms) OVER ({in_order}) AS start_ms")
-            .selectExpr(
+            slots.withColumns(starts)
+            .withColumn("start_ms", F.max("begins_ms").over(in_order))
+            .select(
                 "user_id",
                 "slot",
                 "start_ms",
                 "old_start_ms",
-                "max(last_ms) OVER (PARTITION BY user_id, start_ms) AS end_ms",
-                "max(is_new) OVER (PARTITION BY user_id, start_ms) AS changed",
+                F.max("last_ms").over(session).alias("end_ms"),
+                F.max("is_new").over(session).alias("changed"),
             )
         )
 
 
 def _fold(fragments: DataFrame, stretch: str) -> DataFrame:
     """Merge a user's fragments of the same page within each stretch."""
-    return (
-        fragments.groupBy("user_id", "webpage", stretch)
-        .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("view_count").alias("view_count"))
-        .drop(stretch)
+    merged = fragments.groupBy("user_id", "webpage", stretch).agg(
+        F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"),
+        F.sum("view_count").alias("view_count"),
     )
+    return merged.drop(stretch)
 
 
 def _changes(placed: DataFrame, spans: DataFrame) -> DataFrame:
@@ -123,7 +136,13 @@ def _changes(placed: DataFrame, spans: DataFrame) -> DataFrame:
         .groupBy("user_id", "start_ms", "end_ms")
         .agg(F.sum("view_count").alias("view_count"), F.count_distinct("webpage").alias("page_count"))
     )
-    absorbed = spans.where("old_start_ms != start_ms").selectExpr("user_id", "old_start_ms", "end_ms", "0L AS views", "0L AS pages")
+    absorbed = spans.where("old_start_ms != start_ms").selectExpr(
+        "user_id", "old_start_ms AS start_ms", "end_ms", "0L AS view_count", "0L AS page_count"
+    )
     return sessions.union(absorbed).selectExpr(
-        "user_id", "timestamp_millis(start_ms) AS session_start", "timestamp_millis(end_ms) AS session_end", "view_count", "page_count"
+        "user_id",
+        "timestamp_millis(start_ms) AS session_start",
+        "timestamp_millis(end_ms) AS session_end",
+        "view_count",
+        "page_count",
     )

@@ -1,10 +1,10 @@
 """Alerts for postcodes that stop sending views."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import HOUR_MS, slot
-from viewtally.session import side_by_side
+from viewtally.operators.scaling import cached
 from viewtally.sources.storage import BatchId
 from viewtally.sources.table import Layout
 from viewtally.sources.warehouse import Warehouse
@@ -35,31 +35,35 @@ class SilenceJob(WarehouseJob):
         now_us = rows.agg(F.greatest(F.max("arrival_us"), F.lit(self.last_seen.notes().get("now_us")))).first()[0]
         if now_us is None:
             return
-        # No silence fits within a slot of its own length, so a slot's first and last arrival are enough.
-        spans = (
+        with cached(self._spans(rows)) as spans:
+            quiet = spans.selectExpr("*", f"coalesce(resumed_us, {now_us}L) - last_us > {self.quiet_us} AS is_silent")
+            latest = quiet.where("resumed_us IS NULL").selectExpr("postcode", "last_us", "is_silent AS alerted")
+            new_state = self.last_seen.stage(latest)
+            self.alerts.upsert(_alerts(quiet), batch)
+        self.last_seen.commit(new_state, self.last_seen.folders(), batch, {"now_us": now_us})
+
+    def _spans(self, rows: DataFrame) -> DataFrame:
+        """Each postcode's stored last arrival and its new stretches of arrivals, with when the next one began.
+
+        No silence fits within a slot of its own length, so a slot's first and last arrival are enough.
+        """
+        slots = (
             rows.where("postcode IS NOT NULL")
             .groupBy("postcode", slot("arrival_us", self.quiet_us).alias("slot"))
             .agg(F.min("arrival_us").alias("first_us"), F.max("arrival_us").alias("last_us"))
-            .unionByName(self.last_seen.read(), allowMissingColumns=True)
         )
-        latest = spans.groupBy("postcode").agg(F.max("last_us").alias("last_us"))
-        new_state, _ = side_by_side(
-            self.spark,
-            lambda: self.last_seen.stage(latest.selectExpr("*", f"{now_us}L - last_us > {self.quiet_us} AS alerted")),
-            lambda: self.alerts.upsert(self._alerts(spans, now_us), batch),
-        )
-        self.last_seen.commit(new_state, self.last_seen.folders(), batch, {"now_us": now_us})
-
-    def _alerts(self, spans: DataFrame, now_us: int) -> DataFrame:
-        """Silences that have just ended or just become long enough. Stragglers from before the state raise none."""
-        chained = spans.selectExpr(
+        postcode = Window.partitionBy("postcode")
+        return slots.unionByName(self.last_seen.read(), allowMissingColumns=True).select(
             "*",
-            "lead(coalesce(first_us, last_us)) OVER (PARTITION BY postcode ORDER BY last_us, first_us) AS resumed_us",
-            "max(if(first_us IS NULL, last_us, NULL)) OVER (PARTITION BY postcode) AS known_us",
-        )
-        return (
-            chained.where(f"coalesce(resumed_us, {now_us}L) - last_us > {self.quiet_us}")
-            .where("resumed_us IS NOT NULL OR alerted IS NOT TRUE")
-            .where("known_us IS NULL OR last_us >= known_us")
-            .selectExpr("postcode", "timestamp_micros(last_us) AS last_seen", "timestamp_micros(resumed_us) AS resumed_at")
+            F.lead(F.coalesce("first_us", "last_us")).over(postcode.orderBy("last_us", "first_us")).alias("resumed_us"),
+            F.max(F.when(F.isnull("first_us"), F.col("last_us"))).over(postcode).alias("known_us"),
         )
+
+
+def _alerts(spans: DataFrame) -> DataFrame:
+    """Silences that have just ended or just become long enough. Stragglers from before the state raise none."""
+    return (
+        spans.where("is_silent AND (resumed_us IS NOT NULL OR alerted IS NOT TRUE)")
+        .where("known_us IS NULL OR last_us >= known_us")
+        .selectExpr("postcode", "timestamp_micros(last_us) AS last_seen", "timestamp_micros(resumed_us) AS resumed_at")
+    )

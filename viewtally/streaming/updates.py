@@ -54,7 +54,8 @@ class HourlyTotalsJob(UpdateMergeJob):
                 lambda: days_present(touched, "hour_start"),
                 lambda: UpdateMergeJob.process(self, rows, batch),
             )
-            minutes = self.counts.read(
-                days, lambda counts: counts.select("*", hour).join(touched, touched.columns, "left_semi").drop("hour_start")
-            )
-            self.hours.upsert(hourly_totals(minutes), batch)
+
+            def in_touched_hours(counts: DataFrame) -> DataFrame:
+                return counts.select("*", hour).join(touched, touched.columns, "left_semi").drop("hour_start")
+
+            self.hours.upsert(hourly_totals(self.counts.read(days, in_touched_hours)), batch)

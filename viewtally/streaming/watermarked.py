@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from viewtally.functions.times import DAY_MS, MINUTE_MS
 from viewtally.operators.counts import add_up, count_views
 from viewtally.operators.event_time import DEFAULT_POLICY, LatenessPolicy, is_near_arrival, is_usable
-from viewtally.operators.scaling import cached, days_present
+from viewtally.operators.scaling import days_present, pin
 from viewtally.schemas import COUNT_COLUMNS, COUNT_KEY, VIEW_COLUMNS
 from viewtally.sources.storage import BatchId
 from viewtally.sources.warehouse import Warehouse
@@ -14,7 +14,8 @@ from viewtally.streaming.job import WarehouseJob
 
 
 def _watermarked(views: DataFrame, delay_ms: int) -> DataFrame:
-    return views.withColumn("event_time", F.timestamp_millis("event_ms")).withWatermark("event_time", _interval(delay_ms))
+    timed = views.withColumn("event_time", F.timestamp_millis("event_ms"))
+    return timed.withWatermark("event_time", _interval(delay_ms))
 
 
 def _interval(length_ms: int) -> str:
@@ -26,7 +27,8 @@ def _near_arrival(feed: DataFrame, tolerance_ms: int) -> DataFrame:
 
     One view may be a whole tolerance ahead, and the next as far behind.
     """
-    return _watermarked(feed.where(F.isnotnull("postcode") & is_near_arrival(tolerance_ms)), 2 * tolerance_ms + MINUTE_MS)
+    views = feed.where(F.isnotnull("postcode") & is_near_arrival(tolerance_ms))
+    return _watermarked(views, 2 * tolerance_ms + MINUTE_MS)
 
 
 class LiveCountJob(WarehouseJob):
@@ -79,7 +81,9 @@ class SlidingCountJob(WarehouseJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counts = _near_arrival(stream, self.tolerance_ms).groupBy("postcode", self.window).count()
-        return counts.selectExpr("postcode", "window.start AS window_start", "window.end AS window_end", "count AS view_count")
+        return counts.selectExpr(
+            "postcode", "window.start AS window_start", "window.end AS window_end", "count AS view_count"
+        )
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         self.counts.upsert(rows)
@@ -107,8 +111,8 @@ class DistinctCountJob(WarehouseJob):
         return copies.groupBy(*VIEW_COLUMNS).agg(F.expr("min(seen_in) = max(seen_in) AS is_new"))
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        with cached(count_views(rows.where("is_new"))) as added:
-            # Also in a repeated micro-batch all rows are read, which is what commits Spark's state.
-            days = days_present(added, "window_start")
-            stored = self.counts.read(days, lambda counts: counts.join(added, COUNT_KEY, "left_semi"))
-            self.counts.upsert(add_up(added.union(stored.select(*COUNT_COLUMNS))), batch)
+        # Pinning runs the stateful step exactly once. A repeated micro-batch needs that too, to commit Spark's state.
+        added = pin(count_views(rows.where("is_new")))
+        days = days_present(added, "window_start")
+        stored = self.counts.read(days, lambda counts: counts.join(added, COUNT_KEY, "left_semi"))
+        self.counts.upsert(add_up(stored.select(*COUNT_COLUMNS).union(added)), batch)
