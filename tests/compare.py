@@ -1,6 +1,8 @@
 """Compare what Spark returns with what DuckDB computes from the same tables."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -52,3 +54,9 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """Sorted tuples of some columns, or of all, with instants in UTC."""
     table = (result.select(*columns) if columns else result).toArrow()
     return sorted(zip(*(column.to_pylist() for column in table.columns)), key=_nulls_first)
+
+
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()

@@ -68,7 +68,8 @@ def workspace(spark) -> Workspace:
 
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
-    """Take the paths meant for lookups that are too large to broadcast."""
+    """Take the paths meant for lookups that are too large to broadcast, and for keys that are hot."""
     monkeypatch.setattr(scaling, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(scaling, "HOT_KEY_ROWS", 5)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -19,10 +19,14 @@ ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "timestamp": pa.time
 
 LIVE_START = datetime(2024, 12, 30, tzinfo=UTC)
 ARCHIVE_START = datetime(2024, 12, 19, tzinfo=UTC)
+USERS = [7, 7, 7, 0, 1, 2, 2**31 - 1, -(2**31)]
+GROUPS = ["raw-sink", "aggregate", "Raw-Sink", ""]
 POSTCODES = ["A1 1AA"] * 6 + ["a1 1aa", "A1 1AA", "A1\t1AA ", "", " ", "B2", "ß1", "SS1", "￮", "😀"]
-PAGES = ["www.x/a", "www.x/a?q=1", "www.x/a#top?", "app.x/b", "", "?only", 'www.x/"q"\\\t\x01é😀', "www.x/" + "long" * 900]
+PAGES = ["www.x/a", "www.x/a?q=1", "www.x/a#top?", "app.x/b", "", "?only", 'www.x/"q"\\\t\x01é😀']
+PAGES += ["www.x/" + "long" * 900]
 DELAYS_MS = [0] * 6 + [1, 10_000, 10_001, 19_999, 20_000, 20_001, 80_000, -20_000, -20_001, 30 * MINUTE_MS, HOUR_MS]
-DELAYS_MS += [DAY_MS + extra for extra in (-HOUR_MS, -1, 0, 1, 20_000, 80_000, 140_000, 2 * HOUR_MS, DAY_MS, DAY_MS + 1)]
+DELAYS_MS += [DAY_MS + extra for extra in (-HOUR_MS, -1, 0, 1, 20_000, 80_000, 140_000, 2 * HOUR_MS)]
+DELAYS_MS += [2 * DAY_MS, 2 * DAY_MS + 1]
 STRAY_MS = [0, -1, -60_001, 1_735_600_000, FIRST_MS]
 IMPOSSIBLE_MS = [None, FIRST_MS - 1, LAST_MS + 1, 1_735_600_000_000_000, 2**63 - 1, -(2**63)]
 BROKEN_PAYLOADS = [
@@ -83,7 +87,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "view_feed": [*feed, (0, 10**15, last_arrival - timedelta(hours=3), 1, "B2", "", LAST_MS)],
         "late_topic": _records(chance, lambda arrival: (_payload(chance, chance.choice(archived)),)),
         "consumer_offsets": [
-            (chance.choice(["raw-sink", "aggregate", "Raw-Sink", ""]), chance.choice([0, 1, 99]), chance.randrange(600), moment)
+            (chance.choice(GROUPS), chance.choice([0, 1, 99]), chance.randrange(600), moment)
             for moment in chance.choices(_moments(chance, LIVE_START, 4, 40), k=80)
         ],
         "page_view": [
@@ -106,7 +110,7 @@ def _moments(chance: random.Random, start: datetime, days: int, count: int) -> l
 
 def _view(chance: random.Random, arrival: datetime) -> tuple:
     event_ms = chance.choice(STRAY_MS) if chance.random() < 0.04 else epoch_ms(arrival) - chance.choice(DELAYS_MS)
-    return chance.choice([7, 7, 7, 0, 1, 2, 2**31 - 1, -(2**31)]), chance.choice(POSTCODES), chance.choice(PAGES), event_ms
+    return chance.choice(USERS), chance.choice(POSTCODES), chance.choice(PAGES), event_ms
 
 
 def _feed_values(chance: random.Random, arrival: datetime) -> tuple:
@@ -116,7 +120,8 @@ def _feed_values(chance: random.Random, arrival: datetime) -> tuple:
 
 
 def _payload(chance: random.Random, view: tuple) -> str | None:
-    styles = [message(*view, indent=1), message(*view, sort_keys=True), f" {message(*view)}\r", chance.choice(BROKEN_PAYLOADS)]
+    styles = [message(*view, indent=1), message(*view, sort_keys=True), f" {message(*view)}\r"]
+    styles.append(chance.choice(BROKEN_PAYLOADS))
     return chance.choice(styles) if chance.random() < 0.5 else message(*view)
 
 

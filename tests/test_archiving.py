@@ -21,7 +21,8 @@ from viewtally.streaming.replay import replay_in_order
 
 
 def test_archiving_loses_and_repeats_nothing_wherever_it_crashes(spark, workspace, odd_dir):
-    replay_through_crashes(load(spark, odd_dir, "view_topic"), lambda: ArchiveJob(workspace.reopened(), workspace.raw_archive()))
+    records = load(spark, odd_dir, "view_topic")
+    replay_through_crashes(records, lambda: ArchiveJob(workspace.reopened(), workspace.raw_archive()))
     quarantined = workspace["archive_quarantine"].read().select(*POSITION, "reason", "payload")
     assert_same_as_sql(workspace["page_view"].read(), ingestion.RAW_SINK_JOB_SQL, odd_dir)
     assert_same_as_sql(workspace.raw_archive().lines().drop("file"), ingestion.RAW_JSONL_ARCHIVE_SQL, odd_dir)
@@ -29,8 +30,8 @@ def test_archiving_loses_and_repeats_nothing_wherever_it_crashes(spark, workspac
 
 
 def test_publishing_loses_nothing_wherever_it_crashes(spark, workspace, odd_dir):
-    topic = workspace.topic("views")
-    replay_through_crashes(load(spark, odd_dir, "view_feed"), lambda: PublishJob(topic, workspace.checkpoint("publish")))
+    topic, feed = workspace.topic("views"), load(spark, odd_dir, "view_feed")
+    replay_through_crashes(feed, lambda: PublishJob(topic, workspace.checkpoint("publish")))
     assert_same_as_sql(topic.read().select("payload"), ingestion.EVENT_PUBLISH_JOB_SQL, odd_dir)
     assert topic.read().select(*POSITION).distinct().count() == topic.read().count()
 
@@ -38,7 +39,8 @@ def test_publishing_loses_nothing_wherever_it_crashes(spark, workspace, odd_dir)
 def test_raw_files_hold_the_bytes_of_the_payloads(workspace, frame):
     payloads = ["\N{ZERO WIDTH NO-BREAK SPACE}marked", " é\r", "", "two\nlines"]
     raw = workspace.raw_archive()
-    raw.write(frame([("year=2024/month=12/day=30", text) for text in payloads], "folder string, line string").coalesce(1), "one")
+    written = frame([("year=2024/month=12/day=30", text) for text in payloads], "folder string, line string")
+    raw.write(written.coalesce(1), "one")
     (file,) = Path(workspace.path, "raw").glob("year=2024/month=12/day=30/raw-pageviews-*.jsonl")
     lines = sorted("\n".join(payloads).split("\n"))
     assert sorted(file.read_bytes().decode().removesuffix("\n").split("\n")) == lines
@@ -55,13 +57,12 @@ def test_strict_mode_stops_before_anything_is_written(workspace, frame):
 
 def test_resuming_again_adds_nothing_even_without_the_checkpoint(workspace, frame):
     records = frame(
-        [(partition, offset, LIVE_START, message(offset, str(partition), "w", 0)) for partition in (0, 1) for offset in (4, 6)],
+        [(part, offset, LIVE_START, message(offset, str(part), "w", 0)) for part in (0, 1) for offset in (4, 6)],
         TOPIC_RECORD,
     )
     for attempt in ("first", "second"):
-        job = ArchiveJob(
-            workspace.reopened(), workspace.raw_archive(), start_positions={0: 5}, checkpoint=workspace.checkpoint(attempt)
-        )
+        checkpoint = workspace.checkpoint(attempt)
+        job = ArchiveJob(workspace.reopened(), workspace.raw_archive(), start_positions={0: 5}, checkpoint=checkpoint)
         replay_in_order(records, job)
         assert rows_of(job.views.read(), "postcode", "user_id") == [("0", 6), ("1", 4), ("1", 6)]
         assert job.saved_positions() == {0: 7, 1: 7}
@@ -76,6 +77,7 @@ def test_an_address_chooses_between_kafka_and_a_folder(spark, tmp_path):
         "kafka.security.protocol": "SSL",
         "subscribe": "views",
         "startingOffsets": "earliest",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
     }
     assert json.loads(topic.read_options({0: 12, 1: None})["startingOffsets"]) == {"views": {"0": 12, "1": -2}}
 

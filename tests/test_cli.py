@@ -1,16 +1,16 @@
 """The commands, from a missing argument to the whole pipeline on folder topics."""
 
+import shlex
 import shutil
 from pathlib import Path
-from unittest.mock import MagicMock
 
 import pytest
 
 from tests.compare import assert_same_as_sql, rows_of
 from viewtally import cli
-from viewtally.plans import count_tables, counting, ingestion, sql_parts, topic_health
+from viewtally.plans import archive, count_tables, counting, dashboards, ingestion, sql_parts, topic_health
+from viewtally.plans.workspace import Workspace
 from viewtally.schemas import COUNT_COLUMNS
-from viewtally.session import shared_folder
 from viewtally.sources.raw_archive import RawArchive
 from viewtally.sources.warehouse import Warehouse
 
@@ -21,13 +21,19 @@ REQUIRED = {
     "backfill": "--late-source s --warehouse w",
     "rebuild-counts": "--warehouse w --first-day 2024-01-01 --last-day 2024-01-02",
 }
+ALL_DAYS = "--first-day 0001-01-01 --last-day 9999-12-31"
 
 
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Runs a command line in which ``@`` stands for the test's own folder."""
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
-    return lambda line: cli.main(line.replace("@", f"{tmp_path}/").split())
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
+    return lambda line: cli.main(shlex.split(line.replace("@", f"{tmp_path}/")))
+
+
+@pytest.fixture
+def tables(spark, tmp_path) -> Warehouse:
+    return Warehouse(spark, str(tmp_path / "tables"))
 
 
 def place(table: Path, folder: Path) -> None:
@@ -44,28 +50,37 @@ def test_a_command_fails_without_each_required_argument(name):
             cli.parse_arguments([name, *arguments[:left_out], *arguments[left_out + 2 :]])
 
 
+@pytest.mark.parametrize("options", ["--catalog-path p", "--catalog lake --final-only"])
+def test_options_that_do_not_go_together_are_refused(options):
+    with pytest.raises(SystemExit):
+        cli.parse_arguments(f"count {REQUIRED['count']} {options}".split())
+
+
 def test_defaults_are_a_minute_twenty_seconds_and_a_day():
     args = cli.parse_arguments(["count", *REQUIRED["count"].split()])
     assert args.interval == "1 minute"
     assert (args.window_length_ms, args.out_of_order_ms, args.allowed_lateness_ms) == (60_000, 20_000, 86_400_000)
 
 
-def test_every_stage_of_the_pipeline_can_be_run_again(spark, run, odd_dir, tmp_path, capsys):
+def test_every_stage_of_the_pipeline_can_be_run_again(spark, run, tables, odd_dir, tmp_path, capsys):
     place(Path(odd_dir, "view_topic.parquet"), tmp_path / "topics/pageviews")
-    counts = Warehouse(spark, str(tmp_path / "tables"))["postcode_view_count"]
+    counts = tables["postcode_view_count"]
     for _ in range(2):
         run("archive --source @topics --warehouse @tables --raw-path @raw --until-caught-up")
         run("count --source @topics --warehouse @tables --until-caught-up")
+        written = counts.folders()
+        run("backfill --late-source @topics --warehouse @tables --since 9999-01-01")
+        assert counts.folders() == written
         run("backfill --late-source @topics --warehouse @tables")
         complete = f"SELECT * EXCLUDE (streamed_count) FROM ({counting.ARCHIVE_COUNT_BACKFILL_JOB_SQL})"
         assert_same_as_sql(counts.read().select(*COUNT_COLUMNS), complete, odd_dir)
 
-    run("repair-archive --warehouse @tables --raw-path @raw")
+    run(f"repair-archive --warehouse @tables --raw-path @raw {ALL_DAYS}")
     assert "restored 0 views" in capsys.readouterr().out
-    run("compact-raw --raw-path @raw --target-path @packed --before 2025-01-01")
+    run("compact-raw --raw-path @raw --target-path @packed --first-day 2024-12-31 --last-day 2025-01-01")
     packed = RawArchive(spark, str(tmp_path / "packed")).lines()
-    assert set(rows_of(packed, "folder")) == {("year=2024/month=12/day=30",), ("year=2024/month=12/day=31",)}
-    run("rebuild-counts --warehouse @tables --first-day 0001-01-01 --last-day 9999-12-31")
+    assert set(rows_of(packed, "folder")) == {("year=2024/month=12/day=31",), ("year=2025/month=01/day=01",)}
+    run(f"rebuild-counts --warehouse @tables {ALL_DAYS}")
     recounted = f"FROM {sql_parts.minute_counts(sql_parts.valid('view_topic'))}"
     assert_same_as_sql(counts.read().select(*COUNT_COLUMNS), recounted, odd_dir)
     run("expire-archive --warehouse @tables --first-kept-day 2024-01-01")
@@ -73,20 +88,36 @@ def test_every_stage_of_the_pipeline_can_be_run_again(spark, run, odd_dir, tmp_p
     assert "event_day=1970-01-01" in capsys.readouterr().out
 
 
-def test_published_views_feed_a_live_job(spark, run, odd_dir, tmp_path):
+def test_published_views_feed_a_live_job(run, tables, odd_dir, tmp_path):
     place(Path(odd_dir, "view_feed.parquet"), tmp_path / "views")
     run("publish --views @views --destination @topics --topic other --checkpoint @published --until-caught-up")
     run("live live-counts --source @topics --topic other --warehouse @tables --until-caught-up")
-    published = sql_parts.valid(f"({ingestion.EVENT_PUBLISH_JOB_SQL})")
-    found = Warehouse(spark, str(tmp_path / "tables"))["live_view_count"].read().select(*COUNT_COLUMNS)
-    assert_same_as_sql(found, f"FROM {sql_parts.minute_counts(published)} WHERE window_start >= '1970-01-01'", odd_dir)
+    published = sql_parts.minute_counts(sql_parts.valid(f"({ingestion.EVENT_PUBLISH_JOB_SQL})"))
+    found = tables["live_view_count"].read().select(*COUNT_COLUMNS)
+    assert_same_as_sql(found, f"FROM {published} WHERE window_start >= '1970-01-01'", odd_dir)
 
 
-def test_updates_are_merged_from_a_folder(spark, run, odd_dir, tmp_path):
+def test_updates_are_merged_and_logged_from_a_folder(run, tables, odd_dir, tmp_path):
     place(Path(odd_dir, "count_updates.parquet"), tmp_path / "updates")
     run("merge-updates --updates @updates --warehouse @tables --until-caught-up")
-    merged = Warehouse(spark, str(tmp_path / "tables"))["postcode_view_count"].read().select(*COUNT_COLUMNS)
-    assert_same_as_sql(merged, f"SELECT {', '.join(COUNT_COLUMNS)} FROM ({count_tables.UPSERT_LATEST_COUNTS_SQL})", odd_dir)
+    latest = f"SELECT {', '.join(COUNT_COLUMNS)} FROM ({count_tables.UPSERT_LATEST_COUNTS_SQL})"
+    assert_same_as_sql(tables["postcode_view_count"].read().select(*COUNT_COLUMNS), latest, odd_dir)
+
+    run(f"log-updates --updates @updates --warehouse @tables --increments-from {odd_dir}/postcode_view_count.parquet")
+    run("compact-log --warehouse @tables --cutoff 2025-01-01")
+    log, increments = (tables[name].read().drop("commit_day") for name in ("count_update_log", "count_delta_log"))
+    assert_same_as_sql(log, count_tables.COUNT_LOG_COMPACTION_SQL, odd_dir)
+    assert_same_as_sql(increments, count_tables.COUNT_DELTA_LOG_SQL, odd_dir)
+
+
+def test_days_of_the_archive_can_be_thinned_out_and_sketched_in_several_runs(spark, run, odd_dir):
+    stored = Workspace.holding(spark, odd_dir, "page_view")
+    for days in ("--first-day 0001-01-01 --last-day 2024-12-25", "--first-day 2024-12-24 --last-day 9999-12-31"):
+        run(f"remove-repeats --warehouse {stored.path} {days}")
+        run(f"sketch-users --warehouse {stored.path} {days}")
+    distinct = stored["distinct_page_view"].read().drop("event_day")
+    assert_same_as_sql(distinct, archive.ARCHIVE_REPEAT_REMOVAL_SQL, odd_dir)
+    assert stored["daily_user_sketch"].days() == stored["page_view"].days()
 
 
 def test_a_named_query_writes_its_result(spark, run, odd_dir, tmp_path):
@@ -94,9 +125,17 @@ def test_a_named_query_writes_its_result(spark, run, odd_dir, tmp_path):
     assert_same_as_sql(spark.read.parquet(str(tmp_path / "gaps")), topic_health.OFFSET_GAPS_SQL, odd_dir)
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = MagicMock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+def test_a_named_query_takes_its_own_arguments(spark, run, odd_dir, tmp_path):
+    run(f"query count_table_as_of --argument moment=2030-01-01T00:00 --data-dir {odd_dir} --output @revisions")
+    assert set(rows_of(spark.read.parquet(str(tmp_path / "revisions")), "revision")) == {(0,)}
+    with pytest.raises(SystemExit, match="it takes moment"):
+        run(f"query count_table_as_of --argument day=2030-01-01 --data-dir {odd_dir}")
+
+
+def test_named_queries_and_sql_read_a_warehouse(spark, run, odd_dir, tmp_path):
+    stored = Workspace.holding(spark, odd_dir, "page_view", "postcode_view_count")
+    run(f"query count_rollup --data-dir {stored.path} --output @rollup")
+    assert_same_as_sql(spark.read.parquet(str(tmp_path / "rollup")), dashboards.COUNT_ROLLUP_SQL, odd_dir)
+    statement = "SELECT postcode, count(*) AS views FROM page_view GROUP BY postcode"
+    run(f"sql '{statement}' --warehouse {stored.path} --output @totals")
+    assert_same_as_sql(spark.read.parquet(str(tmp_path / "totals")), statement, odd_dir)

@@ -17,7 +17,7 @@ from viewtally.schemas import COUNT_COLUMNS, DECODED_RECORD, POSITION, TOPIC_REC
 from viewtally.sources import table as tables
 from viewtally.sources.datasets import load
 from viewtally.sources.storage import BatchId
-from viewtally.streaming.counting import CountJob, FinalCountJob
+from viewtally.streaming.counting import CountJob, FinalCountJob, LateViewJob
 from viewtally.streaming.replay import replay_in_order
 
 PUBLISHES_FIRST_WINDOW = 80_000
@@ -100,13 +100,29 @@ def test_a_fast_partition_cannot_make_a_slow_one_late(workspace, deliver):
     assert late_times(restarted()) == [2]
 
 
+def test_a_guarded_clock_is_not_carried_off_by_a_view_from_the_future(workspace, deliver):
+    job = CountJob(workspace, workspace.topic("late"), max_lead_ms=20_000)
+    deliver(job, (0, 0), (0, 1_000 * DAY_MS))
+    assert job.progress().through_ms == 20_000
+    deliver(job, (1, 1), (1, PUBLISHES_FIRST_WINDOW))
+    assert rows_of(job.counts.read(), "window_start", "view_count") == [(instant(0), 2)]
+    assert late_times(job) == []
+
+
+def test_a_restart_with_other_deadlines_is_refused(workspace, deliver):
+    deliver(LateViewJob(workspace, workspace.topic("late")), (0, 0))
+    with pytest.raises(ValueError, match="other windows or deadlines"):
+        LateViewJob(workspace, workspace.topic("late"), policy=LatenessPolicy(allowed_lateness_ms=2 * DAY_MS))
+
+
 def test_a_final_count_waits_for_the_end_of_its_closing_batch(workspace, deliver):
     job = FinalCountJob(workspace, workspace.topic("late"))
     deliver(job, (0, 0), (7, CLOSES_FIRST_WINDOW))
     assert job.final_counts.read().isEmpty()
     deliver(job, (7, 1))
     deliver(job, (8, 2))
-    assert rows_of(job.final_counts.read(), *COUNT_COLUMNS, "closed_in") == [("A", instant(0), 2, instant(7 * MINUTE_MS))]
+    emitted = rows_of(job.final_counts.read(), *COUNT_COLUMNS, "closed_in")
+    assert emitted == [("A", instant(0), 2, instant(7 * MINUTE_MS))]
 
 
 def test_counting_loses_and_doubles_nothing_wherever_it_crashes(spark, workspace, odd_dir):
@@ -129,5 +145,6 @@ def test_final_counts_are_emitted_once_wherever_the_job_crashes(spark, workspace
 
 
 def test_strict_counting_stops_at_a_bad_message(workspace, frame):
+    job = CountJob(workspace, workspace.topic("late"), strict=True)
     with pytest.raises(StreamingQueryException, match="malformed at offset 1 of partition 0"):
-        replay_in_order(frame([(0, 1, instant(0), None)], TOPIC_RECORD), CountJob(workspace, workspace.topic("late"), strict=True))
+        replay_in_order(frame([(0, 1, instant(0), None)], TOPIC_RECORD), job)

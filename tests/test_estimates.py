@@ -1,7 +1,6 @@
 """Sketches against exact answers."""
 
 from collections import defaultdict
-from datetime import timedelta
 
 from tests.compare import connect, rows_of
 from viewtally.operators.audience import SKETCH_BITS, estimate_daily_users, estimate_rolling_users, user_sketches
@@ -12,7 +11,8 @@ from viewtally.plans.topic_health import approx_delay_quantiles
 
 def users_by_day_and_postcode(data_dir: str) -> dict[tuple, set]:
     users = defaultdict(set)
-    for day, postcode, user in connect(data_dir).sql("SELECT event_time::DATE, postcode, user_id FROM page_view").fetchall():
+    views = connect(data_dir).sql("SELECT event_time::DATE, postcode, user_id FROM page_view")
+    for day, postcode, user in views.fetchall():
         users[day, postcode].add(user)
         users[day, None].add(user)
     return dict(users)
@@ -34,7 +34,7 @@ def test_weekly_users_are_close(spark, data_dir):
     for (day, postcode), users in users_by_day_and_postcode(data_dir).items():
         by_postcode[postcode][day] = users
     exact = {
-        (postcode, day): len(set().union(*(users for other, users in days.items() if timedelta() <= day - other < timedelta(7))))
+        (postcode, day): len(set().union(*(users for other, users in days.items() if 0 <= (day - other).days < 7)))
         for postcode, days in by_postcode.items()
         for day in days
         if postcode is not None

@@ -7,7 +7,7 @@ import pytest
 
 from tests.compare import connect, rows_of
 from tests.made_up import instant, write_tables
-from viewtally.operators import journeys
+from viewtally.operators import page_rank
 from viewtally.operators.catchments import areas
 from viewtally.plans import sql_parts
 from viewtally.plans.audience import PAGE_TRANSITIONS_SQL, page_importance
@@ -43,7 +43,7 @@ def test_page_scores_on_the_smallest_graphs(spark, tmp_path, paths):
 
 
 def test_page_scores_with_traps_and_a_salted_hub(spark, tmp_path, monkeypatch, nothing_is_small):
-    monkeypatch.setattr(journeys, "LINKS_PER_TASK", 4)
+    monkeypatch.setattr(page_rank, "LINKS_PER_TASK", 4)
     assert_scores_are_the_limit(spark, tables_with_paths(tmp_path, "hahbhchdhe", "hxyx", "hpqrp", "z"))
 
 

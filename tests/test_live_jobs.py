@@ -30,7 +30,7 @@ def deliver(frame):
     numbers = iter(range(100))
 
     def one_batch(job, *views):
-        records = [(0, 0, instant(arrival_ms), user, text, text, event_ms) for arrival_ms, user, text, event_ms in views]
+        records = [(0, 0, instant(arrived), user, text, text, event_ms) for arrived, user, text, event_ms in views]
         job.process(job.prepare(frame(records, DECODED_RECORD)), BatchId("test", next(numbers)))
 
     return one_batch
@@ -79,7 +79,8 @@ def test_live_counts_err_only_on_views_that_have_just_expired(spark, data_dir):
 
 @pytest.mark.parametrize("job_class", [LiveCountJob, SlidingCountJob, DistinctCountJob])
 def test_the_state_store_forgets_what_no_view_can_reach(spark, workspace, frame, job_class):
-    records = [(0, piece, instant(day * DAY_MS), 1, f"day {day}", "w", day * DAY_MS) for piece, day in enumerate([1, 9, 9])]
+    days = enumerate([1, 9, 9])
+    records = [(0, piece, instant(day * DAY_MS), 1, f"day {day}", "w", day * DAY_MS) for piece, day in days]
     job = job_class(workspace)
     with Replay(frame(records, DECODED_RECORD), F.col("msg_offset")) as replay:
         replay.run(job)
@@ -132,11 +133,16 @@ def test_frequent_pages_keep_their_bounds(spark, data_dir):
     assert_lists_the_frequent(listed, Counter(dict(pages.fetchall())), shortfall=0.001, min_share=0.005)
 
 
+def test_frequent_pages_are_the_same_wherever_the_job_crashes(spark, workspace, odd_dir):
+    replay_through_crashes(load(spark, odd_dir, "view_feed"), lambda: FrequentPagesJob(workspace.reopened()), at_most=2)
+    assert rows_of(workspace["frequent_page"].read()) == rows_of(live.frequent_pages_stream(spark, odd_dir))
+
+
 def test_frequent_pages_keep_their_bounds_with_far_more_addresses_than_counters(workspace, deliver):
-    job, seen, chance = FrequentPagesJob(workspace, counters=49), Counter(), random.Random(0)
+    job, seen, chance = FrequentPagesJob(workspace, min_share=0.05, counters=49), Counter(), random.Random(0)
     for batch in range(4):
         pages = ["steady"] * 60 + [f"burst {batch}"] * 200 + [f"rare {chance.randrange(300)}" for _ in range(740)]
         deliver(job, *((0, 1, page, 0) for page in pages))
         seen.update(pages)
         assert job.summary.read().count() <= 49
-    assert_lists_the_frequent(rows_of(job.frequent(0.05)), seen, shortfall=0.02, min_share=0.05)
+    assert_lists_the_frequent(rows_of(job.pages.read()), seen, shortfall=0.02, min_share=0.05)

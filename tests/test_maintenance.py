@@ -11,7 +11,7 @@ from tests.compare import assert_same_as_sql, rows_of
 from tests.crashes import crashes_after_one_step, run_through_crashes
 from tests.made_up import instant, message
 from viewtally.functions.times import DAY_MS, at
-from viewtally.jobs import archive, count_logs, export
+from viewtally.jobs import archive, count_logs
 from viewtally.jobs.backfill import backfill_late_windows, rebuild_days
 from viewtally.jobs.raw_compaction import LinesChanged, compact_lines
 from viewtally.operators.counts import latest_updates
@@ -72,7 +72,8 @@ def test_a_range_opens_only_its_days_and_adjacent_ranges_add_up(stored):
     middle, end = datetime(2024, 12, 22, tzinfo=UTC), datetime(2024, 12, 25, 6, tzinfo=UTC)
     first = archive.read_range(stored, start, middle)
     assert {Path(file).parent.name for file in first.inputFiles()} == {"event_day=2024-12-20", "event_day=2024-12-21"}
-    assert rows_of(first.union(archive.read_range(stored, middle, end))) == rows_of(archive.read_range(stored, start, end))
+    second = archive.read_range(stored, middle, end)
+    assert rows_of(first.union(second)) == rows_of(archive.read_range(stored, start, end))
 
 
 def test_rebuilding_from_raw_files_replaces_rather_than_adds(spark, stored, odd_dir):
@@ -118,6 +119,20 @@ def test_a_view_that_reaches_an_expired_day_adds_to_its_total(workspace, frame):
     assert rows_of(archive.daily_totals_by_tier(workspace)) == [(date(1970, 1, 1), "A", 2, "summary")]
 
 
+def test_an_expired_day_is_neither_recounted_nor_restored(workspace, frame):
+    views, payload = frame([(1, "A", "w", instant(0))] * 3, VIEW), message(1, "A", "w", 0)
+    workspace["page_view"].append(views)
+    rebuild_days(workspace, date(1970, 1, 1), date(1970, 1, 1))
+    archive.expire_days(workspace, date(2000, 1, 1))
+    assert archive.restore_lost_views(workspace, frame([(FOLDERS[0], "1", payload)], LINES)).isEmpty()
+
+    workspace["page_view"].append(views.limit(1))
+    backfill_late_windows(workspace, frame([(0, 0, instant(0), payload)], TOPIC_RECORD))
+    with pytest.raises(ValueError, match="have expired"):
+        rebuild_days(workspace, date(1970, 1, 1), date(1970, 1, 1))
+    assert rows_of(counts_in(workspace)) == [("A", instant(0), 3)]
+
+
 def test_compacting_the_archive_keeps_repeats_and_leaves_recent_days(workspace, frame):
     views = workspace["page_view"]
     for _ in range(2):
@@ -133,7 +148,8 @@ def test_increments_written_in_overlapping_pieces_add_up_to_the_latest_counts(sp
     early, late = updates.where(commit < at(date(2025, 1, 1))), updates.where(commit >= at(date(2024, 12, 31)))
     for piece in (early, late, early):
         count_logs.log_increments(workspace.reopened(), starting, piece)
-    assert_same_as_sql(workspace["count_delta_log"].read().drop("commit_day"), count_tables.COUNT_DELTA_LOG_SQL, sample_dir)
+    logged = workspace["count_delta_log"].read().drop("commit_day")
+    assert_same_as_sql(logged, count_tables.COUNT_DELTA_LOG_SQL, sample_dir)
     merged = f"SELECT * EXCLUDE (origin) FROM ({count_tables.COUNT_TABLE_MERGE_SQL})"
     assert_same_as_sql(count_logs.counts_from_increments(workspace, starting), merged, sample_dir)
 
@@ -142,7 +158,8 @@ def test_folding_the_log_keeps_the_current_counts_and_can_be_repeated(spark, wor
     updates, log = load(spark, odd_dir, "count_updates"), workspace["count_update_log"]
     for _ in range(2):
         count_logs.log_updates(workspace, updates)
-    run_through_crashes(lambda: count_logs.fold_old_commits(workspace.reopened(), count_tables.COMPACTION_CUTOFF), at_most=1)
+    cutoff = count_tables.COMPACTION_CUTOFF
+    run_through_crashes(lambda: count_logs.fold_old_commits(workspace.reopened(), cutoff), at_most=1)
     assert rows_of(latest_updates(log.read())) == rows_of(latest_updates(updates))
     assert_same_as_sql(log.read().drop("commit_day"), count_tables.COUNT_LOG_COMPACTION_SQL, odd_dir)
 
@@ -172,11 +189,14 @@ def test_day_compaction_notices_when_the_target_differs(workspace, frame):
         compact_lines(frame([(FOLDERS[0], "1", "ba")], LINES), workspace.raw_archive())
 
 
-@pytest.mark.parametrize(("group_bytes", "sizes"), [(10, [3]), (64, [0, 0, 1, 7, 32, 64, 90]), (700, [0, 1, 2]), (1, [0, 1])])
+@pytest.mark.parametrize(
+    ("group_bytes", "sizes"), [(10, [3]), (64, [0, 0, 1, 7, 32, 64, 90]), (700, [0, 1, 2]), (1, [0, 1])]
+)
 def test_file_groups_match_a_walk_over_all_files(frame, group_bytes, sizes):
     chance = random.Random(group_bytes)
+    checkpoints = [-1, 0, 0, 0, 0, 4, 5]
     files = [
-        (file_id, chance.choice("aaaaaab"), chance.choice([-1, 0, 0, 0, 0, 4, 5]), chr(97 + file_id % 26) * chance.choice(sizes))
+        (file_id, chance.choice("aaaaaab"), chance.choice(checkpoints), chr(97 + file_id % 26) * chance.choice(sizes))
         for file_id in range(3_000)
     ]
     groups, cycle = [], None
@@ -186,13 +206,3 @@ def test_file_groups_match_a_walk_over_all_files(frame, group_bytes, sizes):
         cycle, (first, _, count, size, joined) = (folder, checkpoint // 5), groups[-1]
         groups[-1] = (first, folder, count + 1, size + len(text), joined + text)
     assert rows_of(concatenate_small_files(frame(files, RAW_FILE), group_bytes)) == sorted(groups)
-
-
-@pytest.mark.parametrize("name", export.PUBLISHED_COLUMNS)
-def test_a_table_survives_the_trip_through_its_published_form(spark, stored, workspace, name):
-    export.import_table(workspace, name, export.as_published(stored[name].read(), name))
-    assert rows_of(workspace[name].read()) == rows_of(stored[name].read())
-    with pytest.raises(FileExistsError):
-        export.import_table(workspace, name, export.as_published(stored[name].read(), name))
-    parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(export.table_definition("lake", name))
-    assert "days(timestamp)" in parsed.toString()

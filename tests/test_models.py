@@ -32,7 +32,8 @@ def hours_of_day_sql(day) -> str:
         SELECT known.postcode, hour_start, coalesce(sum(view_count), 0)::BIGINT AS actual_views
         FROM (SELECT postcode, TIMESTAMP '{day}' + to_hours(unnest(range(24))) AS hour_start
               FROM (SELECT DISTINCT postcode FROM {sql_parts.COUNTS} WHERE window_start < '{FORECAST_DAY}')) AS known
-        LEFT JOIN {sql_parts.COUNTS} AS c ON c.postcode = known.postcode AND date_trunc('hour', window_start) = hour_start
+        LEFT JOIN {sql_parts.COUNTS} AS c
+          ON c.postcode = known.postcode AND date_trunc('hour', window_start) = hour_start
         GROUP BY ALL ORDER BY ALL"""
 
 
@@ -59,11 +60,13 @@ def test_nowcast_covers_every_hour_with_early_views(spark, data_dir):
     nowcast = predictions.final_count_nowcast(spark, data_dir)
     expected = f"""
         SELECT postcode, hour_start,
-               count(*) FILTER (arrival_time < hour_start + INTERVAL 3620 SECOND) AS early_views, count(*) AS final_views
+               count(*) FILTER (arrival_time < hour_start + INTERVAL 3620 SECOND) AS early_views,
+               count(*) AS final_views
         FROM (SELECT *, date_trunc('hour', try(epoch_ms(event_ms))) AS hour_start FROM {sql_parts.USABLE_FEED})
         WHERE hour_start::DATE = '{NOWCAST_DAY}' GROUP BY ALL HAVING early_views > 0"""
     assert_same_as_sql(nowcast.drop("predicted_views"), expected, data_dir)
-    assert all(early <= predicted < float("inf") for early, predicted in rows_of(nowcast, "early_views", "predicted_views"))
+    for early, predicted in rows_of(nowcast, "early_views", "predicted_views"):
+        assert early <= predicted < float("inf")
 
 
 def test_nowcast_beats_the_early_count(spark, sample_dir):
@@ -96,14 +99,16 @@ def test_classifier_scores_every_new_view_by_its_kind_alone(spark, data_dir):
 def test_classifier_beats_the_overall_share(spark, sample_dir):
     *_, delayed, probability = zip(*rows_of(predictions.delayed_view_classifier(spark, sample_dir)))
     share = f"SELECT avg(({DELAYED})::INTEGER) FROM {sql_parts.USABLE_FEED} WHERE arrival_time < '{CLASSIFY_FROM}'"
-    assert squared_error(probability, delayed) <= 0.9 * squared_error(connect(sample_dir).sql(share).fetchall()[0], delayed)
+    (overall,) = connect(sample_dir).sql(share).fetchall()
+    assert squared_error(probability, delayed) <= 0.9 * squared_error(overall, delayed)
 
 
 def test_the_app_is_found_as_the_main_source_of_delays(spark, sample_dir):
     sources = predictions.delay_sources(spark, sample_dir)
     assert rows_of(sources.where("feature = 'host'"), "odds_ratio", "value")[-1][1].startswith("app.")
     totals = connect(sample_dir).sql(f"SELECT count(*), count_if({DELAYED}) FROM {sql_parts.USABLE_FEED}").fetchall()[0]
-    assert rows_of(sources.groupBy("feature").sum("view_count", "delayed_views")) == [("host", *totals), ("postcode", *totals)]
+    by_feature = sources.groupBy("feature").sum("view_count", "delayed_views")
+    assert rows_of(by_feature) == [("host", *totals), ("postcode", *totals)]
 
 
 def test_rhythm_clusters_are_tight_and_settled(spark, sample_dir):
@@ -134,7 +139,9 @@ def test_only_users_who_are_both_fast_and_ever_present_are_robots(frame):
         return [(user, "A", "w", instant(start + int(step * gap_ms))) for start in starts for step in range(6)]
 
     robot, hasty, devoted, redelivered = 1_000, 1_001, 1_002, 1_003
-    views = [view for user in range(100) for view in views_of(user, chance.randint(1, 3), chance.uniform(10_000, 30_000))]
+    views = []
+    for user in range(100):
+        views += views_of(user, chance.randint(1, 3), chance.uniform(10_000, 30_000))
     views += views_of(robot, 24, 500) + views_of(hasty, 1, 500) + views_of(devoted, 24, 20_000)
     views += [(redelivered, "A", "w", instant(0))] * 500
     scores = score_users(frame(views, VIEW))

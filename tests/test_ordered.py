@@ -1,12 +1,10 @@
+"""Scans along an order that is cut into blocks."""
+
 import random
 from itertools import accumulate
 
-from pyspark.sql import functions as F
-
 from tests.compare import rows_of
-from viewtally.operators import scaling
-from viewtally.operators.ordered import BLOCK, in_blocks, running, with_previous
-from viewtally.operators.scaling import join_lookup, repeat_rows
+from viewtally.operators.ordered import in_blocks, running, with_previous
 
 
 def test_blocks_follow_the_order_and_split_a_hot_key(spark):
@@ -34,17 +32,10 @@ def test_previous_row_skips_repeats_and_orders_text_by_code_point(frame):
     assert rows_of(rows.selectExpr("text", "previous.text AS earlier")) == list(zip(texts, [None, *texts]))
 
 
-def test_a_large_lookup_is_salted_instead_of_broadcast(spark, frame, nothing_is_small, capsys):
-    rows = spark.range(3_000).selectExpr("id", "if(id = 5, NULL, id % 3) AS key")
-    joined = join_lookup(rows, frame([(0, "zero"), (1, "one"), (9, "unused")], "key bigint, name string"), ["key"], "left")
-    joined.explain()
-    assert "Broadcast" not in capsys.readouterr().out
-    assert rows_of(joined.groupBy("name").count()) == [(None, 1_000), ("one", 1_000), ("zero", 1_000)]
-
-
-def test_many_copies_of_one_row_are_made_by_several_tasks(frame, monkeypatch):
-    monkeypatch.setattr(scaling, "COPIES_PER_TASK", 10)
-    rows = frame([("none", 0), ("fewer", -2), ("one", 1), ("even", 20), ("hot", 1_001)], "name string, times bigint")
-    copies = repeat_rows(rows, "times").withColumn("task", F.spark_partition_id())
-    assert rows_of(copies.groupBy("name").count()) == [("even", 20), ("hot", 1_001), ("one", 1)]
-    assert copies.where("name = 'hot'").select("task").distinct().count() > 1
+def test_a_row_with_very_many_copies_ends_its_block_and_is_taken_once(spark):
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 7777, id div 2) AS value")
+    block = dict(rows_of(in_blocks(rows, ["value"])))
+    assert block[7777] < block[7778]
+    values = sorted(block)
+    chained = with_previous(rows).selectExpr("value", "previous.value AS earlier")
+    assert rows_of(chained) == list(zip(values, [None, *values]))

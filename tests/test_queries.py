@@ -1,14 +1,19 @@
 """Every named query against its SQL: on the sample tables, on tables full of odd rows, and on empty ones."""
 
+import re
+from pathlib import Path
+
 import pytest
 
-from tests.compare import assert_same_as_sql
+from tests.compare import assert_same_as_sql, plan_of
 from viewtally.plans.index import named_queries, sql_of
 
 QUERIES = named_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if sql_of(query))
+STEPS_THAT_DO_NOT_SCALE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 WITH_LOOKUPS = [
     "count_changelog",
+    "final_counts_stream",
     "lateness_classes",
     "page_transitions",
     "postcode_catchments",
@@ -22,7 +27,9 @@ WITH_LOOKUPS = [
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_agrees_with_its_sql(spark, data_dir, name):
-    assert_same_as_sql(QUERIES[name](spark, data_dir), sql_of(QUERIES[name]), data_dir)
+    result = QUERIES[name](spark, data_dir)
+    assert not re.search(STEPS_THAT_DO_NOT_SCALE, plan_of(result))
+    assert_same_as_sql(result, sql_of(QUERIES[name]), data_dir)
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUPS)
@@ -37,3 +44,21 @@ def test_query_copes_with_empty_tables(spark, empty_dir, name):
         assert_same_as_sql(result, sql, empty_dir)
     else:
         assert result.collect() == []
+
+
+@pytest.mark.parametrize(
+    ("name", "in_scan"),
+    [
+        ("minute_view_totals", "ReadSchema: struct<postcode:string,event_time:timestamp>"),
+        ("offset_gaps", "ReadSchema: struct<partition_id:bigint,msg_offset:bigint,arrival_time:timestamp>"),
+        ("archive_range_scan", "GreaterThanOrEqual(event_time,"),
+        ("arrival_delay_profile", "LessThanOrEqual(event_ms,"),
+    ],
+)
+def test_columns_and_filters_reach_the_scan(spark, odd_dir, name, in_scan):
+    assert in_scan in plan_of(QUERIES[name](spark, odd_dir))
+
+
+def test_the_documentation_lists_every_query_with_its_purpose():
+    listed = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listed] == []

@@ -1,3 +1,5 @@
+"""What readers and other writers of a table see."""
+
 from datetime import date
 from pathlib import Path
 
@@ -102,6 +104,16 @@ def test_a_run_deletes_only_what_it_wrote_itself(workspace, counts):
     assert content(table) == [("A", 2)]
 
 
+def test_only_the_newest_commit_file_has_to_be_kept(workspace, counts):
+    opened_early = workspace[COUNTS]
+    opened_early.create()
+    for postcode in "AB":
+        workspace.reopened()[COUNTS].upsert(counts((postcode, 0, 1)))
+    for old_commit in sorted(Path(workspace.path).glob("**/_commits/0*.json"))[:-1]:
+        old_commit.unlink()
+    assert content(opened_early) == content(workspace.reopened()[COUNTS]) == [("A", 1), ("B", 1)]
+
+
 def test_a_commit_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     assert folder.create_json("a/1.json", "first")

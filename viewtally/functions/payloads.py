@@ -103,6 +103,11 @@ def rejected(decoded: DataFrame) -> DataFrame:
     return decoded.where("reason IS NOT NULL")
 
 
+def without_valid_text(decoded: DataFrame, payload: str = "payload") -> DataFrame:
+    """Keep the payload of rejected records only. That halves the size of decoded records that are cached."""
+    return decoded.withColumn(payload, F.when(F.isnotnull("reason"), F.col(payload)))
+
+
 def typed_views(decoded: DataFrame) -> DataFrame:
     """The valid records as rows of the archive."""
     return valid(decoded).selectExpr("user_id", "postcode", "webpage", "timestamp_millis(event_ms) AS event_time")

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.functions.payloads import decode, typed_views
+from viewtally.functions.payloads import decode, typed_views, without_valid_text
 from viewtally.functions.times import as_utc, at
 from viewtally.operators.audience import user_sketches
 from viewtally.operators.reconcile import lost_views
@@ -16,12 +16,26 @@ from viewtally.sources.quarantine import quarantine_lines
 from viewtally.sources.warehouse import Warehouse
 
 
+def first_whole_day(warehouse: Warehouse) -> date:
+    """The day from which the archive is complete. Earlier ones have expired, and hold at most stray views."""
+    return date.fromisoformat(warehouse["page_view"].notes().get("first_kept_day", date.min.isoformat()))
+
+
+def _unexpired_views(warehouse: Warehouse, decoded: DataFrame) -> DataFrame:
+    """The valid views of whole days. Those of expired days are in the totals already, and must not come back."""
+    return typed_views(decoded).where(F.col("event_time") >= at(first_whole_day(warehouse)))
+
+
+def read_days(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
+    """The views of these days, both included. No other day is opened."""
+    archive = warehouse.existing("page_view")
+    return archive.read(archive.days(first_day, last_day)).select(*VIEW_COLUMNS)
+
+
 def read_range(warehouse: Warehouse, start: datetime, end: datetime) -> DataFrame:
     """The views from ``start`` up to but without ``end``. Only the days that the range touches are opened."""
-    archive = warehouse.existing("page_view")
-    days = archive.days(as_utc(start).date(), (as_utc(end) - timedelta(microseconds=1)).date())
-    in_range = (F.col("event_time") >= at(start)) & (F.col("event_time") < at(end))
-    return archive.read(days).where(in_range).select(*VIEW_COLUMNS)
+    views = read_days(warehouse, as_utc(start).date(), (as_utc(end) - timedelta(microseconds=1)).date())
+    return views.where((F.col("event_time") >= at(start)) & (F.col("event_time") < at(end)))
 
 
 def rebuild_from_raw(warehouse: Warehouse, lines: DataFrame) -> None:
@@ -32,7 +46,7 @@ def rebuild_from_raw(warehouse: Warehouse, lines: DataFrame) -> None:
     decoded = decode(lines, "line")
     side_by_side(
         warehouse.spark,
-        lambda: warehouse["page_view"].replace(typed_views(decoded)),
+        lambda: warehouse["page_view"].replace(_unexpired_views(warehouse, decoded)),
         lambda: quarantine_lines(decoded, warehouse["line_quarantine"]),
     )
 
@@ -42,21 +56,19 @@ def restore_lost_views(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
     The difference is taken against the table as it is and lands in one commit, so a rerun finds nothing left.
     """
-    archive, decoded = warehouse.existing("page_view"), decode(lines, "line")
-    with cached(typed_views(decoded)) as raw_views:
-        days, _ = side_by_side(
-            warehouse.spark,
-            lambda: days_present(raw_views, "event_time"),
-            lambda: quarantine_lines(decoded, warehouse["line_quarantine"]),
-        )
-        restored = archive.stage(lost_views(raw_views, archive.read(days)))
+    archive = warehouse.existing("page_view")
+    with cached(without_valid_text(decode(lines, "line"), "line")) as decoded:
+        quarantine_lines(decoded, warehouse["line_quarantine"])
+        raw_views = _unexpired_views(warehouse, decoded)
+        restored = archive.stage(lost_views(raw_views, archive.read(days_present(raw_views, "event_time"))))
     archive.commit(restored)
     return archive.scan(restored).select(*VIEW_COLUMNS)
 
 
 def remove_repeats(warehouse: Warehouse, views: DataFrame) -> None:
-    """Write ``distinct_page_view``: each view once, with the number of ``copies`` it had."""
-    warehouse["distinct_page_view"].replace(views.groupBy(*VIEW_COLUMNS).agg(F.count("*").alias("copies")))
+    """Write whole days of views to ``distinct_page_view``: each view once, with the number of ``copies`` it had."""
+    distinct = views.groupBy(*VIEW_COLUMNS).agg(F.count("*").alias("copies"))
+    warehouse["distinct_page_view"].replace_written_days(distinct)
 
 
 def compact_days(warehouse: Warehouse, before: date) -> list[date]:
@@ -89,7 +101,8 @@ def expire_days(warehouse: Warehouse, first_kept_day: date) -> None:
     expiry = archive.notes().get("expiry", 0) + 1
     summed = totals.stage(_daily_totals(archive.scan(expired)))
     totals.commit(summed, _unfinished_totals(warehouse), notes={"expiry": expiry, "folders": summed})
-    archive.commit(remove=expired, notes={"expiry": expiry})
+    first_kept_day = max(first_kept_day, first_whole_day(warehouse))
+    archive.commit(remove=expired, notes={"expiry": expiry, "first_kept_day": first_kept_day.isoformat()})
 
 
 def daily_totals_by_tier(warehouse: Warehouse) -> DataFrame:

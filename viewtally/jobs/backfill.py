@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from viewtally.functions.payloads import decode, typed_views
 from viewtally.functions.times import DAY_MS, MINUTE_MS
+from viewtally.jobs.archive import first_whole_day, read_days
 from viewtally.operators.counts import count_views, keys_of
 from viewtally.operators.scaling import cached, days_present
 from viewtally.schemas import COUNT_KEY
@@ -18,7 +19,8 @@ def backfill_late_windows(warehouse: Warehouse, late_records: DataFrame, window_
     """Recount every window that has a record on the late topic, reading only the archive days that hold one.
 
     A recount replaces the stored count; it is never added to it. So repeated late records, or running the job
-    again, cannot count anything twice. A window without archived views keeps its count.
+    again, cannot count anything twice. A window without archived views keeps its count, and so does one
+    on a day that has expired from the archive.
     """
     _require_whole_windows(window_length_ms)
     archive, counts = warehouse.existing("page_view"), warehouse.existing("postcode_view_count")
@@ -29,6 +31,8 @@ def backfill_late_windows(warehouse: Warehouse, late_records: DataFrame, window_
             lambda: days_present(marked, "window_start"),
             lambda: quarantine_records(decoded, warehouse["late_quarantine"]),
         )
+        whole_from = first_whole_day(warehouse)
+        days = [day for day in days if day >= whole_from]
 
         def only_marked(rows: DataFrame) -> DataFrame:
             return rows.join(marked, COUNT_KEY, "left_semi")
@@ -43,8 +47,10 @@ def rebuild_days(warehouse: Warehouse, first_day: date, last_day: date, window_l
     _require_whole_windows(window_length_ms)
     if first_day > last_day:
         raise ValueError(f"the first day, {first_day}, is after the last, {last_day}")
-    archive, counts = warehouse.existing("page_view"), warehouse["postcode_view_count"]
-    recounted = count_views(archive.read(archive.days(first_day, last_day)), window_length_ms)
+    if first_day < first_whole_day(warehouse):
+        raise ValueError(f"the days before {first_whole_day(warehouse)} have expired from the archive")
+    counts = warehouse["postcode_view_count"]
+    recounted = count_views(read_days(warehouse, first_day, last_day), window_length_ms)
     counts.replace(recounted, counts.days(first_day, last_day))
 
 

@@ -8,7 +8,7 @@ from viewtally.operators.scaling import cached, join_lookup, pin, size_in_bytes
 from viewtally.session import temporary_settings
 
 LINKS_PER_TASK = 500_000
-STEPS_PER_CHECKPOINT = 12
+STEPS_PER_CYCLE = 6
 
 
 def rank_pages(views: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -63,16 +63,25 @@ def _numbered_graph(views: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _settle(weights: DataFrame, links: DataFrame, keys: list[str], damping: float, tolerance: float) -> DataFrame:
-    """Take steps until the weights are close to their limit. Each shrinks the distance to it by ``damping``."""
-    shrink = damping**STEPS_PER_CHECKPOINT
+    """Take cycles of steps until the weights are close to their limit. A step shrinks the distance by ``damping``.
+
+    Weight moves slowly between weakly linked parts of a site, in a nearly geometric series. After every second
+    cycle the rest of that series is added at once, which saves about half of the steps. As long as a cycle
+    halves the distance, even a wrong leap cannot undo the two before it.
+    """
+    shrink, last_change = damping**STEPS_PER_CYCLE, None
     while True:
-        before = weights.selectExpr("node", "weight AS weight_before")
-        for _ in range(STEPS_PER_CHECKPOINT):
-            weights = _step(weights, links, keys, damping)
-        weights = pin(weights)
-        change = weights.join(before, "node").selectExpr("sum(abs(weight - weight_before)) / sum(weight)").first()[0]
-        if 2 * change * shrink / (1 - shrink) <= tolerance:
-            return weights
+        walked = weights
+        for _ in range(STEPS_PER_CYCLE):
+            walked = _step(walked, links, keys, damping)
+        before = weights.selectExpr("node", "weight AS weight_before").hint("shuffle_hash")
+        walked = pin(walked.join(before, "node").selectExpr(*weights.columns, "weight - weight_before AS moved"))
+        change, total = walked.selectExpr("sum(abs(moved))", "abs(sum(weight))").first()
+        if 2 * change * shrink / (1 - shrink) <= tolerance * total:
+            return walked
+        leap = change / (last_change - change) if last_change and shrink < 0.5 else 0
+        weights = walked.select("node", "salts", (F.col("weight") + leap * F.col("moved")).alias("weight"))
+        last_change = None if last_change else change
 
 
 def _step(weights: DataFrame, links: DataFrame, keys: list[str], damping: float) -> DataFrame:

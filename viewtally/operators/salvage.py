@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from viewtally.functions.times import LAST_MS, in_calendar
 from viewtally.schemas import POSITION
 
-_OBJECT = "map<string, string>"
+_WRAPPER = "items array<map<string, string>>, broken string"
+_NOT_TEXT = r"\A([\[{]|(true|false)\z)"
 _INTEGER = r"\A-?[0-9]+\z"
 _INSTANT_WITH_ZONE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
@@ -15,29 +16,40 @@ def salvage_views(rejected: DataFrame) -> DataFrame:
     """The views in rejected records, each with its record's position and reason and its ``item`` number there.
 
     These slips are forgiven: single quotes, an array of messages, further fields, names that differ in case or
-    underscores, quoted integers, and a timestamp in microseconds or in ISO 8601 with a zone. Nothing is guessed,
-    so a message that is cut off, lacks a value or has a fractional user stays rejected.
+    underscores, quoted integers, a number in place of a text, and a timestamp in microseconds or in ISO 8601 with a
+    zone. Nothing is guessed, so a message that is cut off, lacks a value or has a fractional user stays rejected.
     """
-    objects = F.coalesce(F.from_json("payload", f"array<{_OBJECT}>"), F.array(F.from_json("payload", _OBJECT)))
-    items = rejected.select(*POSITION, "reason", F.posexplode(objects).alias("item", "fields"))
+    items = rejected.select(*POSITION, "reason", F.posexplode(_objects(F.col("payload"))).alias("item", "fields"))
     views = items.select(
         *POSITION,
         "item",
         "reason",
         _integer(_field("userid")).try_cast("int").cast("bigint").alias("user_id"),
-        _field("postcode").alias("postcode"),
-        _field("webpage").alias("webpage"),
+        _text(_field("postcode")).alias("postcode"),
+        _text(_field("webpage")).alias("webpage"),
         _milliseconds(_field("timestamp")).alias("event_ms"),
     )
     return views.dropna().where(in_calendar("event_ms"))
 
 
+def _objects(payload: Column) -> Column:
+    """The payload's objects. Spark ignores what follows a JSON value, but inside a wrapper that is an error."""
+    as_array = F.when(payload.rlike(r"\A\s*\["), payload).otherwise(F.concat(F.lit("["), payload, F.lit("]")))
+    wrapped = F.concat(F.lit('{"items":'), as_array, F.lit("}"))
+    parsed = F.from_json(wrapped, _WRAPPER, {"columnNameOfCorruptRecord": "broken"})
+    return F.when(parsed["broken"].isNull(), parsed["items"])
+
+
 def _field(plain_name: str) -> Column:
     """The text of the last value whose name is this one, once in lower case and without underscores."""
     matches = F.filter(F.map_entries("fields"), lambda entry: F.lower(F.replace(entry.key, F.lit("_"))) == plain_name)
     return F.try_element_at(matches, F.lit(-1)).value
 
 
+def _text(value: Column) -> Column:
+    return F.when(~value.rlike(_NOT_TEXT), value)
+
+
 def _integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 

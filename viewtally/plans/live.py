@@ -95,4 +95,4 @@ def frequent_pages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses with about 0.5% of all views or more, tracked in state that does not grow with their number."""
     job = FrequentPagesJob(Workspace(spark))
     replay_in_order(_feed(spark, data_dir, "webpage"), job)
-    return job.frequent()
+    return job.pages.read()

@@ -60,10 +60,12 @@ class Folder:
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
     def matching(self, pattern: str) -> list[str]:
-        """The relative paths that match a glob pattern."""
-        depth = pattern.count("/") + 1
-        found = (status.getPath().toString() for status in self._files.globStatus(self._at(pattern)) or ())
-        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+        """The paths that match a glob pattern, in order."""
+        return [_relative(status, pattern) for status in self._files.globStatus(self._at(pattern)) or ()]
+
+    def last_matching(self, pattern: str) -> str | None:
+        found = self._files.globStatus(self._at(pattern))
+        return _relative(found[len(found) - 1], pattern) if found else None
 
     def move(self, source: str, target: str) -> None:
         self.make(posixpath.dirname(target))
@@ -126,3 +128,8 @@ class Folder:
     @staticmethod
     def _receipt(token: str) -> str:
         return f"_receipts/{token}.json"
+
+
+def _relative(status, pattern: str) -> str:
+    """As many of the last parts of a file's path as the pattern has."""
+    return "/".join(status.getPath().toString().split("/")[-len(pattern.split("/")) :])

@@ -241,13 +241,9 @@ class Table:
         return f"_commits/{version:012d}.json"
 
     def _head(self) -> _Commit:
-        """The newest commit. Versions have no gaps, so a few probes find it without listing them all."""
-        version, step = self._last_seen.version, 1
-        while step:
-            if self._root.exists(self._commit_file(version + step)):
-                version, step = version + step, step * 2
-            else:
-                step //= 2
-        if version != self._last_seen.version:
-            self._last_seen = _Commit(**self._root.read_json(self._commit_file(version)))
+        """The newest commit. The commits are listed only when someone else has added one or cleared old ones away."""
+        seen = self._last_seen.version
+        if self._root.exists(self._commit_file(seen + 1)) or not self._root.exists(self._commit_file(seen)):
+            newest = self._root.last_matching("_commits/[0-9]*.json")
+            self._last_seen = _Commit(**self._root.read_json(newest)) if newest else _Commit()
         return self._last_seen

@@ -57,6 +57,7 @@ LAYOUTS = {
         day=("alert_day", "last_seen"),
         key=["postcode", "last_seen"],
     ),
+    "frequent_page": Layout("webpage string, approx_views bigint, total_views bigint"),
     "archive_quarantine": _QUARANTINE,
     "count_quarantine": _QUARANTINE,
     "late_quarantine": _QUARANTINE,
@@ -87,6 +88,10 @@ class Warehouse:
             raise FileNotFoundError(f"the warehouse at {self.path} has no table {name}")
         return self[name]
 
+    def tables(self) -> dict[str, Table]:
+        """The tables that exist, by name."""
+        return {name: self[name] for name in LAYOUTS if self[name].exists()}
+
     def checkpoint(self, job: str) -> str:
         """Where a streaming job keeps its read positions and its state."""
         return f"{self.path}/_checkpoints/{job}"

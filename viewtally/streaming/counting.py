@@ -15,7 +15,7 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.functions.payloads import decode, encode, valid
+from viewtally.functions.payloads import decode, encode, valid, without_valid_text
 from viewtally.functions.times import DAY_MS, epoch_ms
 from viewtally.operators.event_time import DEFAULT_POLICY, LatenessPolicy, countable_views, with_first_batch_reaching
 from viewtally.operators.scaling import cached, join_lookup
@@ -99,10 +99,7 @@ class LateViewJob(WarehouseJob):
         return Progress(**saved) if saved else self._at_start
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if "payload" not in stream.columns:
-            return stream
-        # Only the quarantine needs the text, so that of valid records is not held while a micro-batch runs.
-        return decode(stream).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+        return without_valid_text(decode(stream)) if "payload" in stream.columns else stream
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         if self.open_windows.has(batch):

@@ -11,18 +11,25 @@ from viewtally.streaming.job import WarehouseJob
 
 
 class FrequentPagesJob(WarehouseJob):
-    """A Misra-Gries summary, merged with each micro-batch as in Agarwal et al., "Mergeable Summaries" (2012).
+    """Keeps in ``frequent_page`` every address that may have ``min_share`` of all views so far.
 
-    The micro-batch's exact counts are added to the counters. Then the first count that does not fit is taken
-    off all of them, which leaves at most ``counters`` above zero. A counter is never too high, and at most
+    The state is a Misra-Gries summary, merged as in Agarwal et al., "Mergeable Summaries" (2012). A
+    micro-batch's exact counts are added to the counters. Then the first count that does not fit is taken off
+    all of them, which leaves at most ``counters`` above zero. A counter is never too high, and at most
     1 / (``counters`` + 1) of all views too low, however the stream is ordered or cut.
     """
 
     name = "frequent-pages"
 
-    def __init__(self, warehouse: Warehouse, counters: int = 2_000, checkpoint: str | None = None):
+    def __init__(
+        self, warehouse: Warehouse, min_share: float = 0.005, counters: int = 2_000, checkpoint: str | None = None
+    ):
         super().__init__(warehouse, checkpoint)
         self.counters = counters
+        self.listed_share = min_share - 1 / (counters + 1)
+        if self.listed_share <= 0:
+            raise ValueError(f"{counters} counters cannot find every address with a share of {min_share}")
+        self.pages = warehouse["frequent_page"]
         self.summary = self.state_table("summary", Layout("webpage string, views bigint"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -31,21 +38,14 @@ class FrequentPagesJob(WarehouseJob):
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         if self.summary.has(batch):
             return
+        new_state, added = side_by_side(self.spark, lambda: self.summary.stage(self._merged_with(rows)), rows.count)
+        total = self.summary.notes().get("total_views", 0) + added
+        listed = self.summary.scan(new_state).where(F.col("views") >= self.listed_share * total)
+        self.pages.replace(listed.selectExpr("webpage", "views AS approx_views", f"{total}L AS total_views"))
+        self.summary.commit(new_state, self.summary.folders(), batch, {"total_views": total})
+
+    def _merged_with(self, rows: DataFrame) -> DataFrame:
         merged = rows.union(self.summary.read()).groupBy("webpage").agg(F.sum("views").alias("views"))
         largest = merged.orderBy(F.desc("views")).limit(self.counters + 1)
         overflow = f"if(count(*) OVER () > {self.counters}, min(views) OVER (), 0)"
-        kept = largest.selectExpr("webpage", f"views - {overflow} AS views").where("views > 0")
-        new_state, added = side_by_side(self.spark, lambda: self.summary.stage(kept), rows.count)
-        self.summary.commit(new_state, self.summary.folders(), batch, {"total_views": self.total_views() + added})
-
-    def total_views(self) -> int:
-        return self.summary.notes().get("total_views", 0)
-
-    def frequent(self, min_share: float = 0.005) -> DataFrame:
-        """Every address that may have ``min_share`` of all views, given how low its counter can be."""
-        shortfall = 1 / (self.counters + 1)
-        if min_share <= shortfall:
-            raise ValueError(f"{self.counters} counters cannot find every address with a share of {min_share}")
-        total = self.total_views()
-        listed = self.summary.read().where(F.col("views") >= (min_share - shortfall) * total)
-        return listed.selectExpr("webpage", "views AS approx_views", f"{total}L AS total_views")
+        return largest.selectExpr("webpage", f"views - {overflow} AS views").where("views > 0")
