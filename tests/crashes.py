@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from viewtally.sources.storage import Folder
 from viewtally.streaming.job import StreamJob
-from viewtally.streaming.replay import Replay, equal_spans
+from viewtally.streaming.replay import Replay, even_pieces
 
 
 class Crash(RuntimeError):
@@ -52,6 +52,6 @@ def replay_through_crashes(
     rows: DataFrame, new_job: Callable[[], StreamJob], at_most: int = 20, instant: str = "arrival_time"
 ) -> None:
     """Replay the first half undisturbed and the second through crashes, with a new job object every time."""
-    with Replay(rows.coalesce(1), equal_spans(rows, instant)) as replay:
-        replay.run(new_job(), stop_before=1)
+    with Replay(rows.coalesce(1), even_pieces(rows, instant)) as replay:
+        replay.run(new_job(), stop_before=replay.waiting[1])
         run_through_crashes(lambda: replay.run(new_job()), at_most)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_as_sql, rows_of
 from tests.crashes import replay_through_crashes
@@ -17,7 +18,7 @@ from viewtally.sources.datasets import load
 from viewtally.sources.generated import views_from_ticks
 from viewtally.sources.topics import FolderTopic, open_topic
 from viewtally.streaming.archiving import ArchiveJob, PublishJob
-from viewtally.streaming.replay import replay_in_order
+from viewtally.streaming.replay import Replay, replay_in_order
 
 
 def test_archiving_loses_and_repeats_nothing_wherever_it_crashes(spark, workspace, odd_dir):
@@ -69,6 +70,15 @@ def test_resuming_again_adds_nothing_even_without_the_checkpoint(workspace, fram
         assert job.raw.lines().count() == 3
 
 
+def test_a_restart_keeps_the_start_of_its_checkpoint(workspace, frame):
+    records = frame([(0, offset, LIVE_START, message(offset, "A", "w", 0)) for offset in (9, 7, 1)], TOPIC_RECORD)
+    with Replay(records, F.col("msg_offset") < 9) as replay:
+        for stop_before in (1, 2):
+            job = ArchiveJob(workspace.reopened(), workspace.raw_archive(), start_positions={0: 5})
+            replay.run(job, stop_before=stop_before)
+    assert rows_of(job.views.read(), "user_id") == [(7,), (9,)]
+
+
 def test_an_address_chooses_between_kafka_and_a_folder(spark, tmp_path):
     assert isinstance(open_topic(spark, str(tmp_path), "views"), FolderTopic)
     topic = open_topic(spark, "kafka://one:9092,two:9092", "views", {"security.protocol": "SSL"})

@@ -11,6 +11,7 @@ from viewtally import cli
 from viewtally.plans import archive, count_tables, counting, dashboards, ingestion, sql_parts, topic_health
 from viewtally.plans.workspace import Workspace
 from viewtally.schemas import COUNT_COLUMNS
+from viewtally.sources.datasets import load
 from viewtally.sources.raw_archive import RawArchive
 from viewtally.sources.warehouse import Warehouse
 
@@ -75,6 +76,8 @@ def test_every_stage_of_the_pipeline_can_be_run_again(spark, run, tables, odd_di
         complete = f"SELECT * EXCLUDE (streamed_count) FROM ({counting.ARCHIVE_COUNT_BACKFILL_JOB_SQL})"
         assert_same_as_sql(counts.read().select(*COUNT_COLUMNS), complete, odd_dir)
 
+    run("status --warehouse @tables")
+    assert "days from 0001-01-01 to 2025-01-0" in capsys.readouterr().out
     run(f"repair-archive --warehouse @tables --raw-path @raw {ALL_DAYS}")
     assert "restored 0 views" in capsys.readouterr().out
     run("compact-raw --raw-path @raw --target-path @packed --first-day 2024-12-31 --last-day 2025-01-01")
@@ -120,9 +123,13 @@ def test_days_of_the_archive_can_be_thinned_out_and_sketched_in_several_runs(spa
     assert stored["daily_user_sketch"].days() == stored["page_view"].days()
 
 
-def test_a_named_query_writes_its_result(spark, run, odd_dir, tmp_path):
-    run(f"query offset_gaps --data-dir {odd_dir} --output @gaps")
+def test_a_named_query_runs_on_a_snapshot_of_the_topics(spark, run, odd_dir, tmp_path):
+    place(Path(odd_dir, "view_topic.parquet"), tmp_path / "topics/pageviews")
+    run("snapshot --source @topics --data-dir @inputs")
+    run("query offset_gaps --data-dir @inputs --output @gaps")
     assert_same_as_sql(spark.read.parquet(str(tmp_path / "gaps")), topic_health.OFFSET_GAPS_SQL, odd_dir)
+    decoded = load(spark, str(tmp_path / "inputs"), "view_feed").select("msg_offset", "postcode", "event_ms")
+    assert_same_as_sql(decoded, f"SELECT msg_offset, postcode, event_ms FROM {sql_parts.valid('view_topic')}", odd_dir)
 
 
 def test_a_named_query_takes_its_own_arguments(spark, run, odd_dir, tmp_path):

@@ -17,7 +17,7 @@ from viewtally.sources.datasets import load
 from viewtally.sources.storage import BatchId
 from viewtally.streaming import sessions
 from viewtally.streaming.frequent import FrequentPagesJob
-from viewtally.streaming.replay import Replay, equal_spans
+from viewtally.streaming.replay import Replay, even_pieces
 from viewtally.streaming.sessions import SessionJob
 from viewtally.streaming.silence import SilenceJob
 from viewtally.streaming.updates import HourlyTotalsJob
@@ -103,7 +103,7 @@ def test_a_late_view_joins_two_sessions_and_old_ones_are_released(workspace, del
 def test_sessions_are_the_same_when_the_state_is_only_appended_to(spark, workspace, odd_dir, monkeypatch):
     monkeypatch.setattr(sessions, "RELEASE_EVERY_MS", 100 * DAY_MS)
     feed, job = load(spark, odd_dir, "view_feed"), SessionJob(workspace)
-    with Replay(feed, equal_spans(feed, "arrival_time", min_pieces=5)) as replay:
+    with Replay(feed, even_pieces(feed, "arrival_time", min_pieces=5)) as replay:
         replay.run(job)
     assert_same_as_sql(job.sessions.read().drop("start_day"), live.USER_SESSIONS_STREAM_SQL, odd_dir)
 

@@ -1,5 +1,6 @@
 """Page-view analytics on Spark: one command for each job."""
 
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
@@ -22,5 +23,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = parse_arguments(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("viewtally").setLevel(logging.INFO)
     settings = file_system_catalog(args.catalog, args.catalog_path) if args.catalog_path else {}
     args.run(build_session(f"viewtally {args.command}", settings), args)

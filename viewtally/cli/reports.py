@@ -5,7 +5,8 @@ from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtally.cli.options import WAREHOUSE, Commands, option, setting
+from viewtally.cli.options import LATE, SOURCE, WAREHOUSE, Commands, option, setting, topic_at
+from viewtally.jobs.snapshot import snapshot_topics
 from viewtally.plans.index import Query, named_queries
 from viewtally.sources.warehouse import Warehouse
 
@@ -48,3 +49,19 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     for name, table in Warehouse(spark, args.warehouse).tables().items():
         table.read().createOrReplaceTempView(name)
     _deliver(spark.sql(args.statement), args)
+
+
+@commands.add(*SOURCE, LATE, option("--data-dir", required=True, help="folder for the input tables"))
+def snapshot(spark: SparkSession, args: Namespace) -> None:
+    """Copy both topics into input tables for the named queries."""
+    records, late_records = (topic_at(spark, args, args.source, name).read() for name in (args.topic, args.late_topic))
+    snapshot_topics(records, late_records, args.data_dir)
+
+
+@commands.add(WAREHOUSE)
+def status(spark: SparkSession, args: Namespace) -> None:
+    """Show which days each table covers and how many folders it is spread over, without reading any rows."""
+    for name, table in Warehouse(spark, args.warehouse).tables().items():
+        days = table.days() if table.layout.day else []
+        covered = f" on {len(days)} days from {days[0]} to {days[-1]}" if days else ""
+        print(f"{name}: {len(table.folders())} folders{covered}")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtally import schemas
 from viewtally.cli import options
-from viewtally.cli.options import ADDRESS, CATALOG_PATH, CLIENT, WAREHOUSE, duration, one_of, option, topic_at
+from viewtally.cli.options import ADDRESS, CATALOG_PATH, SOURCE, WAREHOUSE, duration, one_of, option, topic_at
 from viewtally.functions.payloads import decode, valid
 from viewtally.operators.event_time import LatenessPolicy
 from viewtally.operators.topic_health import committed_positions
@@ -14,7 +14,6 @@ from viewtally.sources.catalog import CatalogTable
 from viewtally.sources.datasets import stream_files
 from viewtally.sources.generated import VIEWS_PER_SECOND, generated_stream
 from viewtally.sources.raw_archive import RawArchive
-from viewtally.sources.topics import VIEW_TOPIC
 from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming.archiving import ArchiveJob, PublishJob
 from viewtally.streaming.counting import CountJob, FinalCountJob
@@ -29,8 +28,6 @@ LIVE_JOBS = {
     job.name: job for job in (LiveCountJob, SlidingCountJob, DistinctCountJob, SessionJob, SilenceJob, FrequentPagesJob)
 }
 
-TOPIC = option("--topic", default=VIEW_TOPIC, help="the topic of views (default: %(default)s)")
-SOURCE = (option("--source", required=True, help=ADDRESS), TOPIC, CLIENT)
 STRICT = option("--strict", action="store_true", help="stop at an invalid message instead of quarantining it")
 MIRROR = option("--catalog", help="name of an Iceberg catalog that gets the job's table too")
 TRIGGER = (
@@ -58,8 +55,8 @@ def _mirror(spark: SparkSession, args: Namespace, table: str) -> CatalogTable |
     ),
     option("--destination", required=True, help=ADDRESS),
     option("--checkpoint", required=True, help="path of the checkpoint"),
-    TOPIC,
-    CLIENT,
+    options.TOPIC,
+    options.CLIENT,
     *TRIGGER,
 )
 def publish(spark: SparkSession, args: Namespace) -> None:

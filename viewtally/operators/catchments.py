@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.operators.scaling import join_lookup, pin, size_in_bytes
+from viewtally.operators.scaling import join_lookup, pin
 
 
 def areas(views: DataFrame) -> DataFrame:
@@ -30,23 +30,27 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). They never add to the number of edges, and long chains shrink geometrically.
     """
+    # Every lookup below has a row of at most two nodes and a number for each node.
+    nodes = _both_ways(edges).select("node").distinct()
+    lookup_bytes = nodes.selectExpr("coalesce(count(*) * (32 + 2 * max(octet_length(node))), 0)").first()[0]
     while True:
-        edges_bytes = size_in_bytes(edges)
-        both_ways = edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
         neighbours = pin(
-            both_ways.groupBy("node").agg(F.expr("least(node, min(other)) AS least"), F.count("*").alias("degree"))
+            _both_ways(edges)
+            .groupBy("node")
+            .agg(F.expr("least(node, min(other)) AS least"), F.count("*").alias("degree"))
         )
         # Done once the graph is all stars: a node with a smaller neighbour has no other.
         if neighbours.where("least < node AND degree > 1").isEmpty():
             return edges
-        raised = pin(
-            join_lookup(edges, neighbours.selectExpr("node AS low", "least"), ["low"], lookup_bytes=4 * edges_bytes)
-            .selectExpr("high", "least AS low")
-            .distinct()
-        )
+        least_of_low = neighbours.selectExpr("node AS low", "least")
+        raised = join_lookup(edges, least_of_low, ["low"], lookup_bytes=lookup_bytes).selectExpr("high", "least AS low")
         lowest = raised.groupBy("high").agg(F.min("low").alias("least"))
         edges = pin(
-            join_lookup(raised, lowest, ["high"], lookup_bytes=size_in_bytes(raised))
+            join_lookup(raised, lowest, ["high"], lookup_bytes=lookup_bytes)
             .selectExpr("if(low = least, high, low) AS high", "least AS low")
             .distinct()
         )
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")

@@ -3,10 +3,9 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from viewtally.functions.payloads import FIELDS, decode
-from viewtally.functions.times import SECOND_MS, at
+from viewtally.functions.times import SECOND_MS, epoch_ms
 from viewtally.jobs.backfill import backfill_late_windows
 from viewtally.operators.event_time import is_usable
 from viewtally.plans import sql_parts as sql
@@ -17,7 +16,7 @@ from viewtally.sources.datasets import load
 from viewtally.sources.topics import LATE_TOPIC
 from viewtally.streaming.archiving import ArchiveJob
 from viewtally.streaming.counting import CountJob, FinalCountJob, LateViewJob
-from viewtally.streaming.replay import Replay, replay_in_order
+from viewtally.streaming.replay import Replay, even_pieces, replay_in_order
 
 RESTART_AT = datetime(2025, 1, 1, tzinfo=UTC)
 MAX_LEAD_MS = 20 * SECOND_MS
@@ -50,10 +49,10 @@ LATE_EVENT_OUTPUT_SQL = f"SELECT user_id, postcode, webpage, event_ms FROM {sql.
 
 def postcode_count_restart(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
     """Stop the counting job, restart it from its checkpoint, and show each count at the stop and at the end."""
-    workspace = Workspace(spark)
+    workspace, feed = Workspace(spark), load(spark, data_dir, "view_feed")
     counts = workspace["postcode_view_count"]
-    with Replay(load(spark, data_dir, "view_feed"), F.col("arrival_time") >= at(restart_at)) as replay:
-        replay.run(CountJob(workspace, workspace.topic(LATE_TOPIC)), stop_before=1)
+    with Replay(feed, even_pieces(feed, "arrival_time", min_pieces=1, cut_at=restart_at)) as replay:
+        replay.run(CountJob(workspace, workspace.topic(LATE_TOPIC)), stop_before=epoch_ms(restart_at))
         at_stop = counts.read().selectExpr(*COUNT_KEY, "view_count AS count_at_stop")
         replay.run(CountJob(workspace.reopened(), workspace.topic(LATE_TOPIC)))
     return counts.read().join(at_stop, COUNT_KEY, "left").select(*COUNT_KEY, "count_at_stop", "view_count")

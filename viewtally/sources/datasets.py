@@ -19,12 +19,16 @@ INPUT_TABLES = {
 MICRO_BATCH_BYTES_PER_CORE = 128 * 2**20
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` in the folder or, if the folder is a warehouse, the table that jobs keep there."""
     schema = INPUT_TABLES[name]
     if name in LAYOUTS and (table := Warehouse(spark, data_dir)[name]).exists():
         return table.read().select(*schemas.columns_of(schema))
-    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -177,6 +177,8 @@ class Table:
         segment = f"segment={version:09d}-{uuid.uuid4().hex}"
         rows.write.partitionBy(*day_column).parquet(self._root / f"data/{segment}")
         folders = self._folders_of(segment)
+        if not folders:
+            self._root.remove_own(f"data/{segment}")
         self._own_folders.update(folders)
         return folders
 
@@ -209,7 +211,9 @@ class Table:
         """Delete the folders that this object both wrote and replaced, once readers have had time to finish."""
         for folder, moment in list(self._replaced_at.items()):
             if time.monotonic() - moment >= grace_seconds:
-                self._root.remove_own(f"data/{folder}")
+                segment = folder.partition("/")[0]
+                is_last = self._folders_of(segment) == [folder]
+                self._root.remove_own(f"data/{segment if is_last else folder}")
                 self._own_folders.remove(folder)
                 del self._replaced_at[folder]
 

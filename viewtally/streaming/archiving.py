@@ -12,7 +12,7 @@ from viewtally.sources.catalog import CatalogTable
 from viewtally.sources.literals import literal_rows
 from viewtally.sources.quarantine import fail_on_rejected, quarantine_records
 from viewtally.sources.raw_archive import RawArchive, lines_of_records
-from viewtally.sources.storage import BatchId
+from viewtally.sources.storage import BatchId, Folder
 from viewtally.sources.topics import Topic
 from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming.job import StreamJob, WarehouseJob
@@ -54,8 +54,8 @@ class ArchiveJob(WarehouseJob):
     its micro-batch has written anything. A ``mirror`` in a catalog gets the same rows as the table.
 
     The next offset of each partition is committed together with the table's rows. With ``start_positions``
-    the job skips what lies before those saved offsets or, for partitions that have none, before the given
-    ones. It can then take over from another consumer, and a lost checkpoint doubles nothing in the table.
+    a new checkpoint skips what lies before those saved offsets or, for partitions that have none, before the
+    given ones. The job can then take over from another consumer, and a lost checkpoint doubles nothing in the table.
     """
 
     name = "raw-sink"
@@ -75,7 +75,7 @@ class ArchiveJob(WarehouseJob):
         self.strict = strict
         self.views = warehouse["page_view"]
         self.quarantine = warehouse["archive_quarantine"]
-        self.start_positions = {} if start_positions is None else {**start_positions, **self.saved_positions()}
+        self.start_positions = self._first_start(start_positions)
         self.mirror = mirror
         self.views.create()
         raw.open_for_writing()
@@ -83,7 +83,14 @@ class ArchiveJob(WarehouseJob):
             mirror.create()
 
     def saved_positions(self) -> dict[int, int]:
-        return {int(partition): offset for partition, offset in self.views.notes().get("positions", {}).items()}
+        """The offset after the last archived record of each partition."""
+        return _by_partition(self.views.notes().get("positions", {}))
+
+    def _first_start(self, given: Mapping[int, int] | None) -> dict[int, int]:
+        """Where this checkpoint began. Restarts keep that, since the checkpoint knows best what was read since."""
+        checkpoint = Folder(self.spark, self.checkpoint)
+        checkpoint.create_json("start.json", {} if given is None else {**given, **self.saved_positions()})
+        return _by_partition(checkpoint.read_json("start.json"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if self.start_positions:
@@ -117,3 +124,8 @@ class ArchiveJob(WarehouseJob):
             positions[partition] = max(offset, positions.get(partition, offset))
         # Last, because this commit is what marks the micro-batch as done.
         self.views.commit(folders, batch=batch, notes={"positions": positions})
+
+
+def _by_partition(stored: Mapping[str, int]) -> dict[int, int]:
+    """JSON has only texts as keys."""
+    return {int(partition): offset for partition, offset in stored.items()}

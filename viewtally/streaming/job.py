@@ -1,5 +1,7 @@
 """What all streaming jobs share: a checkpoint, a trigger, and an id for each micro-batch."""
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from typing import ClassVar
 
@@ -13,9 +15,15 @@ from viewtally.sources.warehouse import Warehouse
 
 DEFAULT_INTERVAL = "1 minute"
 
+_log = logging.getLogger(__name__)
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
-# Lets adaptive execution size the partitions of cached rows too, and with them the files that are written.
-_BATCH_SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+_BATCH_SETTINGS = {
+    # Lets adaptive execution size the partitions of cached rows too, and with them the files that are written.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Rows are cached for one micro-batch only, which does not repay compressing them.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 _STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -60,7 +68,8 @@ class StreamJob(ABC):
         """Run a micro-batch and take a checkpoint at each ``interval``; with ``None``, stop once caught up."""
         writer = (
             self.prepare(stream)
-            .writeStream.outputMode("update" if self.uses_state_store else "append")
+            .writeStream.queryName(f"{type(self).__name__} at {self.checkpoint}")
+            .outputMode("update" if self.uses_state_store else "append")
             .option("checkpointLocation", f"{self.checkpoint}/stream")
             .foreachBatch(self._process)
         )
@@ -77,8 +86,10 @@ class StreamJob(ABC):
         return Table(self.spark, f"{self.checkpoint}/{name}", layout)
 
     def _process(self, rows: DataFrame, number: int) -> None:
+        started = time.monotonic()
         # The query id is stored in the checkpoint: restarts keep it, and a new checkpoint gets a new one.
         self.process(rows, BatchId(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        _log.info("%s finished micro-batch %d in %.1f s", type(self).__name__, number, time.monotonic() - started)
 
     def _settings(self) -> dict[str, str]:
         """Defaults for this query. Whatever the session has set stays."""

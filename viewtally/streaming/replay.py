@@ -1,10 +1,12 @@
 """Feed stored records to streaming jobs in order, as a broker would have."""
 
 import math
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.functions.times import MINUTE_MS, epoch_ms, floor_to
 from viewtally.session import scratch_folder, temporary_settings
 from viewtally.sources.storage import Folder
 from viewtally.streaming.job import StreamJob
@@ -13,18 +15,23 @@ _ROWS_PER_CORE_AND_PIECE = 4_000_000
 _BYTES_PER_STATE_PARTITION = 2 * 2**20
 
 
-def equal_spans(rows: DataFrame, instant: str, min_pieces: int = 2) -> Column:
-    """The number of each row's piece, when the time that the rows cover is cut into equal spans.
+def even_pieces(rows: DataFrame, instant: str, min_pieces: int = 2, cut_at: datetime | None = None) -> Column:
+    """Cut time into pieces with about equally many rows, and give each row the epoch millisecond that starts its own.
 
-    There are more spans the more rows there are, so that a micro-batch stays within what the cluster can hold.
+    There are more pieces the more rows there are, so that a micro-batch stays within what the cluster can hold.
+    Pieces start on whole minutes, and at ``cut_at``.
     """
-    micros = f"unix_micros({instant})"
-    first, last, count = rows.selectExpr(f"min({micros})", f"max({micros})", "count(*)").first()
-    if not count:
-        return F.lit(0)
     capacity = _ROWS_PER_CORE_AND_PIECE * rows.sparkSession.sparkContext.defaultParallelism
-    pieces = max(min_pieces, math.ceil(count / capacity))
-    return F.expr(f"({micros} - {first}L) div {(last - first) // pieces + 1}L")
+    millis = f"unix_millis({instant})"
+    minutes = rows.groupBy(floor_to(millis, MINUTE_MS).alias("minute_ms")).agg(F.count("*").alias("size"))
+    rows_before = "sum(size) OVER (ORDER BY minute_ms) - size"
+    piece_size = f"least({capacity}L, sum(size) OVER () div {min_pieces} + 1)"
+    numbered = minutes.selectExpr("minute_ms", f"({rows_before}) div {piece_size} AS piece")
+    starts = [start for _, start in numbered.groupBy("piece").min("minute_ms").collect()]
+    if cut_at:
+        starts.append(epoch_ms(cut_at))
+    latest_first = " ".join(f"WHEN {millis} >= {start}L THEN {start}L" for start in sorted(starts, reverse=True))
+    return F.expr(f"CASE {latest_first} END") if starts else F.lit(0)
 
 
 class Replay:
@@ -81,5 +88,5 @@ class Replay:
 
 def replay_in_order(rows: DataFrame, *jobs: StreamJob, instant: str = "arrival_time", min_pieces: int = 2) -> None:
     """Run jobs over all the rows, in several micro-batches that follow a timestamp column."""
-    with Replay(rows, equal_spans(rows, instant, min_pieces)) as replay:
+    with Replay(rows, even_pieces(rows, instant, min_pieces)) as replay:
         replay.run(*jobs)
