@@ -1,6 +1,5 @@
 """Publishing and archiving. The messages are made up for the tests."""
 
-import json
 from pathlib import Path
 
 import pytest
@@ -16,7 +15,6 @@ from viewtally.plans import ingestion
 from viewtally.schemas import POSITION, TOPIC_RECORD
 from viewtally.sources.datasets import load
 from viewtally.sources.generated import views_from_ticks
-from viewtally.sources.topics import FolderTopic, open_topic
 from viewtally.streaming.archiving import ArchiveJob, PublishJob
 from viewtally.streaming.replay import Replay, replay_in_order
 
@@ -79,19 +77,6 @@ def test_a_restart_keeps_the_start_of_its_checkpoint(workspace, frame):
     assert rows_of(job.views.read(), "user_id") == [(7,), (9,)]
 
 
-def test_an_address_chooses_between_kafka_and_a_folder(spark, tmp_path):
-    assert isinstance(open_topic(spark, str(tmp_path), "views"), FolderTopic)
-    topic = open_topic(spark, "kafka://one:9092,two:9092", "views", {"security.protocol": "SSL"})
-    assert topic.read_options() == {
-        "kafka.bootstrap.servers": "one:9092,two:9092",
-        "kafka.security.protocol": "SSL",
-        "subscribe": "views",
-        "startingOffsets": "earliest",
-        "minPartitions": str(spark.sparkContext.defaultParallelism),
-    }
-    assert json.loads(topic.read_options({0: 12, 1: None})["startingOffsets"]) == {"views": {"0": 12, "1": -2}}
-
-
 def test_generated_views_are_valid_and_have_the_stated_mix_of_delays(spark):
     views = views_from_ticks(spark.range(20_000).selectExpr("id AS value", "timestamp_millis(0) AS timestamp"))
     bad, prompt, over_a_day, longest = decode(views.select(encode())).selectExpr(

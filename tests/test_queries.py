@@ -1,17 +1,21 @@
 """Every named query against its SQL: on the sample tables, on tables full of odd rows, and on empty ones."""
 
 import re
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tests.compare import assert_same_as_sql, plan_of
 from viewtally.plans.index import named_queries, sql_of
 
 QUERIES = named_queries()
 WITH_SQL = sorted(name for name, query in QUERIES.items() if sql_of(query))
-STEPS_THAT_DO_NOT_SCALE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+CASES = [(tables, name) for tables in ("sample_dir", "odd_dir") for name in WITH_SQL]
+CASES += [("empty_dir", name) for name in sorted(QUERIES)]
 WITH_LOOKUPS = [
+    "consumer_lag",
     "count_changelog",
     "final_counts_stream",
     "lateness_classes",
@@ -23,27 +27,39 @@ WITH_LOOKUPS = [
     "strict_ingest_check",
     "user_sessions_stream",
 ]
+STEPS_THAT_DO_NOT_SCALE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
+QUERIES_AT_A_TIME = 4
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_query_agrees_with_its_sql(spark, data_dir, name):
+def check(spark: SparkSession, name: str, data_dir: str) -> None:
+    """A query without SQL has tests of its own, and comes here only to return nothing for empty tables."""
     result = QUERIES[name](spark, data_dir)
     assert not re.search(STEPS_THAT_DO_NOT_SCALE, plan_of(result))
-    assert_same_as_sql(result, sql_of(QUERIES[name]), data_dir)
+    if sql := sql_of(QUERIES[name]):
+        assert_same_as_sql(result, sql, data_dir)
+    else:
+        assert result.collect() == []
 
 
-@pytest.mark.parametrize("name", WITH_LOOKUPS)
-def test_query_agrees_when_nothing_can_be_broadcast(spark, odd_dir, nothing_is_small, name):
-    assert_same_as_sql(QUERIES[name](spark, odd_dir), sql_of(QUERIES[name]), odd_dir)
+@pytest.fixture(scope="module")
+def outcomes(request, spark) -> dict[tuple[str, str], Future]:
+    """Runs the selected cases a few at a time, since on small tables a query keeps only one core busy."""
+    selected = [item.callspec.params["case"] for item in request.session.items if "outcomes" in item.fixturenames]
+    with ThreadPoolExecutor(QUERIES_AT_A_TIME) as pool:
+        return {
+            (tables, name): pool.submit(check, spark.newSession(), name, request.getfixturevalue(tables))
+            for tables, name in selected
+        }
 
 
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if sql := sql_of(QUERIES[name]):
-        assert_same_as_sql(result, sql, empty_dir)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_agrees_with_its_sql(outcomes, case):
+    outcomes[case].result()
+
+
+@pytest.mark.parametrize("name", WITH_LOOKUPS)
+def test_query_agrees_when_no_lookup_is_small(spark, odd_dir, nothing_is_small, name):
+    check(spark, name, odd_dir)
 
 
 @pytest.mark.parametrize(

@@ -1,12 +1,15 @@
 """Clusters of postcodes whose days have a similar shape."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import utc_hour_of_day
 from viewtally.operators.scaling import pin
+from viewtally.session import side_by_side
 
 
 def day_profiles(views: DataFrame, min_views: int) -> DataFrame:
@@ -21,11 +24,19 @@ def day_profiles(views: DataFrame, min_views: int) -> DataFrame:
     )
 
 
-def cluster_rhythms(views: DataFrame, clusters: int = 4, min_views: int = 50, seed: int = 0) -> DataFrame:
-    """Group the profiles by k-means. Every postcode weighs the same, however busy it is."""
+def cluster_rhythms(views: DataFrame, clusters: int = 4, min_views: int = 50, attempts: int = 4) -> DataFrame:
+    """Group the profiles by k-means. Every postcode weighs the same, however busy it is.
+
+    One run may merge two real rhythms and spend a cluster on a few outliers, so the tightest of several is used.
+    """
     profiles = pin(day_profiles(views, min_views)).withColumn("features", array_to_vector("profile"))
     if profiles.isEmpty():
         return profiles.selectExpr("postcode", "view_count", "0 AS cluster_id")
-    # The row solver, unlike the block solver, copes with fewer distinct profiles than clusters.
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row", predictionCol="cluster_id").fit(profiles)
-    return model.transform(profiles).select("postcode", "view_count", "cluster_id")
+
+    def fit(seed: int) -> KMeansModel:
+        # The row solver, unlike the block solver, copes with fewer distinct profiles than clusters.
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=1e-6, solver="row").fit(profiles)
+
+    models = side_by_side(views.sparkSession, *(partial(fit, seed) for seed in range(attempts)))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(profiles).selectExpr("postcode", "view_count", "prediction AS cluster_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.payloads import FIELDS, decode, rejected, top_level_fields
-from viewtally.functions.times import MINUTE_MS, slot, utc_day
+from viewtally.functions.times import MINUTE_MS, SECOND_MS, period_start, slot, utc_day
 from viewtally.operators.event_time import ARRIVAL_ORDER
 from viewtally.operators.ordered import BLOCK, running, with_previous
 from viewtally.operators.scaling import join_lookup
@@ -73,10 +73,15 @@ def _positions(commits: DataFrame) -> DataFrame:
 def lag_at_commits(commits: DataFrame, records: DataFrame) -> DataFrame:
     """How far behind the end of its partition a consumer group was at each of its commits.
 
-    An as-of join: commits and arrivals share one time axis per partition, scanned a minute at a time.
+    An as-of join: commits and arrivals share one time axis per partition, scanned a minute at a time. In a
+    second without a commit the order of arrivals cannot matter, so it is reduced to one row before the shuffle.
     """
-    ends = records.groupBy("partition_id", F.col("arrival_time").alias("moment")).agg(
-        F.max("msg_offset").alias("last_offset")
+    arrivals = records.select(*POSITION, "arrival_time", period_start("arrival_time", SECOND_MS).alias("second"))
+    seconds = commits.select("partition_id", period_start("commit_time", SECOND_MS).alias("second")).distinct()
+    ends = (
+        join_lookup(arrivals, seconds.withColumn("has_commit", F.lit(True)), seconds.columns, "left")
+        .groupBy("partition_id", F.expr("if(has_commit, arrival_time, second) AS moment"))
+        .agg(F.max("msg_offset").alias("last_offset"))
     )
     positions = _positions(commits).withColumnRenamed("commit_time", "moment")
     axis = ends.unionByName(positions, allowMissingColumns=True)

@@ -16,6 +16,7 @@ from viewtally.sources.storage import BatchId, Folder
 VIEW_TOPIC = "pageviews"
 LATE_TOPIC = "pageviews-late-events"
 
+KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
 _KAFKA_EARLIEST = -2
 _ROWS_PER_TASK_ID_RANGE = 2**33
@@ -47,13 +48,13 @@ class KafkaTopic:
     def stream(self, reader: str, positions: Mapping[int, int | None] | None = None) -> DataFrame:
         """The records for one job. Brokers see it in a consumer group whose name begins with ``reader``."""
         options = {**self.read_options(positions), "groupIdPrefix": reader}
-        return self._records(self.spark.readStream.format("kafka").options(**options).load())
+        return self._records(self.spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
     def read(self) -> DataFrame:
-        return self._records(self.spark.read.format("kafka").options(**self.read_options()).load())
+        return self._records(self.spark.read.format(KAFKA_FORMAT).options(**self.read_options()).load())
 
     def write(self, messages: DataFrame, batch: BatchId) -> None:
-        writer = messages.selectExpr("payload AS value").write.format("kafka").mode("append")
+        writer = messages.selectExpr("payload AS value").write.format(KAFKA_FORMAT).mode("append")
         writer.options(**self.client_options(), topic=self.name).save()
 
     @staticmethod
