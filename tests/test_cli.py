@@ -99,6 +99,10 @@ def test_published_views_feed_a_live_job(run, tables, odd_dir, tmp_path):
     found = tables["live_view_count"].read().select(*COUNT_COLUMNS)
     assert_same_as_sql(found, f"FROM {published} WHERE window_start >= '1970-01-01'", odd_dir)
 
+    live = "live frequent-pages --argument min_share=0.9 --source @topics --topic other --warehouse @tables"
+    run(f"{live} --until-caught-up")
+    assert tables.existing("frequent_page").read().isEmpty()
+
 
 def test_updates_are_merged_and_logged_from_a_folder(run, tables, odd_dir, tmp_path):
     place(Path(odd_dir, "count_updates.parquet"), tmp_path / "updates")

@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_as_sql, rows_of
+from tests.compare import assert_same_as_sql, plan_of, rows_of
 from tests.crashes import crashes_after_one_step, run_through_crashes
 from tests.made_up import instant, message
 from viewtally.functions.times import DAY_MS, at
 from viewtally.jobs import archive, count_logs
 from viewtally.jobs.backfill import backfill_late_windows, rebuild_days
 from viewtally.jobs.raw_compaction import LinesChanged, compact_lines
+from viewtally.jobs.table_compaction import compact_past_days
 from viewtally.operators.counts import latest_updates
 from viewtally.operators.file_groups import concatenate_small_files
 from viewtally.plans import archive as archive_queries
@@ -138,10 +139,19 @@ def test_compacting_the_archive_keeps_repeats_and_leaves_recent_days(workspace,
     for _ in range(2):
         views.append(frame([(1, "A", "w", instant(0)), (1, "A", "w", instant(DAY_MS))], VIEW))
     before = rows_of(views.read())
-    assert archive.compact_days(workspace, date(1970, 1, 2)) == [date(1970, 1, 1)]
+    assert compact_past_days(workspace, date(1970, 1, 2)) == {"page_view": [date(1970, 1, 1)]}
     assert len(views.folders()) == 3 and rows_of(views.read()) == before
 
 
+def test_a_compacted_day_of_counts_is_read_without_a_shuffle(workspace, frame):
+    for update_id in (2, 1):
+        workspace["postcode_view_count"].upsert(frame([(update_id, None, "A", instant(0), update_id)], COUNT_UPDATE))
+    assert "Exchange" in plan_of(counts_in(workspace))
+    compact_past_days(workspace, date.max)
+    assert "Exchange" not in plan_of(counts_in(workspace))
+    assert rows_of(counts_in(workspace)) == [("A", instant(0), 2)]
+
+
 def test_increments_written_in_overlapping_pieces_add_up_to_the_latest_counts(spark, workspace, sample_dir):
     starting, updates = load(spark, sample_dir, "postcode_view_count"), load(spark, sample_dir, "count_updates")
     commit = F.col("commit_time")

@@ -13,6 +13,7 @@ from viewtally.functions.times import at
 from viewtally.jobs import archive, count_logs, export
 from viewtally.jobs.backfill import backfill_late_windows, rebuild_days
 from viewtally.jobs.raw_compaction import TARGET_BYTES, compact_lines
+from viewtally.jobs.table_compaction import compact_past_days
 from viewtally.sources.catalog import PUBLISHED_COLUMNS, CatalogTable
 from viewtally.sources.raw_archive import RawArchive
 from viewtally.sources.warehouse import Warehouse
@@ -77,9 +78,10 @@ def compact_raw(spark: SparkSession, args: Namespace) -> None:
 
 
 @commands.add(WAREHOUSE, day("--before", "compact the days before this one"))
-def compact_archive(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite past days of the typed archive as a few large files each."""
-    print(f"compacted {len(archive.compact_days(Warehouse(spark, args.warehouse), args.before))} days")
+def compact_tables(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite past days of every table as a few large files each."""
+    for name, days in compact_past_days(Warehouse(spark, args.warehouse), args.before).items():
+        print(f"{name}: compacted {len(days)} days")
 
 
 @commands.add(WAREHOUSE, *DAYS)

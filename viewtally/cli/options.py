@@ -1,8 +1,9 @@
 """How commands are declared, and the options that several of them share."""
 
+import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
@@ -73,6 +74,17 @@ def topic_at(spark: SparkSession, args: Namespace, address: str, name: str) -> T
     return open_topic(spark, address, name, dict(args.client_setting))
 
 
+def arguments_for(run: Callable, args: Namespace) -> dict:
+    """Read each ``--argument`` as the number, day or instant that the parameter of that name is."""
+    readers = {int: int, float: float, date: date.fromisoformat, datetime: datetime.fromisoformat}
+    parameters = inspect.signature(run).parameters.values()
+    settable = {each.name: readers[each.annotation] for each in parameters if each.annotation in readers}
+    if unknown := [name for name, _ in args.argument if name not in settable]:
+        raise SystemExit(f"{run.__name__} has no argument {unknown[0]}; it takes {', '.join(settable) or 'none'}")
+    return {name: settable[name](text) for name, text in args.argument}
+
+
+ARGUMENT = option("--argument", type=setting, action="append", default=[], metavar="NAME=VALUE", help="set a parameter")
 ADDRESS = "kafka://host:port, or a folder with one subfolder per topic"
 WAREHOUSE = option("--warehouse", required=True, help="path of the tables")
 RAW_PATH = option("--raw-path", required=True, help="root of the raw JSON-lines files")

@@ -1,13 +1,12 @@
 """Commands that answer questions."""
 
-import inspect
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewtally.cli.options import LATE, SOURCE, WAREHOUSE, Commands, option, setting, topic_at
+from viewtally.cli.options import ARGUMENT, LATE, SOURCE, WAREHOUSE, Commands, arguments_for, option, topic_at
 from viewtally.jobs.snapshot import snapshot_topics
-from viewtally.plans.index import Query, named_queries
+from viewtally.plans.index import named_queries
 from viewtally.sources.warehouse import Warehouse
 
 OUTPUT = option("--output", help="new folder for the result as Parquet (default: show the first rows)")
@@ -22,25 +21,16 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show()
 
 
-def _typed_arguments(run: Query, texts: dict[str, str]) -> dict:
-    """Read each text as the number, day or instant that the query's parameter of that name is."""
-    _spark, _data_dir, *parameters = inspect.signature(run).parameters.values()
-    kinds = {parameter.name: parameter.annotation for parameter in parameters}
-    if unknown := sorted(texts.keys() - kinds.keys()):
-        raise SystemExit(f"{run.__name__} has no argument {unknown[0]}; it takes {', '.join(kinds) or 'none'}")
-    return {name: getattr(kinds[name], "fromisoformat", kinds[name])(text) for name, text in texts.items()}
-
-
 @commands.add(
     option("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s"),
     option("--data-dir", required=True, help="a warehouse, or a folder with the input tables as NAME.parquet"),
-    option("--argument", type=setting, action="append", default=[], metavar="NAME=VALUE", help="such as a day"),
+    ARGUMENT,
     OUTPUT,
 )
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query."""
     run = named_queries()[args.name]
-    _deliver(run(spark, args.data_dir, **_typed_arguments(run, dict(args.argument))), args)
+    _deliver(run(spark, args.data_dir, **arguments_for(run, args)), args)
 
 
 @commands.add(option("statement", help="for example: SELECT count(*) FROM page_view"), WAREHOUSE, OUTPUT)

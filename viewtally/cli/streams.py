@@ -127,10 +127,11 @@ def count(spark: SparkSession, args: Namespace) -> None:
     _run(job, topic_at(spark, args, args.source, args.topic).stream(job.name), args)
 
 
-@commands.add(option("job", choices=LIVE_JOBS), *SOURCE, *STREAM)
+@commands.add(option("job", choices=LIVE_JOBS), *SOURCE, *STREAM, options.ARGUMENT)
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep another live view of the topic's valid messages."""
-    job = LIVE_JOBS[args.job](Warehouse(spark, args.warehouse), checkpoint=args.checkpoint)
+    kind = LIVE_JOBS[args.job]
+    job = kind(Warehouse(spark, args.warehouse), checkpoint=args.checkpoint, **options.arguments_for(kind, args))
     _run(job, valid(decode(topic_at(spark, args, args.source, args.topic).stream(job.name))), args)
 
 

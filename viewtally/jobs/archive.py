@@ -71,17 +71,6 @@ def remove_repeats(warehouse: Warehouse, views: DataFrame) -> None:
     warehouse["distinct_page_view"].replace_written_days(distinct)
 
 
-def compact_days(warehouse: Warehouse, before: date) -> list[date]:
-    """Rewrite the days before ``before`` that micro-batches have left in several folders, and return them.
-
-    The archiving job may go on running meanwhile.
-    """
-    archive = warehouse.existing("page_view")
-    days = sorted(day for day, folders in archive.folders_per_day().items() if folders > 1 and day < before)
-    archive.compact(days)
-    return days
-
-
 def store_user_sketches(warehouse: Warehouse, views: DataFrame) -> None:
     """Store a sketch of the users per postcode for each day that ``views`` covers, which it must do in whole."""
     warehouse["daily_user_sketch"].replace_written_days(user_sketches(views))

@@ -8,6 +8,7 @@ fall. Each block is scanned on its own, and starts from one row that sums up the
 import json
 import math
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -90,7 +91,8 @@ class _Cuts:
         sample = keys.sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / max(count, 1)), seed=0).where(survives_json)
         in_order = sample.agg(F.sort_array(F.collect_list(key)).alias("sampled"))
         spaced = F.expr(f"filter(sampled, (key, index) -> (index + 1) % (size(sampled) div {blocks} + 1) = 0)")
-        self._rows = json.loads(in_order.select(F.to_json(F.array_distinct(spaced), _FULL_PRECISION)).first()[0])
+        quantiles = json.loads(in_order.select(F.to_json(spaced, _FULL_PRECISION)).first()[0])
+        self._rows = [row for row, _copies in groupby(quantiles)]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``BLOCK``, the number of cuts below each row, by a binary search with one column per step."""

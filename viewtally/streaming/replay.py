@@ -73,15 +73,23 @@ class Replay:
                     query.processAllAvailable()
                 if not self.waiting or self.waiting[0] >= stop_before:
                     return
-                piece = self.waiting.pop(0)
-                self._folder.move(f"waiting/piece={piece}", f"delivered/{piece}")
+                self._deliver(self.waiting.pop(0))
         finally:
             for query in queries:
                 query.stop()
 
+    def _deliver(self, piece: int) -> None:
+        # Streams list the watched folder all the time, so it keeps only the finished piece that a restart opens.
+        for finished in sorted(self._folder.names("delivered"), key=int)[:-1]:
+            self._folder.remove_own(f"delivered/{finished}")
+        self._folder.move(f"waiting/piece={piece}", f"delivered/{piece}")
+
     def _state_size(self) -> dict[str, str]:
         """Every state partition costs files in every micro-batch, so a small replay gets fewer of them."""
         needed = math.ceil(self._folder.size() / _BYTES_PER_STATE_PARTITION) + 1
+        cores = self.spark.sparkContext.defaultParallelism
+        if needed > cores:
+            needed = math.ceil(needed / cores) * cores
         setting = "spark.sql.shuffle.partitions"
         return {setting: str(min(needed, int(self.spark.conf.get(setting))))}
 
