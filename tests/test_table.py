@@ -104,6 +104,14 @@ def test_a_run_deletes_only_what_it_wrote_itself(workspace, counts):
     assert content(table) == [("A", 2)]
 
 
+def test_days_beyond_the_calendar_are_kept_with_its_ends(spark, workspace):
+    table = workspace["page_view"]
+    moment = "timestamp_millis((id - 1) * 1735600000000000) AS event_time"
+    table.append(spark.range(3).selectExpr("id AS user_id", "'A' AS postcode", "'w' AS webpage", moment))
+    assert table.days() == [date.min, FIRST_DAY, date.max]
+    assert [rows_of(table.read([day]), "user_id") for day in table.days()] == [[(0,)], [(1,)], [(2,)]]
+
+
 def test_only_the_newest_commit_file_has_to_be_kept(workspace, counts):
     opened_early = workspace[COUNTS]
     opened_early.create()

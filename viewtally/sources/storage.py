@@ -94,6 +94,8 @@ class Folder:
         created = not self.exists(name) and self._files.rename(self._at(draft), self._at(name))
         if not created:
             self.remove_own(draft)
+            if not self.exists(name):
+                raise OSError(f"could not create {self / name}")
         return created
 
     def add_files_once(self, token: str, stage: Callable[[str], dict[str, str]]) -> None:

@@ -14,6 +14,7 @@ import time
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
 
@@ -70,7 +71,13 @@ class _Commit:
 
 
 def _day_of(folder: str) -> date | None:
-    return date.fromisoformat(folder.rpartition("=")[2]) if "/" in folder else None
+    """The day in a folder's name. Days beyond the years 1 to 9999 go with the first or the last day of those."""
+    if "/" not in folder:
+        return None
+    day = folder.rpartition("=")[2]
+    if day.startswith(("-", "0000")):
+        return date.min
+    return date.max if day.startswith("+") else date.fromisoformat(day)
 
 
 class Table:
@@ -142,7 +149,9 @@ class Table:
     def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
         """Insert or replace rows by key. ``rows`` must hold each key at most once."""
         self.append(rows, batch)
-        self.compact(self.crowded_days())
+        # If another job has rewritten the same days meanwhile, they are no longer crowded.
+        with suppress(ConcurrentChange):
+            self.compact(self.crowded_days())
 
     def replace(self, rows: DataFrame, days: Iterable[date] | None = None) -> None:
         """Put ``rows`` in the place of the given days, or of the whole table."""
@@ -228,6 +237,8 @@ class Table:
         return [f"{segment}/{day}" for day in self._root.names(f"data/{segment}")]
 
     def _current(self, folders: Sequence[str], narrow: Transform | None = None) -> DataFrame:
+        """The newest row per key. A day that lies in one folder has each key once, and is read as it is."""
+
         def rows_of(some: Sequence[str]) -> DataFrame:
             return narrow(self.scan(some)) if narrow and some else self.scan(some)
 
