@@ -2,11 +2,13 @@
 
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
 from tests.made_up import instant
 from viewtally.functions.times import DAY_MS, MINUTE_MS
+from viewtally.sources.storage import Folder
 from viewtally.streaming.job import StreamJob
 from viewtally.streaming.replay import even_pieces, replay_in_order
 
@@ -34,7 +36,9 @@ def test_a_piece_starts_exactly_where_it_is_asked_to(frame):
     assert rows_of(rows.select(F.unix_millis("arrival_time"), piece)) == [(0, 0), (29, 0), (30, 30), (31, 30)]
 
 
-def test_each_piece_is_one_micro_batch_in_order_and_the_copy_is_removed(spark, frame, tmp_path):
+@pytest.mark.parametrize("at_once", [True, False], ids=["file system", "object store"])
+def test_each_piece_is_one_micro_batch_in_order_and_the_copy_is_removed(spark, frame, tmp_path, monkeypatch, at_once):
+    monkeypatch.setattr(Folder, "moves_at_once", lambda folder: at_once)
     arrivals = [(instant(minute * MINUTE_MS),) for minute in range(-4, 4)]
     job = Recorder(spark, str(tmp_path))
     replay_in_order(frame(arrivals[::-1], ARRIVALS).repartition(3), job, min_pieces=3)

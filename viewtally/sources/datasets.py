@@ -16,7 +16,7 @@ INPUT_TABLES = {
     "count_updates": schemas.COUNT_UPDATE,
 }
 
-MICRO_BATCH_BYTES_PER_CORE = 128 * 2**20
+MICRO_BATCH_BYTES_PER_CORE = 64 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -43,6 +43,10 @@ class Folder:
     def is_local(self) -> bool:
         return self._files.getUri().getScheme() == "file"
 
+    def moves_at_once(self) -> bool:
+        """Whether a moved folder appears whole. An object store copies it file by file."""
+        return self._files.getUri().getScheme() in ("file", "hdfs", "viewfs")
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 

@@ -1,10 +1,13 @@
 """Feed stored records to streaming jobs in order, as a broker would have."""
 
 import math
+from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from viewtally.functions.times import MINUTE_MS, epoch_ms, floor_to
 from viewtally.session import scratch_folder, temporary_settings
@@ -62,21 +65,29 @@ class Replay:
 
     def run(self, *jobs: StreamJob, stop_before: float = math.inf) -> None:
         """Start the jobs from their checkpoints, deliver the pieces below ``stop_before``, and stop them."""
-        queries = []
-        try:
-            for job in jobs:
-                with temporary_settings(self.spark, self._state_size() if job.uses_state_store else {}):
-                    queries.append(job.start(self.stream(), interval="0 seconds"))
+        with ExitStack() as running:
+            queries = self._start(jobs, running)
             while True:
                 # Twice, because the first call may be answered by a look at the folder from before the move.
                 for query in 2 * queries:
                     query.processAllAvailable()
                 if not self.waiting or self.waiting[0] >= stop_before:
                     return
-                self._deliver(self.waiting.pop(0))
-        finally:
-            for query in queries:
-                query.stop()
+                if self._folder.moves_at_once():
+                    self._deliver(self.waiting.pop(0))
+                else:
+                    # A running stream could see half of the piece, and take its rows out of order.
+                    running.close()
+                    self._deliver(self.waiting.pop(0))
+                    queries = self._start(jobs, running)
+
+    def _start(self, jobs: Sequence[StreamJob], running: ExitStack) -> list[StreamingQuery]:
+        queries = []
+        for job in jobs:
+            with temporary_settings(self.spark, self._state_size() if job.uses_state_store else {}):
+                queries.append(job.start(self.stream(), interval="0 seconds"))
+            running.callback(queries[-1].stop)
+        return queries
 
     def _deliver(self, piece: int) -> None:
         # Streams list the watched folder all the time, so it keeps only the finished piece that a restart opens.
