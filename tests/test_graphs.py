@@ -24,7 +24,7 @@ def assert_scores_are_the_limit(spark, data_dir: str) -> None:
     limit = np.linalg.solve(np.eye(len(pages)) - 0.85 * follow.T, np.full(len(pages), 0.15 / len(pages)))
     names, scores = zip(*rows_of(page_importance(spark, data_dir)))
     assert list(names) == pages
-    assert np.abs(limit - scores).sum() <= 1e-8
+    assert np.abs(limit - scores).sum() <= 1e-9
 
 
 def tables_with_paths(folder, *paths: str) -> str:

@@ -175,12 +175,9 @@ def test_folding_the_log_keeps_the_current_counts_and_can_be_repeated(spark, wor
 
 
 def test_day_compaction_reports_each_folder(spark, data_dir):
-    expected = f"""
-        SELECT folder, files_before, count(payload) AS line_count,
-               coalesce(sum(strlen(payload) + 1), 0)::BIGINT AS byte_count, least(line_count, 1) AS files_after
-        FROM (SELECT folder, count(*) AS files_before FROM raw_files GROUP BY folder)
-        LEFT JOIN {sql_parts.RAW_LINES} USING (folder) GROUP BY folder, files_before"""
-    assert_same_as_sql(archive_queries.raw_day_compaction(spark, data_dir), expected, data_dir)
+    report = archive_queries.raw_day_compaction(spark, data_dir)
+    assert_same_as_sql(report.drop("files_after"), archive_queries.RAW_FOLDER_CONTENTS_SQL, data_dir)
+    assert all(files == min(lines, 1) for lines, files in rows_of(report, "line_count", "files_after"))
 
 
 def test_day_compaction_meets_its_target_size_and_repeats_no_line_after_stops(spark, frame, tmp_path):

@@ -1,7 +1,7 @@
 """The models on days that they have not seen, and proof that they cannot see them."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import numpy as np
@@ -16,36 +16,30 @@ from viewtally.models.rhythms import cluster_rhythms
 from viewtally.models.robots import score_users
 from viewtally.plans import predictions, sql_parts
 from viewtally.plans.predictions import CLASSIFY_FROM, FORECAST_DAY, NOWCAST_DAY
+from viewtally.plans.sql_parts import DELAYED
 from viewtally.schemas import VIEW
 from viewtally.sources.datasets import load
 
 SAMPLE_ROBOT = 7
-DELAYED = "epoch_us(arrival_time) > (event_ms + 20000) * 1000"
 
 
 def squared_error(predicted, actual) -> float:
     return float(np.mean((np.asarray(predicted, float) - np.asarray(actual, float)) ** 2))
 
 
-def hours_of_day_sql(day) -> str:
-    return f"""
-        SELECT known.postcode, hour_start, coalesce(sum(view_count), 0)::BIGINT AS actual_views
-        FROM (SELECT postcode, TIMESTAMP '{day}' + to_hours(unnest(range(24))) AS hour_start
-              FROM (SELECT DISTINCT postcode FROM {sql_parts.COUNTS} WHERE window_start < '{FORECAST_DAY}')) AS known
-        LEFT JOIN {sql_parts.COUNTS} AS c
-          ON c.postcode = known.postcode AND date_trunc('hour', window_start) = hour_start
-        GROUP BY ALL ORDER BY ALL"""
-
-
 def test_forecast_covers_every_known_postcode_and_hour(spark, data_dir):
     forecast = predictions.hourly_view_forecast(spark, data_dir)
-    assert_same_as_sql(forecast.drop("forecast_views"), hours_of_day_sql(FORECAST_DAY), data_dir)
+    assert_same_as_sql(forecast.drop("forecast_views"), predictions.ACTUAL_HOURLY_VIEWS_SQL, data_dir)
     assert all(0 <= views < float("inf") for (views,) in rows_of(forecast, "forecast_views"))
 
 
 def test_forecast_beats_yesterday_and_zero(spark, sample_dir):
-    *_, actual, forecast = zip(*rows_of(predictions.hourly_view_forecast(spark, sample_dir)))
-    *_, yesterday = zip(*connect(sample_dir).sql(hours_of_day_sql(FORECAST_DAY - timedelta(days=1))).fetchall())
+    postcodes, hours, actual, forecast = zip(*rows_of(predictions.hourly_view_forecast(spark, sample_dir)))
+    a_day_earlier = Counter()
+    for postcode, start, count in rows_of(load(spark, sample_dir, "postcode_view_count")):
+        a_day_earlier[postcode, start.replace(minute=0) + timedelta(days=1)] += count
+    yesterday = [a_day_earlier[key] for key in zip(postcodes, hours)]
+    assert any(yesterday)
     assert squared_error(forecast, actual) < min(squared_error(yesterday, actual), squared_error(0, actual))
 
 
@@ -58,13 +52,7 @@ def test_forecast_ignores_the_day_itself(spark, odd_dir):
 
 def test_nowcast_covers_every_hour_with_early_views(spark, data_dir):
     nowcast = predictions.final_count_nowcast(spark, data_dir)
-    expected = f"""
-        SELECT postcode, hour_start,
-               count(*) FILTER (arrival_time < hour_start + INTERVAL 3620 SECOND) AS early_views,
-               count(*) AS final_views
-        FROM (SELECT *, date_trunc('hour', try(epoch_ms(event_ms))) AS hour_start FROM {sql_parts.USABLE_FEED})
-        WHERE hour_start::DATE = '{NOWCAST_DAY}' GROUP BY ALL HAVING early_views > 0"""
-    assert_same_as_sql(nowcast.drop("predicted_views"), expected, data_dir)
+    assert_same_as_sql(nowcast.drop("predicted_views"), predictions.EARLY_AND_FINAL_VIEWS_SQL, data_dir)
     for early, predicted in rows_of(nowcast, "early_views", "predicted_views"):
         assert early <= predicted < float("inf")
 
@@ -84,10 +72,7 @@ def test_nowcast_ignores_views_that_have_not_arrived_yet(spark, sample_dir):
 
 def test_classifier_scores_every_new_view_by_its_kind_alone(spark, data_dir):
     scored = predictions.delayed_view_classifier(spark, data_dir)
-    expected = f"""
-        SELECT partition_id, msg_offset, {DELAYED} AS delayed
-        FROM {sql_parts.USABLE_FEED} WHERE arrival_time >= '{CLASSIFY_FROM}'"""
-    assert_same_as_sql(scored.drop("delay_probability"), expected, data_dir)
+    assert_same_as_sql(scored.drop("delay_probability"), predictions.ACTUAL_DELAYS_SQL, data_dir)
     by_kind = defaultdict(set)
     views = scored.join(load(spark, data_dir, "view_feed"), ["partition_id", "msg_offset"])
     for *kind, probability in rows_of(views, "user_id", "postcode", "webpage", "delay_probability"):
@@ -150,9 +135,8 @@ def test_only_users_who_are_both_fast_and_ever_present_are_robots(frame):
 
 
 def test_the_sample_robot_is_kept_out_of_the_counts(spark, sample_dir):
-    expected = f"""
-        SELECT postcode, date_trunc('minute', event_time) AS window_start,
-               count(*) FILTER (user_id <> {SAMPLE_ROBOT}) AS view_count,
-               count(*) FILTER (user_id = {SAMPLE_ROBOT}) AS robot_views
-        FROM {sql_parts.VIEWS} GROUP BY ALL"""
-    assert_same_as_sql(predictions.robot_free_counts(spark, sample_dir), expected, sample_dir)
+    expected = defaultdict(lambda: [0, 0])
+    for user, postcode, _, moment in rows_of(load(spark, sample_dir, "page_view")):
+        expected[postcode, moment.replace(second=0, microsecond=0)][user == SAMPLE_ROBOT] += 1
+    counts = rows_of(predictions.robot_free_counts(spark, sample_dir))
+    assert counts == sorted((*key, by_people, by_robot) for key, (by_people, by_robot) in expected.items())

@@ -3,6 +3,7 @@
 Arguments named ``number``, ``ms`` and ``instant`` are column names or SQL expressions.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -66,3 +67,21 @@ def epoch_ms(moment: date | datetime) -> int:
 def at(moment: date | datetime) -> Column:
     """The moment as a timestamp literal."""
     return F.timestamp_micros(F.lit((as_utc(moment) - EPOCH) // timedelta(microseconds=1)))
+
+
+def within_days(instant: str, *spans: tuple[date, date]) -> Column:
+    """Whether the instant falls in one of the spans, each a first and a last UTC day. A scan can skip data by this."""
+    tests = (
+        f"{instant} >= timestamp_millis({epoch_ms(first)}) AND {instant} < timestamp_millis({epoch_ms(last) + DAY_MS})"
+        for first, last in spans
+    )
+    return F.expr(" OR ".join(tests) or "false")
+
+
+def on_days(instant: str, days: Iterable[date]) -> Column:
+    """Whether the instant falls on one of these UTC days."""
+    spans: list[tuple[date, date]] = []
+    for day in sorted(days):
+        continues = spans and (day - spans[-1][1]).days <= 1
+        spans.append((spans.pop()[0] if continues else day, day))
+    return within_days(instant, *spans)

@@ -1,11 +1,14 @@
-"""Correct the count table from the archive, which also holds the views that came too late to be counted."""
+"""Correct the count table from the archive, which also holds the views that came too late to be counted.
+
+Both jobs read the warehouse's own ``page_view``, unless they are given ``views`` that are archived elsewhere.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from viewtally.functions.payloads import decode, typed_views
-from viewtally.functions.times import DAY_MS, MINUTE_MS
+from viewtally.functions.times import DAY_MS, MINUTE_MS, on_days, within_days
 from viewtally.jobs.archive import first_whole_day, read_days
 from viewtally.operators.counts import count_views, keys_of
 from viewtally.operators.scaling import cached, days_present
@@ -15,7 +18,9 @@ from viewtally.sources.quarantine import quarantine_records
 from viewtally.sources.warehouse import Warehouse
 
 
-def backfill_late_windows(warehouse: Warehouse, late_records: DataFrame, window_length_ms: int = MINUTE_MS) -> None:
+def backfill_late_windows(
+    warehouse: Warehouse, late_records: DataFrame, window_length_ms: int = MINUTE_MS, views: DataFrame | None = None
+) -> None:
     """Recount every window that has a record on the late topic, reading only the archive days that hold one.
 
     A recount replaces the stored count; it is never added to it. So repeated late records, or running the job
@@ -23,7 +28,7 @@ def backfill_late_windows(warehouse: Warehouse, late_records: DataFrame, window_
     on a day that has expired from the archive.
     """
     _require_whole_windows(window_length_ms)
-    archive, counts = warehouse.existing("page_view"), warehouse.existing("postcode_view_count")
+    counts = warehouse.existing("postcode_view_count")
     decoded = decode(late_records)
     with cached(keys_of(typed_views(decoded), window_length_ms=window_length_ms).distinct()) as marked:
         days, _ = side_by_side(
@@ -33,24 +38,35 @@ def backfill_late_windows(warehouse: Warehouse, late_records: DataFrame, window_
         )
         whole_from = first_whole_day(warehouse)
         days = [day for day in days if day >= whole_from]
+        if views is None:
+            views = warehouse.existing("page_view").read(days)
 
         def only_marked(rows: DataFrame) -> DataFrame:
             return rows.join(marked, COUNT_KEY, "left_semi")
 
-        recounted = only_marked(count_views(archive.read(days), window_length_ms)).selectExpr("*", "true AS recounted")
+        archived = count_views(views.where(on_days("event_time", days)), window_length_ms)
+        recounted = only_marked(archived).selectExpr("*", "true AS recounted")
         stored = counts.read(days, only_marked).selectExpr(*COUNT_KEY, "view_count AS stored_count", "update_id")
         counts.upsert(recounted.join(stored, COUNT_KEY, "left").where("view_count IS DISTINCT FROM stored_count"))
 
 
-def rebuild_days(warehouse: Warehouse, first_day: date, last_day: date, window_length_ms: int = MINUTE_MS) -> None:
+def rebuild_days(
+    warehouse: Warehouse,
+    first_day: date,
+    last_day: date,
+    window_length_ms: int = MINUTE_MS,
+    views: DataFrame | None = None,
+) -> None:
     """Replace the counts of whole days, both ends included, by a recount from the archive, in one commit."""
     _require_whole_windows(window_length_ms)
     if first_day > last_day:
         raise ValueError(f"the first day, {first_day}, is after the last, {last_day}")
     if first_day < first_whole_day(warehouse):
         raise ValueError(f"the days before {first_whole_day(warehouse)} have expired from the archive")
+    if views is None:
+        views = read_days(warehouse, first_day, last_day)
+    recounted = count_views(views.where(within_days("event_time", (first_day, last_day))), window_length_ms)
     counts = warehouse["postcode_view_count"]
-    recounted = count_views(read_days(warehouse, first_day, last_day), window_length_ms)
     counts.replace(recounted, counts.days(first_day, last_day))
 
 

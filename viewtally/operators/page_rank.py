@@ -11,7 +11,7 @@ LINKS_PER_TASK = 500_000
 STEPS_PER_CYCLE = 6
 
 
-def rank_pages(views: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def rank_pages(views: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each page's long-run probability under a walk that follows a move with probability ``damping``.
 
     Otherwise, and from a page without moves, the walk jumps to a page chosen uniformly. Jumps of both kinds add

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.text import dated_folder
-from viewtally.functions.times import utc_day
+from viewtally.functions.times import on_days, utc_day
 from viewtally.operators.counts import count_views, keys_of
-from viewtally.operators.scaling import repeat_rows
+from viewtally.operators.scaling import days_present, repeat_rows
 from viewtally.schemas import COUNT_KEY, VIEW_COLUMNS
 
 
@@ -47,9 +47,16 @@ def audit_counts(counts: DataFrame, archive: DataFrame, late_views: DataFrame) -
 
 
 def reconcile_days(raw_views: DataFrame, archive: DataFrame, raw_folders: DataFrame) -> DataFrame:
-    """Per event day, the views that match one to one, those on one side only, and whether raw files were kept."""
+    """Per event day, the views that match one to one, those on one side only, and whether raw files were kept.
+
+    Raw files are kept for fewer days than the archive. Its other days can match nothing, and are only counted.
+    """
+    has_raw_views = on_days("event_time", days_present(raw_views, "event_time"))
+    compared = _tally(VIEW_COLUMNS, in_raw=raw_views, in_table=archive.where(has_raw_views))
+    unmatched = archive.where(~has_raw_views).selectExpr("event_time", "0L AS in_raw", "1L AS in_table")
     days = (
-        _tally(VIEW_COLUMNS, in_raw=raw_views, in_table=archive)
+        compared.select(*unmatched.columns)
+        .union(unmatched)
         .groupBy(utc_day("event_time").alias("event_day"))
         .agg(
             F.expr("sum(least(in_raw, in_table)) AS matched_views"),

@@ -62,6 +62,14 @@ def raw_day_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(written.withColumnRenamed("file_count", "files_after"), "folder", "left").fillna(0)
 
 
+# All of that report but the number of files written, which depends on their target size.
+RAW_FOLDER_CONTENTS_SQL = f"""
+SELECT folder, files_before, count(payload) AS line_count, coalesce(sum(strlen(payload) + 1), 0)::BIGINT AS byte_count
+FROM (SELECT folder, count(*) AS files_before FROM raw_files GROUP BY folder)
+LEFT JOIN {sql.RAW_LINES} USING (folder) GROUP BY folder, files_before
+"""
+
+
 def raw_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day by day, whether the raw files and the typed archive, written from one stream, hold the same views."""
     files = load(spark, data_dir, "raw_files")

@@ -149,8 +149,9 @@ LEFT JOIN {sql.minute_counts("page_view")} AS archived USING (postcode, window_s
 
 def late_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount from the archive every window that lost views to lateness, and read the corrected table back."""
-    workspace = Workspace.holding(spark, data_dir, "page_view", "postcode_view_count")
-    backfill.backfill_late_windows(workspace, load(spark, data_dir, "late_topic"))
+    workspace = Workspace.holding(spark, data_dir, "postcode_view_count")
+    late_records, archive = load(spark, data_dir, "late_topic"), load(spark, data_dir, "page_view")
+    backfill.backfill_late_windows(workspace, late_records, views=archive)
     return workspace["postcode_view_count"].read().select(*COUNT_COLUMNS)
 
 
@@ -195,8 +196,8 @@ def count_range_rebuild(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_REBUILT_DAY, last_day: date = LAST_REBUILT_DAY
 ) -> DataFrame:
     """The count table after whole days were replaced by a recount, as after an outage or a double run."""
-    workspace = Workspace.holding(spark, data_dir, "page_view", "postcode_view_count")
-    backfill.rebuild_days(workspace, first_day, last_day)
+    workspace = Workspace.holding(spark, data_dir, "postcode_view_count")
+    backfill.rebuild_days(workspace, first_day, last_day, views=load(spark, data_dir, "page_view"))
     return workspace["postcode_view_count"].read().select(*COUNT_COLUMNS)
 
 

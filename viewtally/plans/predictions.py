@@ -1,4 +1,7 @@
-"""Queries that learn from the traffic. Those with a known answer are scored on a day that training has not seen."""
+"""Queries that learn from the traffic. Those with a known answer are scored on a day that training has not seen.
+
+SQL cannot state a prediction, so the constants here state the rows and the true values that it is scored against.
+"""
 
 from datetime import UTC, date, datetime
 
@@ -11,6 +14,7 @@ from viewtally.models.forecast import forecast_day
 from viewtally.models.nowcast import nowcast_day
 from viewtally.models.rhythms import cluster_rhythms
 from viewtally.models.robots import counts_without_robots, score_users
+from viewtally.plans import sql_parts as sql
 from viewtally.schemas import POSITION
 from viewtally.sources.datasets import load
 
@@ -24,11 +28,28 @@ def hourly_view_forecast(spark: SparkSession, data_dir: str, day: date = FORECAS
     return forecast_day(load(spark, data_dir, "postcode_view_count"), day)
 
 
+ACTUAL_HOURLY_VIEWS_SQL = f"""
+SELECT known.postcode, hour_start, coalesce(sum(view_count), 0)::BIGINT AS actual_views
+FROM (SELECT postcode, TIMESTAMP '{FORECAST_DAY}' + to_hours(unnest(range(24))) AS hour_start
+      FROM (SELECT DISTINCT postcode FROM {sql.COUNTS} WHERE window_start < '{FORECAST_DAY}')) AS known
+LEFT JOIN {sql.COUNTS} AS c ON c.postcode = known.postcode AND date_trunc('hour', window_start) = hour_start
+GROUP BY ALL
+"""
+
+
 def final_count_nowcast(spark: SparkSession, data_dir: str, day: date = NOWCAST_DAY) -> DataFrame:
     """Each hour's final count as estimated when the hour ends, from what late views added on earlier days."""
     return nowcast_day(load(spark, data_dir, "view_feed"), day)
 
 
+EARLY_AND_FINAL_VIEWS_SQL = f"""
+SELECT postcode, hour_start, count(*) FILTER (arrival_time < hour_start + INTERVAL 3620 SECOND) AS early_views,
+       count(*) AS final_views
+FROM (SELECT *, date_trunc('hour', try(epoch_ms(event_ms))) AS hour_start FROM {sql.USABLE_FEED})
+WHERE hour_start::DATE = '{NOWCAST_DAY}' GROUP BY ALL HAVING early_views > 0
+"""
+
+
 def delayed_view_classifier(spark: SparkSession, data_dir: str, start: datetime = CLASSIFY_FROM) -> DataFrame:
     """For each view that arrives from ``start`` on, its chance of being delayed, learned from those before."""
     views = label_delays(load(spark, data_dir, "view_feed"))
@@ -37,6 +58,12 @@ def delayed_view_classifier(spark: SparkSession, data_dir: str, start: datetime
     return scored.select(*POSITION, "delayed", "delay_probability")
 
 
+ACTUAL_DELAYS_SQL = f"""
+SELECT partition_id, msg_offset, {sql.DELAYED} AS delayed
+FROM {sql.USABLE_FEED} WHERE arrival_time >= '{CLASSIFY_FROM}'
+"""
+
+
 def delay_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """By how much each host and each postcode multiplies the odds of a delay, to show where lateness comes from."""
     return DelayModel.fit(label_delays(load(spark, data_dir, "view_feed"))).sources()

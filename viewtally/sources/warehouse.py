@@ -6,6 +6,7 @@ from viewtally import schemas
 from viewtally.schemas import COUNT_KEY, POSITION
 from viewtally.sources.table import Layout, Table
 
+# The database that holds the tables, both in a warehouse and in a catalog.
 DATABASE = "pageviews"
 
 _WINDOW_DAY = ("window_day", "window_start")
