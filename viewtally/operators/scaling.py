@@ -42,7 +42,7 @@ def size_in_bytes(rows: DataFrame) -> int:
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", lookup_bytes: int | None = None
 ) -> DataFrame:
-    """An inner or left join of rows, however many of them share a key, with a table that has one row per key.
+    """An inner, left or anti join of rows, however many of them share a key, with a table that has one row per key.
 
     The lookup is pinned and measured, unless the caller knows its size. A small one is broadcast. Of a large
     one, only the rows of the hottest keys are, at most ``MAX_HOT_KEYS``. Rows with those keys then stay where

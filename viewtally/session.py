@@ -10,6 +10,8 @@ from urllib.parse import urlparse
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from viewtally.sources.storage import Folder
+
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default encoding, this one has row-group statistics, so time filters skip data.
@@ -33,7 +35,8 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a session on a single machine may leave it unset; it then gets a temporary folder.
+    Only a session on a single machine may leave it unset; it then gets a temporary folder, which is removed when
+    the application ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -41,6 +44,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="viewtally-")
+        Folder(spark, folder).remove_own_at_exit()
     in_use = context.getCheckpointDir()
     if not in_use or urlparse(folder).path.rstrip("/") not in in_use:
         context.setCheckpointDir(folder)
@@ -52,6 +56,14 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def expiring_folder(spark: SparkSession, name: str) -> str:
+    """A new, empty folder in the shared folder, which is removed when the application ends."""
+    folder = Folder(spark, scratch_folder(spark, name))
+    folder.make()
+    folder.remove_own_at_exit()
+    return folder.path
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put back what the session had."""

@@ -80,6 +80,10 @@ class Folder:
         """Remove something that the caller itself made in this run, under a random name."""
         self._files.delete(self._at(name), True)
 
+    def remove_own_at_exit(self) -> None:
+        """Remove this folder, which the caller has just made under a random name, when the application ends."""
+        self._files.deleteOnExit(self._at(""))
+
     def read_json(self, name: str):
         stream = self._files.open(self._at(name))
         try:
