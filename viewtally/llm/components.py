@@ -1,0 +1,51 @@
+"""Connected components, within one task and across the cluster."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewtally.operators.scaling import pin
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the sets of each pair of nodes. ``roots`` holds the smallest member of every node's set."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots[:] = above
+
+
+def smallest_reachable(links: DataFrame) -> DataFrame:
+    """From links of a ``node`` to a smaller ``root``, the smallest ``root`` that each such node is connected to.
+
+    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). They never add to the number of links, and need about log(n) passes even for a chain. A node's
+    links are only aggregated and joined, never gathered, so a component may have any size.
+    """
+    links = pin(links.distinct())
+    while not _are_stars(links):
+        links = pin(_small_star(_large_star(links)).distinct())
+    return links
+
+
+def _lowest(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours to its smallest one."""
+    onward = _lowest(links).withColumnRenamed("node", "root")
+    return links.join(onward, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node keeps only the link to its smallest neighbour, and links its other smaller neighbours to that."""
+    return links.join(_lowest(links), "node").selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """Whether no node has two roots, and no root has one."""
+    ends = links.selectExpr("stack(2, node, 1, root, 0) AS (member, points_down)")
+    roles = ends.groupBy("member").agg(F.expr("sum(points_down) + max(1 - points_down) AS roles"))
+    return not roles.where("roles > 1").count()
