@@ -17,7 +17,7 @@ from viewtally.models.robots import score_users
 from viewtally.plans import predictions, sql_parts
 from viewtally.plans.predictions import CLASSIFY_FROM, FORECAST_DAY, NOWCAST_DAY
 from viewtally.plans.sql_parts import DELAYED
-from viewtally.schemas import VIEW
+from viewtally.schemas import COUNT, VIEW
 from viewtally.sources.datasets import load
 
 SAMPLE_ROBOT = 7
@@ -50,6 +50,20 @@ def test_forecast_ignores_the_day_itself(spark, odd_dir):
     assert with_day == without
 
 
+def test_forecast_learns_from_old_days_and_weighs_recent_ones_more(frame):
+    def counts(days_ago: range, views: int) -> list[tuple]:
+        starts = (epoch_ms(FORECAST_DAY) - day * DAY_MS + hour * HOUR_MS for day in days_ago for hour in range(24))
+        return [("A", instant(start), views) for start in starts]
+
+    def forecasts(rows: list[tuple]) -> list[float]:
+        return [views for (views,) in rows_of(forecast_day(frame(rows, COUNT), FORECAST_DAY), "forecast_views")]
+
+    long_ago = counts(range(29, 60), 100)
+    np.testing.assert_allclose(forecasts(long_ago), [100] * 24)
+    np.testing.assert_allclose(forecasts(long_ago + counts(range(1, 3), 10)), [100] * 24)
+    np.testing.assert_allclose(forecasts(long_ago + counts(range(1, 8), 10)), [10] * 24)
+
+
 def test_nowcast_covers_every_hour_with_early_views(spark, data_dir):
     nowcast = predictions.final_count_nowcast(spark, data_dir)
     assert_same_as_sql(nowcast.drop("predicted_views"), predictions.EARLY_AND_FINAL_VIEWS_SQL, data_dir)

@@ -9,14 +9,19 @@ from viewtally.functions.times import DAY_MS, HOUR_MS, at, epoch_ms, slot, utc_h
 from viewtally.operators.counts import hourly_totals
 from viewtally.operators.scaling import pin
 
+_WEIGHT_STEPS = 1_000_000
 
-def forecast_day(counts: DataFrame, day: date, history_days: int = 28, prior_views: float = 24) -> DataFrame:
+
+def forecast_day(counts: DataFrame, day: date, half_weight_days: float = 14, prior_views: float = 24) -> DataFrame:
     """Forecast the 24 hours of ``day`` for every postcode seen before it, beside the views it then had.
 
     A forecast is the whole site's usual traffic in that hour of the day, times the postcode's share of it.
-    The usual traffic is a median over recent days, and a share is a ratio, so neither suffers much from a
+    The usual traffic is a median over days, and a share is a ratio, so neither suffers much from a
     stretch that was lost or counted twice. A postcode's daily shape starts from ``prior_views`` views in the
     site's shape, which steadies the small ones.
+
+    All earlier days count. One that is ``half_weight_days`` old counts half, and from there the weight falls with the
+    square of the age.
     """
     hours = pin(
         hourly_totals(counts.where(F.col("window_start") < at(day + timedelta(days=1)))).select(
@@ -26,15 +31,17 @@ def forecast_day(counts: DataFrame, day: date, history_days: int = 28, prior_vie
             "view_count",
         )
     )
-    recent = f"days_ago BETWEEN 1 AND {history_days} AND view_count > 0"
-    site_hours = hours.where(recent).groupBy("days_ago", "hour").agg(F.sum("view_count").alias("view_count"))
-    site = site_hours.selectExpr(
-        f"struct({_by_hour('median', 'true')} AS usual, {_by_hour('sum', 'true')} AS seen, sum(view_count) AS total)"
-    )
+    earlier, weight = "days_ago > 0 AND view_count > 0", f"(1 / (1 + pow(days_ago / {half_weight_days}D, 2)))"
+    usual = _by_hour(f"percentile({{}}, 0.5, ceil({_WEIGHT_STEPS} * {weight}))", earlier)
+    seen = _by_hour(f"sum({{}} * {weight})", earlier)
+    total = f"sum(view_count * {weight}) FILTER (WHERE {earlier})"
+
+    site_hours = hours.where(earlier).groupBy("days_ago", "hour").agg(F.sum("view_count").alias("view_count"))
+    site = site_hours.selectExpr(f"struct({usual} AS usual, {seen} AS seen, {total} AS total)")
     postcodes = hours.groupBy("postcode").agg(
-        F.expr(f"{_by_hour('sum', recent)} AS seen"),
-        F.expr(f"sum(view_count) FILTER (WHERE {recent}) AS total"),
-        F.expr(f"{_by_hour('sum', 'days_ago = 0')} AS actual"),
+        F.expr(f"{seen} AS seen"),
+        F.expr(f"{total} AS total"),
+        F.expr(_by_hour("sum({})", "days_ago = 0")).alias("actual"),
         F.expr("max(days_ago) > 0 AS known"),
     )
     shape = f"(seen[hour] + {prior_views}D * try_divide(site.seen[hour], site.total)) / (total + {prior_views}D)"
@@ -52,6 +59,6 @@ def forecast_day(counts: DataFrame, day: date, history_days: int = 28, prior_vie
 
 
 def _by_hour(aggregate: str, condition: str) -> str:
-    """SQL for an array with one aggregate of ``view_count`` per hour of the day."""
-    cells = (f"coalesce({aggregate}(if(hour = {hour} AND {condition}, view_count, NULL)), 0)" for hour in range(24))
-    return f"array({', '.join(cells)})"
+    """SQL for an array with one aggregate per hour of the day. In ``aggregate``, braces stand for ``view_count``."""
+    cells = (aggregate.format(f"if(hour = {hour} AND {condition}, view_count, NULL)") for hour in range(24))
+    return f"array({', '.join(f'coalesce({cell}, 0)' for cell in cells)})"
