@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 
 from tests.compare import rows_of
 from tests.made_up import BROKEN_PAYLOADS, message
@@ -114,6 +115,21 @@ def test_fields_agree_with_python_on_mutated_payloads(frame):
     assert rows_of(top_level_fields(frame([(payload,) for payload in payloads], "payload string"))) == sorted(expected)
 
 
+def test_no_depth_or_length_changes_a_verdict_or_hides_a_field(frame):
+    deep, long = "[" * 1_100 + '{"a":1}' + "]" * 1_100, "n" * 60_000
+    members = [f'"extra":{deep}', f'"extra":{deep[:-1]}', f'"{long}":1', f'"{long}" : 1,"{long}":"x"', f'"{long}":']
+    members += [f'"postcode":{deep}', f'"webpage":{{"{long}":[]}}', f'"a":["{long}":1]', f'"webpage":"{long}\\":"']
+    members += [f'"a":{deep.replace("1", "01")}', f'"a":"{long}":1', f'"userId":{deep},"userId":2']
+    payloads = [GOOD.replace("}", f",{member}}}") for member in members] + [deep, f"{GOOD}{' ' * 60_000}"]
+    records = frame([(payload,) for payload in payloads], "payload string")
+
+    decoded = rows_of(decode(records), "payload", "reason", *FIELDS.values())
+    assert [reason or tuple(values) for _, reason, *values in decoded] == list(map(judge, sorted(payloads)))
+    fields = (field for payload in payloads for field in (parse_object(payload) or {}).items())
+    expected = sorted((name, KINDS[type(value)]) for name, value in fields)
+    assert rows_of(top_level_fields(records), "field_name", "value_kind") == expected
+
+
 def test_encoding_writes_nulls_and_escapes_only_what_json_requires(frame):
     views = frame(
         [(None, None, None, None), (2**63 - 1, '"\\/', "\b\t\n\f\r\x00\x1f\x7fé😀", -1)],
@@ -130,4 +146,8 @@ def test_encoding_writes_nulls_and_escapes_only_what_json_requires(frame):
 
 def test_filtering_decoded_records_parses_each_payload_once(spark, odd_dir, capsys):
     valid(decode(spark.read.parquet(f"{odd_dir}/view_topic.parquet"))).where("event_ms > user_id").explain()
-    assert capsys.readouterr().out.count("from_json") == 1
+    # One parse gives the values. The other is reached only by long payloads in an unusual layout.
+    assert sorted(re.findall(r"from_json\(StructField\(items,ArrayType\((\w+)", capsys.readouterr().out)) == [
+        "MapType",
+        "StructType",
+    ]

@@ -11,6 +11,9 @@ leaving the JVM:
   was not, and no name in the payload can collide with the wrapper's;
 * the payload is wrapped in an array with an end marker, which is reached only if exactly one value came
   before it.
+
+No size changes a verdict. Spark's limits on numbers, strings and depth are lifted, and a long payload is rewritten
+around the two that have no option: on the length of a name, and on the depth of a value that is kept as text.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,16 +26,23 @@ FIELDS = {"userId": "user_id", "postcode": "postcode", "webpage": "webpage", "ti
 
 _TAG = "s"
 _STRING_TOKEN = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
-_WRAPPER = "items array<map<string, string>>, broken string"
 _NO_LIMIT = str(2**31 - 1)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "broken",
+    "maxNestingDepth": _NO_LIMIT,
     "maxNumLen": _NO_LIMIT,
     "maxStringLen": _NO_LIMIT,
 }
 
+# A payload of this length is too short to reach either of those limits.
+_SAFE_LENGTH = 1_900
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_UP_TO_LONG_NAME = rf'\G((?:[^"]++|{_STRING}(?!\s*+:)|"(?:[^"\\]|\\.){{0,100}}+")*+)({_STRING})'
+_BRACKET_OR_BETWEEN = rf'[\[\]{{}}]|(?:[^"\[\]{{}}]++|{_STRING})++'
+_LONG_NAME, _ITS_VALUE = "name", "value"
+
 # Nearly all messages have the producers' own layout and no escapes. Cutting those at their punctuation is
 # several times cheaper than parsing them.
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
@@ -113,6 +123,12 @@ def typed_views(decoded: DataFrame) -> DataFrame:
     return valid(decoded).selectExpr("user_id", "postcode", "webpage", "timestamp_millis(event_ms) AS event_time")
 
 
+def with_owner(records: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``user_id``: the integer ``userId`` of a payload that is one JSON object, whatever else is wrong with it."""
+    owner = f"try_cast(if(_usual, {_cut(payload, 'userId')}, {_member('userId')}) AS bigint)"
+    return _parse(records, payload).selectExpr(*records.columns, f"explode(array({owner})) AS user_id")
+
+
 def top_level_fields(records: DataFrame, payload: str = "payload") -> DataFrame:
     """One row with ``field_name`` and ``value_kind`` per distinct top-level name of each JSON object."""
     usual = "map('userId', 'number', 'postcode', 'string', 'webpage', 'string', 'timestamp', 'number')"
@@ -120,10 +136,11 @@ def top_level_fields(records: DataFrame, payload: str = "payload") -> DataFrame:
         WHEN '{_TAG}' THEN 'string' WHEN 'n' THEN 'null' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean'
         WHEN '{{' THEN 'object' WHEN '[' THEN 'array' ELSE 'number'
     END"""
-    other = f"map_from_entries(transform(array_distinct(_names), name -> struct({_text('name')}, {kind})))"
-    return _parse(records, payload).selectExpr(
-        *records.columns, f"explode(if(_usual, {usual}, {other})) AS (field_name, value_kind)"
-    )
+    in_full = F.expr(f"transform(_names, (name, place) -> if(name = '{_ITS_VALUE}', _values[place + 1], name))")
+    names = f"array_except(_names, array('{_LONG_NAME}'))"
+    other = f"map_from_entries(transform({names}, name -> struct({_text('name')}, {kind})))"
+    parsed = _parse(records, payload).withColumn("_names", in_full)
+    return parsed.selectExpr(*records.columns, f"explode(if(_usual, {usual}, {other})) AS (field_name, value_kind)")
 
 
 def _cut(payload: str, name: str) -> str:
@@ -149,10 +166,32 @@ def _parse(records: DataFrame, payload: str) -> DataFrame:
     Both arrays are null if the payload is not exactly one JSON object.
     """
     sorted_out = records.withColumn("_usual", F.col(payload).rlike(_USUAL_LAYOUT))
-    tagged = F.regexp_replace(payload, _STRING_TOKEN, f'"{_TAG}$1')
-    wrapped = F.concat(F.lit('{"items":['), tagged, F.lit(',{"end":0}]}'))
-    parsed = sorted_out.withColumn("_json", F.when(~F.col("_usual"), F.from_json(wrapped, _WRAPPER, _STANDARD_JSON)))
+    tagged = f"""regexp_replace({payload}, r'{_STRING_TOKEN}', '"{_TAG}$1')"""
+    text = f"if(length({payload}) <= {_SAFE_LENGTH}, {tagged}, {_within_limits(tagged)})"
+    parsed = sorted_out.selectExpr("*", f"if(NOT _usual, {_unwrapped(text, 'map<string, string>')}, NULL) AS _json")
     members = "if(_json.broken IS NULL AND map_contains_key(get(_json.items, 1), 'end'), _json.items[0], NULL)"
     return parsed.selectExpr(
         *sorted_out.columns, f"reverse(map_keys({members})) AS _names", f"reverse(map_values({members})) AS _values"
     )
+
+
+def _unwrapped(text: str, item_type: str) -> str:
+    """SQL that parses a text and an end marker as ``items``. ``broken`` is set if that fails."""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STANDARD_JSON.items())
+    wrapped = f"""concat('{{"items":[', {text}, ',{{"end":0}}]}}')"""
+    return f"from_json({wrapped}, 'items array<{item_type}>, broken string', map({options}))"
+
+
+def _within_limits(tagged: str) -> str:
+    """SQL for a tagged text with its nested values emptied, and each long name as the value of a member of its own.
+
+    It is null if the text is broken, which a parse that keeps no value can tell at any depth.
+    """
+    renamed = f"""regexp_replace({tagged}, r'{_UP_TO_LONG_NAME}', '$1"{_LONG_NAME}":$2,"{_ITS_VALUE}"')"""
+    emptied = f"""aggregate(
+        regexp_extract_all({renamed}, r'{_BRACKET_OR_BETWEEN}', 0),
+        struct(0 AS depth, '' AS kept),
+        (so_far, piece) -> struct(
+            so_far.depth + int(piece IN ('[', '{{')) - int(piece IN (']', '}}')),
+            if(so_far.depth - int(piece IN (']', '}}')) < 2, concat(so_far.kept, piece), so_far.kept))).kept"""
+    return f"if({_unwrapped(renamed, 'struct<end int>')}.broken IS NULL, {emptied}, NULL)"
