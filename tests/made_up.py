@@ -38,7 +38,7 @@ BROKEN_PAYLOADS = [
     "gateway timed out",
     '{"userId":1,"postcode":"B2","webpage":"w","timestamp":17',
     '{"userId":1,"postcode":"B2","webpage":"w","timestamp":1} trailing',
-    "{'userId':1,'postcode':'B2','webpage':'w','timestamp':1}",
+    "{'userId':1,'postcode':'B2','webpage':'w','timestamp':1735600000}",
     '{"userId":1,"postcode":"B2","webpage":"w","timestamp":1,"tags":[1],"device":{"a":1},"ok":true}',
     '{"userId":1,"postcode":null,"webpage":"w","timestamp":1}',
     '{"userId":2147483648,"postcode":"B2","webpage":"w","timestamp":1}',
@@ -62,6 +62,15 @@ def write_tables(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     return str(folder)
 
 
+def spoil_rows(folder: Path) -> None:
+    """Corrupt the rows of Parquet files on purpose. Their footers stay whole, so a reader may still skip the rows."""
+    for file in folder.glob("*.parquet"):
+        content = file.read_bytes()
+        rows_end = len(content) - 8 - int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4] + b"\xff" * (rows_end - 4) + content[rows_end:])
+        file.with_name(f".{file.name}.crc").unlink()
+
+
 def instant(ms: int) -> datetime:
     return EPOCH + timedelta(milliseconds=ms)
 

@@ -8,7 +8,7 @@ from datetime import datetime
 from tests.compare import connect, rows_of
 from tests.made_up import LIVE_START, message
 from viewtally.functions.payloads import FIELDS, decode, encode, rejected
-from viewtally.functions.times import FIRST_MS, LAST_MS, epoch_ms
+from viewtally.functions.times import DAY_MS, LAST_MS, epoch_ms
 from viewtally.operators.salvage import salvage_views
 from viewtally.plans import sql_parts
 from viewtally.plans.ingestion import quarantine_salvage
@@ -40,12 +40,15 @@ LOST = [
     message(2**31, "A", "w", 1),
     message(1, "A", "w", "2024-12-30T01:00:00"),
     message(1, "A", "w", "2024-13-30T01:00:00Z"),
+    message(1, "A", "w", LAST_MS + 1),
+    message("1", "A", "w", 1_500_000_000),
+    message("1", "A", "w", 0),
     message(1, "A", "w", 2**63 - 1),
     message(1, "A", "w", -(2**63)),
 ]
 
 
-def views_in(payload: str | None) -> list[tuple]:
+def views_in(payload: str | None, arrival_ms: int) -> list[tuple]:
     """The numbered views of a rejected message, by Python's own parsers."""
     for parse in (json.loads, ast.literal_eval):
         try:
@@ -53,20 +56,25 @@ def views_in(payload: str | None) -> list[tuple]:
         except (TypeError, ValueError, SyntaxError):
             continue
         items = value if isinstance(value, list) else [value]
-        return [(number, *view) for number, item in enumerate(items) if (view := view_of(item))]
+        return [(number, *view) for number, item in enumerate(items) if (view := view_of(item, arrival_ms))]
     return []
 
 
-def view_of(item) -> tuple | None:
+def view_of(item, arrival_ms: int) -> tuple | None:
     fields = {name.lower().replace("_", ""): value for name, value in item.items()} if isinstance(item, dict) else {}
     user, postcode, webpage, moment = (fields.get(name.lower()) for name in FIELDS)
     if str(moment).endswith("Z"):
-        moment = epoch_ms(datetime.fromisoformat(moment))
+        moment = arrival_ms = epoch_ms(datetime.fromisoformat(moment))
     if None in (postcode, webpage) or not all(re.fullmatch("-?[0-9]+", str(number)) for number in (user, moment)):
         return None
-    event_ms = int(moment) // (1000 if int(moment) > LAST_MS else 1)
-    fits = -(2**31) <= int(user) < 2**31 and FIRST_MS <= event_ms <= LAST_MS
-    return (int(user), str(postcode), str(webpage), event_ms) if fits else None
+    near = [ms for ms in (int(moment) * 1000, int(moment), int(moment) // 1000) if abs(ms - arrival_ms) <= 7 * DAY_MS]
+    return (int(user), str(postcode), str(webpage), *near) if near and -(2**31) <= int(user) < 2**31 else None
+
+
+def test_a_time_in_seconds_is_recovered_near_its_arrival(frame):
+    payload = '{"user_id": 5, "postcode": "B2", "webpage": "w", "timestamp": 1735516740}'
+    views = salvage_views(rejected(decode(frame([(0, 0, LIVE_START, payload)], TOPIC_RECORD))))
+    assert rows_of(views, *FIELDS.values()) == [(5, "B2", "w", 1_735_516_740_000)]
 
 
 def test_clear_slips_are_forgiven_and_nothing_is_guessed(frame):
@@ -82,11 +90,11 @@ def test_each_message_of_an_array_is_judged_alone(frame):
 
 def test_salvage_agrees_with_python(spark, data_dir):
     bad = connect(data_dir).sql(f"""
-        SELECT partition_id, msg_offset, reason, payload
+        SELECT partition_id, msg_offset, reason, payload, epoch_us(arrival_time) // 1000
         FROM {sql_parts.judged("view_topic")} WHERE reason IS NOT NULL""")
     expected = [
         (*position, number, reason, *view)
-        for *position, reason, payload in bad.fetchall()
-        for number, *view in views_in(payload)
+        for *position, reason, payload, arrival_ms in bad.fetchall()
+        for number, *view in views_in(payload, arrival_ms)
     ]
     assert expected and rows_of(quarantine_salvage(spark, data_dir)) == sorted(expected)

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import LAST_MS, in_calendar
+from viewtally.functions.times import DAY_MS, SECOND_MS, in_calendar
 from viewtally.schemas import POSITION
 
+PLAUSIBLE_WITHIN_MS = 7 * DAY_MS
+
 _WRAPPER = "items array<map<string, string>>, broken string"
 _NOT_TEXT = r"\A([\[{]|(true|false)\z)"
 _INTEGER = r"\A-?[0-9]+\z"
@@ -16,10 +18,11 @@ def salvage_views(rejected: DataFrame) -> DataFrame:
     """The views in rejected records, each with its record's position and reason and its ``item`` number there.
 
     These slips are forgiven: single quotes, an array of messages, further fields, names that differ in case or
-    underscores, quoted integers, a number in place of a text, and a timestamp in microseconds or in ISO 8601 with a
-    zone. Nothing is guessed, so a message that is cut off, lacks a value or has a fractional user stays rejected.
+    underscores, quoted integers, a number in place of a text, and a timestamp in seconds, in microseconds or in
+    ISO 8601 with a zone. Nothing is guessed, so a message that is cut off, lacks a value or has a fractional user
+    stays rejected. So does one whose time is a number, unless exactly one unit puts it near the message's arrival.
     """
-    items = rejected.select(*POSITION, "reason", F.posexplode(_objects(F.col("payload"))).alias("item", "fields"))
+    items = rejected.select("*", F.posexplode(_objects(F.col("payload"))).alias("item", "fields"))
     views = items.select(
         *POSITION,
         "item",
@@ -55,10 +58,8 @@ def _integer(text: Column) -> Column:
 
 
 def _milliseconds(text: Column) -> Column:
-    """A number too large for a date in milliseconds is taken as microseconds."""
-    number = _integer(text)
-    return (
-        F.when(text.rlike(_INSTANT_WITH_ZONE), F.unix_millis(text.try_cast("timestamp")))
-        .when(number > LAST_MS, F.unix_millis(F.timestamp_micros(number)))
-        .otherwise(number)
-    )
+    number, arrival_ms = _integer(text), F.unix_millis("arrival_time")
+    readings = F.array(F.try_multiply(number, F.lit(SECOND_MS)), number, F.unix_millis(F.timestamp_micros(number)))
+    near = F.filter(readings, lambda ms: ms.between(arrival_ms - PLAUSIBLE_WITHIN_MS, arrival_ms + PLAUSIBLE_WITHIN_MS))
+    written_out = F.when(text.rlike(_INSTANT_WITH_ZONE), F.unix_millis(text.try_cast("timestamp")))
+    return written_out.when(F.size(near) == 1, F.get(near, 0))
