@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType
 BLOCK = "_block"
 ROWS_PER_BLOCK = 2_000_000
 MAX_BLOCKS = 2**16
+MAX_CUT_BYTES = 16 * 2**20
 _BLOCKS_PER_CORE = 4
 _SAMPLES_PER_BLOCK = 16
 _FULL_PRECISION = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -89,10 +90,13 @@ class _Cuts:
         key = F.struct(*keys.columns)
         survives_json = F.from_json(F.to_json(key, _FULL_PRECISION), self._schema, _FULL_PRECISION) == key
         sample = keys.sample(min(1.0, blocks * _SAMPLES_PER_BLOCK / max(count, 1)), seed=0).where(survives_json)
-        in_order = sample.agg(F.sort_array(F.collect_list(key)).alias("sampled"))
-        spaced = F.expr(f"filter(sampled, (key, index) -> (index + 1) % (size(sampled) div {blocks} + 1) = 0)")
-        quantiles = json.loads(in_order.select(F.to_json(spaced, _FULL_PRECISION)).first()[0])
-        self._rows = [row for row, _copies in groupby(quantiles)]
+        text = F.to_json(key, _FULL_PRECISION)
+        in_order = Window.orderBy(*keys.columns)
+        ranked = sample.select(text.alias("text"), F.row_number().over(in_order).alias("rank"))
+        # Long keys give fewer and larger blocks, so that the cuts stay about as small as ``MAX_CUT_BYTES``.
+        step = f"greatest(count(*) OVER () div {blocks}, sum(octet_length(text)) OVER () div {MAX_CUT_BYTES}) + 1"
+        quantiles = ranked.selectExpr("rank", "text", f"{step} AS step").where("rank % step = 0").collect()
+        self._rows = [json.loads(text) for text, _copies in groupby(row.text for row in sorted(quantiles))]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``BLOCK``, the number of cuts below each row, by a binary search with one column per step."""

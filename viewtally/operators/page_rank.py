@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.operators.journeys import count_moves, page_traffic
-from viewtally.operators.scaling import cached, join_lookup, pin, size_in_bytes
-from viewtally.session import temporary_settings
+from viewtally.operators.scaling import cached, join_lookup, pin, size_in_bytes, stored
 
 LINKS_PER_TASK = 500_000
 STEPS_PER_CYCLE = 6
@@ -26,13 +25,14 @@ def rank_pages(views: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     if link_count:
         keys = ["node"] if most_salts == 1 else ["node", "salt"]
         # Every step has the same size, so one fixed partitioning serves them all and the links never move again.
-        fixed_plan = {
-            "spark.sql.adaptive.enabled": "false",
-            "spark.sql.shuffle.partitions": str(link_count // LINKS_PER_TASK + 2),
-        }
-        with temporary_settings(views.sparkSession, fixed_plan):
-            with cached(links.repartition(*keys)) as placed:
-                weights = _settle(weights, placed, keys, damping, tolerance)
+        # That takes settings which must not reach the caller's other queries, and so a session of its own.
+        fixed_plan = views.sparkSession.newSession()
+        fixed_plan.conf.set("spark.sql.adaptive.enabled", False)
+        fixed_plan.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+        fixed_plan.conf.set("spark.sql.shuffle.partitions", link_count // LINKS_PER_TASK + 2)
+        with cached(stored(links, fixed_plan).repartition(*keys)) as placed:
+            settled = _settle(stored(weights, fixed_plan), placed, keys, damping, tolerance)
+        weights = stored(settled, views.sparkSession)
     total = weights.agg(F.sum("weight")).scalar()
     return weights.join(pages, "node").select("page", (F.col("weight") / total).alias("score"))
 
@@ -59,7 +59,7 @@ def _numbered_graph(views: DataFrame) -> tuple[DataFrame, DataFrame]:
     moves = join_lookup(moves, pages.selectExpr("page AS to_page", "node AS target"), ["to_page"], lookup_bytes=size)
     links = moves.selectExpr("node", "pmod(xxhash64(target), salts) AS salt", "target", "move_count / leaving AS share")
     own_links = pages.selectExpr("node", "0L AS salt", "node AS target", "double(NULL) AS share")
-    return pages, pin(links.union(own_links))
+    return pages, links.union(own_links)
 
 
 def _settle(weights: DataFrame, links: DataFrame, keys: list[str], damping: float, tolerance: float) -> DataFrame:

@@ -4,15 +4,16 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import utc_day
-from viewtally.session import shared_folder
+from viewtally.session import expiring_folder, shared_folder
 
 BROADCAST_BYTES = 64 * 2**20
 HOT_KEY_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
+HOT_BYTES = 256 * 2**20
 COPIES_PER_TASK = 1_000_000
 
 
@@ -22,6 +23,13 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Like ``pin``, but as Parquet: smaller, readable by column, and readable by another session."""
+    path = f"{expiring_folder(rows.sparkSession, 'rows')}/data"
+    rows.write.parquet(path, compression="zstd")
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost parts are computed again."""
@@ -45,8 +53,8 @@ def join_lookup(
     """An inner, left or anti join of rows, however many of them share a key, with a table that has one row per key.
 
     The lookup is pinned and measured, unless the caller knows its size. A small one is broadcast. Of a large
-    one, only the rows of the hottest keys are, at most ``MAX_HOT_KEYS``. Rows with those keys then stay where
-    they are, and all others go through an ordinary join, which is left without any large key.
+    one, only the rows of the hottest keys are, at most ``MAX_HOT_KEYS`` and ``HOT_BYTES``. Rows with those keys then
+    stay where they are, and all others go through an ordinary join, which is left without any large key.
     """
     keys = list(keys)
     if lookup_bytes is None:
@@ -55,7 +63,8 @@ def join_lookup(
     if lookup_bytes <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
     is_hot = _has_hot_key(rows, keys)
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), keys, how)
+    hot = lookup.where(is_hot)
+    in_place = rows.where(is_hot).join(F.broadcast(hot) if size_in_bytes(hot) <= HOT_BYTES else hot, keys, how)
     return rows.where(~is_hot).join(lookup, keys, how).union(in_place)
 
 
