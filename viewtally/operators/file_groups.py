@@ -5,70 +5,56 @@ the group closes once it is large enough or the cycle ends. Where a group starts
 it, and one cycle may hold most of the archive, so the order is cut into blocks and worked in three steps:
 
 1. each block says how full it leaves the last group, for every fill that it could be entered with;
-2. these summaries, one row per block, are chained to find the fill that each block really starts with;
-3. each block labels its files.
+2. these summaries, one row per block, are chained to find the files that belong to a group of an earlier block;
+3. every file goes to the block in which its group starts, and each block joins its texts in one pass.
 
-The steps see sizes only. The texts are joined in afterwards. The task functions are nested so that Spark
-ships them by value and executors need not have this package.
+Only the last step moves text. The task functions are nested so that Spark ships them by value and executors need
+not have this package.
 """
 
-from itertools import accumulate
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.times import slot
 from viewtally.operators.ordered import BLOCK, in_blocks
+from viewtally.operators.scaling import join_lookup
 
 _ORDER = ["folder", "checkpoint_no", "file_id"]
+_GROUP = "first_file_id bigint, folder string, file_count bigint, byte_count bigint, file_text string"
 
 
 def concatenate_small_files(files: DataFrame, group_bytes: int = 1_024, checkpoints: int = 5) -> DataFrame:
     """One row per group: its first file, folder, number of files, bytes, and the texts joined in order."""
     if group_bytes < 1 or checkpoints < 1:
         raise ValueError("the group size and the number of checkpoints must be positive")
-    weighed = _weigh(files, group_bytes, checkpoints)
-    entries = _chain(_summarise(weighed, group_bytes), group_bytes)
-    labels = _label(weighed, entries, group_bytes)
-
-    # Any number of empty files fit in a group. Of the others it has at most one per byte.
-    texts = "collect_list(struct(checkpoint_no, file_id, file_text)) FILTER (WHERE file_text != '')"
-    return (
-        files.join(labels, "file_id")
-        .groupBy("folder", "label")
-        .agg(
-            F.expr("min(struct(checkpoint_no, file_id)).file_id AS first_file_id"),
-            F.expr("count(*) AS file_count"),
-            F.expr("sum(octet_length(file_text)) AS byte_count"),
-            F.expr(f"array_join(sort_array({texts}).file_text, '') AS file_text"),
-        )
-        .select("first_file_id", "folder", "file_count", "byte_count", "file_text")
-    )
-
-
-def _weigh(files: DataFrame, full: int, checkpoints: int) -> DataFrame:
-    """Each file's block, ``place`` in it and ``weight``: its bytes, but the last file of a cycle fills any group."""
     cycle = F.concat_ws(" ", slot("checkpoint_no", checkpoints), "folder")
-    sizes = files.select(*_ORDER, cycle.alias("cycle"), F.octet_length("file_text").alias("bytes"))
-    in_order = Window.partitionBy(BLOCK).orderBy(*_ORDER)
-    ends_cycle = F.lead("cycle").over(in_order) != F.col("cycle")
-    return in_blocks(sizes, _ORDER).select(
-        BLOCK,
-        F.row_number().over(in_order).alias("place"),
-        "file_id",
-        "cycle",
-        F.when(ends_cycle, full).otherwise(F.least("bytes", F.lit(full))).cast("bigint").alias("weight"),
+    files = in_blocks(files, _ORDER).withColumns({"cycle": cycle, "bytes": F.octet_length("file_text")})
+    overhangs = _chain(_summarise(files.drop("file_text"), group_bytes), group_bytes)
+
+    hangs_over = "last_cycle IS NULL OR cycle = last_cycle AND (checkpoint_no, file_id) <= (last_checkpoint, last_id)"
+    homed = join_lookup(files, overhangs, [BLOCK], "left").selectExpr(
+        f"if(home IS NOT NULL AND ({hangs_over}), home, {BLOCK}) AS home", *_ORDER, "cycle", "bytes", "file_text"
     )
+    return _join_texts(homed.repartition("home").sortWithinPartitions("home", *_ORDER), group_bytes)
 
 
-def _summarise(weighed: DataFrame, full: int) -> DataFrame:
-    """Per block, each weight at which its ``first_close`` may come, and the fill that is then ``left_open``."""
+def _summarise(sizes: DataFrame, full: int) -> DataFrame:
+    """Per block, each file that may close its first group: the ``weight`` up to it, and the fill then ``left_open``.
 
-    def summarise(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("place")
-        ends = np.unique(block["weight"].cumsum())
+    A file weighs its bytes, but the last file of a cycle fills any group.
+    """
+
+    def summarise(block: pa.Table) -> pa.Table:
+        block = block.sort_by([(column, "ascending") for column in _ORDER])
+        cycles = block["cycle"]
+        ends_cycle = np.append(pc.not_equal(cycles[1:], cycles[:-1]).to_numpy(), False)
+        weights = np.where(ends_cycle, full, np.minimum(block["bytes"].to_numpy(), full))
+        ends, rows = np.unique(np.cumsum(weights), return_index=True)
         # From a group that closes at each end, jump to the last group that closes within the block.
         following = np.searchsorted(ends, ends + full)
         last_close = np.where(following < len(ends), following, np.arange(len(ends)))
@@ -76,50 +62,70 @@ def _summarise(weighed: DataFrame, full: int) -> DataFrame:
             last_close = last_close[last_close]
         reachable = np.searchsorted(ends, full) + 1
         summary = {
-            BLOCK: block[BLOCK].iloc[0],
-            "first_cycle": block["cycle"].iloc[0],
-            "last_cycle": block["cycle"].iloc[-1],
-            "weight": ends[-1],
-            "first_close": ends[:reachable],
-            "left_open": ends[-1] - ends[last_close[:reachable]],
+            BLOCK: block[BLOCK][:1],
+            "first_cycle": cycles[:1],
+            "last_cycle": cycles[-1:],
+            "total": ends[-1:],
+            "weight": [ends[:reachable]],
+            "left_open": [ends[-1] - ends[last_close[:reachable]]],
+            "checkpoint_no": [block["checkpoint_no"].to_numpy()[rows[:reachable]]],
+            "file_id": [block["file_id"].to_numpy()[rows[:reachable]]],
         }
-        return pd.DataFrame([summary])
+        return pa.table(summary)
 
-    schema = (
-        f"{BLOCK} int, first_cycle string, last_cycle string, weight bigint, "
-        "first_close array<bigint>, left_open array<bigint>"
-    )
-    return weighed.groupBy(BLOCK).applyInPandas(summarise, schema)
+    lists = ", ".join(f"{name} array<bigint>" for name in ("weight", "left_open", "checkpoint_no", "file_id"))
+    schema = f"{BLOCK} int, first_cycle string, last_cycle string, total bigint, {lists}"
+    return sizes.groupBy(BLOCK).applyInArrow(summarise, schema)
 
 
 def _chain(summaries: DataFrame, full: int) -> DataFrame:
-    """Per block, the ``weight_before`` it and the ``fill`` it is entered with. The number of blocks has a limit."""
-
-    def chain(blocks: pd.DataFrame) -> pd.DataFrame:
-        entries, weight_before, fill, cycle = [], 0, 0, None
-        for block in blocks.sort_values(BLOCK).to_dict("records"):
-            if block["first_cycle"] != cycle:
-                weight_before, fill = weight_before + full, 0
-            entries.append((block[BLOCK], weight_before, fill))
-            close = np.searchsorted(block["first_close"], full - fill)
-            fill = block["left_open"][close] if close < len(block["left_open"]) else fill + block["weight"]
-            weight_before, cycle = weight_before + block["weight"], block["last_cycle"]
-        return pd.DataFrame(entries, columns=[BLOCK, "weight_before", "fill"])
-
-    return summaries.groupBy().applyInPandas(chain, f"{BLOCK} int, weight_before bigint, fill bigint")
-
-
-def _label(weighed: DataFrame, entries: DataFrame, full: int) -> DataFrame:
-    """Label each ``file_id`` with the total weight of all files before its group."""
-
-    def add(fill: int, weight: int) -> int:
-        return 0 if fill + weight >= full else fill + weight
-
-    def label(block: pd.DataFrame, entry: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("place")
-        weights = block["weight"].to_numpy()
-        fills = np.fromiter(accumulate(weights[:-1].tolist(), add, initial=entry["fill"][0]), np.int64)
-        starts = entry["weight_before"][0] + np.cumsum(weights) - weights
-        return pd.DataFrame({"file_id": block["file_id"].to_numpy(), "label": starts - fills})
-
-    return weighed.groupBy(BLOCK).cogroup(entries.groupBy(BLOCK)).applyInPandas(label, "file_id bigint, label bigint")
+    """Each block that is entered with an open group: the ``home`` of that, and its last file unless it goes on.
+
+    The summaries stream through one task. The number of blocks has a limit.
+    """
+    fields = {BLOCK: "int32", "home": "int32", "last_cycle": "string", "last_checkpoint": "int64", "last_id": "int64"}
+
+    def chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        overhangs, home, fill, cycle = [], None, 0, None
+        for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
+            overhang = {BLOCK: block[BLOCK], "home": home}
+            if home is not None and block["first_cycle"] == cycle:
+                overhangs.append(overhang)
+            else:
+                home, fill = block[BLOCK], 0
+            close, cycle = np.searchsorted(block["weight"], full - fill), block["last_cycle"]
+            if close == len(block["weight"]):
+                fill += block["total"]
+                continue
+            last_file = {"last_checkpoint": block["checkpoint_no"][close], "last_id": block["file_id"][close]}
+            overhang.update(last_file, last_cycle=block["first_cycle"])
+            # With no fill, the open group is either empty files or none yet. Either way it can start in this block.
+            home, fill = block[BLOCK], block["left_open"][close]
+        yield pa.RecordBatch.from_pylist(overhangs, pa.schema(fields))
+
+    schema = f"{BLOCK} int, home int, last_cycle string, last_checkpoint bigint, last_id bigint"
+    return summaries.repartition(1).sortWithinPartitions(BLOCK).mapInArrow(chain, schema)
+
+
+def _join_texts(in_order: DataFrame, full: int) -> DataFrame:
+    def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
+        """The groups that each batch completes, and at the end the last one."""
+        begun, place = [], None
+        for batch in batches:
+            for file in batch.to_pylist():
+                if (file["home"], file["cycle"]) != place or begun[-1]["byte_count"] >= full:
+                    place, first = (file["home"], file["cycle"]), {"first_file_id": file["file_id"]}
+                    begun.append(first | {"folder": file["folder"], "file_count": 0, "byte_count": 0, "file_text": []})
+                begun[-1]["file_count"] += 1
+                if file["bytes"]:
+                    begun[-1]["byte_count"] += file["bytes"]
+                    begun[-1]["file_text"].append(file["file_text"])
+            yield begun[:-1]
+            begun = begun[-1:]
+        yield begun
+
+    def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for complete in filter(None, groups(batches)):
+            yield pa.RecordBatch.from_pylist([group | {"file_text": "".join(group["file_text"])} for group in complete])
+
+    return in_order.mapInArrow(join, _GROUP)
