@@ -1,7 +1,7 @@
 """Stop a job right after each step that leaves a trace on storage."""
 
 from collections.abc import Callable
-from threading import Lock
+from threading import Lock, Semaphore
 from unittest.mock import patch
 
 from pyspark.errors import StreamingQueryException
@@ -16,21 +16,24 @@ class Crash(RuntimeError):
     pass
 
 
-def crashes_after_one_step(run: Callable[[], object]) -> bool:
-    """Let ``run`` make one commit or file move and no more. Returns whether it got as far as that."""
-    first_step = Lock()
+def crashes_after_one_step(run: Callable[[], object], moves: int = 0) -> bool:
+    """Let ``run`` write one receipt, make so many of its ``moves``, and no more. Returns whether it got that far."""
+    has_written, moves_left = Lock(), Semaphore(moves)
+    create_json, move = Folder.create_json, Folder.move
 
-    def failing(step):
-        def guarded(folder: Folder, name: str, other):
-            if name.startswith("waiting/"):
-                return step(folder, name, other)
-            if first_step.acquire(blocking=False):
-                step(folder, name, other)
-            raise Crash("crash on purpose")
+    def create_once(folder: Folder, name: str, value) -> bool:
+        if folder.exists(name):
+            return False
+        if has_written.acquire(blocking=False) and create_json(folder, name, value) and moves:
+            return True
+        raise Crash("crash on purpose")
 
-        return guarded
+    def move_a_few(folder: Folder, source: str, target: str) -> None:
+        if has_written.locked() and not source.startswith("waiting/") and not moves_left.acquire(blocking=False):
+            raise Crash("crash on purpose")
+        move(folder, source, target)
 
-    with patch.multiple(Folder, create_json=failing(Folder.create_json), move=failing(Folder.move)):
+    with patch.multiple(Folder, create_json=create_once, move=move_a_few):
         try:
             run()
         except (Crash, StreamingQueryException) as error:
@@ -42,7 +45,7 @@ def crashes_after_one_step(run: Callable[[], object]) -> bool:
 def run_through_crashes(run: Callable[[], object], at_most: int) -> None:
     """Crash ``run`` after each of its steps in turn, and then let it finish."""
     crashes = 0
-    while crashes < at_most and crashes_after_one_step(run):
+    while crashes < at_most and crashes_after_one_step(run, moves=crashes % 2):
         crashes += 1
     assert crashes
     run()

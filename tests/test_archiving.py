@@ -7,15 +7,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_as_sql, rows_of
-from tests.crashes import replay_through_crashes
-from tests.made_up import LIVE_START, message
+from tests.crashes import replay_through_crashes, run_through_crashes
+from tests.made_up import LIVE_START, instant, message
 from viewtally.functions.payloads import decode, encode
-from viewtally.functions.times import DAY_MS
-from viewtally.plans import ingestion
+from viewtally.functions.times import DAY_MS, MINUTE_MS
+from viewtally.plans import ingestion, topic_health
 from viewtally.schemas import POSITION, TOPIC_RECORD
-from viewtally.sources.datasets import load
+from viewtally.session import temporary_settings
+from viewtally.sources import table as tables
+from viewtally.sources.datasets import load, table_path
 from viewtally.sources.generated import views_from_ticks
-from viewtally.streaming.archiving import ArchiveJob, PublishJob
+from viewtally.sources.storage import BatchId
+from viewtally.streaming import archiving
+from viewtally.streaming.archiving import ArchiveJob, PublishJob, RawCopyJob
+from viewtally.streaming.raw_files import FileRule, file_start
 from viewtally.streaming.replay import Replay, replay_in_order
 
 
@@ -46,6 +51,66 @@ def test_raw_files_hold_the_bytes_of_the_payloads(workspace, frame):
     assert rows_of(raw.lines(), "line") == [(line,) for line in lines]
 
 
+@pytest.mark.parametrize("other_lines", [0, 300])
+def test_a_byte_order_mark_at_the_start_of_a_file_is_read_back(spark, workspace, frame, other_lines):
+    mark = "\N{ZERO WIDTH NO-BREAK SPACE}"
+    lines = [f"{mark}{mark}first", *(f"{mark * (number % 2)}{number}" for number in range(other_lines))]
+    raw = workspace.raw_archive()
+    raw.write(frame([("year=2024/month=12/day=30", "\n".join(lines))], "folder string, line string"), "one")
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        assert rows_of(raw.lines(), "line") == [(line,) for line in sorted(lines)]
+
+
+def test_raw_files_close_by_size_and_by_checkpoints_and_appear_only_whole(workspace, frame):
+    job = RawCopyJob(workspace.raw_archive(), workspace.checkpoint("raw"), FileRule(file_bytes=6, checkpoints=5))
+
+    def deliver(number: int, *pieces: tuple[int, str | None]) -> None:
+        records = [(0, 0, instant(minute * MINUTE_MS), payload) for minute, payload in pieces]
+        job.process(frame(records, TOPIC_RECORD), BatchId("test", number))
+
+    def files() -> dict[str, list[str]]:
+        found = Path(workspace.path, "raw").glob("year=1970/month=01/day=01/raw-pageviews-*.jsonl")
+        return {file.name.split("-")[2][-3:-1]: sorted(file.read_text().splitlines()) for file in found}
+
+    deliver(0, (0, "é"), (1, "a"), (2, ""), (3, "large enough"))
+    assert files() == {"00": ["", "a", "é"]}
+    deliver(1, (3, "same minute"), (4, "b"), (5, None), (6, "c"))
+    assert files() == {"00": ["", "a", "é"], "03": ["large enough", "same minute"], "04": ["b"]}
+    job.finish()
+    assert files()["06"] == ["c"] and job.raw.lines().count() == 7
+
+
+def test_compacting_raw_files_loses_and_repeats_no_line_wherever_it_crashes(spark, workspace, odd_dir):
+    def restarted():
+        return ArchiveJob(workspace.reopened(), workspace.raw_archive(), file_rule=FileRule())
+
+    replay_through_crashes(load(spark, odd_dir, "view_topic"), restarted)
+    run_through_crashes(lambda: restarted().raw_copy.finish(), at_most=2)
+    lines = workspace.raw_archive().lines().withColumn("file_start", file_start("file"))
+    assert_same_as_sql(lines.select("folder", "file_start", "line"), ingestion.COMPACTING_RAW_SINK_JOB_SQL, odd_dir)
+    assert lines.select("file").distinct().count() == lines.select("file_start").distinct().count()
+
+
+def test_the_table_is_compacted_beside_the_stream_and_the_lag_report_reads_its_commits(
+    spark, workspace, frame, monkeypatch
+):
+    monkeypatch.setattr(archiving, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(tables, "CROWDED_FOLDERS", 2)
+    arrivals = [(4, 0), (7, 1), (9, MINUTE_MS), (20, MINUTE_MS + 1)]
+    records = frame([(0, offset, instant(ms), message(offset, "A", "w", 0)) for offset, ms in arrivals], TOPIC_RECORD)
+    job = ArchiveJob(workspace, workspace.raw_archive())
+    with Replay(records, F.col("msg_offset")) as replay:
+        replay.run(job, stop_before=20)
+    assert len(job.views.folders()) == 2 and rows_of(job.views.read(), "user_id") == [(4,), (7,), (9,)]
+
+    records.write.parquet(table_path(workspace.path, "view_topic"))
+    assert rows_of(workspace.consumer_offsets(), "next_offset", "records_read") == [(8, 2), (10, 3)]
+    assert rows_of(topic_health.consumer_lag(spark, workspace.path)) == [
+        ("raw-sink", 0, instant(MINUTE_MS), 8, 10, 2),
+        ("raw-sink", 0, instant(2 * MINUTE_MS), 10, 21, 11),
+    ]
+
+
 def test_strict_mode_stops_before_anything_is_written(workspace, frame):
     records = frame([(3, 10, LIVE_START, message(1, "A", "w", 0)), (3, 11, LIVE_START, "{}")], TOPIC_RECORD)
     job = ArchiveJob(workspace, workspace.raw_archive(), strict=True)

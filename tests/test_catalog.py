@@ -1,11 +1,13 @@
 """Tables in a catalog, as far as they can be tested without a table format on the class path."""
 
+from datetime import date
 from unittest.mock import create_autospec
 
 import pytest
 from pyspark.errors import UnsupportedOperationException
 
 from tests.compare import rows_of
+from viewtally.jobs.backfill import backfill_late_windows, rebuild_days
 from viewtally.jobs.export import import_table
 from viewtally.plans.workspace import Workspace
 from viewtally.schemas import COUNT_COLUMNS, VIEW_COLUMNS
@@ -60,3 +62,17 @@ def test_the_counting_job_hands_its_mirror_the_same_upserts(spark, workspace, od
     job = CountJob(workspace, workspace.topic("late"), mirror=mirror)
     replay_in_order(load(spark, odd_dir, "view_feed"), job)
     assert sorted(mirrored.values()) == rows_of(job.counts.read(), *COUNT_COLUMNS)
+
+
+def test_a_backfill_and_a_rebuild_hand_their_mirror_the_same_corrections(spark, odd_dir):
+    stored = Workspace.holding(spark, odd_dir, "page_view", "postcode_view_count")
+    mirror, mirrored = create_autospec(CatalogTable, instance=True), []
+    mirror.upsert.side_effect = mirror.replace_days.side_effect = lambda rows, *days: mirrored.append(
+        rows_of(rows, *COUNT_COLUMNS)
+    )
+    counts, day = stored["postcode_view_count"], date(2024, 12, 22)
+    backfill_late_windows(stored, load(spark, odd_dir, "late_topic"), mirror=mirror)
+    backfilled = rows_of(counts.read().where("written_by = 'backfill'"), *COUNT_COLUMNS)
+    rebuild_days(stored, day, day, mirror=mirror)
+    rebuilt = rows_of(counts.read([day]), *COUNT_COLUMNS)
+    assert backfilled and rebuilt and mirrored == [backfilled, rebuilt]

@@ -70,6 +70,7 @@ def test_every_stage_of_the_pipeline_can_be_run_again(spark, run, tables, odd_di
         run("archive --source @topics --warehouse @tables --raw-path @raw --until-caught-up")
         run("count --source @topics --warehouse @tables --until-caught-up")
         written = counts.folders()
+        assert not any(folder.startswith("_") for folder in written)
         run("backfill --late-source @topics --warehouse @tables --since 9999-01-01")
         assert counts.folders() == written
         run("backfill --late-source @topics --warehouse @tables")
@@ -83,12 +84,15 @@ def test_every_stage_of_the_pipeline_can_be_run_again(spark, run, tables, odd_di
     run("compact-raw --raw-path @raw --target-path @packed --first-day 2024-12-31 --last-day 2025-01-01")
     packed = RawArchive(spark, str(tmp_path / "packed")).lines()
     assert set(rows_of(packed, "folder")) == {("year=2024/month=12/day=31",), ("year=2025/month=01/day=01",)}
+    run("rebuild-archive --warehouse @tables --raw-path @raw --first-day 2030-01-01 --last-day 2030-01-01")
     run(f"rebuild-counts --warehouse @tables {ALL_DAYS}")
     recounted = f"FROM {sql_parts.minute_counts(sql_parts.valid('view_topic'))}"
     assert_same_as_sql(counts.read().select(*COUNT_COLUMNS), recounted, odd_dir)
     run("expire-archive --warehouse @tables --first-kept-day 2024-01-01")
     run("unused-folders --warehouse @tables")
     assert "event_day=1970-01-01" in capsys.readouterr().out
+    run(f"erase-users --warehouse @tables --raw-path @raw --users {odd_dir}/page_view.parquet")
+    assert tables["page_view"].read().isEmpty() and "to complete the erasure" in capsys.readouterr().out
 
 
 def test_published_views_feed_a_live_job(run, tables, odd_dir, tmp_path):

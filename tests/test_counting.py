@@ -1,6 +1,7 @@
 """The counting jobs at their deadlines, across cuts of the stream, and through crashes."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_as_sql, rows_of
 from tests.crashes import replay_through_crashes, run_through_crashes
-from tests.made_up import instant
+from tests.made_up import instant, spoil_rows
 from viewtally.functions.payloads import FIELDS, decode
 from viewtally.functions.times import DAY_MS, MINUTE_MS
 from viewtally.operators.event_time import LatenessPolicy
@@ -17,7 +18,7 @@ from viewtally.schemas import COUNT_COLUMNS, DECODED_RECORD, POSITION, TOPIC_REC
 from viewtally.sources import table as tables
 from viewtally.sources.datasets import load
 from viewtally.sources.storage import BatchId
-from viewtally.streaming.counting import CountJob, FinalCountJob, LateViewJob
+from viewtally.streaming.counting import CountJob, FinalCountJob, LateViewJob, LoggedCountJob
 from viewtally.streaming.replay import replay_in_order
 
 PUBLISHES_FIRST_WINDOW = 80_000
@@ -83,6 +84,8 @@ def test_folding_the_state_keeps_open_counts_and_drops_closed_ones(workspace, de
     job = CountJob(workspace, workspace.topic("late"), policy=LatenessPolicy(1_000, 0, 5_000))
     deliver(job, (0, 0), (0, 8_000))
     deliver(job, (1, 8_001))
+    job.tidy()
+    job.settle()
     assert rows_of(job.open_windows.read(), "window_start", "view_count") == [(instant(8_000), 2)]
     deliver(job, (2, 8_002), (2, 9_000))
     assert rows_of(job.counts.read(), "window_start", "view_count") == [(instant(0), 1), (instant(8_000), 3)]
@@ -100,6 +103,52 @@ def test_a_fast_partition_cannot_make_a_slow_one_late(workspace, deliver):
     assert late_times(restarted()) == [2]
 
 
+def test_partitions_are_found_passed_over_when_idle_and_awaited_again(workspace, deliver):
+    def restarted():
+        late_topic = workspace.topic("late")
+        return LoggedCountJob(workspace.reopened(), late_topic, partitions=[], idle_timeout_ms=3 * MINUTE_MS)
+
+    deliver(restarted(), (0, 0, 0), (1, DAY_MS, 1), (2, DAY_MS, 1))
+    assert restarted().progress().through_ms == 0
+    deliver(restarted(), (3, DAY_MS, 1))
+    assert restarted().progress().through_ms == DAY_MS
+    deliver(restarted(), (4, 1, 0), (4, 9 * DAY_MS, 1), (5, 2, 0), (6, MINUTE_MS, 2))
+    assert restarted().progress().through_ms == DAY_MS
+    assert first_window(restarted()) == [3]
+    published = rows_of(restarted().publications.read(), "window_start", "published_in")
+    assert published == [(instant(0), instant(3 * MINUTE_MS)), (instant(MINUTE_MS), instant(6 * MINUTE_MS))]
+
+
+@pytest.mark.parametrize(("partitions", "counted", "late"), [(None, 1, [1]), ([], 2, [])])
+def test_a_partition_that_is_read_days_behind_loses_no_view(workspace, deliver, partitions, counted, late):
+    job, three_days = CountJob(workspace, workspace.topic("late"), partitions=partitions), 3 * DAY_MS // MINUTE_MS
+    deliver(job, (0, 0, 0), (three_days, 3 * DAY_MS, 1))
+    deliver(job, (1, 1, 0), (three_days + 1, 3 * DAY_MS, 1))
+    deliver(job, (three_days, 3 * DAY_MS, 0))
+    assert (first_window(job), late_times(job)) == ([counted], late)
+
+
+def test_a_record_stamped_a_year_ahead_does_not_switch_lateness_off(workspace, deliver):
+    job = CountJob(workspace, workspace.topic("late"))
+    deliver(job, (0, 0), (365 * DAY_MS // MINUTE_MS, 1))
+    deliver(job, (1, 3 * DAY_MS))
+    deliver(job, (2, 2))
+    assert (first_window(job), late_times(job)) == ([2], [2])
+    assert job.open_windows.days() == [date(1970, 1, 4)]
+
+
+def test_a_small_micro_batch_reads_only_the_state_of_its_own_windows(workspace, deliver):
+    job = CountJob(workspace, workspace.topic("late"))
+    deliver(job, *((0, minute * MINUTE_MS) for minute in range(1, 900)))
+    (rest_of_the_day,) = job.open_windows.folders()
+    deliver(job, (1, 0), (1, 1_000 * MINUTE_MS))
+    spoil_rows(Path(job.open_windows.path, rest_of_the_day))
+    deliver(job, (2, 1), (2, 1_002 * MINUTE_MS))
+    assert first_window(job) == [2]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        deliver(job, (3, 500 * MINUTE_MS))
+
+
 def test_a_guarded_clock_is_not_carried_off_by_a_view_from_the_future(workspace, deliver):
     job = CountJob(workspace, workspace.topic("late"), max_lead_ms=20_000)
     deliver(job, (0, 0), (0, 1_000 * DAY_MS))
@@ -133,6 +182,9 @@ def test_counting_loses_and_doubles_nothing_wherever_it_crashes(spark, workspace
     assert_same_as_sql(counts, counting.POSTCODE_COUNT_JOB_SQL, odd_dir)
     assert_same_as_sql(decode(late_topic.read()).select(*FIELDS.values()), counting.LATE_EVENT_OUTPUT_SQL, odd_dir)
     assert_same_as_sql(quarantined, ingestion.MESSAGE_QUARANTINE_SQL, odd_dir)
+    commits = workspace.consumer_offsets()
+    own = f"SELECT {', '.join(commits.columns)} FROM ({counting.OFFSET_COMMIT_JOB_SQL}) WHERE group_name = 'aggregate'"
+    assert_same_as_sql(commits, own, odd_dir)
 
 
 def test_final_counts_are_emitted_once_wherever_the_job_crashes(spark, workspace, odd_dir):

@@ -16,7 +16,11 @@ from viewtally.sources.topics import FolderTopic, open_topic
 
 @pytest.fixture
 def sent(spark, tmp_path, monkeypatch) -> Path:
-    """Installs the stand-in. It has one record, whose value is the reader's options, and logs writes to this file."""
+    """Installs the stand-in, which logs writes to this file.
+
+    Partition 3 has a record whose value is the reader's options. Partition 4 has one from the far future for each
+    kind of timestamp.
+    """
     log, arrival = tmp_path / "sent.json", LIVE_START
 
     class Client(DataSourceReader, DataSourceWriter):
@@ -25,6 +29,8 @@ def sent(spark, tmp_path, monkeypatch) -> Path:
 
         def read(self, partition):
             yield None, json.dumps(self.options).encode(), self.options["subscribe"], 3, 2**40, arrival, 1
+            for kind in (-1, 0, 1):
+                yield None, None, self.options["subscribe"], 4, kind, arrival.replace(year=9000), kind
 
         def write(self, rows):
             log.write_text(json.dumps([self.options, [row.asDict() for row in rows]]))
@@ -64,10 +70,23 @@ def test_an_address_chooses_between_kafka_and_a_folder(spark, tmp_path):
 def test_records_are_read_as_text_and_messages_are_sent_without_a_key(spark, frame, sent):
     topic = open_topic(spark, "kafka://one:9092", "views")
     assert dict(topic.stream("reader").dtypes) == columns_of(TOPIC_RECORD)
-    ((*position, payload),) = rows_of(topic.read())
+    ((*position, payload),) = rows_of(topic.read().where("partition_id = 3"))
     assert position == [3, 2**40, LIVE_START]
     assert json.loads(payload)["kafka.security.protocol"] == "PLAINTEXT"
 
     topic.write(frame([("é",)], "payload string").coalesce(1), BatchId("test", 0))
     options, messages = json.loads(sent.read_text())
     assert (options["kafka.bootstrap.servers"], options["topic"], messages) == ("one:9092", "views", [{"value": "é"}])
+
+
+def test_a_stream_is_paced_and_a_batch_read_is_not(spark):
+    topic = open_topic(spark, "kafka://one:9092", "views")
+    per_core = int(topic.stream_options("reader")["maxOffsetsPerTrigger"]) / spark.sparkContext.defaultParallelism
+    assert per_core == topics.RECORDS_PER_CORE and "maxOffsetsPerTrigger" not in topic.read_options()
+    slow = open_topic(spark, "kafka://one:9092", "views", max_records=10)
+    assert slow.stream_options("reader")["maxOffsetsPerTrigger"] == "10"
+
+
+def test_only_the_broker_s_clock_can_put_an_arrival_in_the_future(spark, sent):
+    records = open_topic(spark, "kafka://one:9092", "views").read().where("partition_id = 4")
+    assert rows_of(records.selectExpr("msg_offset", "arrival_time > now()")) == [(-1, False), (0, False), (1, True)]

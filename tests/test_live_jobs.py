@@ -2,20 +2,21 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_as_sql, connect, rows_of
 from tests.crashes import replay_through_crashes
-from tests.made_up import instant
+from tests.made_up import instant, spoil_rows
 from viewtally.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from viewtally.plans import count_tables, live, sql_parts
 from viewtally.plans.workspace import Workspace
 from viewtally.schemas import DECODED_RECORD
+from viewtally.sources import table as tables
 from viewtally.sources.datasets import load
 from viewtally.sources.storage import BatchId
-from viewtally.streaming import sessions
 from viewtally.streaming.frequent import FrequentPagesJob
 from viewtally.streaming.replay import Replay, even_pieces
 from viewtally.streaming.sessions import SessionJob
@@ -88,7 +89,8 @@ def test_the_state_store_forgets_what_no_view_can_reach(spark, workspace, frame,
     assert set(rows_of(state, "key.postcode")) == {("day 9",)}
 
 
-def test_a_late_view_joins_two_sessions_and_old_ones_are_released(workspace, deliver):
+def test_a_late_view_joins_two_sessions_and_old_ones_are_released(workspace, deliver, monkeypatch):
+    monkeypatch.setattr(tables, "CROWDED_FOLDERS", 3)
     job, now = SessionJob(workspace), 2 * HOUR_MS
     columns = ["session_start", "session_end", "view_count", "page_count"]
     deliver(job, (now, 1, "a", 1), (now, 1, "b", HOUR_MS + 1))
@@ -96,12 +98,24 @@ def test_a_late_view_joins_two_sessions_and_old_ones_are_released(workspace, del
     deliver(job, (now, 1, "a", 30 * MINUTE_MS + 1), (now, 1, None, 0))
     assert rows_of(job.sessions.read(), *columns) == [(instant(0), instant(HOUR_MS + 1), 4, 2)]
     deliver(job, (2 * DAY_MS, 2, "a", 2 * DAY_MS))
-    assert rows_of(job.fragments.read(), "user_id") == [(2,)]
+    job.tidy()
+    job.settle()
+    assert rows_of(job.bounds.read(), "user_id") == rows_of(job.pages.read(), "user_id") == [(2,)]
     assert rows_of(job.sessions.read(), "user_id", "view_count") == [(1, 4), (2, 1)]
 
 
-def test_sessions_are_the_same_when_the_state_is_only_appended_to(spark, workspace, odd_dir, monkeypatch):
-    monkeypatch.setattr(sessions, "RELEASE_EVERY_MS", 100 * DAY_MS)
+def test_pages_are_read_only_for_the_sessions_that_change(workspace, deliver):
+    job, now = SessionJob(workspace), 9 * HOUR_MS
+    deliver(job, (now, 1, "morning", 0))
+    spoil_rows(Path(job.pages.path, *job.pages.folders()))
+    for page in "aba":
+        deliver(job, (now, 1, page, now))
+    assert rows_of(job.sessions.read(), "view_count", "page_count") == [(1, 1), (3, 2)]
+
+
+@pytest.mark.parametrize("folded_at", [2, 100])
+def test_sessions_are_the_same_however_often_the_state_is_folded(spark, workspace, odd_dir, monkeypatch, folded_at):
+    monkeypatch.setattr(tables, "CROWDED_FOLDERS", folded_at)
     feed, job = load(spark, odd_dir, "view_feed"), SessionJob(workspace)
     with Replay(feed, even_pieces(feed, "arrival_time", min_pieces=5)) as replay:
         replay.run(job)

@@ -7,22 +7,26 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same_as_sql, plan_of, rows_of
+from tests.compare import assert_same_as_sql, rows_of
 from tests.crashes import crashes_after_one_step, run_through_crashes
 from tests.made_up import instant, message
 from viewtally.functions.times import DAY_MS, at
-from viewtally.jobs import archive, count_logs
+from viewtally.jobs import archive, count_logs, table_compaction
 from viewtally.jobs.backfill import backfill_late_windows, rebuild_days
+from viewtally.jobs.erasure import erase_users
 from viewtally.jobs.raw_compaction import LinesChanged, compact_lines
-from viewtally.jobs.table_compaction import compact_past_days
+from viewtally.jobs.table_compaction import RowsChanged, compact_past_days, plan_compaction
 from viewtally.operators.counts import latest_updates
 from viewtally.operators.file_groups import concatenate_small_files
 from viewtally.plans import archive as archive_queries
 from viewtally.plans import count_tables, sql_parts
 from viewtally.plans.workspace import Workspace
-from viewtally.schemas import COUNT_COLUMNS, COUNT_UPDATE, RAW_FILE, TOPIC_RECORD, VIEW, VIEW_COLUMNS
+from viewtally.schemas import COUNT_COLUMNS, COUNT_UPDATE, DECODED_RECORD, RAW_FILE, TOPIC_RECORD, VIEW, VIEW_COLUMNS
 from viewtally.sources.datasets import load
 from viewtally.sources.raw_archive import RawArchive, lines_of_files
+from viewtally.sources.storage import BatchId
+from viewtally.streaming.counting import CountJob
+from viewtally.streaming.updates import UpdateMergeJob
 
 LINES = "folder string, file string, line string"
 FOLDERS = [f"year=2024/month=12/day={day}" for day in (27, 28, 29)]
@@ -47,17 +51,48 @@ def test_backfill_applies_no_correction_twice(spark, stored, odd_dir):
     assert_same_as_sql(stored["late_quarantine"].read().select("msg_offset", "reason"), bad, odd_dir)
 
 
-def test_backfill_opens_only_marked_days_and_outranks_the_update_it_corrects(workspace, frame):
-    update = frame([(5, instant(0), "A", instant(0), 9)], COUNT_UPDATE)
-    workspace["postcode_view_count"].upsert(update)
+def test_backfill_opens_only_marked_days(workspace, frame):
+    workspace["postcode_view_count"].create()
     workspace["page_view"].append(frame([(1, "A", "w", instant(ms)) for ms in (0, 1, DAY_MS)], VIEW))
-    (other_day,) = Path(workspace.path).glob("**/event_day=1970-01-02/part-*.parquet")
+    (other_day,) = Path(workspace.path).glob("**/event_day=1970-01-02/*/part-*.parquet")
     other_day.write_text("made unreadable for the test")
     backfill_late_windows(workspace, frame([(0, 0, instant(0), message(1, "A", "w", 1))], TOPIC_RECORD))
-    workspace["postcode_view_count"].upsert(update)
     assert rows_of(counts_in(workspace)) == [("A", instant(0), 2)]
-    workspace["postcode_view_count"].upsert(frame([(6, instant(0), "A", instant(0), 3)], COUNT_UPDATE))
-    assert rows_of(counts_in(workspace)) == [("A", instant(0), 3)]
+
+
+def test_the_last_writer_of_a_count_wins_and_a_redelivered_update_undoes_nothing(workspace, frame):
+    numbers = iter(range(100))
+
+    def count(*event_times: int) -> None:
+        views = frame([(0, 0, instant(0), 1, "A", "w", event_ms) for event_ms in event_times], DECODED_RECORD)
+        CountJob(workspace.reopened(), workspace.topic("late")).process(views, BatchId("count", next(numbers)))
+
+    def merge(update_id: int, view_count: int, postcode: str = "A") -> None:
+        update = frame([(update_id, instant(0), postcode, instant(0), view_count)], COUNT_UPDATE)
+        UpdateMergeJob(workspace.reopened()).process(update, BatchId(f"new run {next(numbers)}", 0))
+
+    def table() -> list[tuple]:
+        return rows_of(workspace["postcode_view_count"].read(), "postcode", "view_count", "written_by")
+
+    count(0, 80_000)
+    merge(1, 1)
+    assert table() == [("A", 1, "merge")]
+    count(1, 2, 3)
+    assert table() == [("A", 4, "count")]
+
+    for update in [(9, 50), (5, 99), (6, 7, "B")]:
+        merge(*update)
+    assert table() == [("A", 50, "merge"), ("B", 7, "merge")]
+    workspace["page_view"].append(frame([(1, "A", "w", instant(0))] * 2, VIEW))
+    rebuild_days(workspace, date(1970, 1, 1), date(1970, 1, 1))
+    for update in [(5, 99), (6, 7, "B")]:
+        merge(*update)
+    assert table() == [("A", 2, "rebuild")]
+
+    merge(10, 8)
+    backfill_late_windows(workspace, frame([(0, 0, instant(0), message(1, "A", "w", 1))], TOPIC_RECORD))
+    merge(10, 8)
+    assert table() == [("A", 2, "backfill")]
 
 
 def test_rebuilding_days_again_changes_nothing(stored, odd_dir):
@@ -72,20 +107,66 @@ def test_a_range_opens_only_its_days_and_adjacent_ranges_add_up(stored):
     start = datetime(2024, 12, 21, 1, tzinfo=timezone(timedelta(hours=2)))
     middle, end = datetime(2024, 12, 22, tzinfo=UTC), datetime(2024, 12, 25, 6, tzinfo=UTC)
     first = archive.read_range(stored, start, middle)
-    assert {Path(file).parent.name for file in first.inputFiles()} == {"event_day=2024-12-20", "event_day=2024-12-21"}
+    opened = {Path(file).parents[1].name for file in first.inputFiles()}
+    assert opened == {"event_day=2024-12-20", "event_day=2024-12-21"}
     second = archive.read_range(stored, middle, end)
     assert rows_of(first.union(second)) == rows_of(archive.read_range(stored, start, end))
 
 
 def test_rebuilding_from_raw_files_replaces_rather_than_adds(spark, stored, odd_dir):
     lines = lines_of_files(load(spark, odd_dir, "raw_files"))
-    for _ in range(2):
-        archive.rebuild_from_raw(stored.reopened(), lines)
+    for force in (True, False):
+        archive.rebuild_from_raw(stored.reopened(), lines, force=force)
     assert_same_as_sql(stored["page_view"].read(), archive_queries.RAW_ARCHIVE_REPLAY_SQL, odd_dir)
     quarantined = stored["line_quarantine"].read().agg(F.sum("copies")).first()[0]
     assert stored["page_view"].read().count() + quarantined == lines.count()
 
 
+def test_a_rebuild_keeps_the_days_that_the_raw_files_do_not_cover(workspace, frame):
+    views = [(user, "A", "w", day * DAY_MS) for user, day in [(1, 0), (2, 1), (3, 1), (4, 2), (4, 2), (5, 2)]]
+    workspace["page_view"].append(frame([(*view[:3], instant(view[3])) for view in views[:5]], VIEW))
+    lines = frame([(FOLDERS[0], "1", message(*view)) for view in (views[2], views[3], views[5])], LINES)
+    with pytest.raises(archive.DaysNotCovered, match="of 1970-01-01, 1970-01-02$"):
+        archive.rebuild_from_raw(workspace, lines)
+    archive.rebuild_from_raw(workspace, lines, date(1970, 1, 3), date(1970, 1, 3))
+    assert rows_of(workspace["page_view"].read(), "user_id") == [(1,), (2,), (3,), (4,), (5,)]
+
+
+def test_erasure_finishes_after_stops_and_leaves_other_lines_in_order(workspace, frame, nothing_is_small):
+    erased = [message(2**40, "A", "w", 0), '{"userId":2,"userId":1}', ' {"x":[],"userId":1}\r']
+    owned = ['{"userId":1,"userId":2}', message(2, "A", "w", 0)]
+    ownerless = ["{", '"userId":1', "}", '{"userId":"1"}', '{"userId":1.0}', '{"userid":1}', '{"a":{"userId":1}}', ""]
+    texts = [(FOLDERS[0], "\n".join([*ownerless, *erased, *owned])), (FOLDERS[1], erased[0]), (FOLDERS[2], owned[0])]
+    workspace.raw_archive().write(frame(texts, "folder string, line string"), "earlier")
+    workspace["page_view"].append(frame([(user, "A", "w", instant(user * DAY_MS)) for user in (1, 1, 2)], VIEW))
+    untouched = workspace["page_view"].folders([date(1970, 1, 3)])
+
+    def erase():
+        users = frame([(1,), (1,), (2**40,), (None,)], "user_id bigint")
+        return erase_users(workspace.reopened(), workspace.raw_archive(), users)
+
+    run_through_crashes(erase, at_most=3)
+    again = erase()
+    assert rows_of(again.report) == [
+        ("raw", FOLDERS[0], 0, 10, 8),
+        ("raw", FOLDERS[2], 0, 1, 0),
+        ("table", "1970-01-03", 0, 1, 0),
+    ]
+    (rewritten,) = Path(workspace.path, "raw", FOLDERS[0]).glob("*.jsonl")
+    assert rewritten.read_text().splitlines() == ownerless + owned
+    assert workspace["page_view"].folders() == untouched
+    assert rows_of(workspace["ownerless_line"].read(), "folder", "line_count") == [(FOLDERS[0], 8)]
+    assert sum("_replaced" in path for path in again.left_to_delete) == 3
+
+
+def test_erasing_from_a_run_s_own_copies_leaves_no_file_behind(workspace, frame):
+    raw = workspace.raw_archive()
+    raw.write(frame([(FOLDERS[0], "1", message(1, "A", "w", 0))], LINES), "own")
+    workspace["page_view"].append(frame([(1, "A", "w", instant(0))], VIEW))
+    assert erase_users(workspace, raw, frame([(1,)], "user_id bigint")).left_to_delete == []
+    assert [*Path(workspace.path).glob("**/*.jsonl"), *Path(workspace["page_view"].path).glob("**/*.parquet")] == []
+
+
 def test_a_second_repair_appends_nothing(spark, stored, odd_dir):
     lines, before = lines_of_files(load(spark, odd_dir, "raw_files")), stored["page_view"].read().count()
     restored = archive.restore_lost_views(stored, lines).count()
@@ -143,13 +224,31 @@ def test_compacting_the_archive_keeps_repeats_and_leaves_recent_days(workspace,
     assert len(views.folders()) == 3 and rows_of(views.read()) == before
 
 
-def test_a_compacted_day_of_counts_is_read_without_a_shuffle(workspace, frame):
-    for update_id in (2, 1):
-        workspace["postcode_view_count"].upsert(frame([(update_id, None, "A", instant(0), update_id)], COUNT_UPDATE))
-    assert "Exchange" in plan_of(counts_in(workspace))
-    compact_past_days(workspace, date.max)
-    assert "Exchange" not in plan_of(counts_in(workspace))
-    assert rows_of(counts_in(workspace)) == [("A", instant(0), 2)]
+def test_compaction_beside_appends_reports_each_day(spark, data_dir):
+    report = archive_queries.archive_day_compaction(spark, data_dir)
+    figures = ["files_before", "files_after", "bytes_after"]
+    assert_same_as_sql(report.drop(*figures), archive_queries.COMPACTED_DAY_CONTENTS_SQL, data_dir)
+    days = rows_of(report, "compacted_rows", *figures)
+    assert all(before >= after == min(rows, 1) == min(size, 1) for rows, before, after, size in days)
+    assert any(before > 1 for _, before, *_ in days)
+
+
+def test_compaction_meets_its_target_and_keeps_the_old_files_if_rows_differ(spark, workspace, monkeypatch):
+    views = workspace["page_view"]
+    rows = spark.range(0, 6_000, 1, 60).selectExpr(
+        "id AS user_id", "'A' AS postcode", "md5(string(id)) AS webpage", "timestamp_millis(id) AS event_time"
+    )
+    views.append(rows)
+    with monkeypatch.context() as faulty:
+        faulty.setattr(table_compaction, "_dealt_into_files", lambda *_: rows.where("user_id > 0").coalesce(1))
+        with pytest.raises(RowsChanged):
+            plan_compaction(views).run()
+    assert views.unused_folders() == []
+
+    run_through_crashes(lambda: plan_compaction(workspace.reopened()["page_view"], target_bytes=60_000).run(), 1)
+    (sizes,) = map(views.file_sizes, views.folders())
+    assert len(sizes) > 2 and all(30_000 <= size <= 60_000 for size in sizes)
+    assert rows_of(views.read(), *VIEW_COLUMNS) == rows_of(rows)
 
 
 def test_increments_written_in_overlapping_pieces_add_up_to_the_latest_counts(spark, workspace, sample_dir):

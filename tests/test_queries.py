@@ -15,6 +15,7 @@ WITH_SQL = sorted(name for name, query in QUERIES.items() if sql_of(query))
 CASES = [(tables, name) for tables in ("sample_dir", "odd_dir") for name in WITH_SQL]
 CASES += [("empty_dir", name) for name in sorted(QUERIES)]
 WITH_LOOKUPS = [
+    "backfill_corrections",
     "consumer_lag",
     "count_changelog",
     "final_counts_stream",
@@ -68,6 +69,9 @@ def test_query_agrees_when_no_lookup_is_small(spark, odd_dir, nothing_is_small,
         ("minute_view_totals", "ReadSchema: struct<postcode:string,event_time:timestamp>"),
         ("offset_gaps", "ReadSchema: struct<partition_id:bigint,msg_offset:bigint,arrival_time:timestamp>"),
         ("archive_range_scan", "GreaterThanOrEqual(event_time,"),
+        ("backfill_corrections", "GreaterThanOrEqual(event_time,"),
+        ("backfill_corrections", "GreaterThanOrEqual(window_start,"),
+        ("unarchived_late_views", "GreaterThanOrEqual(event_time,"),
         ("arrival_delay_profile", "LessThanOrEqual(event_ms,"),
     ],
 )
@@ -75,6 +79,11 @@ def test_columns_and_filters_reach_the_scan(spark, odd_dir, name, in_scan):
     assert in_scan in plan_of(QUERIES[name](spark, odd_dir))
 
 
+def test_grouping_raw_files_moves_their_text_once(spark, odd_dir):
+    exchanges = re.findall(r"Exchange\nInput.*", plan_of(QUERIES["raw_compaction_groups"](spark, odd_dir)))
+    assert sum("file_text" in exchange for exchange in exchanges) == 1
+
+
 def test_the_documentation_lists_every_query_with_its_purpose():
     listed = (Path(__file__).parents[1] / "docs/queries.md").read_text()
     assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listed] == []

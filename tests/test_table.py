@@ -2,16 +2,21 @@
 
 from datetime import date
 from pathlib import Path
+from threading import Event
 
+import duckdb
 import pytest
 
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
+from tests.crashes import crashes_after_one_step
 from tests.made_up import instant
 from viewtally.functions.times import DAY_MS
+from viewtally.operators.counts import written_by
+from viewtally.plans.workspace import Workspace
 from viewtally.schemas import COUNT
-from viewtally.sources import table as tables
 from viewtally.sources.storage import BatchId, Folder
 from viewtally.sources.table import ConcurrentChange
+from viewtally.streaming.upkeep import Upkeep
 
 COUNTS = "postcode_view_count"
 FIRST_DAY, SECOND_DAY = date(1970, 1, 1), date(1970, 1, 2)
@@ -20,13 +25,17 @@ FIRST_DAY, SECOND_DAY = date(1970, 1, 1), date(1970, 1, 2)
 @pytest.fixture
 def counts(frame):
     """Makes count rows from a postcode, the number of a day since the epoch, and a count."""
-    return lambda *rows: frame([(postcode, instant(day * DAY_MS), count) for postcode, day, count in rows], COUNT)
+    return lambda *rows: written_by("test", frame([(code, instant(day * DAY_MS), n) for code, day, n in rows], COUNT))
 
 
 def content(table) -> list[tuple]:
     return rows_of(table.read(), "postcode", "view_count")
 
 
+def seen_by_another_engine(table) -> list[tuple]:
+    return duckdb.sql(f"SELECT postcode, view_count FROM '{table.path}/window_day=*/*/*.parquet' ORDER BY 1").fetchall()
+
+
 def test_creating_twice_keeps_the_rows(workspace, counts):
     with pytest.raises(FileNotFoundError):
         workspace.existing(COUNTS)
@@ -39,34 +48,58 @@ def test_creating_twice_keeps_the_rows(workspace, counts):
 
 def test_last_write_wins_and_a_repeated_batch_is_ignored(workspace, counts):
     table = workspace[COUNTS]
-    table.upsert(counts(("A", 0, 5), ("B", 1, 1)), BatchId("stream", 0))
-    table.upsert(counts(("A", 0, 2)), BatchId("stream", 1))
-    workspace.reopened()[COUNTS].upsert(counts(("A", 0, 5)), BatchId("stream", 0))
-    table.upsert(counts(("C", 0, 3)), BatchId("another", 0))
+    table.stream_upsert(counts(("A", 0, 5), ("B", 1, 1)), BatchId("stream", 0))
+    table.stream_upsert(counts(("A", 0, 2)), BatchId("stream", 1))
+    workspace.reopened()[COUNTS].stream_upsert(counts(("A", 0, 5)), BatchId("stream", 0))
+    table.stream_upsert(counts(("C", 0, 3)), BatchId("another", 0))
     assert content(table) == [("A", 2), ("B", 1), ("C", 3)]
 
 
-def test_readers_see_a_change_whole_or_not_at_all(workspace, counts):
+def test_the_later_commit_wins_whichever_was_staged_first(workspace, counts):
+    table, other = workspace[COUNTS], workspace.reopened()[COUNTS]
+    staged_first, staged_second = table.stage(counts(("A", 0, 1))), other.stage(counts(("A", 0, 2)))
+    other.commit_upsert(staged_second)
+    table.commit_upsert(staged_first)
+    assert content(table) == content(other) == [("A", 1)]
+
+
+def test_another_engine_sees_each_key_once_as_of_the_last_merge(workspace, counts):
     table = workspace[COUNTS]
+    workspace.reopened()[COUNTS].upsert(counts(("A", 0, 1), ("B", 1, 1)))
+    table.upsert(counts(("A", 0, 2)))
+    table.stream_upsert(counts(("A", 0, 3), ("C", 2, 1)))
+    assert seen_by_another_engine(table) == [("A", 2), ("B", 1)]
+    table.merge()
+    assert seen_by_another_engine(table) == content(table) == [("A", 3), ("B", 1), ("C", 1)]
+    assert "Exchange" not in plan_of(table.read())
+
+
+@pytest.mark.parametrize("moves", [0, 1, 3])
+def test_readers_see_a_change_whole_or_not_at_all(workspace, counts, moves):
+    table, reader = workspace[COUNTS], workspace.reopened()[COUNTS]
     table.upsert(counts(("A", 0, 1), ("B", 1, 1)))
-    opened_before = table.read()
-    staged = table.stage(counts(("C", 0, 9)))
-    assert content(table) == [("A", 1), ("B", 1)]
-    table.commit(staged, table.folders([FIRST_DAY]))
-    assert content(table) == [("B", 1), ("C", 9)]
-    assert rows_of(opened_before, "postcode") == [("A",), ("B",)]
+    staged = table.stage(counts(("C", 0, 9), ("D", 1, 9)))
+    assert content(reader) == [("A", 1), ("B", 1)]
+    assert crashes_after_one_step(lambda: table.commit(staged, table.folders()), moves)
+    assert content(reader) == seen_by_another_engine(table) == [("C", 9), ("D", 9)]
 
 
-def test_an_upsert_during_compaction_is_kept(workspace, counts):
-    table = workspace[COUNTS]
-    table.upsert(counts(("A", 0, 1), ("B", 0, 1)))
+def test_writes_go_on_while_a_rewrite_is_staged_and_are_kept(workspace, counts):
+    table, upkeep, may_go_on = workspace[COUNTS], Upkeep(), Event()
+    table.stream_upsert(counts(("A", 0, 1), ("B", 0, 1), ("C", 1, 1)))
 
-    def upsert_meanwhile(rows):
-        workspace.reopened()[COUNTS].upsert(counts(("A", 0, 2)))
+    def slow(rows):
+        may_go_on.wait(timeout=60)
         return rows
 
-    table.compact([FIRST_DAY], upsert_meanwhile)
-    assert content(table) == [("A", 2), ("B", 1)]
+    upkeep.begin([table.rewrite([FIRST_DAY], slow), table.rewrite([SECOND_DAY], slow)])
+    table.stream_upsert(counts(("A", 0, 2)))
+    table.replace(counts(("C", 1, 5)), [SECOND_DAY])
+    assert upkeep.is_busy()
+    may_go_on.set()
+    upkeep.finish()
+    assert seen_by_another_engine(table) == [("A", 1), ("B", 1), ("C", 5)]
+    assert content(table) == [("A", 2), ("B", 1), ("C", 5)]
 
 
 def test_two_rewrites_of_one_day_conflict(workspace, counts):
@@ -79,29 +112,27 @@ def test_two_rewrites_of_one_day_conflict(workspace, counts):
     assert content(table) == [("A", 2)]
 
 
-def test_only_a_crowded_day_is_rewritten(workspace, counts, monkeypatch):
-    monkeypatch.setattr(tables, "CROWDED_FOLDERS", 3)
-    table = workspace[COUNTS]
+def test_an_upsert_rewrites_only_its_own_days(spark, counts):
+    table = Workspace(spark, merge_every=2)[COUNTS]
     table.upsert(counts(("A", 0, 9), ("B", 1, 1)))
     quiet_day = table.folders([SECOND_DAY])
-    for count in (8, 7):
-        table.upsert(counts(("A", 0, count)))
+    for count, crowded in ((8, []), (7, [FIRST_DAY])):
+        table.stream_upsert(counts(("A", 0, count)))
+        assert table.crowded_days() == crowded
+    table.merge()
     assert len(table.folders([FIRST_DAY])) == 1
     assert table.folders([SECOND_DAY]) == quiet_day
     assert content(table) == [("A", 7), ("B", 1)]
 
 
-def test_a_run_deletes_only_what_it_wrote_itself(workspace, counts):
+def test_a_run_deletes_only_what_it_wrote_itself(spark, workspace, counts):
     workspace.reopened()[COUNTS].upsert(counts(("A", 0, 1)))
     table = workspace[COUNTS]
-    (of_earlier_run,) = table.folders()
-    table.upsert(counts(("A", 0, 2)))
-    table.compact([FIRST_DAY])
-    assert len(table.unused_folders()) == 2
-    table.discard_replaced(grace_seconds=0)
+    for count in (2, 3):
+        table.upsert(counts(("A", 0, count)))
     (left,) = table.unused_folders()
-    assert left.endswith(of_earlier_run) and Path(left).exists()
-    assert content(table) == [("A", 2)]
+    assert rows_of(spark.read.parquet(left), "postcode", "view_count") == [("A", 1)]
+    assert content(table) == [("A", 3)]
 
 
 def test_days_beyond_the_calendar_are_kept_with_its_ends(spark, workspace):
@@ -112,17 +143,17 @@ def test_days_beyond_the_calendar_are_kept_with_its_ends(spark, workspace):
     assert [rows_of(table.read([day]), "user_id") for day in table.days()] == [[(0,)], [(1,)], [(2,)]]
 
 
-def test_only_the_newest_commit_file_has_to_be_kept(workspace, counts):
+def test_only_the_newest_receipt_has_to_be_kept(workspace, counts):
     opened_early = workspace[COUNTS]
     opened_early.create()
     for postcode in "AB":
         workspace.reopened()[COUNTS].upsert(counts((postcode, 0, 1)))
-    for old_commit in sorted(Path(workspace.path).glob("**/_commits/0*.json"))[:-1]:
+    for old_commit in sorted(Path(workspace.path).glob("**/_receipts/0*.json"))[:-1]:
         old_commit.unlink()
     assert content(opened_early) == content(workspace.reopened()[COUNTS]) == [("A", 1), ("B", 1)]
 
 
-def test_a_commit_file_is_never_overwritten(spark, tmp_path):
+def test_a_receipt_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     assert folder.create_json("a/1.json", "first")
     assert not folder.create_json("a/1.json", "second")

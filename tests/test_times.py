@@ -4,7 +4,17 @@ from datetime import date
 
 from tests.compare import plan_of, rows_of
 from tests.made_up import instant
-from viewtally.functions.times import DAY_MS, FIRST_MS, LAST_MS, MINUTE_MS, on_days, period_start, utc_day
+from viewtally.functions.times import (
+    DAY_MS,
+    FIRST_MS,
+    LAST_MS,
+    MAX_FILTER_RANGES,
+    MINUTE_MS,
+    around_days,
+    in_periods,
+    period_start,
+    utc_day,
+)
 from viewtally.sources.datasets import load
 
 
@@ -22,10 +32,18 @@ def test_chosen_days_include_their_first_and_last_instant(frame):
     outside = [-DAY_MS - 1, DAY_MS, 2 * DAY_MS - 1, 3 * DAY_MS]
     moments = frame([(instant(ms),) for ms in inside + outside], "moment timestamp")
     days = [date(1970, 1, 3), date.max, date(1970, 1, 1), date(1969, 12, 31), date.min]
-    assert rows_of(moments.where(on_days("moment", days))) == [(instant(ms),) for ms in inside]
-    assert moments.where(on_days("moment", [])).isEmpty()
+    assert rows_of(moments.where(around_days("moment", days))) == [(instant(ms),) for ms in inside]
+    assert moments.where(around_days("moment", [])).isEmpty()
 
 
 def test_chosen_days_reach_the_scan(spark, odd_dir):
-    views = load(spark, odd_dir, "page_view").where(on_days("event_time", [date(2024, 12, 20), date(2024, 12, 24)]))
+    days = [date(2024, 12, 20), date(2024, 12, 24)]
+    views = load(spark, odd_dir, "page_view").where(around_days("event_time", days))
     assert "Or(And(GreaterThanOrEqual(event_time," in plan_of(views)
+
+
+def test_scattered_periods_all_pass_a_filter_of_bounded_size(spark):
+    squares = [number**2 for number in range(300)]
+    wanted = in_periods("id", squares, 1)
+    assert str(wanted).count(" OR ") == MAX_FILTER_RANGES - 1
+    assert set(squares) < {number for (number,) in rows_of(spark.range(90_000).where(wanted))} < set(range(89_402))

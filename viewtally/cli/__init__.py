@@ -11,7 +11,7 @@ from viewtally.sources.catalog import file_system_catalog
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     parser = ArgumentParser(prog="viewtally", description=__doc__)
-    parser.set_defaults(catalog=None, catalog_path=None)
+    parser.set_defaults(catalog=None, catalog_path=None, max_records=None)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for module in (streams, maintenance, reports):
         module.commands.add_to(subparsers)

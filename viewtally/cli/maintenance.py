@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from viewtally import schemas
 from viewtally.cli import options
-from viewtally.cli.options import CATALOG_PATH, DAYS, RAW_PATH, WAREHOUSE, WINDOW, day, option, topic_at
+from viewtally.cli.options import CATALOG_PATH, DAYS, MIRROR, RAW_PATH, WAREHOUSE, WINDOW, day, option, topic_at
 from viewtally.functions.times import at
-from viewtally.jobs import archive, count_logs, export
+from viewtally.jobs import archive, count_logs, erasure, export
 from viewtally.jobs.backfill import backfill_late_windows, rebuild_days
-from viewtally.jobs.raw_compaction import TARGET_BYTES, compact_lines
-from viewtally.jobs.table_compaction import compact_past_days
+from viewtally.jobs.raw_compaction import compact_lines
+from viewtally.jobs.table_compaction import TARGET_BYTES, compact_past_days
 from viewtally.sources.catalog import PUBLISHED_COLUMNS, CatalogTable
 from viewtally.sources.raw_archive import RawArchive
 from viewtally.sources.warehouse import Warehouse
@@ -34,25 +34,40 @@ commands = options.Commands()
     WAREHOUSE,
     WINDOW,
     option("--since", type=datetime.fromisoformat, metavar="TIME", help="skip views diverted before this, in UTC"),
+    MIRROR,
+    CATALOG_PATH,
 )
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Recount from the archive the windows that lost views to lateness."""
     late_records = topic_at(spark, args, args.late_source, args.late_topic).read()
     if args.since:
         late_records = late_records.where(F.col("arrival_time") >= at(args.since))
-    backfill_late_windows(Warehouse(spark, args.warehouse), late_records, args.window_length_ms)
+    mirror = options.mirror_of(spark, args, "postcode_view_count")
+    backfill_late_windows(Warehouse(spark, args.warehouse), late_records, args.window_length_ms, mirror=mirror)
 
 
-@commands.add(WAREHOUSE, *DAYS, WINDOW)
+@commands.add(WAREHOUSE, *DAYS, WINDOW, MIRROR, CATALOG_PATH)
 def rebuild_counts(spark: SparkSession, args: Namespace) -> None:
     """Replace whole days of the count table by a recount from the archive."""
-    rebuild_days(Warehouse(spark, args.warehouse), args.first_day, args.last_day, args.window_length_ms)
+    mirror = options.mirror_of(spark, args, "postcode_view_count")
+    rebuild_days(Warehouse(spark, args.warehouse), args.first_day, args.last_day, args.window_length_ms, mirror=mirror)
 
 
-@commands.add(WAREHOUSE, RAW_PATH)
+@commands.add(WAREHOUSE, RAW_PATH, *DAYS, option("--force", action="store_true", help="even if views would be lost"))
 def rebuild_archive(spark: SparkSession, args: Namespace) -> None:
-    """Replace the typed archive by the valid lines of the raw files."""
-    archive.rebuild_from_raw(Warehouse(spark, args.warehouse), RawArchive(spark, args.raw_path).lines())
+    """Replace days of the typed archive by the valid lines of the raw files, provided that these cover them."""
+    lines = RawArchive(spark, args.raw_path).lines()
+    archive.rebuild_from_raw(Warehouse(spark, args.warehouse), lines, args.first_day, args.last_day, args.force)
+
+
+@commands.add(WAREHOUSE, RAW_PATH, options.FILE_NAMES, option("--users", required=True, help="Parquet with user_id"))
+def erase_users(spark: SparkSession, args: Namespace) -> None:
+    """Erase users from the typed archive and from the raw files."""
+    raw = RawArchive(spark, args.raw_path, args.file_prefix)
+    erased = erasure.erase_users(Warehouse(spark, args.warehouse), raw, spark.read.parquet(args.users))
+    erased.report.groupBy("store").sum().show()
+    for path in erased.left_to_delete:
+        print(f"to complete the erasure, delete {path}")
 
 
 @commands.add(WAREHOUSE, RAW_PATH, *DAYS)
@@ -79,7 +94,7 @@ def compact_raw(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add(WAREHOUSE, day("--before", "compact the days before this one"))
 def compact_tables(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite past days of every table as a few large files each."""
+    """Rewrite the small files of past days as a few large ones."""
     for name, days in compact_past_days(Warehouse(spark, args.warehouse), args.before).items():
         print(f"{name}: compacted {len(days)} days")
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from viewtally.functions.times import SECOND_MS
 from viewtally.operators.event_time import DEFAULT_POLICY
+from viewtally.sources.catalog import CatalogTable
 from viewtally.sources.raw_archive import FILE_PREFIX
 from viewtally.sources.topics import LATE_TOPIC, VIEW_TOPIC, Topic, open_topic
 
@@ -71,7 +72,11 @@ def day(flag: str, meaning: str) -> Option:
 
 
 def topic_at(spark: SparkSession, args: Namespace, address: str, name: str) -> Topic:
-    return open_topic(spark, address, name, dict(args.client_setting))
+    return open_topic(spark, address, name, dict(args.client_setting), args.max_records)
+
+
+def mirror_of(spark: SparkSession, args: Namespace, table: str) -> CatalogTable | None:
+    return CatalogTable(spark, args.catalog, table) if args.catalog else None
 
 
 def arguments_for(run: Callable, args: Namespace) -> dict:
@@ -96,3 +101,4 @@ LATE = option("--late-topic", default=LATE_TOPIC, help="the topic of too-late vi
 WINDOW = duration("--window", "window_length_ms", "length of a window")
 DAYS = (day("--first-day", "first UTC day"), day("--last-day", "last UTC day, included"))
 CATALOG_PATH = option("--catalog-path", help="folder of the catalog, unless the session defines it already")
+MIRROR = option("--catalog", help="name of an Iceberg catalog that gets the job's table too")

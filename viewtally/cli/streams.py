@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtally import schemas
 from viewtally.cli import options
-from viewtally.cli.options import ADDRESS, CATALOG_PATH, SOURCE, WAREHOUSE, duration, one_of, option, topic_at
+from viewtally.cli.options import ADDRESS, CATALOG_PATH, MIRROR, SOURCE, WAREHOUSE, duration, one_of, option, topic_at
 from viewtally.functions.payloads import decode, valid
 from viewtally.operators.event_time import LatenessPolicy
 from viewtally.operators.topic_health import committed_positions
 from viewtally.sources.catalog import CatalogTable
 from viewtally.sources.datasets import stream_files
 from viewtally.sources.generated import VIEWS_PER_SECOND, generated_stream
+from viewtally.sources.keyed_table import MERGE_EVERY
 from viewtally.sources.raw_archive import RawArchive
+from viewtally.sources.topics import RECORDS_PER_CORE
 from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming.archiving import ArchiveJob, PublishJob
-from viewtally.streaming.counting import CountJob, FinalCountJob
+from viewtally.streaming.counting import CountJob, FinalCountJob, LoggedCountJob
 from viewtally.streaming.frequent import FrequentPagesJob
 from viewtally.streaming.job import DEFAULT_INTERVAL, StreamJob
+from viewtally.streaming.raw_files import FileRule
 from viewtally.streaming.sessions import SessionJob
 from viewtally.streaming.silence import SilenceJob
 from viewtally.streaming.updates import HourlyTotalsJob, UpdateMergeJob
@@ -29,22 +32,36 @@ LIVE_JOBS = {
 }
 
 STRICT = option("--strict", action="store_true", help="stop at an invalid message instead of quarantining it")
-MIRROR = option("--catalog", help="name of an Iceberg catalog that gets the job's table too")
+PACE = option("--max-records", type=int, help=f"of Kafka in a micro-batch (default: {RECORDS_PER_CORE} per core)")
 TRIGGER = (
     option("--interval", default=DEFAULT_INTERVAL, help="time between checkpoints (default: %(default)s)"),
     option("--until-caught-up", action="store_true", help="stop once the input is read, instead of waiting for more"),
 )
-STREAM = (WAREHOUSE, option("--checkpoint", help="path of the checkpoint (default: in the warehouse)"), *TRIGGER)
+STREAM = (
+    WAREHOUSE,
+    option("--checkpoint", help="path of the checkpoint (default: in the warehouse)"),
+    option(
+        "--merge-every",
+        type=int,
+        default=MERGE_EVERY,
+        metavar="MICRO_BATCHES",
+        help="how soon other engines see upserts (default: %(default)s)",
+    ),
+    *TRIGGER,
+)
 
 commands = options.Commands()
 
 
 def _run(job: StreamJob, stream: DataFrame, args: Namespace) -> None:
-    job.start(stream, None if args.until_caught_up else args.interval).awaitTermination()
+    if args.until_caught_up:
+        job.drain(stream)
+    else:
+        job.start(stream, args.interval).awaitTermination()
 
 
-def _mirror(spark: SparkSession, args: Namespace, table: str) -> CatalogTable | None:
-    return CatalogTable(spark, args.catalog, table) if args.catalog else None
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.merge_every)
 
 
 @commands.add(
@@ -70,9 +87,12 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add(
     *SOURCE,
+    PACE,
     *STREAM,
     options.RAW_PATH,
     options.FILE_NAMES,
+    option("--file-bytes", type=int, help="join raw files while running, until they are this large"),
+    option("--file-minutes", type=int, default=FileRule.checkpoints, help="and at most so long (default: %(default)s)"),
     STRICT,
     MIRROR,
     CATALOG_PATH,
@@ -84,11 +104,12 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     """Archive the topic as raw JSON-lines files and as a typed table."""
     positions = committed_positions(spark.read.parquet(args.resume_from), args.group) if args.resume_from else None
     job = ArchiveJob(
-        Warehouse(spark, args.warehouse),
+        _warehouse(spark, args),
         RawArchive(spark, args.raw_path, args.file_prefix),
         strict=args.strict,
         start_positions=positions,
-        mirror=_mirror(spark, args, "page_view"),
+        mirror=options.mirror_of(spark, args, "page_view"),
+        file_rule=FileRule(args.file_bytes, args.file_minutes) if args.file_bytes else None,
         checkpoint=args.checkpoint,
     )
     starts = {partition: job.start_positions.get(partition) for partition in range(args.partition_count)}
@@ -97,6 +118,7 @@ def archive(spark: SparkSession, args: Namespace) -> None:
 
 @commands.add(
     *SOURCE,
+    PACE,
     *STREAM,
     option("--late-destination", help=f"{ADDRESS} (default: the source)"),
     options.LATE,
@@ -104,34 +126,44 @@ def archive(spark: SparkSession, args: Namespace) -> None:
     options.WINDOW,
     duration("--out-of-order", "out_of_order_ms", "wait after a window's end before publishing it"),
     duration("--allowed-lateness", "allowed_lateness_ms", "how much longer a published count is refined"),
-    option("--slowest-of", type=int, nargs="+", metavar="PARTITION", help="let the slowest of these set event time"),
+    option(
+        "--slowest-of",
+        type=int,
+        nargs="*",
+        metavar="PARTITION",
+        help="let the slowest partition set event time; all are found as they deliver, and those named are awaited",
+    ),
+    option("--idle-timeout", type=options.seconds, metavar="SECONDS", help="pass over a partition this long silent"),
     option("--max-lead", type=options.seconds, metavar="SECONDS", help="how far event time may run ahead of arrival"),
     one_of(option("--final-only", action="store_true", help="append each count once it is final"), MIRROR),
+    option("--log-publications", action="store_true", help="record when each upserted count was first published"),
     CATALOG_PATH,
 )
 def count(spark: SparkSession, args: Namespace) -> None:
     """Count views per postcode and window, and divert those that come too late."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     late_topic = topic_at(spark, args, args.late_destination or args.source, args.late_topic)
     settings = {
         "policy": LatenessPolicy(args.window_length_ms, args.out_of_order_ms, args.allowed_lateness_ms),
         "strict": args.strict,
         "partitions": args.slowest_of,
+        "idle_timeout_ms": args.idle_timeout,
         "max_lead_ms": args.max_lead,
         "checkpoint": args.checkpoint,
     }
     if args.final_only:
         job = FinalCountJob(warehouse, late_topic, **settings)
     else:
-        job = CountJob(warehouse, late_topic, mirror=_mirror(spark, args, "postcode_view_count"), **settings)
+        kind = LoggedCountJob if args.log_publications else CountJob
+        job = kind(warehouse, late_topic, mirror=options.mirror_of(spark, args, "postcode_view_count"), **settings)
     _run(job, topic_at(spark, args, args.source, args.topic).stream(job.name), args)
 
 
-@commands.add(option("job", choices=LIVE_JOBS), *SOURCE, *STREAM, options.ARGUMENT)
+@commands.add(option("job", choices=LIVE_JOBS), *SOURCE, PACE, *STREAM, options.ARGUMENT)
 def live(spark: SparkSession, args: Namespace) -> None:
     """Keep another live view of the topic's valid messages."""
     kind = LIVE_JOBS[args.job]
-    job = kind(Warehouse(spark, args.warehouse), checkpoint=args.checkpoint, **options.arguments_for(kind, args))
+    job = kind(_warehouse(spark, args), checkpoint=args.checkpoint, **options.arguments_for(kind, args))
     _run(job, valid(decode(topic_at(spark, args, args.source, args.topic).stream(job.name))), args)
 
 
@@ -142,5 +174,5 @@ def live(spark: SparkSession, args: Namespace) -> None:
 )
 def merge_updates(spark: SparkSession, args: Namespace) -> None:
     """Apply a stream of upserts to the count table."""
-    job = (HourlyTotalsJob if args.hourly_totals else UpdateMergeJob)(Warehouse(spark, args.warehouse), args.checkpoint)
+    job = (HourlyTotalsJob if args.hourly_totals else UpdateMergeJob)(_warehouse(spark, args), args.checkpoint)
     _run(job, stream_files(spark, args.updates, schemas.COUNT_UPDATE), args)

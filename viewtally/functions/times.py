@@ -5,6 +5,7 @@ Arguments named ``number``, ``ms`` and ``instant`` are column names or SQL expre
 
 from collections.abc import Iterable
 from datetime import UTC, date, datetime, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ LAST_MS = 253_402_300_799_999
 
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
+MAX_FILTER_RANGES = 32
+
 
 def _floor(number: str, step: int) -> str:
     return f"(({number}) - pmod({number}, {step}))"
@@ -69,19 +72,31 @@ def at(moment: date | datetime) -> Column:
     return F.timestamp_micros(F.lit((as_utc(moment) - EPOCH) // timedelta(microseconds=1)))
 
 
-def within_days(instant: str, *spans: tuple[date, date]) -> Column:
-    """Whether the instant falls in one of the spans, each a first and a last UTC day. A scan can skip data by this."""
-    tests = (
-        f"{instant} >= timestamp_millis({epoch_ms(first)}) AND {instant} < timestamp_millis({epoch_ms(last) + DAY_MS})"
-        for first, last in spans
-    )
-    return F.expr(" OR ".join(tests) or "false")
+def within_days(instant: str, first: date, last: date) -> Column:
+    """Whether the instant falls on these UTC days, both included. A scan can skip data by this."""
+    return _in_ranges(instant, [(epoch_ms(first), epoch_ms(last) + DAY_MS)], "timestamp_millis({})")
+
+
+def around_days(instant: str, days: Iterable[date]) -> Column:
+    """A filter that lets a scan skip data. It passes these UTC days, and others only if these are widely scattered."""
+    return _in_ranges(instant, _covering_ranges(map(epoch_ms, days), DAY_MS), "timestamp_millis({})")
+
 
+def in_periods(ms: str, starts_ms: Iterable[int], length_ms: int) -> Column:
+    """Like ``around_days``, for epoch milliseconds and periods of any length."""
+    return _in_ranges(ms, _covering_ranges(starts_ms, length_ms), "{}L")
 
-def on_days(instant: str, days: Iterable[date]) -> Column:
-    """Whether the instant falls on one of these UTC days."""
-    spans: list[tuple[date, date]] = []
-    for day in sorted(days):
-        continues = spans and (day - spans[-1][1]).days <= 1
-        spans.append((spans.pop()[0] if continues else day, day))
-    return within_days(instant, *spans)
+
+def _covering_ranges(starts: Iterable[int], length: int) -> list[tuple[int, int]]:
+    """At most ``MAX_FILTER_RANGES`` ranges that cover the periods, and leave out the widest gaps between them."""
+    if not (starts := sorted(starts)):
+        return []
+    gaps = [(start + length, following) for start, following in pairwise(starts) if following > start + length]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_FILTER_RANGES - 1]
+    edges = [starts[0], *(edge for gap in sorted(widest) for edge in gap), starts[-1] + length]
+    return list(zip(edges[::2], edges[1::2]))
+
+
+def _in_ranges(value: str, ranges: Iterable[tuple[int, int]], literal: str) -> Column:
+    tests = (f"{value} >= {literal.format(start)} AND {value} < {literal.format(end)}" for start, end in ranges)
+    return F.expr(" OR ".join(tests) or "false")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.payloads import decode, typed_views, without_valid_text
-from viewtally.functions.times import as_utc, at
+from viewtally.functions.times import as_utc, at, within_days
 from viewtally.operators.audience import user_sketches
-from viewtally.operators.reconcile import lost_views
+from viewtally.operators.reconcile import days_with_other_views, lost_views
 from viewtally.operators.scaling import cached, days_present
 from viewtally.schemas import VIEW_COLUMNS
 from viewtally.session import side_by_side
@@ -16,6 +16,10 @@ from viewtally.sources.quarantine import quarantine_lines
 from viewtally.sources.warehouse import Warehouse
 
 
+class DaysNotCovered(RuntimeError):
+    """The raw files lack views of the days that were to be rebuilt from them."""
+
+
 def first_whole_day(warehouse: Warehouse) -> date:
     """The day from which the archive is complete. Earlier ones have expired, and hold at most stray views."""
     return date.fromisoformat(warehouse["page_view"].notes().get("first_kept_day", date.min.isoformat()))
@@ -38,15 +42,23 @@ def read_range(warehouse: Warehouse, start: datetime, end: datetime) -> DataFram
     return views.where((F.col("event_time") >= at(start)) & (F.col("event_time") < at(end)))
 
 
-def rebuild_from_raw(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Replace the whole archive by the valid raw lines, and quarantine the others.
+def rebuild_from_raw(
+    warehouse: Warehouse, lines: DataFrame, first_day: date = date.min, last_day: date = date.max, force: bool = False
+) -> None:
+    """Replace these days of event time, both included, by the valid raw lines, and quarantine the invalid ones.
 
-    The lines are decoded once for each output, which costs less than holding a whole archive in between.
+    Raw files are kept for less time than the archive. So unless it is forced, the job changes nothing and raises
+    ``DaysNotCovered`` if one of the days has a view that the lines lack. The lines are decoded once for each use,
+    which costs less than holding a whole archive in between.
     """
-    decoded = decode(lines, "line")
+    archive, decoded = warehouse["page_view"], decode(lines, "line")
+    views = _unexpired_views(warehouse, decoded).where(within_days("event_time", first_day, last_day))
+    days = archive.days(first_day, last_day)
+    if days and not force and (uncovered := days_with_other_views(archive.read(days), views)):
+        raise DaysNotCovered(f"the raw files lack archived views of {', '.join(map(str, uncovered))}")
     side_by_side(
         warehouse.spark,
-        lambda: warehouse["page_view"].replace(_unexpired_views(warehouse, decoded)),
+        lambda: archive.replace(views, days),
         lambda: quarantine_lines(decoded, warehouse["line_quarantine"]),
     )
 
@@ -61,8 +73,7 @@ def restore_lost_views(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
         quarantine_lines(decoded, warehouse["line_quarantine"])
         raw_views = _unexpired_views(warehouse, decoded)
         restored = archive.stage(lost_views(raw_views, archive.read(days_present(raw_views, "event_time"))))
-    archive.commit(restored)
-    return archive.scan(restored).select(*VIEW_COLUMNS)
+    return archive.scan(archive.commit(restored)).select(*VIEW_COLUMNS)
 
 
 def remove_repeats(warehouse: Warehouse, views: DataFrame) -> None:
@@ -89,7 +100,7 @@ def expire_days(warehouse: Warehouse, first_kept_day: date) -> None:
         return
     expiry = archive.notes().get("expiry", 0) + 1
     summed = totals.stage(_daily_totals(archive.scan(expired)))
-    totals.commit(summed, _unfinished_totals(warehouse), notes={"expiry": expiry, "folders": summed})
+    totals.commit(summed, _unfinished_totals(warehouse), notes={"expiry": expiry})
     first_kept_day = max(first_kept_day, first_whole_day(warehouse))
     archive.commit(remove=expired, notes={"expiry": expiry, "first_kept_day": first_kept_day.isoformat()})
 
@@ -108,6 +119,7 @@ def _daily_totals(views: DataFrame) -> DataFrame:
 
 
 def _unfinished_totals(warehouse: Warehouse) -> list[str]:
-    """The folders of totals whose days are still in the archive."""
-    noted = warehouse["expired_day_total"].notes()
-    return noted["folders"] if noted.get("expiry", 0) > warehouse["page_view"].notes().get("expiry", 0) else []
+    """The newest folder of totals, if its days are still in the archive."""
+    totals = warehouse["expired_day_total"]
+    is_ahead = totals.notes().get("expiry", 0) > warehouse["page_view"].notes().get("expiry", 0)
+    return totals.folders()[-1:] if is_ahead else []

@@ -1,25 +1,33 @@
 """Correct the count table from the archive, which also holds the views that came too late to be counted.
 
-Both jobs read the warehouse's own ``page_view``, unless they are given ``views`` that are archived elsewhere.
+Both jobs read the warehouse's own ``page_view``, unless they are given ``views`` that are archived elsewhere. A
+``mirror`` in a catalog gets the same corrections. It gets them first, so that a rerun after a stop cannot skip it.
 """
 
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from viewtally.functions.payloads import decode, typed_views
-from viewtally.functions.times import DAY_MS, MINUTE_MS, on_days, within_days
+from viewtally.functions.times import DAY_MS, MINUTE_MS, at, within_days
 from viewtally.jobs.archive import first_whole_day, read_days
-from viewtally.operators.counts import count_views, keys_of
+from viewtally.operators.counts import count_views, keys_of, written_by
+from viewtally.operators.reconcile import recount
 from viewtally.operators.scaling import cached, days_present
 from viewtally.schemas import COUNT_KEY
 from viewtally.session import side_by_side
+from viewtally.sources.catalog import CatalogTable
 from viewtally.sources.quarantine import quarantine_records
 from viewtally.sources.warehouse import Warehouse
 
 
 def backfill_late_windows(
-    warehouse: Warehouse, late_records: DataFrame, window_length_ms: int = MINUTE_MS, views: DataFrame | None = None
+    warehouse: Warehouse,
+    late_records: DataFrame,
+    window_length_ms: int = MINUTE_MS,
+    views: DataFrame | None = None,
+    mirror: CatalogTable | None = None,
 ) -> None:
     """Recount every window that has a record on the late topic, reading only the archive days that hold one.
 
@@ -30,24 +38,23 @@ def backfill_late_windows(
     _require_whole_windows(window_length_ms)
     counts = warehouse.existing("postcode_view_count")
     decoded = decode(late_records)
-    with cached(keys_of(typed_views(decoded), window_length_ms=window_length_ms).distinct()) as marked:
+    late_views = typed_views(decoded).where(F.col("event_time") >= at(first_whole_day(warehouse)))
+    with cached(keys_of(late_views, window_length_ms=window_length_ms).distinct()) as marked:
         days, _ = side_by_side(
             warehouse.spark,
             lambda: days_present(marked, "window_start"),
             lambda: quarantine_records(decoded, warehouse["late_quarantine"]),
         )
-        whole_from = first_whole_day(warehouse)
-        days = [day for day in days if day >= whole_from]
         if views is None:
             views = warehouse.existing("page_view").read(days)
-
-        def only_marked(rows: DataFrame) -> DataFrame:
-            return rows.join(marked, COUNT_KEY, "left_semi")
-
-        archived = count_views(views.where(on_days("event_time", days)), window_length_ms)
-        recounted = only_marked(archived).selectExpr("*", "true AS recounted")
-        stored = counts.read(days, only_marked).selectExpr(*COUNT_KEY, "view_count AS stored_count", "update_id")
-        counts.upsert(recounted.join(stored, COUNT_KEY, "left").where("view_count IS DISTINCT FROM stored_count"))
+        stored = counts.read(days, lambda rows: rows.join(marked, COUNT_KEY, "left_semi"))
+        compared = recount(marked, days, views, window_length_ms).join(
+            stored.selectExpr(*COUNT_KEY, "view_count AS stored_count"), COUNT_KEY, "left"
+        )
+        corrected = written_by("backfill", compared.where("view_count IS DISTINCT FROM stored_count"))
+        if mirror:
+            mirror.upsert(corrected)
+        counts.upsert(corrected)
 
 
 def rebuild_days(
@@ -56,6 +63,7 @@ def rebuild_days(
     last_day: date,
     window_length_ms: int = MINUTE_MS,
     views: DataFrame | None = None,
+    mirror: CatalogTable | None = None,
 ) -> None:
     """Replace the counts of whole days, both ends included, by a recount from the archive, in one commit."""
     _require_whole_windows(window_length_ms)
@@ -65,9 +73,11 @@ def rebuild_days(
         raise ValueError(f"the days before {first_whole_day(warehouse)} have expired from the archive")
     if views is None:
         views = read_days(warehouse, first_day, last_day)
-    recounted = count_views(views.where(within_days("event_time", (first_day, last_day))), window_length_ms)
+    recounted = count_views(views.where(within_days("event_time", first_day, last_day)), window_length_ms)
+    if mirror:
+        mirror.replace_days(recounted, first_day, last_day)
     counts = warehouse["postcode_view_count"]
-    counts.replace(recounted, counts.days(first_day, last_day))
+    counts.replace(written_by("rebuild", recounted), counts.days(first_day, last_day))
 
 
 def _require_whole_windows(window_length_ms: int) -> None:

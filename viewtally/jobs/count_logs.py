@@ -29,7 +29,7 @@ def fold_old_commits(warehouse: Warehouse, cutoff: datetime) -> None:
         base = latest_updates(updates.where(is_old)).withColumn("in_base", F.lit(True))
         return base.union(updates.where(~is_old).select(*base.columns))
 
-    log.compact(log.days(last=as_utc(cutoff).date()), fold)
+    log.rewrite(log.days(last=as_utc(cutoff).date()), fold).run()
 
 
 def log_increments(warehouse: Warehouse, starting_counts: DataFrame, updates: DataFrame) -> None:

@@ -17,6 +17,4 @@ def export_days(warehouse: Warehouse, target: CatalogTable, first_day: date, las
 
 def import_table(warehouse: Warehouse, name: str, published: DataFrame) -> None:
     """Start a warehouse table from rows in the published form, to carry on where another pipeline left off."""
-    if warehouse[name].folders():
-        raise FileExistsError(f"the warehouse at {warehouse.path} already has rows in {name}")
-    warehouse[name].append(from_published(published, name))
+    warehouse.start_from(name, from_published(published, name))

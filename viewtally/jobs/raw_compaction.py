@@ -1,17 +1,17 @@
 """Rewrite the many small files of the raw archive as a few large ones per day."""
 
+import json
 import math
 import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.operators.scaling import pin
+from viewtally.jobs.table_compaction import TARGET_BYTES
+from viewtally.operators.scaling import join_lookup, pin
 from viewtally.sources.literals import literal_rows
 from viewtally.sources.raw_archive import RawArchive
 
-TARGET_BYTES = 128 * 2**20
-
 
 class LinesChanged(RuntimeError):
     """A compacted folder does not hold the same lines as its source."""
@@ -33,9 +33,10 @@ def compact_lines(lines: DataFrame, target: RawArchive, target_bytes: int = TARG
             tasks += plan[-1]["files"]
     if plan:
         # Each file to be written gets a task of its own.
-        files = F.broadcast(literal_rows(lines.sparkSession, plan, "folder string, first_task int, files int"))
+        files = literal_rows(lines.sparkSession, plan, "folder string, first_task int, files int")
+        planned = join_lookup(lines, files, ["folder"], lookup_bytes=len(json.dumps(plan)))
         task = F.expr("first_task + int(pmod(xxhash64(file, line), files))")
-        target.write(lines.join(files, "folder").repartitionById(tasks, task), uuid.uuid4().hex)
+        target.write(planned.repartitionById(tasks, task), uuid.uuid4().hex)
     written = pin(_describe(target.lines().where(F.col("folder").isin(list(source)))))
     if changed := sorted(folder for folder, _ in source.items() - _contents(written).items()):
         raise LinesChanged(f"the compacted files of {', '.join(changed)} differ from their source")

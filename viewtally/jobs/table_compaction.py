@@ -1,20 +1,94 @@
-"""Rewrite the days that micro-batches have left in many small folders."""
+"""Rewrite the many small files that micro-batches leave in each day of a table as a few large ones."""
 
+import math
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
 from datetime import date
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from viewtally.operators.scaling import join_lookup
+from viewtally.session import side_by_side
+from viewtally.sources.keyed_table import KeyedTable
+from viewtally.sources.literals import literal_rows
+from viewtally.sources.table import Rewrite, Table
 from viewtally.sources.warehouse import Warehouse
 
+TARGET_BYTES = 128 * 2**20
+_PLAN_ROW_BYTES = 32
+
+
+class RowsChanged(RuntimeError):
+    """Compacted files do not hold the same rows as those that they were to replace."""
+
+
+def plan_compaction(table: Table, days: Iterable[date] | None = None, target_bytes: int = TARGET_BYTES) -> Rewrite:
+    """Choose the folders of small files, on those days that have more than one such file.
+
+    Folders whose files are about half the target or more are left alone, so a growing day is not written again and
+    again. Rows that are appended after this call stay as they are, even on the same days.
+    """
+    small = defaultdict(list)
+    for folder in table.folders(days):
+        sizes = table.file_sizes(folder)
+        if 2 * sum(sizes) < target_bytes * len(sizes):
+            small[table.day_of(folder)] += [folder] * len(sizes)
+    old = sorted({folder for files in small.values() if len(files) > 1 for folder in files})
+    return Rewrite(table, old, lambda: _stage_checked(table, old, target_bytes))
+
 
-def compact_past_days(warehouse: Warehouse, before: date) -> dict[str, list[date]]:
-    """Bring each day before ``before`` into one folder, in every table, and return the days that were rewritten.
+def compact_past_days(warehouse: Warehouse, before: date, target_bytes: int = TARGET_BYTES) -> dict[str, list[date]]:
+    """Compact the days before ``before`` in every table that is only appended to, and return those rewritten.
 
-    Such a day has few files, and its upserts are applied, so reading it needs no shuffle. The streaming jobs may
-    go on running meanwhile.
+    This is a writer like any other: see ``sources/table.py`` for where it may run beside a streaming job.
     """
     rewritten = {}
     for name, table in warehouse.tables().items():
-        days = sorted(day for day, folders in table.folders_per_day().items() if folders > 1 and day and day < before)
-        if days:
-            table.compact(days)
-            rewritten[name] = days
+        if table.layout.day and not isinstance(table, KeyedTable):
+            folders = plan_compaction(table, [day for day in table.days() if day < before], target_bytes).run()
+            if folders:
+                rewritten[name] = sorted(set(map(table.day_of, folders)))
     return rewritten
+
+
+def file_sizes_per_day(table: Table, folders: Iterable[str]) -> dict[date, list[int]]:
+    sizes = defaultdict(list)
+    for folder in folders:
+        sizes[table.day_of(folder)] += table.file_sizes(folder)
+    return dict(sizes)
+
+
+def _stage_checked(table: Table, old: list[str], target_bytes: int) -> list[str]:
+    """Small files overstate what their rows need, so if the new ones are still too small they are written again."""
+    sizes = file_sizes_per_day(table, old)
+    while True:
+        wanted = {day: min(math.ceil(sum(files) / target_bytes), len(files)) for day, files in sizes.items()}
+        new = table.stage(_dealt_into_files(table, old, wanted), regroup=False)
+        sizes = file_sizes_per_day(table, new)
+        if all(len(files) <= 1 + 2 * sum(files) / target_bytes for files in sizes.values()):
+            break
+        table.unstage(new)
+    before, after = side_by_side(table.spark, lambda: _checksum(table.scan(old)), lambda: _checksum(table.scan(new)))
+    if before != after:
+        table.unstage(new)
+        raise RowsChanged(f"the compacted files of {table.path} differ from their source, which was kept")
+    return new
+
+
+def _dealt_into_files(table: Table, folders: list[str], files_per_day: Mapping[date, int]) -> DataFrame:
+    """The rows with a task for each file to write. They are dealt by where they lay, so that copies spread too."""
+    plan, tasks = [], 0
+    for day, files in files_per_day.items():
+        plan.append({"_day": day.isoformat(), "_first_task": tasks, "_files": files})
+        tasks += files
+    day = f"greatest(least({table.layout.day[0]}, DATE '{date.max}'), DATE '{date.min}') AS _day"
+    rows = table.scan(folders, day, "xxhash64(_metadata.file_path, _metadata.row_index) AS _lot")
+    days = literal_rows(table.spark, plan, "_day date, _first_task int, _files int")
+    planned = join_lookup(rows, days, ["_day"], lookup_bytes=len(plan) * _PLAN_ROW_BYTES)
+    return planned.repartitionById(tasks, F.expr("_first_task + int(pmod(_lot, _files))"))
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    """It ignores the order of the rows, but not their number."""
+    return tuple(rows.selectExpr("count(*)", "sum(CAST(xxhash64(*) AS decimal(28, 0)))").first())

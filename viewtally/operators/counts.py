@@ -21,6 +21,11 @@ def count_views(views: DataFrame, window_length_ms: int = MINUTE_MS) -> DataFram
     return keys.groupBy(*COUNT_KEY).agg(F.count("*").alias("view_count"))
 
 
+def written_by(writer: str, counts: DataFrame) -> DataFrame:
+    """Counts as rows of the count table, which names the job that last wrote each."""
+    return counts.select(*COUNT_COLUMNS, F.lit(writer).alias("written_by"))
+
+
 def add_up(counts: DataFrame) -> DataFrame:
     """Sum partial counts of the same postcode and window."""
     return counts.groupBy(*COUNT_KEY).agg(F.sum("view_count").alias("view_count"))

@@ -7,6 +7,7 @@ A *clock* has one row per batch: ``batch_ms``, the progress ``before_ms`` it, an
 it. That is about half a million rows a year whatever the traffic, so a clock is ordered in one task.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -102,7 +103,34 @@ def batch_clock(views: DataFrame) -> DataFrame:
 
 
 def partition_peaks(views: DataFrame) -> DataFrame:
-    return views.groupBy("partition_id", "batch_ms").agg(F.max("event_ms").alias("max_event_ms"))
+    """Each partition's largest event time in each batch in which it was heard."""
+    peaks = views.groupBy("partition_id", "batch_ms").agg(F.max("event_ms").alias("max_event_ms"))
+    return peaks.withColumn("heard_ms", F.col("batch_ms"))
+
+
+def known_partitions(peaks: DataFrame) -> DataFrame:
+    """For each batch, every partition known by then: its ``peak_ms`` so far, and how long it has been ``idle_ms``.
+
+    A partition that was never heard has no peak, and counts as idle for ever.
+    """
+    batches = peaks.select("batch_ms").distinct()
+    batches = batches.selectExpr("*", "row_number() OVER (ORDER BY batch_ms) AS number", "count(*) OVER () AS batches")
+    so_far = "OVER (PARTITION BY partition_id ORDER BY number)"
+    numbered = peaks.withColumnRenamed("batch_ms", "own_ms").join(batches, F.expr("own_ms <=> batch_ms"))
+    steps = numbered.selectExpr(
+        "partition_id",
+        "heard_ms",
+        f"max(max_event_ms) {so_far} AS peak_ms",
+        f"sequence(number, coalesce(lead(number) {so_far} - 1, int(batches))) AS numbers",
+    )
+    held = steps.withColumn("number", F.explode("numbers")).join(batches, "number")
+    return held.selectExpr("batch_ms", "partition_id", "peak_ms", "batch_ms - heard_ms AS idle_ms")
+
+
+def slowest_active(idle_timeout_ms: int | None) -> Column:
+    """An aggregate over ``known_partitions``: the smallest peak of those that are not idle, null if one has none."""
+    is_active = "true" if idle_timeout_ms is None else f"idle_ms < {idle_timeout_ms}"
+    return F.expr(f"(min(struct(peak_ms)) FILTER (WHERE {is_active})).peak_ms")
 
 
 def slowest_progress(peaks: DataFrame) -> DataFrame:
@@ -142,17 +170,17 @@ def with_record_progress(views: DataFrame) -> DataFrame:
     return running(in_blocks(views, ARRIVAL_ORDER), ARRIVAL_ORDER, {"max_seen_ms": ("max", "event_ms")})
 
 
-def with_first_batch_reaching(goals: DataFrame, clock: DataFrame) -> DataFrame:
+def with_first_batch_reaching(goals: DataFrame, clock: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add ``reached_in_ms``, the first batch through which progress is at least ``goal_ms``; null if none is.
 
     An as-of join, meant for a few goals per window: goals and batches are laid on one axis of event time,
-    which is scanned backwards a day at a time.
+    which is scanned backwards a day at a time. With ``by``, every group has a clock of its own.
     """
-    batches = clock.selectExpr("-through_ms AS _axis", "false AS _is_goal", "batch_ms AS _batch").dropna()
+    batches = clock.selectExpr(*by, "-through_ms AS _axis", "false AS _is_goal", "batch_ms AS _batch").dropna()
     axis = (
         goals.selectExpr("*", "-goal_ms AS _axis", "true AS _is_goal")
         .unionByName(batches, allowMissingColumns=True)
         .withColumn(BLOCK, slot("_axis", DAY_MS))
     )
-    scanned = running(axis, ["_axis", "_is_goal"], {"reached_in_ms": ("min", "_batch")})
+    scanned = running(axis, ["_axis", "_is_goal"], {"reached_in_ms": ("min", "_batch")}, by)
     return scanned.where("_is_goal").select(*goals.columns, "reached_in_ms")

@@ -14,13 +14,16 @@ from viewtally.operators.event_time import (
     batch_of_arrival,
     countable_views,
     is_usable,
+    known_partitions,
     partition_peaks,
+    slowest_active,
     slowest_progress,
     with_first_batch_reaching,
     with_record_progress,
 )
 from viewtally.operators.scaling import join_lookup, pin, size_in_bytes
 from viewtally.schemas import POSITION
+from viewtally.sources.literals import literal_rows
 
 
 def _with_clock(views: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -214,6 +217,57 @@ def compare_publish_delays(
     )
 
 
+def compare_idle_timeouts(
+    feed: DataFrame, timeouts_seconds: Sequence[int | None], policy: LatenessPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """For each timeout after which the slowest partition is passed over, the views made late and how long keys wait.
+
+    ``None`` stands for no timeout. Progress only rises, so a key exists if its first view is counted. The views can
+    therefore be reduced to cells of one window and batch, once, before any timeout is applied.
+    """
+    views = countable_views(feed, policy)
+    first_batches = views.groupBy("postcode", "window_ms").agg(F.min("batch_ms").alias("batch_ms"))
+    both = views.selectExpr("window_ms", "batch_ms", "1L AS views", "0L AS keys").union(
+        first_batches.selectExpr("window_ms", "batch_ms", "0L", "1L")
+    )
+    cells = pin(both.groupBy("window_ms", "batch_ms").agg(F.sum("views").alias("views"), F.sum("keys").alias("keys")))
+    cells = cells.selectExpr("*", f"explode(sequence(0, {len(timeouts_seconds) - 1})) AS setting")
+
+    clocks = pin(_clocks_by_timeout(views, timeouts_seconds))
+    goals = cells.selectExpr("setting", "window_ms", f"window_ms + {policy.publish_after_ms} AS goal_ms").distinct()
+    reached = with_first_batch_reaching(goals, clocks, by=["setting"])
+    totals = (
+        cells.join(clocks, ["setting", "batch_ms"])
+        .join(reached, ["setting", "window_ms"])
+        .withColumn("is_late", policy.is_closed("before_ms"))
+        .withColumn("is_done", F.expr("NOT is_late AND keys > 0 AND reached_in_ms IS NOT NULL"))
+        .withColumn("wait", F.expr(f"if(is_done, greatest(reached_in_ms - batch_ms, 0) div {SECOND_MS}, NULL)"))
+        .groupBy("setting")
+        .agg(
+            F.expr("sum(views) FILTER (WHERE is_late) AS late_views"),
+            F.expr("sum(keys) FILTER (WHERE NOT is_late AND NOT is_done) AS pending_keys"),
+            F.expr("sum(double(keys) * wait) / sum(keys) FILTER (WHERE is_done) AS mean_wait_seconds"),
+            F.expr("max(wait) AS max_wait_seconds"),
+        )
+    )
+    settings = ({"setting": number, "timeout_seconds": seconds} for number, seconds in enumerate(timeouts_seconds))
+    named = literal_rows(feed.sparkSession, settings, "setting int, timeout_seconds int")
+    return named.join(totals, "setting", "left").drop("setting").fillna(0, ["late_views", "pending_keys"])
+
+
+def _clocks_by_timeout(views: DataFrame, timeouts_seconds: Sequence[int | None]) -> DataFrame:
+    """One clock for each timeout, whose place in the list is its ``setting``."""
+    slowest = F.array(*(slowest_active(seconds and seconds * SECOND_MS) for seconds in timeouts_seconds))
+    batches = known_partitions(pin(partition_peaks(views))).groupBy("batch_ms").agg(slowest.alias("slowest"))
+    so_far = "OVER (PARTITION BY setting ORDER BY batch_ms ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
+    return batches.selectExpr("batch_ms", "posexplode(slowest) AS (setting, slowest_ms)").selectExpr(
+        "setting",
+        "batch_ms",
+        f"max(slowest_ms) {so_far.format('1 PRECEDING')} AS before_ms",
+        f"max(slowest_ms) {so_far.format('CURRENT ROW')} AS through_ms",
+    )
+
+
 def _overdue(views: DataFrame, overdue_ms: str, limits_seconds: Sequence[int]) -> DataFrame:
     """Per limit, the views that are overdue by at least that much, and their keys. One pass serves all limits."""
     limits = list(enumerate(limits_seconds))

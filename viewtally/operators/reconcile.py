@@ -1,14 +1,16 @@
 """Comparisons between outputs that should tell of the same views."""
 
+from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.functions.text import dated_folder
-from viewtally.functions.times import on_days, utc_day
-from viewtally.operators.counts import count_views, keys_of
-from viewtally.operators.scaling import days_present, repeat_rows
+from viewtally.functions.times import MINUTE_MS, around_days, utc_day
+from viewtally.operators.counts import keys_of
+from viewtally.operators.scaling import days_present, join_lookup, pin, repeat_rows, size_in_bytes
 from viewtally.schemas import COUNT_KEY, VIEW_COLUMNS
 
 
@@ -26,12 +28,25 @@ def _tally(keys: list[str], **sides: DataFrame) -> DataFrame:
     return everything.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sides))
 
 
+def recount(keys: DataFrame, days: Iterable[date], archive: DataFrame, window_length_ms: int = MINUTE_MS) -> DataFrame:
+    """The archive's count for each of some distinct keys, which should be pinned or cached, if it has one.
+
+    Only the keys' ``days`` are read, and the views of other keys are dropped before they are counted.
+    """
+    keys = keys.select(*COUNT_KEY)
+    views = keys_of(archive.where(around_days("event_time", days)), window_length_ms=window_length_ms)
+    wanted = join_lookup(views, keys, COUNT_KEY, lookup_bytes=size_in_bytes(keys))
+    return wanted.groupBy(*COUNT_KEY).agg(F.count("*").alias("view_count"))
+
+
 def corrections(late_counts: DataFrame, archive: DataFrame, counts: DataFrame) -> DataFrame:
     """For each key with late views: the stored count, the archive's count and the difference."""
+    late = pin(late_counts.selectExpr(*COUNT_KEY, "view_count AS late_records"))
+    days = days_present(late, "window_start")
+    stored = counts.where(around_days("window_start", days)).selectExpr(*COUNT_KEY, "view_count AS old_count")
     return (
-        late_counts.selectExpr(*COUNT_KEY, "view_count AS late_records")
-        .join(counts.selectExpr(*COUNT_KEY, "view_count AS old_count"), COUNT_KEY, "left")
-        .join(count_views(archive).withColumnRenamed("view_count", "new_count"), COUNT_KEY, "left")
+        late.join(stored, COUNT_KEY, "left")
+        .join(recount(late, days, archive).withColumnRenamed("view_count", "new_count"), COUNT_KEY, "left")
         .selectExpr("*", "new_count - coalesce(old_count, 0) AS difference")
     )
 
@@ -51,7 +66,7 @@ def reconcile_days(raw_views: DataFrame, archive: DataFrame, raw_folders: DataFr
 
     Raw files are kept for fewer days than the archive. Its other days can match nothing, and are only counted.
     """
-    has_raw_views = on_days("event_time", days_present(raw_views, "event_time"))
+    has_raw_views = around_days("event_time", days_present(raw_views, "event_time"))
     compared = _tally(VIEW_COLUMNS, in_raw=raw_views, in_table=archive.where(has_raw_views))
     unmatched = archive.where(~has_raw_views).selectExpr("event_time", "0L AS in_raw", "1L AS in_table")
     days = (
@@ -77,6 +92,17 @@ def lost_views(raw_views: DataFrame, archive: DataFrame) -> DataFrame:
 
 
 def unarchived(late_views: DataFrame, archive: DataFrame) -> DataFrame:
-    """The late views that the archive does not hold, each once with its number of ``late_records``."""
-    tallied = _tally(VIEW_COLUMNS, late_records=late_views, in_table=archive)
-    return tallied.where("in_table = 0").drop("in_table")
+    """The late views that the archive does not hold, each once with its number of ``late_records``.
+
+    Only their days are read, and only rows with the user and the instant of a late view are compared in full.
+    """
+    late, moment = pin(late_views), ["user_id", "event_time"]
+    on_late_days = archive.where(around_days("event_time", days_present(late, "event_time")))
+    alike = join_lookup(on_late_days, late.select(*moment).distinct(), moment)
+    return _tally(VIEW_COLUMNS, late_records=late, in_table=alike).where("in_table = 0").drop("in_table")
+
+
+def days_with_other_views(archive: DataFrame, raw_views: DataFrame) -> list[date]:
+    """The days on which the archive has a view that the raw files lack."""
+    tallied = _tally(VIEW_COLUMNS, in_raw=raw_views, in_table=archive)
+    return sorted(days_present(tallied.where("in_raw = 0"), "event_time"))

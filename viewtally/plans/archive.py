@@ -6,19 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.functions.payloads import decode, typed_views
+from viewtally.functions.times import HOUR_MS, at, in_calendar, slot
 from viewtally.jobs import archive
+from viewtally.jobs.erasure import erase_users
 from viewtally.jobs.raw_compaction import compact_lines
+from viewtally.jobs.table_compaction import TARGET_BYTES, file_sizes_per_day, plan_compaction
 from viewtally.operators.file_groups import concatenate_small_files
 from viewtally.operators.profiles import day_statistics
 from viewtally.operators.reconcile import reconcile_days
 from viewtally.plans import sql_parts as sql
 from viewtally.plans.workspace import Workspace
+from viewtally.schemas import POSITION
 from viewtally.sources.datasets import load
+from viewtally.sources.literals import literal_rows
 from viewtally.sources.raw_archive import lines_of_files
 
 SCAN_START = datetime(2024, 12, 20, 18, tzinfo=UTC)
 SCAN_END = datetime(2024, 12, 23, 6, tzinfo=UTC)
 FIRST_KEPT_DAY = date(2024, 12, 23)
+ERASE_INACTIVE_SINCE = date(2024, 12, 28)
 
 
 def raw_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +146,6 @@ def archive_retention(spark: SparkSession, data_dir: str, first_kept_day: date =
     """Expire old days from a copy of the archive, and read back the daily totals of expired and kept days."""
     workspace = Workspace.holding(spark, data_dir, "page_view")
     archive.expire_days(workspace, first_kept_day)
-    workspace["page_view"].discard_replaced(grace_seconds=0)
     return archive.daily_totals_by_tier(workspace)
 
 
@@ -149,3 +154,75 @@ SELECT event_time::DATE AS event_day, postcode, count(*) AS view_count,
        if(event_time::DATE < '{FIRST_KEPT_DAY}', 'summary', 'detail') AS tier
 FROM {sql.VIEWS} GROUP BY ALL
 """
+
+
+def archive_day_compaction(spark: SparkSession, data_dir: str, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Compact an archive of hourly files while the feed is appended to it, and report each day's rows and files."""
+    table = Workspace(spark)["page_view"]
+    hour = slot("unix_millis(event_time)", HOUR_MS)
+    table.commit(table.stage(load(spark, data_dir, "page_view"), regroup=True, write_each=hour))
+    before = file_sizes_per_day(table, table.folders())
+
+    feed = load(spark, data_dir, "view_feed").dropna().where(in_calendar("event_ms"))
+    views = feed.withColumn("event_time", F.timestamp_millis("event_ms"))
+    first, second, third = (views.where(F.pmod(F.xxhash64(*POSITION), F.lit(3)) == part) for part in range(3))
+
+    compaction = plan_compaction(table, target_bytes=target_bytes)
+    appended = table.commit(table.stage(first))
+    compacted = compaction.stage() if compaction.old else []
+    appended += table.commit(table.stage(second))
+    table.commit(compacted, compaction.old)
+    appended += table.commit(table.stage(third))
+
+    starting = sorted(set(table.folders()) - set(appended))
+    files = (
+        {"event_day": str(day), "files_before": len(before[day]), "files_after": len(sizes), "bytes_after": sum(sizes)}
+        for day, sizes in file_sizes_per_day(table, starting).items()
+    )
+    rows = table.scan(starting).selectExpr("*", "false AS is_new").union(table.scan(appended).selectExpr("*", "true"))
+    days = rows.groupBy("event_day").agg(
+        F.expr("count_if(NOT is_new) AS compacted_rows"),
+        F.expr("count_if(is_new) AS appended_rows"),
+        F.expr("sum(octet_length(postcode) + octet_length(webpage)) AS text_bytes"),
+    )
+    described = literal_rows(spark, files, "event_day date, files_before long, files_after long, bytes_after long")
+    return days.join(described, "event_day", "left").fillna(0)
+
+
+# All of that report but the figures on files, which depend on how Parquet encodes the rows.
+COMPACTED_DAY_CONTENTS_SQL = f"""
+SELECT event_time::DATE AS event_day, count(*) FILTER (NOT is_new) AS compacted_rows,
+       count(*) FILTER (is_new) AS appended_rows, sum(strlen(postcode) + strlen(webpage))::BIGINT AS text_bytes
+FROM (SELECT postcode, webpage, event_time, false AS is_new FROM {sql.VIEWS}
+      UNION ALL
+      SELECT postcode, webpage, epoch_ms(event_ms), true FROM {sql.USABLE_FEED}
+      WHERE user_id IS NOT NULL AND webpage IS NOT NULL)
+GROUP BY ALL
+"""
+
+
+def user_erasure_job(spark: SparkSession, data_dir: str, inactive_since: date = ERASE_INACTIVE_SINCE) -> DataFrame:
+    """Erase the users without a view since some day from copies of both archives, and report each day and folder."""
+    workspace, files = Workspace.holding(spark, data_dir, "page_view"), load(spark, data_dir, "raw_files")
+    raw = workspace.raw_archive()
+    raw.write(lines_of_files(files), "start")
+    last_views = load(spark, data_dir, "page_view").groupBy("user_id").agg(F.max("event_time").alias("last_view"))
+    report = erase_users(workspace, raw, last_views.where(F.col("last_view") < at(inactive_since))).report
+    # A folder whose files are all empty has no lines to be reported by.
+    folders = files.selectExpr("'raw' AS store", "folder AS section").distinct()
+    return report.join(folders, ["store", "section"], "full").fillna(0)
+
+
+USER_ERASURE_JOB_SQL = f"""
+WITH listed AS (SELECT user_id FROM {sql.VIEWS} GROUP BY ALL HAVING max(event_time) < '{ERASE_INACTIVE_SINCE}'),
+records AS (
+    SELECT 'table' AS store, strftime(event_time, '%Y-%m-%d') AS section, user_id, 1 AS record FROM {sql.VIEWS}
+    UNION ALL
+    SELECT 'raw', folder,
+           if(json_type(doc, '$.userId') LIKE '%BIGINT', try_cast(doc ->> '$.userId' AS BIGINT), NULL), 1
+    FROM {sql.objects(sql.RAW_LINES)}
+    UNION ALL SELECT 'raw', folder, NULL, NULL FROM raw_files)
+SELECT store, section, count(listed.user_id) AS erased_records, count(record) - erased_records AS kept_records,
+       count(record) - count(records.user_id) AS ownerless_lines
+FROM records LEFT JOIN listed ON records.user_id = listed.user_id GROUP BY store, section
+"""

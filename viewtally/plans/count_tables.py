@@ -6,12 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.functions.payloads import decode, typed_views
 from viewtally.jobs import backfill, count_logs
+from viewtally.jobs.archive import restore_lost_views
 from viewtally.operators import reconcile
 from viewtally.operators.counts import count_views, latest_updates, revisions_since
 from viewtally.plans import sql_parts as sql
 from viewtally.plans.workspace import Workspace
-from viewtally.schemas import COUNT_COLUMNS, COUNT_KEY
-from viewtally.sources.datasets import load
+from viewtally.schemas import COUNT, COUNT_COLUMNS, COUNT_KEY, VIEW
+from viewtally.sources.datasets import load, load_stream
+from viewtally.sources.raw_archive import lines_of_files
+from viewtally.sources.topics import LATE_TOPIC
+from viewtally.streaming.archiving import ArchiveJob
+from viewtally.streaming.counting import CountJob
 from viewtally.streaming.replay import replay_in_order
 from viewtally.streaming.updates import HourlyTotalsJob, UpdateMergeJob
 
@@ -19,6 +24,7 @@ COMPACTION_CUTOFF = datetime(2025, 1, 1, tzinfo=UTC)
 LOOK_BACK_TO = datetime(2024, 12, 31, 12, tzinfo=UTC)
 FIRST_REBUILT_DAY = date(2024, 12, 20)
 LAST_REBUILT_DAY = date(2024, 12, 24)
+SHARED_REBUILT_DAY = date(2024, 12, 29)
 
 
 def _replay_updates(spark: SparkSession, data_dir: str, job: UpdateMergeJob) -> None:
@@ -52,11 +58,11 @@ FROM {sql.UPDATES} QUALIFY update_id = max(update_id) OVER (PARTITION BY postcod
 def count_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the updates into the count table, and tell which rows were kept, updated or inserted."""
     workspace = Workspace.holding(spark, data_dir, "postcode_view_count")
-    counts = workspace["postcode_view_count"]
-    starting_keys = counts.read().selectExpr(*COUNT_KEY, "true AS was_stored")
-    _replay_updates(spark, data_dir, UpdateMergeJob(workspace.reopened()))
-    origin = "CASE WHEN update_id IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END AS origin"
-    return counts.read().join(starting_keys, COUNT_KEY, "left").selectExpr(*COUNT_COLUMNS, origin)
+    _replay_updates(spark, data_dir, UpdateMergeJob(workspace))
+    starting_keys = load(spark, data_dir, "postcode_view_count").selectExpr(*COUNT_KEY, "true AS was_stored")
+    origin = "CASE WHEN written_by = 'start' THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END AS origin"
+    merged = workspace["postcode_view_count"].read().join(starting_keys, COUNT_KEY, "left")
+    return merged.selectExpr(*COUNT_COLUMNS, origin)
 
 
 COUNT_TABLE_MERGE_SQL = f"""
@@ -104,9 +110,7 @@ def count_log_compaction(spark: SparkSession, data_dir: str, cutoff: datetime =
     workspace = Workspace(spark)
     count_logs.log_updates(workspace, load(spark, data_dir, "count_updates"))
     count_logs.fold_old_commits(workspace, cutoff)
-    log = workspace["count_update_log"]
-    log.discard_replaced(grace_seconds=0)
-    return log.read().drop("commit_day")
+    return workspace["count_update_log"].read().drop("commit_day")
 
 
 COUNT_LOG_COMPACTION_SQL = f"""
@@ -206,3 +210,58 @@ FROM {sql.COUNTS} WHERE window_start::DATE NOT BETWEEN '{FIRST_REBUILT_DAY}' AND
 UNION ALL
 FROM {sql.minute_counts("page_view")} WHERE window_start::DATE BETWEEN '{FIRST_REBUILT_DAY}' AND '{LAST_REBUILT_DAY}'
 """
+
+
+def shared_count_table_job(
+    spark: SparkSession, data_dir: str, first_day: date = SHARED_REBUILT_DAY, last_day: date = SHARED_REBUILT_DAY
+) -> DataFrame:
+    """One count table after a merge, live counting, a rebuild and the same updates again, with each row's writer."""
+    workspace = Workspace.holding(spark, data_dir, "postcode_view_count")
+    UpdateMergeJob(workspace).drain(load_stream(spark, data_dir, "count_updates"))
+    replay_in_order(load(spark, data_dir, "view_feed"), CountJob(workspace, workspace.topic(LATE_TOPIC)))
+    backfill.rebuild_days(workspace, first_day, last_day, views=load(spark, data_dir, "page_view"))
+    redelivery = UpdateMergeJob(workspace.reopened(), workspace.checkpoint("merge-again"))
+    redelivery.drain(load_stream(spark, data_dir, "count_updates"))
+    return workspace["postcode_view_count"].read().drop("window_day")
+
+
+SHARED_COUNT_TABLE_JOB_SQL = f"""
+WITH writes AS (
+    SELECT postcode, window_start, view_count, 'start' AS written_by, 0 AS turn FROM {sql.COUNTS}
+    UNION ALL SELECT postcode, window_start, view_count, 'merge', 1 FROM ({UPSERT_LATEST_COUNTS_SQL})
+    UNION ALL SELECT postcode, window_start, count(*), 'count', 2
+              FROM {sql.TIMED_FEED} WHERE published AND NOT too_late GROUP BY ALL)
+SELECT * EXCLUDE (turn) FROM writes WHERE window_start::DATE <> '{SHARED_REBUILT_DAY}'
+QUALIFY turn = max(turn) OVER (PARTITION BY postcode, window_start)
+UNION ALL
+SELECT *, 'rebuild' FROM {sql.minute_counts("page_view")} WHERE window_start::DATE = '{SHARED_REBUILT_DAY}'
+"""
+
+
+def open_warehouse_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append, upsert, repair and backfill, then read both tables as another engine would: as plain Parquet."""
+    workspace = Workspace.holding(spark, data_dir, "page_view", "postcode_view_count", merge_every=1)
+    ArchiveJob(workspace, workspace.raw_archive()).drain(load_stream(spark, data_dir, "view_topic"))
+    UpdateMergeJob(workspace).drain(load_stream(spark, data_dir, "count_updates"))
+    restore_lost_views(workspace, lines_of_files(load(spark, data_dir, "raw_files")))
+    backfill.backfill_late_windows(workspace, load(spark, data_dir, "late_topic"))
+
+    counts = spark.read.schema(COUNT).parquet(workspace["postcode_view_count"].path).select(*COUNT_COLUMNS)
+    archived = count_views(spark.read.schema(VIEW).parquet(workspace["page_view"].path))
+    both = counts.join(archived.withColumnRenamed("view_count", "archived_views"), COUNT_KEY, "full")
+    return both.fillna(0, "archived_views")
+
+
+OPEN_WAREHOUSE_JOB_SQL = f"""
+WITH appended AS (
+    FROM {sql.VIEWS} UNION ALL SELECT user_id, postcode, webpage, event_time FROM {sql.valid("view_topic")}),
+repaired AS (
+    FROM appended UNION ALL
+    (SELECT user_id, postcode, webpage, event_time FROM {sql.valid(sql.RAW_LINES)} EXCEPT ALL FROM appended))
+SELECT postcode, window_start,
+       coalesce(if(late.view_count > 0, archived.view_count, NULL), merged.view_count) AS view_count,
+       coalesce(archived.view_count, 0) AS archived_views
+FROM ({COUNT_TABLE_MERGE_SQL}) AS merged
+FULL JOIN {sql.minute_counts("repaired")} AS archived USING (postcode, window_start)
+LEFT JOIN {sql.minute_counts(sql.valid("late_topic"))} AS late USING (postcode, window_start)
+"""

@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from viewtally.functions.payloads import FIELDS, decode
-from viewtally.functions.times import SECOND_MS, epoch_ms
+from viewtally.functions.times import MINUTE_MS, SECOND_MS, epoch_ms
 from viewtally.jobs.backfill import backfill_late_windows
 from viewtally.operators.event_time import is_usable
+from viewtally.operators.scaling import pin
 from viewtally.plans import sql_parts as sql
 from viewtally.plans.event_time import PARTITION_WATERMARKS_SQL
 from viewtally.plans.workspace import Workspace
@@ -15,11 +16,12 @@ from viewtally.schemas import COUNT_COLUMNS, COUNT_KEY
 from viewtally.sources.datasets import load
 from viewtally.sources.topics import LATE_TOPIC
 from viewtally.streaming.archiving import ArchiveJob
-from viewtally.streaming.counting import CountJob, FinalCountJob, LateViewJob
+from viewtally.streaming.counting import CountJob, FinalCountJob, LateViewJob, LoggedCountJob
 from viewtally.streaming.replay import Replay, even_pieces, replay_in_order
 
 RESTART_AT = datetime(2025, 1, 1, tzinfo=UTC)
 MAX_LEAD_MS = 20 * SECOND_MS
+IDLE_TIMEOUT_MS = 30 * MINUTE_MS
 
 
 def postcode_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def postcode_count_restart(spark: SparkSession, data_dir: str, restart_at: datet
     counts = workspace["postcode_view_count"]
     with Replay(feed, even_pieces(feed, "arrival_time", min_pieces=1, cut_at=restart_at)) as replay:
         replay.run(CountJob(workspace, workspace.topic(LATE_TOPIC)), stop_before=epoch_ms(restart_at))
-        at_stop = counts.read().selectExpr(*COUNT_KEY, "view_count AS count_at_stop")
+        at_stop = pin(counts.read().selectExpr(*COUNT_KEY, "view_count AS count_at_stop"))
         replay.run(CountJob(workspace.reopened(), workspace.topic(LATE_TOPIC)))
     return counts.read().join(at_stop, COUNT_KEY, "left").select(*COUNT_KEY, "count_at_stop", "view_count")
 
@@ -88,6 +90,20 @@ WHERE (end_ms + 86420000 <= before_ms) IS NOT TRUE AND end_ms + 20000 <= last_ms
 """
 
 
+def partition_discovery_job(spark: SparkSession, data_dir: str, idle_timeout_ms: int = IDLE_TIMEOUT_MS) -> DataFrame:
+    """Count on a topic whose partitions come and go: find them, wait for the slowest, and pass over idle ones."""
+    workspace = Workspace(spark)
+    job = LoggedCountJob(workspace, workspace.topic(LATE_TOPIC), partitions=[], idle_timeout_ms=idle_timeout_ms)
+    replay_in_order(load(spark, data_dir, "view_feed"), job)
+    return job.counts.read().join(job.publications.read(), COUNT_KEY).select(*COUNT_KEY, "published_in", "view_count")
+
+
+PARTITION_DISCOVERY_JOB_SQL = f"""
+SELECT postcode, window_start, epoch_ms(published_ms) AS published_in, view_count
+FROM {sql.keys_by_slowest_partition(IDLE_TIMEOUT_MS // SECOND_MS)} WHERE published_ms IS NOT NULL
+"""
+
+
 def clock_guarded_counts_stream(spark: SparkSession, data_dir: str, max_lead_ms: int = MAX_LEAD_MS) -> DataFrame:
     """Count with event time kept near arrival time, so that a clock that runs ahead cannot make other views late."""
     workspace = Workspace(spark)
@@ -132,7 +148,7 @@ def archive_count_backfill_job(spark: SparkSession, data_dir: str) -> DataFrame:
     late_topic, counts = workspace.topic(LATE_TOPIC), workspace["postcode_view_count"]
     jobs = ArchiveJob(workspace, workspace.raw_archive()), CountJob(workspace, late_topic)
     replay_in_order(load(spark, data_dir, "view_topic"), *jobs)
-    streamed = counts.read().selectExpr(*COUNT_KEY, "view_count AS streamed_count")
+    streamed = pin(counts.read().selectExpr(*COUNT_KEY, "view_count AS streamed_count"))
     backfill_late_windows(workspace.reopened(), late_topic.read())
     return counts.read().join(streamed, COUNT_KEY, "left").select(*COUNT_KEY, "streamed_count", "view_count").fillna(0)
 
@@ -141,3 +157,24 @@ ARCHIVE_COUNT_BACKFILL_JOB_SQL = f"""
 SELECT postcode, window_start, count(*) FILTER (NOT too_late) AS streamed_count, count(*) AS view_count
 FROM {sql.TIMED_TOPIC} WHERE published GROUP BY ALL
 """
+
+
+def offset_commit_job(spark: SparkSession, data_dir: str, restart_at: datetime = RESTART_AT) -> DataFrame:
+    """Archive and count one topic, with a stop and restart of the counting, and read back both jobs' commits."""
+    workspace, records = Workspace(spark), load(spark, data_dir, "view_topic")
+    late_topic = workspace.topic(LATE_TOPIC)
+    with Replay(records, even_pieces(records, "arrival_time", min_pieces=1, cut_at=restart_at)) as replay:
+        replay.run(CountJob(workspace, late_topic), stop_before=epoch_ms(restart_at))
+        replay_in_order(records, ArchiveJob(workspace, workspace.raw_archive()))
+        replay.run(CountJob(workspace.reopened(), late_topic))
+    columns = ["group_name", "partition_id", "commit_time", "next_offset", "records_read"]
+    return workspace.consumer_offsets().select(*columns)
+
+
+OFFSET_COMMIT_JOB_SQL = f"""
+SELECT unnest(['raw-sink', 'aggregate']) AS group_name, *
+FROM (SELECT DISTINCT partition_id, commit_time, max(msg_offset) OVER so_far + 1 AS next_offset,
+             count(*) OVER so_far AS records_read
+      FROM (SELECT *, {sql.minute("arrival_time")} + INTERVAL 1 MINUTE AS commit_time FROM view_topic)
+      WINDOW so_far AS (PARTITION BY partition_id ORDER BY commit_time))
+"""

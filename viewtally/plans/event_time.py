@@ -9,6 +9,7 @@ from viewtally.sources.datasets import load
 
 ALLOWED_LATENESS_SECONDS = [0, 60, 3_600, 21_600, 86_400, 172_800]
 OUT_OF_ORDER_SECONDS = [0, 5, 10, 20, 60, 300]
+IDLE_TIMEOUT_SECONDS = [60, 300, 1_800, 7_200, None]
 
 
 def batch_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,3 +170,19 @@ FROM (SELECT unnest({OUT_OF_ORDER_SECONDS}) AS bound_seconds)
 LEFT JOIN views ON bound_seconds * 1000 <= max_seen_ms - end_ms
 GROUP BY bound_seconds
 """
+
+
+def idle_partition_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timeouts for idle partitions, by how long the slowest partition holds counts back and how many views are late."""
+    return lateness.compare_idle_timeouts(load(spark, data_dir, "view_feed"), IDLE_TIMEOUT_SECONDS)
+
+
+IDLE_PARTITION_TRADEOFF_SQL = " UNION ALL ".join(
+    f"""
+SELECT {seconds or "NULL"}::INTEGER AS timeout_seconds, coalesce(sum(late_count), 0)::BIGINT AS late_views,
+       count(first_ms) - count(published_ms) AS pending_keys,
+       avg((published_ms - first_ms) // 1000) AS mean_wait_seconds,
+       max((published_ms - first_ms) // 1000) AS max_wait_seconds
+FROM {sql.keys_by_slowest_partition(seconds)}"""
+    for seconds in IDLE_TIMEOUT_SECONDS
+)

@@ -13,6 +13,8 @@ from viewtally.sources.datasets import load, load_stream
 from viewtally.sources.quarantine import quarantine_records
 from viewtally.sources.topics import VIEW_TOPIC
 from viewtally.streaming.archiving import ArchiveJob, PublishJob, RawCopyJob
+from viewtally.streaming.raw_files import FileRule, file_start
+from viewtally.streaming.replay import replay_in_order
 
 
 def event_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +89,35 @@ FROM view_topic WHERE payload IS NOT NULL
 """
 
 
+def compacting_raw_sink_job(
+    spark: SparkSession, data_dir: str, file_bytes: int = 1_024, checkpoints: int = 5
+) -> DataFrame:
+    """Keep every message in raw files that are compacted while the stream runs, and read back each file's lines."""
+    workspace = Workspace(spark)
+    job = RawCopyJob(workspace.raw_archive(), workspace.checkpoint("raw-copy"), FileRule(file_bytes, checkpoints))
+    replay_in_order(load(spark, data_dir, "view_topic").select("arrival_time", "payload"), job)
+    job.finish()
+    return job.raw.lines().select("folder", file_start("file").alias("file_start"), "line")
+
+
+COMPACTING_RAW_SINK_JOB_SQL = f"""
+WITH RECURSIVE messages AS (
+    SELECT {sql.minute("arrival_time")} AS piece, payload FROM view_topic WHERE payload IS NOT NULL),
+pieces AS (
+    SELECT piece, {sql.floor_to("epoch_ms(piece)", 300000)} AS run, sum(strlen(payload) + 1) AS size,
+           row_number() OVER (PARTITION BY run ORDER BY piece) AS place
+    FROM messages GROUP BY piece),
+walk AS (
+    SELECT piece, run, place, piece AS file_start, size AS fill FROM pieces WHERE place = 1
+    UNION ALL
+    SELECT p.piece, p.run, p.place, if(fill >= 1024, p.piece, file_start), if(fill >= 1024, 0, fill) + size
+    FROM walk AS w JOIN pieces AS p ON p.run = w.run AND p.place = w.place + 1)
+SELECT strftime(file_start, 'year=%Y/month=%m/day=%d') AS folder, file_start,
+       unnest(string_split(payload, chr(10))) AS line
+FROM messages JOIN walk USING (piece)
+"""
+
+
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every message, and read back those that were set aside, with the reason."""
     quarantine = Workspace(spark)["archive_quarantine"]

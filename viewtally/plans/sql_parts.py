@@ -83,6 +83,29 @@ def timed(views: str) -> str:
         FROM {windowed(views)}))"""
 
 
+def keys_by_slowest_partition(timeout_seconds: int | None) -> str:
+    """The feed's keys when the slowest active partition sets the progress, with their first and publishing batch."""
+    active = f"batch.batch_ms - heard_ms < {timeout_seconds * 1000}" if timeout_seconds else "true"
+    return f"""(
+    WITH views AS {windowed(USABLE_FEED)},
+    heard AS (SELECT partition_id, batch_ms, max(event_ms) AS peak FROM views GROUP BY ALL),
+    clock AS (
+        SELECT batch_ms, max(min(peak)) OVER (ORDER BY batch_ms) AS through_ms,
+               max(min(peak)) OVER (ORDER BY batch_ms ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before_ms
+        FROM (SELECT batch.batch_ms, max(peak) AS peak, max(heard.batch_ms) AS heard_ms
+              FROM (SELECT DISTINCT batch_ms FROM heard) AS batch JOIN heard ON heard.batch_ms <= batch.batch_ms
+              GROUP BY batch.batch_ms, partition_id HAVING {active})
+        GROUP BY batch_ms),
+    keys AS (
+        SELECT postcode, window_start, end_ms, count(*) FILTER (too_late) AS late_count,
+               count(*) FILTER (NOT too_late) AS view_count, min(batch_ms) FILTER (NOT too_late) AS first_ms
+        FROM (SELECT *, (end_ms + 86420000 <= before_ms) IS TRUE AS too_late FROM views JOIN clock USING (batch_ms))
+        GROUP BY ALL)
+    SELECT *, (SELECT min(batch_ms) FROM clock WHERE batch_ms >= first_ms AND through_ms >= end_ms + 20000)
+               AS published_ms
+    FROM keys)"""
+
+
 def minute_counts(views: str) -> str:
     return f"""(
     SELECT postcode, {minute("event_time")} AS window_start, count(*) AS view_count FROM {views} GROUP BY ALL)"""

@@ -1,9 +1,12 @@
 """A new, empty place for the outputs of one query."""
 
+from functools import partial
+
 from pyspark.sql import SparkSession
 
-from viewtally.session import scratch_folder, side_by_side
+from viewtally.session import expiring_folder, side_by_side
 from viewtally.sources.datasets import load
+from viewtally.sources.keyed_table import MERGE_EVERY
 from viewtally.sources.raw_archive import RawArchive
 from viewtally.sources.topics import Topic, open_topic
 from viewtally.sources.warehouse import Warehouse
@@ -12,19 +15,19 @@ from viewtally.sources.warehouse import Warehouse
 class Workspace(Warehouse):
     """A warehouse in the shared folder, with a raw archive and topics beside its tables."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, scratch_folder(spark, "workspace"))
+    def __init__(self, spark: SparkSession, merge_every: int = MERGE_EVERY):
+        super().__init__(spark, expiring_folder(spark, "workspace"), merge_every)
 
     @classmethod
-    def holding(cls, spark: SparkSession, data_dir: str, *tables: str) -> "Workspace":
+    def holding(cls, spark: SparkSession, data_dir: str, *tables: str, merge_every: int = MERGE_EVERY) -> "Workspace":
         """A workspace with its own copies of some input tables, for a job that changes them."""
-        workspace = cls(spark)
-        side_by_side(spark, *(lambda name=name: workspace[name].append(load(spark, data_dir, name)) for name in tables))
+        workspace = cls(spark, merge_every)
+        side_by_side(spark, *(partial(workspace.start_from, name, load(spark, data_dir, name)) for name in tables))
         return workspace
 
     def reopened(self) -> Warehouse:
         """The same tables as a new run finds them, with nothing remembered but what is stored."""
-        return Warehouse(self.spark, self.path)
+        return Warehouse(self.spark, self.path, self.merge_every)
 
     def raw_archive(self) -> RawArchive:
         return RawArchive(self.spark, f"{self.path}/raw")

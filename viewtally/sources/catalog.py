@@ -9,7 +9,8 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import at
+from viewtally.functions.times import around_days, at
+from viewtally.operators.scaling import days_present
 from viewtally.sources.storage import BatchId
 from viewtally.sources.warehouse import DATABASE
 
@@ -76,9 +77,10 @@ class CatalogTable:
             writer.option(f"snapshot-property.{_BATCH_PROPERTY}", str(batch)).append()
 
     def upsert(self, counts: DataFrame) -> None:
-        """Insert or replace counts by postcode and window start."""
+        """Insert or replace counts by postcode and window start. Only their days of the table are read."""
         same_key = F.expr(f"{self.name}.postCode = changed.postCode AND {self.name}.`timestamp` = changed.`timestamp`")
-        merge = as_published(counts, self.name).alias("changed").mergeInto(self.full_name, same_key)
+        touched = around_days(f"{self.name}.`timestamp`", days_present(counts, "window_start"))
+        merge = as_published(counts, self.name).alias("changed").mergeInto(self.full_name, same_key & touched)
         merge.whenMatched().updateAll().whenNotMatched().insertAll().merge()
 
     def replace_days(self, rows: DataFrame, first_day: date, last_day: date) -> None:

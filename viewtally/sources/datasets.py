@@ -25,9 +25,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``NAME.parquet`` in the folder or, if the folder is a warehouse, the table that jobs keep there."""
-    schema = INPUT_TABLES[name]
-    if name in LAYOUTS and (table := Warehouse(spark, data_dir)[name]).exists():
-        return table.read().select(*schemas.columns_of(schema))
+    schema, warehouse = INPUT_TABLES[name], Warehouse(spark, data_dir)
+    if name in LAYOUTS and warehouse[name].exists():
+        return warehouse[name].read().select(*schemas.columns_of(schema))
+    if name == "consumer_offsets" and warehouse.has_consumer_offsets():
+        return warehouse.consumer_offsets().select(*schemas.columns_of(schema))
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
 

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.payloads import rejected
 from viewtally.schemas import POSITION
-from viewtally.sources.storage import BatchId
-from viewtally.sources.table import Table
+from viewtally.sources.keyed_table import KeyedTable
 
 
 class InvalidMessage(ValueError):
@@ -20,11 +19,11 @@ def fail_on_rejected(decoded: DataFrame) -> None:
         raise InvalidMessage(f"{first.reason} at offset {first.msg_offset} of partition {first.partition_id}")
 
 
-def quarantine_records(decoded: DataFrame, quarantine: Table, batch: BatchId | None = None) -> None:
+def quarantine_records(decoded: DataFrame, quarantine: KeyedTable) -> None:
     """Store the bad records under their position, so that meeting one again adds nothing."""
-    quarantine.upsert(rejected(decoded), batch)
+    quarantine.upsert(rejected(decoded))
 
 
-def quarantine_lines(decoded: DataFrame, quarantine: Table) -> None:
+def quarantine_lines(decoded: DataFrame, quarantine: KeyedTable) -> None:
     """Store each raw file's bad lines, and how often the file holds each."""
     quarantine.upsert(rejected(decoded).groupBy("file", "line", "reason").agg(F.count("*").alias("copies")))

@@ -1,16 +1,18 @@
 """The raw archive: every message byte for byte, in JSON-lines files under ``year=/month=/day=`` folders."""
 
 import re
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewtally.functions.text import dated_folder
 from viewtally.functions.times import utc_day
 from viewtally.sources.literals import literal_rows
-from viewtally.sources.storage import Folder
+from viewtally.sources.storage import REPLACED, Folder
 
 # How raw files are named by default.
 FILE_PREFIX = "raw-pageviews"
@@ -19,13 +21,16 @@ FILE_SUFFIX = ".jsonl"
 _DATED = "year=([0-9]+)/month=([0-9]+)/day=([0-9]+)"
 # A folder name that is not a date is stored in hexadecimal, so that data can never point outside the root.
 _UNDATED = "undated="
+# Text readers drop a byte order mark at the start of a file. Where it belongs to a message, the file's name says so.
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+_MARKED_SUFFIX = f"-bom{FILE_SUFFIX}"
+_LINE = ["folder", "file", "line"]
 
 
-def lines_of_records(records: DataFrame) -> DataFrame:
+def lines_of_records(records: DataFrame, *other_columns: Column) -> DataFrame:
     """Each non-null payload as a ``line``, with the ``folder`` of the day it arrived on."""
     return records.where("payload IS NOT NULL").select(
-        dated_folder(utc_day("arrival_time")).alias("folder"), F.col("payload").alias("line")
+        dated_folder(utc_day("arrival_time")).alias("folder"), F.col("payload").alias("line"), *other_columns
     )
 
 
@@ -46,6 +51,7 @@ class RawArchive:
         self.spark = spark
         self.prefix = prefix
         self._root = Folder(spark, path)
+        self._own_tokens: set[str] = set()
 
     def open_for_writing(self) -> None:
         """Create the root if it is absent, and complete any write that a crash has interrupted."""
@@ -56,47 +62,85 @@ class RawArchive:
         place = folder if re.fullmatch(_DATED, folder) else _UNDATED + folder.encode().hex().upper()
         return bool(self._root.names(place))
 
+    def has_written(self, token: str) -> bool:
+        return self._root.has_added(token)
+
+    def unused_paths(self) -> list[str]:
+        """Paths that are not part of the archive: replaced after another run wrote them, left by a crash, or staged."""
+        return self._root.unused()
+
     def write(self, lines: DataFrame, token: str) -> None:
-        """Add lines to their folders, one file per task and folder. Writing a token again adds nothing."""
+        """Add lines to their folders. Writing a token again adds nothing.
 
+        Each task writes one file per ``folder`` and, if the lines have one, per ``label``, which goes into its name.
+        """
+        self._write(lines, token)
+
+    def _write(
+        self, lines: DataFrame, token: str, order: Sequence[str] = (), moved_out: Mapping[str, str] | None = None
+    ) -> None:
         def stage(staging: str) -> dict[str, str]:
             dated = F.col("folder").rlike(rf"\A{_DATED}\z")
             place = F.when(dated, F.col("folder")).otherwise(F.concat(F.lit(_UNDATED), F.hex("folder")))
-            # Text readers drop a byte order mark at the start of a file, so lines with one go last.
-            placed = lines.select(place.alias("place"), "line").sortWithinPartitions(
-                "place", F.col("line").startswith(_BYTE_ORDER_MARK)
-            )
-            placed.write.partitionBy("place").text(self._root / staging, lineSep="\n")
-            return {
-                f"{staging}/{partition}/{file}": self._file_name(partition, token, number)
-                for partition in self._root.names(staging)
-                for number, file in enumerate(self._root.names(f"{staging}/{partition}"))
-            }
-
-        self._root.add_files_once(token, stage)
+            label = [F.lit("-"), "label"] if "label" in lines.columns else []
+            placed = lines.withColumn("stem", F.concat(place, F.lit(f"/{self.prefix}"), *label))
+            placed = placed.sortWithinPartitions("stem", *order).select("stem", "line")
+            placed.write.partitionBy("stem").text(self._root / staging, lineSep="\n")
+            self._own_tokens.add(token)
+            files = self._root.matching(f"{staging}/stem=*/part-*")
+            marked = self._root.starting_with(files, _BYTE_ORDER_MARK.encode())
+            return {file: _final_name(file, token, number, file in marked) for number, file in enumerate(files)}
+
+        self._root.add_files_once(token, stage, moved_out)
+
+    def filter_files(self, files: Sequence[str], keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Swap files, named as in the column ``file``, for new ones with the lines that ``keep`` leaves, in order.
+
+        Of the old files, this object deletes those that it wrote itself. The others wait in ``_replaced``.
+        """
+        names = [re.search(f"({_DATED}|{_UNDATED}[0-9A-F]*)/[^/]+$", unquote(file))[0] for file in files]
+        kept = keep(self._read([self._root / name for name in names]))
+        moved_out = {name: f"{REPLACED}/{name.replace('/', ',')}" for name in names}
+        self._write(kept.repartition("file"), uuid.uuid4().hex, ["file", "block", "number"], moved_out)
+        for name, replaced in moved_out.items():
+            if any(f"-{token}-" in name for token in self._own_tokens):
+                self._root.remove_own(replaced)
 
     def lines(self) -> DataFrame:
         """Every stored line with its ``folder`` and its ``file``."""
-        return self._read([self._root.path])
+        return self._read([self._root.path]).select(*_LINE)
 
     def lines_between(self, first_day: date, last_day: date) -> DataFrame:
         """The lines that arrived on these days, both included. The files of other days are not even listed."""
         first, last = ((day.year, day.month, day.day) for day in (first_day, last_day))
         dated = (re.fullmatch(_DATED, folder) for folder in self._root.matching("year=*/month=*/day=*"))
         paths = [self._root / day[0] for day in dated if day and first <= tuple(map(int, day.groups())) <= last]
-        return self._read(paths) if paths else literal_rows(self.spark, [], "folder string, file string, line string")
+        if not paths:
+            return literal_rows(self.spark, [], ", ".join(f"{column} string" for column in _LINE))
+        return self._read(paths).select(*_LINE)
 
     def _read(self, paths: list[str]) -> DataFrame:
-        text = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        """The lines, each with the ``block`` of its file that a task read it from, and a ``number`` rising there."""
         path = F.col("_metadata.file_path")
         parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
         undated = F.unhex(F.substring_index(parent, "=", -1)).cast("string")
         dated = F.substring_index(F.substring_index(path, "/", -4), "/", 3)
-        return text.select(
+        columns = [
             F.when(parent.startswith(_UNDATED), undated).otherwise(dated).alias("folder"),
             path.alias("file"),
             F.col("value").alias("line"),
-        )
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("number"),
+        ]
+        text = self.spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        is_marked = F.col("_metadata.file_name").endswith(_MARKED_SUFFIX)
+
+        first_of_block = F.min("number").over(Window.partitionBy("file", "block"))
+        lost_mark = F.when((F.col("block") == 0) & (F.col("number") == first_of_block), _BYTE_ORDER_MARK)
+        marked = text.where(is_marked).select(*columns).withColumn("line", F.concat_ws("", lost_mark, "line"))
+        return text.where(~is_marked).select(*columns).union(marked)
+
 
-    def _file_name(self, partition: str, token: str, number: int) -> str:
-        return f"{unquote(partition.removeprefix('place='))}/{self.prefix}-{token}-{number:05d}{FILE_SUFFIX}"
+def _final_name(staged: str, token: str, number: int, is_marked: bool) -> str:
+    stem = unquote(staged.split("/")[-2].removeprefix("stem="))
+    return f"{stem}-{token}-{number:05d}{_MARKED_SUFFIX if is_marked else FILE_SUFFIX}"

@@ -3,12 +3,18 @@
 import json
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Hidden folders for what is not yet, and what is no longer, part of a table or archive.
+STAGING = "_staging"
+REPLACED = "_replaced"
+
 _FILES_PER_MOVER = 16
 _MAX_MOVERS = 64
 
@@ -67,6 +73,21 @@ class Folder:
         """The paths that match a glob pattern, in order."""
         return [_relative(status, pattern) for status in self._files.globStatus(self._at(pattern)) or ()]
 
+    def sizes(self, pattern: str) -> list[int]:
+        return [status.getLen() for status in self._files.globStatus(self._at(pattern)) or ()]
+
+    def starting_with(self, names: Collection[str], first_bytes: bytes) -> set[str]:
+        """Those of these files that begin with the given bytes."""
+
+        def begins(name: str) -> bool:
+            stream = self._files.open(self._at(name))
+            try:
+                return bytes(stream.readNBytes(len(first_bytes))) == first_bytes
+            finally:
+                stream.close()
+
+        return set(compress(names, _for_each(begins, names)))
+
     def last_matching(self, pattern: str) -> str | None:
         found = self._files.globStatus(self._at(pattern))
         return _relative(found[len(found) - 1], pattern) if found else None
@@ -76,6 +97,24 @@ class Folder:
         if not self._files.rename(self._at(source), self._at(target)):
             raise OSError(f"could not move {self / source} to {self / target}")
 
+    def move_all(self, *steps: Mapping[str, str]) -> None:
+        """Make the moves of one step after those of the other, except those that someone has made already."""
+
+        def complete(move: tuple[str, str]) -> None:
+            try:
+                if self.exists(move[0]):
+                    self.move(*move)
+            except (OSError, Py4JJavaError):
+                if self.exists(move[0]):
+                    raise
+
+        for moves in steps:
+            _for_each(complete, moves.items())
+
+    def unused(self) -> list[str]:
+        """The full paths of what was staged or replaced here, and is still there."""
+        return [self / name for area in (REPLACED, STAGING) for name in self.matching(f"{area}/*")]
+
     def remove_own(self, name: str) -> None:
         """Remove something that the caller itself made in this run, under a random name."""
         self._files.delete(self._at(name), True)
@@ -106,40 +145,44 @@ class Folder:
                 raise OSError(f"could not create {self / name}")
         return created
 
-    def add_files_once(self, token: str, stage: Callable[[str], dict[str, str]]) -> None:
+    def add_files_once(
+        self, token: str, stage: Callable[[str], dict[str, str]], moved_out: Mapping[str, str] | None = None
+    ) -> None:
         """Add a set of files exactly once, however often this is called with the same token.
 
         ``stage`` writes them under the hidden folder that it is given, and returns where each has to go.
-        A receipt records these moves before the first is made, so a call after a crash completes the same
-        set rather than writing another.
+        A receipt records these moves, and those of the files ``moved_out`` for them, before the first is made. A call
+        after a crash therefore completes the same set rather than writing another.
         """
-        staging = f"_staging/{uuid.uuid4().hex}-{token}"
-        if not self.exists(self._receipt(token)):
-            self.create_json(self._receipt(token), stage(staging))
-        self._complete_moves(token)
+        staging = f"{STAGING}/{uuid.uuid4().hex}-{token}"
+        if not self.has_added(token):
+            self.create_json(self._receipt(token), [moved_out or {}, stage(staging)])
+        self.move_all(*self.read_json(self._receipt(token)))
         self.remove_own(staging)
 
+    def has_added(self, token: str) -> bool:
+        return self.exists(self._receipt(token))
+
     def finish_adding_files(self) -> None:
         """Complete every set of files that a crash left half moved."""
-        for staging in self.names("_staging"):
+        for staging in self.names(STAGING):
             token = staging.partition("-")[2]
-            if self.exists(self._receipt(token)):
-                self._complete_moves(token)
-
-    def _complete_moves(self, token: str) -> None:
-        def complete(source: str, target: str) -> None:
-            if self.exists(source) and not self.exists(target):
-                self.move(source, target)
-
-        moves = self.read_json(self._receipt(token))
-        with ThreadPoolExecutor(min(len(moves) // _FILES_PER_MOVER + 1, _MAX_MOVERS)) as movers:
-            list(movers.map(complete, moves, moves.values()))
+            if self.has_added(token):
+                self.move_all(*self.read_json(self._receipt(token)))
 
     @staticmethod
     def _receipt(token: str) -> str:
         return f"_receipts/{token}.json"
 
 
+def _for_each(action: Callable, files: Collection) -> list:
+    """Each file costs a round trip to the store, so many of them are handled side by side."""
+    if len(files) < _FILES_PER_MOVER:
+        return list(map(action, files))
+    with ThreadPoolExecutor(min(len(files) // _FILES_PER_MOVER, _MAX_MOVERS)) as movers:
+        return list(movers.map(action, files))
+
+
 def _relative(status, pattern: str) -> str:
     """As many of the last parts of a file's path as the pattern has."""
     return "/".join(status.getPath().toString().split("/")[-len(pattern.split("/")) :])

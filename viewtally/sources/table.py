@@ -1,34 +1,31 @@
-"""A Parquet table whose changes become visible at once and can be retried safely.
+"""A folder of plain Parquet that any engine can read, changed by swapping whole folders::
 
-Plain Parquet folders give the jobs neither of these, so every write goes to a new folder, and a small
-numbered commit file lists the folders that make up the table::
+    <day column>=<date>/write=<number>/part-*.parquet
 
-    data/segment=<id>/<day column>=<date>/part-*.parquet
-    _commits/<version>.json
+Spark writes new rows to a hidden folder. A numbered receipt then records which folders move out and which move in,
+and only after that are they moved. Whoever opens the table next completes the newest receipt, so a change that a
+crash has interrupted still happens whole. The receipt also says which micro-batch it was, so none is written twice.
 
-Spark does all reading, writing and merging. An upsert writes only the changed rows; reading takes the
-newest row per key, and a day is rewritten once it has collected many upserts.
+A table has one writer at a time. Only where a rename refuses to overwrite, as on HDFS, may there be more.
 """
 
-import time
+import posixpath
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import suppress
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from functools import reduce
+from itertools import groupby, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from viewtally.functions.times import utc_day
 from viewtally.schemas import columns_of
 from viewtally.sources.literals import literal_rows
-from viewtally.sources.storage import BatchId, Folder
+from viewtally.sources.storage import REPLACED, STAGING, BatchId, Folder
 
 CROWDED_FOLDERS = 32
-READER_GRACE_SECONDS = 3_600
-_WRITTEN_IN = "written_in"
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -41,58 +38,60 @@ class ConcurrentChange(RuntimeError):
 class Layout:
     """How a table is stored.
 
-    ``day`` names the partition column and the timestamp column whose UTC date it holds. With a ``key``,
-    which must determine the day, the last write per key wins; ``newest_by`` names optional columns that
-    outrank the order of writes. A row that matches ``deleted_when`` removes its key.
+    ``day`` names the partition column and the timestamp column whose UTC date it holds. A ``key``, which must
+    determine the day, makes it a ``KeyedTable``; there an upsert that matches ``deleted_when`` removes its key.
 
     Rows are written by the tasks that hold them, without a shuffle. Set ``regroup`` where that would leave many
-    small files, because each task has only a few rows or has rows of all days.
+    small files, because each task has only a few rows or has rows of all days. Filters on the column ``sorted_by``
+    skip most of each file.
     """
 
     schema: str
     day: tuple[str, str] | None = None
     key: Sequence[str] = ()
-    newest_by: Sequence[str] = ()
     deleted_when: str | None = None
     regroup: bool = False
+    sorted_by: str | None = None
 
-    @property
-    def stored_columns(self) -> dict[str, str]:
-        """The name and type of each column in the files."""
-        return columns_of(self.schema) | ({_WRITTEN_IN: "bigint"} if self.key else {})
+
+@dataclass(frozen=True)
+class Rewrite:
+    """Folders of a table, and the work that stages their replacement. That work may run beside other writes."""
+
+    table: "Table"
+    old: list[str]
+    stage: Callable[[], list[str]]
+
+    def run(self) -> list[str]:
+        return self.table.commit(self.stage(), self.old) if self.old else []
 
 
 @dataclass(frozen=True)
-class _Commit:
-    version: int = 0
-    folders: list[str] = field(default_factory=list)
+class _Receipt:
+    number: int = 0
+    moved_out: dict[str, str] = field(default_factory=dict)
+    moved_in: dict[str, str] = field(default_factory=dict)
     batches: dict[str, int] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
 
-def _day_of(folder: str) -> date | None:
-    """The day in a folder's name. Days beyond the years 1 to 9999 go with the first or the last day of those."""
-    if "/" not in folder:
-        return None
-    day = folder.rpartition("=")[2]
-    if day.startswith(("-", "0000")):
-        return date.min
-    return date.max if day.startswith("+") else date.fromisoformat(day)
-
-
 class Table:
-    """The table at a path. A DataFrame that was read from it keeps showing the rows of that moment."""
+    """The table at a path. A query that is still reading a folder when that is replaced fails, and can be run again."""
+
+    # The places under the table's path that hold its folders.
+    _AREAS: Sequence[str] = ("",)
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
+        self.path = path
         self.layout = layout
         self._root = Folder(spark, path)
-        self._last_seen = _Commit()
-        self._own_folders: set[str] = set()
-        self._replaced_at: dict[str, float] = {}
+        self._receipt = _Receipt()
+        self._folders: list[str] = []
+        self._own: set[str] = set()
 
     def exists(self) -> bool:
-        return self._head().version > 0
+        return self._newest().number > 0
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -101,58 +100,61 @@ class Table:
 
     def notes(self) -> dict:
         """Small values that writers committed together with their rows, such as read positions."""
-        return self._head().notes
+        return self._newest().notes
 
     def has(self, batch: BatchId | None) -> bool:
         """Whether this micro-batch, or a later one of its stream, has been committed."""
-        return batch is not None and self._head().batches.get(batch.stream, -1) >= batch.number
+        return batch is not None and self._newest().batches.get(batch.stream, -1) >= batch.number
 
-    def folders(self, days: Iterable[date] | None = None) -> list[str]:
+    def folders(self, days: Iterable[date | None] | None = None) -> list[str]:
         """The folders that make up the given days, or the whole table."""
+        self._newest()
         wanted = None if days is None else set(days)
-        return [folder for folder in self._head().folders if wanted is None or _day_of(folder) in wanted]
+        return [folder for folder in self._folders if wanted is None or self.day_of(folder) in wanted]
+
+    def day_of(self, folder: str) -> date | None:
+        """The day in a folder's name. Days beyond the years 1 to 9999 go with the first or the last day of those."""
+        if not (day := self._day_folder(folder).partition("=")[2]):
+            return None
+        if day.startswith(("-", "0000")):
+            return date.min
+        return date.max if day.startswith("+") else date.fromisoformat(day)
 
     def days(self, first: date = date.min, last: date = date.max) -> list[date]:
         """The stored days from ``first`` to ``last``, both included."""
-        return sorted(day for day in set(map(_day_of, self.folders())) if first <= day <= last)
+        return sorted(day for day in self.folders_per_day() if first <= day <= last)
 
     def folders_per_day(self) -> Counter[date | None]:
         """How many folders each day is spread over. A table without days has just one, ``None``."""
-        return Counter(map(_day_of, self.folders()))
+        return Counter(map(self.day_of, self.folders()))
 
     def crowded_days(self) -> list[date | None]:
         return [day for day, folders in self.folders_per_day().items() if folders >= CROWDED_FOLDERS]
 
-    def read(self, days: Iterable[date] | None = None, narrow: Transform | None = None) -> DataFrame:
-        """The current rows of the given days, or of the whole table.
+    def file_sizes(self, folder: str) -> list[int]:
+        return self._root.sizes(f"{folder}/*.parquet")
 
-        ``narrow`` picks rows by their key. It is applied before versions are merged, so that looking up a
-        few keys stays cheap.
-        """
-        return self._current(self.folders(days), narrow).drop(_WRITTEN_IN)
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The rows of the given days, or of the whole table."""
+        return self._current(self.folders(days))
 
-    def scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of some folders as they were written, superseded ones included."""
-        schema = ", ".join(map(" ".join, self.layout.stored_columns.items()))
-        if self.layout.day:
-            schema += f", {self.layout.day[0]} date"
+    def scan(self, folders: Sequence[str], *origin: str) -> DataFrame:
+        """The rows of some folders, stored or staged. ``origin`` may select ``write`` and fields of ``_metadata``."""
+        schema = self.layout.schema + (f", {self.layout.day[0]} date" if self.layout.day else "")
         if not folders:
             return literal_rows(self.spark, [], schema)
-        reader = self.spark.read.schema(f"{schema}, segment string").option("basePath", self._root / "data")
-        return reader.parquet(*(self._root / f"data/{folder}" for folder in folders)).drop("segment")
+
+        def read(base: str, some: Iterable[str]) -> DataFrame:
+            reader = self.spark.read.schema(f"{schema}, write string").option("basePath", self._root / base)
+            return reader.parquet(*(self._root / folder for folder in some)).selectExpr(*columns_of(schema), *origin)
+
+        return reduce(DataFrame.union, (read(base, some) for base, some in groupby(sorted(folders), _base_of)))
 
     def append(self, rows: DataFrame, batch: BatchId | None = None, notes: Mapping | None = None) -> None:
         """Add rows, unless the table has had this micro-batch already."""
         if not self.has(batch):
             self.commit(self.stage(rows), batch=batch, notes=notes)
 
-    def upsert(self, rows: DataFrame, batch: BatchId | None = None) -> None:
-        """Insert or replace rows by key. ``rows`` must hold each key at most once."""
-        self.append(rows, batch)
-        # If another job has rewritten the same days meanwhile, they are no longer crowded.
-        with suppress(ConcurrentChange):
-            self.compact(self.crowded_days())
-
     def replace(self, rows: DataFrame, days: Iterable[date] | None = None) -> None:
         """Put ``rows`` in the place of the given days, or of the whole table."""
         old = self.folders(days)
@@ -161,104 +163,112 @@ class Table:
     def replace_written_days(self, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the days that they themselves fall on."""
         new = self.stage(rows)
-        self.commit(new, self.folders(map(_day_of, new)))
-
-    def compact(self, days: Iterable[date], fold: Transform | None = None) -> None:
-        """Rewrite days as few files without superseded rows, after ``fold`` if there is one."""
-        if old := self.folders(days):
-            rows = self._current(old)
-            self.commit(self.stage(fold(rows) if fold else rows, regroup=True), old)
-
-    def stage(self, rows: DataFrame, regroup: bool = False) -> list[str]:
-        """Write rows to new folders and return these. No reader sees them before ``commit``."""
-        layout, version = self.layout, self._head().version + 1
-        defaults = dict.fromkeys(layout.newest_by, "NULL") | {_WRITTEN_IN: version}
-        values = defaults | {name: name for name in rows.columns}
-        rows = rows.selectExpr(
-            *(f"CAST({values.get(name, name)} AS {kind}) AS {name}" for name, kind in layout.stored_columns.items())
-        )
-        day_column = layout.day[:1] if layout.day else ()
-        if layout.day:
-            rows = rows.withColumn(layout.day[0], utc_day(layout.day[1]))
+        self.commit(new, self.folders(map(self.day_of, new)))
+
+    def rewrite(self, days: Iterable[date | None], fold: Transform = lambda rows: rows) -> Rewrite:
+        """The work that puts these days, as they are now, through ``fold`` and into one folder each."""
+        old = self.folders(days)
+        return Rewrite(self, old, lambda: self.stage(fold(self._current(old)), regroup=True))
+
+    def stage(self, rows: DataFrame, regroup: bool | None = None, write_each: Column | None = None) -> list[str]:
+        """Write rows to hidden folders, one per day and value of ``write_each``, and return these for ``commit``."""
+        layout = self.layout
+        day = {layout.day[0]: utc_day(layout.day[1])} if layout.day else {}
+        partitions = day if write_each is None else day | {"write": write_each}
+        typed = (f"CAST({name} AS {kind}) AS {name}" for name, kind in columns_of(layout.schema).items())
+        rows = rows.selectExpr(*typed).withColumns(partitions)
         # Only adaptive execution splits a large day over many writers, so without it the rows stay where they are.
-        if (regroup or layout.regroup) and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
-            rows = rows.hint("rebalance", *day_column)
-        segment = f"segment={version:09d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*day_column).parquet(self._root / f"data/{segment}")
-        folders = self._folders_of(segment)
+        is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        if is_adaptive and (layout.regroup if regroup is None else regroup):
+            rows = rows.hint("rebalance", *partitions)
+        if layout.sorted_by:
+            rows = rows.sortWithinPartitions(*partitions, layout.sorted_by)
+
+        staging = f"{STAGING}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(*partitions).parquet(self._root / staging)
+        folders = self._root.matching(posixpath.join(staging, *(f"{name}=*" for name in partitions)))
         if not folders:
-            self._root.remove_own(f"data/{segment}")
-        self._own_folders.update(folders)
+            self._root.remove_own(staging)
+        self._own.update(folders)
         return folders
 
+    def unstage(self, folders: Iterable[str]) -> None:
+        """Remove what is left of the writes in which this object staged these folders."""
+        staged = {folder for folder in self._own.intersection(folders) if folder.startswith(STAGING)}
+        self._own -= staged
+        for staging in set(map(_base_of, staged)):
+            self._root.remove_own(staging)
+
     def commit(
         self,
         add: Sequence[str] = (),
         remove: Sequence[str] = (),
         batch: BatchId | None = None,
         notes: Mapping | None = None,
-    ) -> None:
-        """Add staged folders and take others out, in one step, on top of what other writers have committed."""
-        removed = set(remove)
+        area: str = "",
+    ) -> list[str]:
+        """Swap folders in and out, and return where those of ``add`` now lie.
+
+        Of the folders taken out, this object deletes those that it wrote itself. The others wait in ``_replaced``.
+        """
         while True:
-            head = self._head()
-            if not removed <= set(head.folders):
-                raise ConcurrentChange(f"{self._root.path} was rewritten meanwhile; run the job again")
-            commit = _Commit(
-                head.version + 1,
-                [folder for folder in head.folders if folder not in removed] + list(add),
-                head.batches | ({batch.stream: batch.number} if batch else {}),
-                head.notes | dict(notes or {}),
+            last = self._newest()
+            if not {*remove, *(folder for folder in add if not folder.startswith(STAGING))} <= set(self._folders):
+                self.unstage(add)
+                raise ConcurrentChange(f"{self.path} was rewritten meanwhile; run the job again")
+            number = last.number + 1
+            writes = (f"write={number:09d}-{place:05d}" for place in range(len(add)))
+            receipt = _Receipt(
+                number,
+                {folder: f"{REPLACED}/{folder.replace('/', ',')}" for folder in remove},
+                {folder: posixpath.join(area, self._day_folder(folder), write) for folder, write in zip(add, writes)},
+                last.batches | ({batch.stream: batch.number} if batch else {}),
+                last.notes | dict(notes or {}),
             )
-            if self._root.create_json(self._commit_file(commit.version), asdict(commit)):
+            if self._root.create_json(_receipt_file(number), asdict(receipt)):
                 break
-        self._last_seen = commit
-        self._replaced_at.update(dict.fromkeys(removed & self._own_folders, time.monotonic()))
-        self.discard_replaced()
-
-    def discard_replaced(self, grace_seconds: float = READER_GRACE_SECONDS) -> None:
-        """Delete the folders that this object both wrote and replaced, once readers have had time to finish."""
-        for folder, moment in list(self._replaced_at.items()):
-            if time.monotonic() - moment >= grace_seconds:
-                segment = folder.partition("/")[0]
-                is_last = self._folders_of(segment) == [folder]
-                self._root.remove_own(f"data/{segment if is_last else folder}")
-                self._own_folders.remove(folder)
-                del self._replaced_at[folder]
+        self._root.move_all(receipt.moved_out, receipt.moved_in)
+        self._receipt = receipt
+        self._folders = sorted({*self._folders, *receipt.moved_in.values()} - {*add, *remove})
+
+        self._own.update(receipt.moved_in[folder] for folder in self._own.intersection(add))
+        self.unstage(add)
+        for folder in self._own.intersection(remove):
+            self._root.remove_own(receipt.moved_out[folder])
+        self._own -= {*add, *remove}
+        return list(receipt.moved_in.values())
 
     def unused_folders(self) -> list[str]:
-        """Paths that are not part of the table: replaced by other runs, left by a crash, or being written now."""
-        stored = [folder for segment in self._root.names("data") for folder in self._folders_of(segment)]
-        return [self._root / f"data/{folder}" for folder in sorted(set(stored) - set(self.folders()))]
-
-    def _folders_of(self, segment: str) -> list[str]:
-        if not self.layout.day:
-            return [segment]
-        return [f"{segment}/{day}" for day in self._root.names(f"data/{segment}")]
-
-    def _current(self, folders: Sequence[str], narrow: Transform | None = None) -> DataFrame:
-        """The newest row per key. A day that lies in one folder has each key once, and is read as it is."""
-
-        def rows_of(some: Sequence[str]) -> DataFrame:
-            return narrow(self.scan(some)) if narrow and some else self.scan(some)
-
-        layout, writes = self.layout, Counter(map(_day_of, folders))
-        rewritten = {folder for folder in folders if layout.key and writes[_day_of(folder)] > 1}
-        rows = rows_of([folder for folder in folders if folder not in rewritten])
-        if rewritten:
-            order = f"struct({', '.join(layout.newest_by)}, {_WRITTEN_IN})" if layout.newest_by else _WRITTEN_IN
-            newest = [F.expr(f"max_by({name}, {order}) AS {name}") for name in rows.columns if name not in layout.key]
-            rows = rows.unionByName(rows_of(sorted(rewritten)).groupBy(*layout.key).agg(*newest))
-        return rows.where(f"NOT ({layout.deleted_when})") if layout.deleted_when else rows
-
-    @staticmethod
-    def _commit_file(version: int) -> str:
-        return f"_commits/{version:012d}.json"
-
-    def _head(self) -> _Commit:
-        """The newest commit. The commits are listed only when someone else has added one or cleared old ones away."""
-        seen = self._last_seen.version
-        if self._root.exists(self._commit_file(seen + 1)) or not self._root.exists(self._commit_file(seen)):
-            newest = self._root.last_matching("_commits/[0-9]*.json")
-            self._last_seen = _Commit(**self._root.read_json(newest)) if newest else _Commit()
-        return self._last_seen
+        """Paths that are not part of the table: replaced after another run wrote them, left by a crash, or staged."""
+        self._newest()
+        return self._root.unused()
+
+    def _current(self, folders: Sequence[str]) -> DataFrame:
+        return self.scan(folders)
+
+    def _day_folder(self, folder: str) -> str:
+        day = self.layout.day
+        return next(part for part in folder.split("/") if part.startswith(f"{day[0]}=")) if day else ""
+
+    def _newest(self) -> _Receipt:
+        """The newest receipt, completed. The folders are listed only when someone else has changed the table."""
+        while self._is_behind() and (name := self._root.last_matching("_receipts/[0-9]*.json")):
+            receipt = _Receipt(**self._root.read_json(name))
+            self._root.move_all(receipt.moved_out, receipt.moved_in)
+            writes = f"{self.layout.day[0]}=*/write=*" if self.layout.day else "write=*"
+            listed = (self._root.matching(posixpath.join(area, writes)) for area in self._AREAS)
+            self._receipt, self._folders = receipt, sorted(folder for folders in listed for folder in folders)
+        return self._receipt
+
+    def _is_behind(self) -> bool:
+        seen = self._receipt.number
+        return self._root.exists(_receipt_file(seen + 1)) or not self._root.exists(_receipt_file(seen))
+
+
+def _receipt_file(number: int) -> str:
+    return f"_receipts/{number:012d}.json"
+
+
+def _base_of(folder: str) -> str:
+    """The part of a folder's path that comes before its partitions."""
+    return "/".join(takewhile(lambda part: "=" not in part, folder.split("/")))

@@ -16,20 +16,28 @@ from viewtally.sources.storage import BatchId, Folder
 VIEW_TOPIC = "pageviews"
 LATE_TOPIC = "pageviews-late-events"
 
+RECORDS_PER_CORE = 500_000
+
 KAFKA_FORMAT = "kafka"
 KAFKA_SCHEME = "kafka://"
 _KAFKA_EARLIEST = -2
+_KAFKA_CREATE_TIME, _KAFKA_LOG_APPEND_TIME = 0, 1
 _ROWS_PER_TASK_ID_RANGE = 2**33
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
-    """Needs Spark's Kafka connector on the class path. Writes are at least once and have no key."""
+    """Needs Spark's Kafka connector on the class path. Writes are at least once and have no key.
+
+    A micro-batch takes at most ``max_records``, by default ``RECORDS_PER_CORE`` for each core. The rest of a backlog
+    waits for the next ones.
+    """
 
     spark: SparkSession
     servers: str
     name: str
     client_settings: Mapping[str, str] = field(default_factory=dict)
+    max_records: int | None = None
 
     def client_options(self) -> dict[str, str]:
         settings = {"security.protocol": "PLAINTEXT", **self.client_settings, "bootstrap.servers": self.servers}
@@ -45,9 +53,13 @@ class KafkaTopic:
         tasks = str(self.spark.sparkContext.defaultParallelism)
         return {**self.client_options(), "subscribe": self.name, "startingOffsets": start, "minPartitions": tasks}
 
+    def stream_options(self, reader: str, positions: Mapping[int, int | None] | None = None) -> dict[str, str]:
+        limit = self.max_records or RECORDS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        return {**self.read_options(positions), "groupIdPrefix": reader, "maxOffsetsPerTrigger": str(limit)}
+
     def stream(self, reader: str, positions: Mapping[int, int | None] | None = None) -> DataFrame:
         """The records for one job. Brokers see it in a consumer group whose name begins with ``reader``."""
-        options = {**self.read_options(positions), "groupIdPrefix": reader}
+        options = self.stream_options(reader, positions)
         return self._records(self.spark.readStream.format(KAFKA_FORMAT).options(**options).load())
 
     def read(self) -> DataFrame:
@@ -59,10 +71,12 @@ class KafkaTopic:
 
     @staticmethod
     def _records(consumed: DataFrame) -> DataFrame:
+        """Only a broker's own timestamp is taken as it is. A producer's cannot be later than the read."""
         return consumed.selectExpr(
             "bigint(partition) AS partition_id",
             "offset AS msg_offset",
-            "timestamp AS arrival_time",
+            f"""CASE timestampType WHEN {_KAFKA_LOG_APPEND_TIME} THEN timestamp
+                WHEN {_KAFKA_CREATE_TIME} THEN least(timestamp, now()) ELSE now() END AS arrival_time""",
             "string(value) AS payload",
         )
 
@@ -101,10 +115,16 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(spark: SparkSession, address: str, name: str, client_settings: Mapping[str, str] | None = None) -> Topic:
+def open_topic(
+    spark: SparkSession,
+    address: str,
+    name: str,
+    client_settings: Mapping[str, str] | None = None,
+    max_records: int | None = None,
+) -> Topic:
     """The topic ``name`` at ``kafka://host:port[,host:port]``, or else the subfolder ``name`` of a path."""
     if not address:
         raise ValueError("a topic needs the address of its brokers or a folder")
     if address.startswith(KAFKA_SCHEME):
-        return KafkaTopic(spark, address.removeprefix(KAFKA_SCHEME), name, client_settings or {})
+        return KafkaTopic(spark, address.removeprefix(KAFKA_SCHEME), name, client_settings or {}, max_records)
     return FolderTopic(spark, f"{address.rstrip('/')}/{name}")

@@ -1,9 +1,10 @@
 """The tables that the jobs maintain, under one warehouse path."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from viewtally import schemas
 from viewtally.schemas import COUNT_KEY, POSITION
+from viewtally.sources.keyed_table import MERGE_EVERY, KeyedTable
 from viewtally.sources.table import Layout, Table
 
 # The database that holds the tables, both in a warehouse and in a catalog.
@@ -14,6 +15,9 @@ _COMMIT_DAY = ("commit_day", "commit_time")
 _VIEWS = Layout(schemas.VIEW, day=("event_day", "event_time"))
 _COUNTS = Layout(schemas.COUNT, _WINDOW_DAY, COUNT_KEY)
 _QUARANTINE = Layout(f"{schemas.TOPIC_RECORD}, reason string", ("arrival_day", "arrival_time"), POSITION, regroup=True)
+_OFFSETS = Layout(
+    f"{schemas.OFFSET_COMMIT}, records_read bigint", _COMMIT_DAY, key=["group_name", "partition_id", "commit_time"]
+)
 
 LAYOUTS = {
     "page_view": _VIEWS,
@@ -22,13 +26,9 @@ LAYOUTS = {
     "daily_user_sketch": Layout(
         "postcode string, day_start timestamp, users binary", day=("event_day", "day_start"), regroup=True
     ),
-    # A recount outranks the update that it corrects, even if that is delivered again, but not a newer one.
-    "postcode_view_count": Layout(
-        f"{schemas.COUNT}, update_id bigint, recounted boolean",
-        _WINDOW_DAY,
-        COUNT_KEY,
-        newest_by=["update_id", "recounted"],
-    ),
+    "postcode_view_count": Layout(f"{schemas.COUNT}, written_by string", _WINDOW_DAY, COUNT_KEY),
+    "applied_update": Layout("postcode string, window_start timestamp, update_id bigint", _WINDOW_DAY, COUNT_KEY),
+    "count_publication": Layout("postcode string, window_start timestamp, published_in timestamp", _WINDOW_DAY),
     "live_view_count": _COUNTS,
     "distinct_view_count": _COUNTS,
     "final_view_count": Layout(f"{schemas.COUNT}, closed_in timestamp", ("closing_day", "closed_in")),
@@ -59,6 +59,9 @@ LAYOUTS = {
         key=["postcode", "last_seen"],
     ),
     "frequent_page": Layout("webpage string, approx_views bigint, total_views bigint"),
+    "archive_offsets": _OFFSETS,
+    "count_offsets": _OFFSETS,
+    "ownerless_line": Layout("folder string, file string, line_count bigint", regroup=True),
     "archive_quarantine": _QUARANTINE,
     "count_quarantine": _QUARANTINE,
     "late_quarantine": _QUARANTINE,
@@ -69,18 +72,24 @@ LAYOUTS = {
 
 
 class Warehouse:
-    """``warehouse["page_view"]`` is the table stored at ``<path>/pageviews/page_view``."""
+    """``warehouse["page_view"]`` is the table stored at ``<path>/pageviews/page_view``.
+
+    Streaming jobs merge their upserts for other engines after ``merge_every`` micro-batches, beside the stream. With
+    1, each micro-batch merges its own before it ends.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, merge_every: int = MERGE_EVERY):
         if not path:
             raise ValueError("a warehouse needs a path")
         self.spark = spark
         self.path = path.rstrip("/")
+        self.merge_every = merge_every
         self._tables: dict[str, Table] = {}
 
     def __getitem__(self, name: str) -> Table:
         if name not in self._tables:
-            self._tables[name] = Table(self.spark, f"{self.path}/{DATABASE}/{name}", LAYOUTS[name])
+            table = (self.spark, f"{self.path}/{DATABASE}/{name}", LAYOUTS[name])
+            self._tables[name] = KeyedTable(*table, self.merge_every) if LAYOUTS[name].key else Table(*table)
         return self._tables[name]
 
     def existing(self, name: str) -> Table:
@@ -89,10 +98,23 @@ class Warehouse:
             raise FileNotFoundError(f"the warehouse at {self.path} has no table {name}")
         return self[name]
 
+    def start_from(self, name: str, rows: DataFrame) -> None:
+        """Give a table its first rows. Counts are marked as written by ``start``."""
+        if self[name].folders():
+            raise FileExistsError(f"the warehouse at {self.path} already has rows in {name}")
+        self[name].append(rows.selectExpr("*", "'start' AS written_by"))
+
     def tables(self) -> dict[str, Table]:
         """The tables that exist, by name."""
         return {name: self[name] for name in LAYOUTS if self[name].exists()}
 
+    def has_consumer_offsets(self) -> bool:
+        return self["archive_offsets"].exists() or self["count_offsets"].exists()
+
+    def consumer_offsets(self) -> DataFrame:
+        """The positions that the archiving and counting jobs have committed."""
+        return self["archive_offsets"].read().union(self["count_offsets"].read()).drop("commit_day")
+
     def checkpoint(self, job: str) -> str:
         """Where a streaming job keeps its read positions and its state."""
         return f"{self.path}/_checkpoints/{job}"

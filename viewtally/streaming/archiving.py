@@ -3,19 +3,24 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from viewtally.functions.payloads import decode, encode, typed_views
+from viewtally.functions.payloads import decode, encode, rejected, typed_views
+from viewtally.jobs.table_compaction import plan_compaction
 from viewtally.operators.scaling import cached
 from viewtally.session import side_by_side
 from viewtally.sources.catalog import CatalogTable
 from viewtally.sources.literals import literal_rows
-from viewtally.sources.quarantine import fail_on_rejected, quarantine_records
+from viewtally.sources.offsets import OffsetLog
+from viewtally.sources.quarantine import fail_on_rejected
 from viewtally.sources.raw_archive import RawArchive, lines_of_records
 from viewtally.sources.storage import BatchId, Folder
+from viewtally.sources.table import Rewrite
 from viewtally.sources.topics import Topic
 from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming.job import StreamJob, WarehouseJob
+from viewtally.streaming.raw_files import WAITING_PIECES, CompactingWriter, FileRule
+
+COMPACT_EVERY = 32
 
 
 class PublishJob(StreamJob):
@@ -33,25 +38,38 @@ class PublishJob(StreamJob):
 
 
 class RawCopyJob(StreamJob):
-    """Keeps every non-null payload in the raw archive, without looking inside it."""
+    """Keeps every non-null payload in the raw archive, without looking inside it.
+
+    Each task writes its own files, which suits a busy topic. With a ``file_rule``, files are compacted by that.
+    """
 
-    def __init__(self, raw: RawArchive, checkpoint: str):
+    def __init__(self, raw: RawArchive, checkpoint: str, file_rule: FileRule | None = None):
         super().__init__(raw.spark, checkpoint)
         self.raw = raw
+        self.file_rule = file_rule
+        self._compacting = CompactingWriter(raw, file_rule or FileRule(), self.state_table("pieces", WAITING_PIECES))
         raw.open_for_writing()
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return lines_of_records(stream)
+        if not file_rule:
+            self.finish()
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        self.raw.write(rows, str(batch))
+        if self.file_rule:
+            self._compacting.write(rows, batch)
+        else:
+            self.raw.write(lines_of_records(rows), str(batch))
+
+    def finish(self) -> None:
+        """Write the pieces that still wait for their file to close, as at the end of a finite input."""
+        self._compacting.finish()
 
 
 class ArchiveJob(WarehouseJob):
     """Archives one read of the topic twice: unchanged in raw files, and as typed rows of ``page_view``.
 
     Bad records go to ``archive_quarantine``. In ``strict`` mode the first one stops the job instead, before
-    its micro-batch has written anything. A ``mirror`` in a catalog gets the same rows as the table.
+    its micro-batch has written anything. A ``mirror`` in a catalog gets the same rows as the table, and a
+    ``file_rule`` compacts the raw files. The table's small files are compacted beside the stream, and the job's
+    commits go to ``archive_offsets``.
 
     The next offset of each partition is committed together with the table's rows. With ``start_positions``
     a new checkpoint skips what lies before those saved offsets or, for partitions that have none, before the
@@ -68,17 +86,20 @@ class ArchiveJob(WarehouseJob):
         strict: bool = False,
         start_positions: Mapping[int, int] | None = None,
         mirror: CatalogTable | None = None,
+        file_rule: FileRule | None = None,
         checkpoint: str | None = None,
     ):
         super().__init__(warehouse, checkpoint)
         self.raw = raw
         self.strict = strict
         self.views = warehouse["page_view"]
-        self.quarantine = warehouse["archive_quarantine"]
+        self.quarantine = self.upserted("archive_quarantine")
+        self.offsets = OffsetLog(self.upserted("archive_offsets"), self.name)
+        self.raw_copy = RawCopyJob(raw, self.checkpoint, file_rule)
         self.start_positions = self._first_start(start_positions)
         self.mirror = mirror
+        self._compaction_is_due = False
         self.views.create()
-        raw.open_for_writing()
         if mirror:
             mirror.create()
 
@@ -104,26 +125,32 @@ class ArchiveJob(WarehouseJob):
         return decode(stream)
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        if self.views.has(batch):
+        if self.offsets.table.has(batch):
             return
+        self._compaction_is_due |= (batch.number + 1) % COMPACT_EVERY == 0
         with cached(rows):
-            # One row per partition of the topic, as many as the stream itself keeps offsets for.
-            read_up_to = dict(rows.groupBy("partition_id").agg(F.max("msg_offset") + 1).collect())
             if self.strict:
                 fail_on_rejected(rows)
-            folders, *_ = side_by_side(
+            offsets, folders, *_ = side_by_side(
                 self.spark,
-                lambda: self.views.stage(typed_views(rows)),
-                lambda: self.raw.write(lines_of_records(rows), str(batch)),
-                lambda: quarantine_records(rows, self.quarantine, batch),
+                lambda: self.offsets.stage(rows, batch),
+                lambda: [] if self.views.has(batch) else self.views.stage(typed_views(rows), regroup=True),
+                lambda: self.raw_copy.process(rows, batch),
+                lambda: self.quarantine.stream_upsert(rejected(rows), batch),
             )
             if self.mirror:
                 self.mirror.append(typed_views(rows), batch)
         positions = self.saved_positions()
-        for partition, offset in read_up_to.items():
+        for partition, offset in ((row["partition_id"], row["next_offset"]) for row in offsets.reached):
             positions[partition] = max(offset, positions.get(partition, offset))
-        # Last, because this commit is what marks the micro-batch as done.
         self.views.commit(folders, batch=batch, notes={"positions": positions})
+        # Last, because this commit is what marks the micro-batch as done.
+        self.offsets.commit(offsets, batch)
+
+    def rewrites(self) -> list[Rewrite]:
+        """Looking for small files means listing them, so it is done only now and then."""
+        days, self._compaction_is_due = self.views.crowded_days() if self._compaction_is_due else [], False
+        return [*super().rewrites(), plan_compaction(self.views, days)]
 
 
 def _by_partition(stored: Mapping[str, int]) -> dict[int, int]:

@@ -3,9 +3,10 @@
 Spark's own watermark has a single deadline, depends on how the stream is cut, and drops late rows without a
 trace. These jobs therefore keep their own event-time progress and judge every view against it.
 
-The state is a table of partial counts for the windows that are still open. A micro-batch appends to it and
-looks up only the keys that it needs. It is committed after all outputs, together with the progress, so a
-repeated micro-batch starts from the same state and writes the same rows.
+The state is a table of partial counts for the windows that are still open, stored in the order of the windows. A
+micro-batch appends to it, and reads only the windows that it refines or publishes. The state is committed after all
+outputs, together with the progress, so a repeated micro-batch starts from the same state and writes the same rows.
+It is folded beside the stream.
 """
 
 from collections.abc import Iterable
@@ -15,15 +16,17 @@ from dataclasses import asdict, dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.functions.payloads import decode, encode, valid, without_valid_text
-from viewtally.functions.times import DAY_MS, epoch_ms
+from viewtally.functions.payloads import decode, encode, rejected, valid, without_valid_text
+from viewtally.functions.times import DAY_MS, epoch_ms, in_periods
+from viewtally.operators.counts import written_by
 from viewtally.operators.event_time import DEFAULT_POLICY, LatenessPolicy, countable_views, with_first_batch_reaching
 from viewtally.operators.scaling import cached, join_lookup
 from viewtally.session import side_by_side
 from viewtally.sources.catalog import CatalogTable
-from viewtally.sources.quarantine import fail_on_rejected, quarantine_records
+from viewtally.sources.offsets import OffsetLog
+from viewtally.sources.quarantine import fail_on_rejected
 from viewtally.sources.storage import BatchId
-from viewtally.sources.table import Layout
+from viewtally.sources.table import Layout, Rewrite
 from viewtally.sources.topics import Topic
 from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming.job import WarehouseJob
@@ -31,7 +34,9 @@ from viewtally.streaming.progress import CLOCK_ROW_BYTES, Progress
 
 # The deadlines are tested on ``window_ms``. Storing it beside ``window_start`` lets those tests reach the files.
 _PARTIAL_COUNTS = Layout(
-    "postcode string, window_ms bigint, window_start timestamp, view_count bigint", day=("window_day", "window_start")
+    "postcode string, window_ms bigint, window_start timestamp, view_count bigint",
+    day=("window_day", "window_start"),
+    sorted_by="window_ms",
 )
 _KEY = ["postcode", "window_ms"]
 
@@ -63,11 +68,13 @@ class LateViewJob(WarehouseJob):
     """Follows event time and sends the views that are too late, unchanged, to ``late_topic``.
 
     The stream holds topic records, or records that are already decoded. Invalid payloads go to
-    ``count_quarantine``, or stop the job if it is ``strict``.
+    ``count_quarantine``, or stop the job if it is ``strict``. The job's commits go to ``count_offsets``.
 
-    Two options keep event time from running away. If ``partitions`` are named, the slowest of them sets it, so
-    that a fast one cannot make the others late. With ``max_lead_ms``, a view moves it at most that far past its
-    own arrival, so that one wrong clock cannot close every open window.
+    Two options keep event time from running away. With ``partitions``, the slowest partition sets it, so that a fast
+    one cannot make the others late. The job finds partitions as they deliver, so the list may be empty; it only names
+    those to wait for from the start. One that has been silent for ``idle_timeout_ms`` is passed over until it
+    delivers again. With ``max_lead_ms``, a view moves event time at most that far past its own arrival, so that one
+    wrong clock cannot close every open window.
     """
 
     name = "late-views"
@@ -80,17 +87,23 @@ class LateViewJob(WarehouseJob):
         policy: LatenessPolicy = DEFAULT_POLICY,
         strict: bool = False,
         partitions: Iterable[int] | None = None,
+        idle_timeout_ms: int | None = None,
         max_lead_ms: int | None = None,
         checkpoint: str | None = None,
     ):
         super().__init__(warehouse, checkpoint)
+        if idle_timeout_ms is not None and (partitions is None or idle_timeout_ms <= 0):
+            raise ValueError("an idle timeout must be positive, and needs the slowest partition to set event time")
         self.late_topic = late_topic
         self.policy = policy
         self.strict = strict
         self.max_lead_ms = max_lead_ms
-        self.quarantine = warehouse["count_quarantine"]
+        self.idle_timeout_ms = idle_timeout_ms
+        self.quarantine = self.upserted("count_quarantine")
+        self.offsets = OffsetLog(self.upserted("count_offsets"), self.name)
         self.open_windows = self.state_table("open_windows", _PARTIAL_COUNTS)
-        self._at_start = Progress(partitions=None if partitions is None else [(known, None) for known in partitions])
+        awaited = None if partitions is None else [{"partition_id": number} for number in partitions]
+        self._at_start = Progress(partitions=awaited)
         if self.open_windows.notes().get("policy", asdict(policy)) != asdict(policy):
             raise ValueError(f"the checkpoint at {self.checkpoint} was made with other windows or deadlines")
 
@@ -111,23 +124,30 @@ class LateViewJob(WarehouseJob):
                 records = valid(held.enter_context(cached(rows)))
                 if self.strict:
                     fail_on_rejected(rows)
-                other_writes.append(lambda: quarantine_records(rows, self.quarantine, batch))
+                other_writes.append(lambda: self.quarantine.stream_upsert(rejected(rows), batch))
 
-            views = before.admit(countable_views(records, self.policy))
+            views = countable_views(records, self.policy)
             believed = self._believed(views)
-            clock = held.enter_context(cached(before.clock(believed)))
+            clock = held.enter_context(cached(before.clock(believed, self.idle_timeout_ms)))
             after, batches = before.advance(believed, clock)
 
             timed = join_lookup(views, clock, ["batch_ms"], lookup_bytes=batches * CLOCK_ROW_BYTES)
             too_late = self.policy.is_closed("before_ms")
-            new_state, *_ = side_by_side(
+            new_state, offsets, *_ = side_by_side(
                 self.spark,
                 lambda: self._count(_Step(batch, timed.where(~too_late), clock, before, after)),
+                lambda: self.offsets.stage(rows, batch),
                 lambda: self.late_topic.write(timed.where(too_late).select(encode()), batch),
                 *other_writes,
             )
+        self.offsets.commit(offsets, batch)
         self._commit_state(new_state, after, batch)
 
+    def rewrites(self) -> list[Rewrite]:
+        state, progress = self.open_windows, self.progress()
+        fold = state.rewrite(state.crowded_days(), lambda parts: _totals(self._still_open(parts, progress)))
+        return [fold, *super().rewrites()]
+
     def _count(self, step: _Step) -> list[str]:
         """Write the counts that a micro-batch makes due, and return the staged folders to add to the state."""
         return []
@@ -143,14 +163,13 @@ class LateViewJob(WarehouseJob):
         return counts.where(~self.policy.is_closed(progress.before_ms))
 
     def _commit_state(self, staged: list[str], progress: Progress, batch: BatchId | None = None) -> None:
-        """Add partial counts, release the days whose last window has closed, and fold those with many parts."""
+        """Add partial counts, and release the days whose last window has closed."""
         state, closed_days = self.open_windows, []
         if progress.before_ms is not None:
             newest_closed_ms = progress.before_ms - self.policy.close_after_ms
             closed_days = [day for day in state.days() if epoch_ms(day) + DAY_MS - 1 <= newest_closed_ms]
         notes = {"progress": asdict(progress), "policy": asdict(self.policy)}
         state.commit(staged, state.folders(closed_days), batch, notes)
-        state.compact(state.crowded_days(), lambda parts: _totals(self._still_open(parts, progress)))
 
 
 class CountJob(LateViewJob):
@@ -163,7 +182,7 @@ class CountJob(LateViewJob):
 
     def __init__(self, warehouse: Warehouse, late_topic: Topic, *, mirror: CatalogTable | None = None, **options):
         super().__init__(warehouse, late_topic, **options)
-        self.counts = warehouse["postcode_view_count"]
+        self.counts = self.upserted("postcode_view_count")
         self.mirror = mirror
         self.counts.create()
         if mirror:
@@ -171,19 +190,48 @@ class CountJob(LateViewJob):
 
     def _count(self, step: _Step) -> list[str]:
         with cached(step.increments()) as increments:
-            # This fills the cache too, so Spark knows the size of the increments when it plans the lookup.
-            new_state = self.open_windows.stage(self._still_open(increments, step.after))
-
-            stored = self.open_windows.read()
-            was_published = self.policy.is_published(step.before.through_ms)
-            refined = stored.where(was_published).join(increments, _KEY, "left_semi")
-            waiting = stored.where(~was_published)
-            due = _totals(increments, refined, waiting).where(self.policy.is_published(step.after.through_ms))
-            self.counts.upsert(due, step.batch)
-            if self.mirror:
-                self.mirror.upsert(due)
+            stored = self._stored_parts(step, increments)
+            due = _totals(increments, stored).where(self.policy.is_published(step.after.through_ms))
+            new_state, _ = side_by_side(
+                self.spark,
+                lambda: self.open_windows.stage(self._still_open(increments, step.after)),
+                lambda: self._publish(step, due, stored),
+            )
         return new_state
 
+    def _stored_parts(self, step: _Step, increments: DataFrame) -> DataFrame:
+        """The partial counts of the keys that a micro-batch refines, and of the windows that it publishes."""
+        stored, was_published = self.open_windows.read(), self.policy.is_published(step.before.through_ms)
+        # The allowed lateness bounds this list. Making it fills the cache, so Spark then knows the increments' size.
+        touched = [row.window_ms for row in increments.where(was_published).select("window_ms").distinct().collect()]
+        in_touched = stored.where(was_published & in_periods("window_ms", touched, self.policy.window_length_ms))
+        newly_due = stored.where(~was_published & self.policy.is_published(step.after.through_ms))
+        return in_touched.join(increments, _KEY, "left_semi").unionByName(newly_due)
+
+    def _publish(self, step: _Step, due: DataFrame, stored: DataFrame) -> None:
+        self.counts.stream_upsert(written_by("count", due), step.batch)
+        if self.mirror:
+            self.mirror.upsert(due)
+
+
+class LoggedCountJob(CountJob):
+    """Counts, and appends to ``count_publication`` the batch in which each key was first published."""
+
+    def __init__(self, warehouse: Warehouse, late_topic: Topic, **options):
+        super().__init__(warehouse, late_topic, **options)
+        self.publications = warehouse["count_publication"]
+
+    def _publish(self, step: _Step, due: DataFrame, stored: DataFrame) -> None:
+        super()._publish(step, due, stored)
+        parts = step.counted.select(*_KEY, "batch_ms").unionByName(stored.select(*_KEY), allowMissingColumns=True)
+        keys = parts.groupBy(*_KEY).agg(F.expr("if(any(batch_ms IS NULL), NULL, min(batch_ms)) AS new_since_ms"))
+        unpublished = keys.where(F.isnotnull("new_since_ms") | ~self.policy.is_published(step.before.through_ms))
+        goals = parts.selectExpr("window_ms", f"window_ms + {self.policy.publish_after_ms} AS goal_ms").distinct()
+        published = join_lookup(unpublished, with_first_batch_reaching(goals, step.clock).dropna(), ["window_ms"])
+        instants = {"window_start": F.col("window_ms"), "published_in": F.greatest("new_since_ms", "reached_in_ms")}
+        logged = published.withColumns({name: F.timestamp_millis(ms) for name, ms in instants.items()})
+        self.publications.append(logged, step.batch)
+
 
 class FinalCountJob(LateViewJob):
     """Appends each count to ``final_view_count`` exactly once, when no view can change it any more.

@@ -8,10 +8,12 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from viewtally.session import temporary_settings
+from viewtally.session import side_by_side, temporary_settings
+from viewtally.sources.keyed_table import KeyedTable
 from viewtally.sources.storage import BatchId, Folder
-from viewtally.sources.table import Layout, Table
+from viewtally.sources.table import Layout, Rewrite, Table
 from viewtally.sources.warehouse import Warehouse
+from viewtally.streaming.upkeep import Upkeep
 
 DEFAULT_INTERVAL = "1 minute"
 
@@ -64,6 +66,12 @@ class StreamJob(ABC):
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         """Write one micro-batch of the prepared stream to the outputs."""
 
+    def tidy(self) -> None:
+        """Look after the outputs and the state, between two micro-batches."""
+
+    def settle(self) -> None:
+        """Once the stream has stopped, finish what ``tidy`` has begun or put off."""
+
     def start(self, stream: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
         """Run a micro-batch and take a checkpoint at each ``interval``; with ``None``, stop once caught up."""
         writer = (
@@ -80,6 +88,7 @@ class StreamJob(ABC):
     def drain(self, stream: DataFrame) -> None:
         """Process what the source holds now, and return."""
         self.start(stream, interval=None).awaitTermination()
+        self.settle()
 
     def state_table(self, name: str, layout: Layout) -> Table:
         """A table of the job's own, kept with its checkpoint."""
@@ -89,6 +98,7 @@ class StreamJob(ABC):
         started = time.monotonic()
         # The query id is stored in the checkpoint: restarts keep it, and a new checkpoint gets a new one.
         self.process(rows, BatchId(self.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
+        self.tidy()
         _log.info("%s finished micro-batch %d in %.1f s", type(self).__name__, number, time.monotonic() - started)
 
     def _settings(self) -> dict[str, str]:
@@ -106,3 +116,30 @@ class WarehouseJob(StreamJob):
 
     def __init__(self, warehouse: Warehouse, checkpoint: str | None = None):
         super().__init__(warehouse.spark, checkpoint or warehouse.checkpoint(self.name))
+        self.warehouse = warehouse
+        self._upserted: list[KeyedTable] = []
+        self._upkeep = Upkeep()
+
+    def upserted(self, name: str) -> KeyedTable:
+        """A table of the warehouse that the job upserts into, and whose pending changes it therefore merges."""
+        self._upserted.append(self.warehouse[name])
+        return self._upserted[-1]
+
+    def rewrites(self) -> list[Rewrite]:
+        """The rewrites that are due, to be run beside the stream."""
+        return [table.rewrite(table.crowded_days()) for table in self._upserted]
+
+    def tidy(self) -> None:
+        if self.warehouse.merge_every == 1:
+            self._merge()
+        if not self._upkeep.is_busy():
+            self._upkeep.finish()
+            self._upkeep.begin(self.rewrites())
+
+    def settle(self) -> None:
+        self._upkeep.finish()
+        self._merge()
+
+    def _merge(self) -> None:
+        if self._upserted:
+            side_by_side(self.spark, *(table.merge for table in self._upserted))

@@ -1,51 +1,52 @@
-"""Event-time progress, carried from one micro-batch to the next."""
+"""Event-time progress, carried from one micro-batch to the next.
+
+Records need not come in the order of their arrival times: a paced read lets partitions drift apart, and a time may
+simply be wrong. The batches of a micro-batch are therefore taken in their own order, after everything that was read
+before. Progress never goes back, and no arrival time, however far ahead, can hold it still.
+"""
 
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from viewtally.operators.event_time import batch_clock, partition_peaks, slowest_progress
+from viewtally.operators.event_time import batch_clock, known_partitions, partition_peaks, slowest_active
 from viewtally.sources.literals import literal_rows
 
 CLOCK_ROW_BYTES = 32
+_PARTITION = "partition_id bigint, max_event_ms bigint, heard_ms bigint"
 
 
 @dataclass(frozen=True)
 class Progress:
     """The last row of the clock so far. A micro-batch may end within that batch, and the next go on with it.
 
-    ``partitions`` pairs each partition with its largest event time if the slowest one sets the progress, and
-    is ``None`` if the fastest does.
+    If the slowest partition sets the progress, ``partitions`` lists those that are known, each with its largest event
+    time and the batch in which it was last heard. It is ``None`` if the fastest does.
     """
 
     batch_ms: int | None = None
     before_ms: int | None = None
     through_ms: int | None = None
-    partitions: list[tuple[int, int | None]] | None = None
+    partitions: list[dict] | None = None
 
     def as_clock(self, spark: SparkSession) -> DataFrame:
         return literal_rows(spark, [asdict(self)], "batch_ms bigint, before_ms bigint, through_ms bigint")
 
-    def admit(self, views: DataFrame) -> DataFrame:
-        """Put views of a batch that has already been left into the current one, so that time never goes back."""
-        return views.withColumn("batch_ms", F.greatest("batch_ms", F.lit(self.batch_ms)))
-
-    def clock(self, views: DataFrame) -> DataFrame:
+    def clock(self, views: DataFrame, idle_timeout_ms: int | None = None) -> DataFrame:
         """The clock over the batches of a micro-batch, going on from here."""
+        in_order = Window.orderBy("batch_ms")
         if self.partitions is None:
             reached = batch_clock(views)
         else:
             # What each partition has delivered so far enters as a batch without a start, which sorts first.
-            earlier = literal_rows(
-                views.sparkSession,
-                ({"partition_id": partition, "max_event_ms": peak} for partition, peak in self.partitions),
-                "partition_id bigint, batch_ms bigint, max_event_ms bigint",
-            )
-            reached = slowest_progress(partition_peaks(views).union(earlier)).where("batch_ms IS NOT NULL")
+            earlier = literal_rows(views.sparkSession, self.partitions, _PARTITION)
+            known = known_partitions(partition_peaks(views).unionByName(earlier, allowMissingColumns=True))
+            slowest = known.groupBy("batch_ms").agg(slowest_active(idle_timeout_ms).alias("slowest_ms"))
+            reached = slowest.where("batch_ms IS NOT NULL").withColumn("through_ms", F.max("slowest_ms").over(in_order))
         through = F.greatest("through_ms", F.lit(self.through_ms))
         carried = F.when(F.col("batch_ms") == self.batch_ms, self.before_ms).otherwise(self.through_ms)
-        before = F.coalesce(F.lag(through).over(Window.orderBy("batch_ms")), carried)
+        before = F.coalesce(F.lag(through).over(in_order), carried)
         return reached.select("batch_ms", before.alias("before_ms"), through.alias("through_ms"))
 
     def advance(self, views: DataFrame, clock: DataFrame) -> tuple["Progress", int]:
@@ -56,7 +57,8 @@ class Progress:
         if self.partitions is None:
             return Progress(*last), batches
         # One row per partition of the topic, as many as the stream itself keeps offsets for.
-        peaks = dict(self.partitions)
-        for partition, peak in views.groupBy("partition_id").agg(F.max("event_ms")).collect():
-            peaks[partition] = peak if peaks.get(partition) is None else max(peak, peaks[partition])
-        return Progress(*last, sorted(peaks.items())), batches
+        known = {partition["partition_id"]: partition for partition in self.partitions}
+        for number, peak_ms, heard_ms in views.groupBy("partition_id").max("event_ms", "batch_ms").collect():
+            peak_ms = max(peak_ms, known.get(number, {}).get("max_event_ms", peak_ms))
+            known[number] = {"partition_id": number, "max_event_ms": peak_ms, "heard_ms": heard_ms}
+        return Progress(*last, list(known.values())), batches

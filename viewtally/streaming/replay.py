@@ -72,7 +72,7 @@ class Replay:
                 for query in 2 * queries:
                     query.processAllAvailable()
                 if not self.waiting or self.waiting[0] >= stop_before:
-                    return
+                    break
                 if self._folder.moves_at_once():
                     self._deliver(self.waiting.pop(0))
                 else:
@@ -80,6 +80,8 @@ class Replay:
                     running.close()
                     self._deliver(self.waiting.pop(0))
                     queries = self._start(jobs, running)
+        for job in jobs:
+            job.settle()
 
     def _start(self, jobs: Sequence[StreamJob], running: ExitStack) -> list[StreamingQuery]:
         queries = []

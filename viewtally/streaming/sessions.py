@@ -1,33 +1,33 @@
 """Visits: a user's views with no long gap between them.
 
-Spark's session windows would gather a session's distinct pages in one row, and emit nothing until a session
-has closed. Here the state is a table of *fragments* instead: a user's views of one page within a stretch that
-is known to lie in one session. Even a robot's endless session is then many small rows.
+Spark's session windows would gather a session's distinct pages in one row, and emit nothing until a session has
+closed. Here the state is two tables instead: the *bounds* of the sessions, and the *pages* that users saw. Even a
+robot's endless session is then many small rows, and pages are read only for the times of sessions that change.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.functions.times import DAY_MS, HOUR_MS, slot
+from viewtally.functions.times import DAY_MS, in_periods, slot
 from viewtally.operators.event_time import is_near_arrival
 from viewtally.operators.journeys import VISIT_GAP_MS
 from viewtally.operators.scaling import cached, join_lookup
 from viewtally.session import side_by_side
 from viewtally.sources.storage import BatchId
-from viewtally.sources.table import Layout
+from viewtally.sources.table import Layout, Rewrite
 from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming.job import WarehouseJob
 
-RELEASE_EVERY_MS = HOUR_MS
-_FRAGMENTS = Layout("user_id bigint, webpage string, first_ms bigint, last_ms bigint, view_count bigint")
-_SPAN_BYTES = 64
+_BOUNDS = Layout("user_id bigint, start_ms bigint, end_ms bigint, view_count bigint", sorted_by="end_ms")
+_PAGES = Layout("user_id bigint, webpage string, event_ms bigint", sorted_by="event_ms")
+_SESSION = ["user_id", "start_ms"]
 
 
 class SessionJob(WarehouseJob):
     """Keeps every session in ``user_session``, open ones too. Late views extend sessions or join them.
 
-    A micro-batch appends its fragments and works out the sessions of its own users again. Now and then one
-    goes over the whole state instead, to fold it and to release the sessions that no view can reach any more.
+    A micro-batch only appends to the state. Beside the stream, the state is folded now and then, which releases the
+    sessions that no view can reach any more.
     """
 
     name = "sessions"
@@ -42,107 +42,111 @@ class SessionJob(WarehouseJob):
         super().__init__(warehouse, checkpoint)
         self.gap_ms = gap_ms
         self.tolerance_ms = tolerance_ms
-        self.sessions = warehouse["user_session"]
-        self.fragments = self.state_table("fragments", _FRAGMENTS)
+        self.sessions = self.upserted("user_session")
+        self.bounds = self.state_table("bounds", _BOUNDS)
+        self.pages = self.state_table("pages", _PAGES)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.isnotnull("user_id") & is_near_arrival(self.tolerance_ms)).selectExpr(
-            "user_id", "webpage", "event_ms AS first_ms", "event_ms AS last_ms", "1L AS view_count", "arrival_time"
-        )
+        views = stream.where(F.isnotnull("user_id") & is_near_arrival(self.tolerance_ms))
+        return views.select("user_id", "webpage", "event_ms", "arrival_time")
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        if self.fragments.has(batch):
+        if self.bounds.has(batch):
             return
-        now_ms = rows.selectExpr("max(unix_millis(arrival_time))").first()[0]
+        now_ms, earliest_ms = rows.selectExpr("max(unix_millis(arrival_time))", "min(event_ms)").first()
         if now_ms is None:
             return
-        release, folders = self._release_is_due(now_ms), self.fragments.folders()
-        fresh, known = rows.drop("arrival_time"), self.fragments.scan(folders)
-        if not release:
-            known = join_lookup(known, fresh.select("user_id").distinct(), ["user_id"])
-        fragments = self._in_slots(fresh.selectExpr("*", "true AS is_new").union(known.selectExpr("*", "false")))
-
-        with cached(self._spans(fragments)) as spans:
-            placed = join_lookup(fragments, spans, ["user_id", "slot"], lookup_bytes=_SPAN_BYTES * spans.count())
-            reachable = placed.where(f"end_ms + {self.gap_ms} >= {now_ms - self.tolerance_ms}")
-            kept = _fold(reachable, "start_ms") if release else _fold(self._in_slots(fresh), "slot")
-            new_state, _ = side_by_side(
+        views = self._in_slots(rows.drop("arrival_time"))
+        with cached(self._changed_sessions(views, earliest_ms)) as changed:
+            pages = views.union(self._in_slots(self._stored_pages(changed)))
+            new_bounds, *_ = side_by_side(
                 self.spark,
-                lambda: self.fragments.stage(kept),
-                lambda: self.sessions.upsert(_changes(placed, spans), batch),
+                lambda: self.bounds.stage(changed),
+                lambda: self.pages.append(_first_visits(views, "slot"), batch),
+                lambda: self.sessions.stream_upsert(_changes(changed, self._in_sessions(pages, changed)), batch),
             )
-        if release:
-            self.fragments.commit(new_state, folders, batch, {"released_ms": now_ms})
-        else:
-            self.fragments.commit(new_state, batch=batch)
-
-    def _release_is_due(self, now_ms: int) -> bool:
-        released_ms = self.fragments.notes().get("released_ms")
-        return released_ms is None or now_ms - released_ms >= RELEASE_EVERY_MS or bool(self.fragments.crowded_days())
-
-    def _in_slots(self, fragments: DataFrame) -> DataFrame:
-        """A slot is as long as the gap, so all fragments of a user that start in one belong to one session."""
-        return fragments.withColumn("slot", slot("first_ms", self.gap_ms))
-
-    def _spans(self, fragments: DataFrame) -> DataFrame:
-        """Per user and slot: its session's ``start_ms`` and ``end_ms``, and whether that has ``changed``.
-
-        ``old_start_ms`` is set where a session began in the slot before this micro-batch. A user has at most
-        one row per slot, so these windows stay small however many views the user has.
+        self.bounds.commit(new_bounds, batch=batch, notes={"now_ms": now_ms})
+
+    def rewrites(self) -> list[Rewrite]:
+        if not (everything := self.bounds.crowded_days()):
+            return super().rewrites()
+        reach_ms = self.bounds.notes()["now_ms"] - self.tolerance_ms - self.gap_ms
+        reachable = _current(self.bounds.read().where(F.col("end_ms") >= reach_ms))
+        return [
+            *super().rewrites(),
+            self.pages.rewrite(
+                everything, lambda pages: _first_visits(self._in_sessions(self._in_slots(pages), reachable), "start_ms")
+            ),
+            self.bounds.rewrite(everything, lambda _: reachable),
+        ]
+
+    def _in_slots(self, views: DataFrame) -> DataFrame:
+        """A slot is as long as the gap, so all views of a user in one belong to one session."""
+        return views.withColumn("slot", slot("event_ms", self.gap_ms))
+
+    def _slots_of(self, sessions: DataFrame) -> DataFrame:
+        slots = F.sequence(slot("start_ms", self.gap_ms), slot("end_ms", self.gap_ms))
+        return sessions.select(*_SESSION, F.explode(slots).alias("slot"))
+
+    def _in_sessions(self, pages: DataFrame, sessions: DataFrame) -> DataFrame:
+        """The pages that fall in these sessions, each with the ``start_ms`` of its own."""
+        return join_lookup(pages, self._slots_of(sessions), ["user_id", "slot"])
+
+    def _stored_pages(self, changed: DataFrame) -> DataFrame:
+        """The pages from the times of the changed sessions that were known before. The plan lists only slots."""
+        slots = self._slots_of(changed.where("size(old_starts) > 0")).select("slot").distinct().collect()
+        return self.pages.read().where(in_periods("event_ms", [row.slot * self.gap_ms for row in slots], self.gap_ms))
+
+    def _changed_sessions(self, views: DataFrame, earliest_ms: int) -> DataFrame:
+        """The sessions that have new views, each with the ``old_starts`` of the stored ones that went into it.
+
+        A user has one row per slot and stored session, so the windows stay small however many views the user has.
         """
-        slots = fragments.groupBy("user_id", "slot").agg(
-            F.expr("min(first_ms) AS first_ms"),
-            F.expr("max(last_ms) AS last_ms"),
-            F.expr("min(if(is_new, NULL, first_ms)) AS old_first_ms"),
-            F.expr("max(if(is_new, NULL, last_ms)) AS old_last_ms"),
-            F.expr("max(is_new) AS is_new"),
+        new = views.groupBy("user_id", "slot").agg(
+            F.min("event_ms").alias("start_ms"), F.max("event_ms").alias("end_ms"), F.count("*").alias("view_count")
         )
-        in_order = Window.partitionBy("user_id").orderBy("slot")
-        session = Window.partitionBy("user_id", "start_ms")
-
-        def start(first: str, last: str) -> Column:
-            reached = F.max(last).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-            return F.when(F.col(first) - reached <= self.gap_ms, None).otherwise(F.col(first))
+        within_reach = self.bounds.read().where(F.col("end_ms") >= earliest_ms - self.gap_ms)
+        stored = _current(within_reach.join(new, "user_id", "left_semi")).selectExpr("*", "start_ms AS old_start_ms")
 
-        starts = {"begins_ms": start("first_ms", "last_ms"), "old_start_ms": start("old_first_ms", "old_last_ms")}
+        in_order = Window.partitionBy("user_id").orderBy("start_ms", "old_start_ms")
+        reached = F.max("end_ms").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        begins = F.when(F.col("start_ms") - reached <= self.gap_ms, None).otherwise(F.col("start_ms"))
         return (
-            slots.withColumns(starts)
+            new.unionByName(stored, allowMissingColumns=True)
+            .withColumn("begins_ms", begins)
             .withColumn("start_ms", F.max("begins_ms").over(in_order))
-            .select(
-                "user_id",
-                "slot",
-                "start_ms",
-                "old_start_ms",
-                F.max("last_ms").over(session).alias("end_ms"),
-                F.max("is_new").over(session).alias("changed"),
+            .groupBy(*_SESSION)
+            .agg(
+                F.max("end_ms").alias("end_ms"),
+                F.sum("view_count").alias("view_count"),
+                F.collect_list("old_start_ms").alias("old_starts"),
+                F.count("slot").alias("new_slots"),
             )
+            .where("new_slots > 0")
         )
 
 
-def _fold(fragments: DataFrame, stretch: str) -> DataFrame:
-    """Merge a user's fragments of the same page within each stretch."""
-    merged = fragments.groupBy("user_id", "webpage", stretch).agg(
-        F.min("first_ms").alias("first_ms"),
-        F.max("last_ms").alias("last_ms"),
-        F.sum("view_count").alias("view_count"),
-    )
-    return merged.drop(stretch)
+def _current(bounds: DataFrame) -> DataFrame:
+    """A session only grows, so a row is out of date exactly if another one covers it."""
+    widest_first = Window.partitionBy("user_id").orderBy("start_ms", F.desc("end_ms"), F.desc("view_count"))
+    covered_to = F.max("end_ms").over(widest_first.rowsBetween(Window.unboundedPreceding, -1))
+    return bounds.withColumn("covered_ms", covered_to).where("(end_ms <= covered_ms) IS NOT TRUE").drop("covered_ms")
 
 
-def _changes(placed: DataFrame, spans: DataFrame) -> DataFrame:
-    """The sessions that got new views, and a row without views for each start that has ceased to be one."""
-    sessions = (
-        placed.where("changed")
-        .groupBy("user_id", "start_ms", "end_ms")
-        .agg(F.sum("view_count").alias("view_count"), F.count_distinct("webpage").alias("page_count"))
-    )
-    absorbed = spans.where("old_start_ms != start_ms").selectExpr(
-        "user_id", "old_start_ms AS start_ms", "end_ms", "0L AS view_count", "0L AS page_count"
-    )
-    return sessions.union(absorbed).selectExpr(
+def _first_visits(views: DataFrame, stretch: str) -> DataFrame:
+    """A user's first view of each page within each stretch."""
+    named = views.where("webpage IS NOT NULL")
+    return named.groupBy("user_id", "webpage", stretch).agg(F.min("event_ms").alias("event_ms"))
+
+
+def _changes(changed: DataFrame, pages: DataFrame) -> DataFrame:
+    """The changed sessions, and a row without views for each start that has ceased to be one."""
+    page_counts = pages.groupBy(*_SESSION).agg(F.count_distinct("webpage").alias("page_count"))
+    starts = changed.join(page_counts, _SESSION).selectExpr("*", "explode(array_union(old_starts, array(start_ms))) ms")
+    return starts.selectExpr(
         "user_id",
-        "timestamp_millis(start_ms) AS session_start",
+        "timestamp_millis(ms) AS session_start",
         "timestamp_millis(end_ms) AS session_end",
-        "view_count",
+        "if(ms = start_ms, view_count, 0) AS view_count",
         "page_count",
     )

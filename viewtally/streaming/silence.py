@@ -23,7 +23,7 @@ class SilenceJob(WarehouseJob):
     def __init__(self, warehouse: Warehouse, quiet_ms: int = 2 * HOUR_MS, checkpoint: str | None = None):
         super().__init__(warehouse, checkpoint)
         self.quiet_us = quiet_ms * 1000
-        self.alerts = warehouse["silence_alert"]
+        self.alerts = self.upserted("silence_alert")
         self.last_seen = self.state_table("last_seen", Layout("postcode string, last_us bigint, alerted boolean"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ class SilenceJob(WarehouseJob):
             quiet = spans.selectExpr("*", f"coalesce(resumed_us, {now_us}L) - last_us > {self.quiet_us} AS is_silent")
             latest = quiet.where("resumed_us IS NULL").selectExpr("postcode", "last_us", "is_silent AS alerted")
             new_state = self.last_seen.stage(latest)
-            self.alerts.upsert(_alerts(quiet), batch)
+            self.alerts.stream_upsert(_alerts(quiet), batch)
         self.last_seen.commit(new_state, self.last_seen.folders(), batch, {"now_us": now_us})
 
     def _spans(self, rows: DataFrame) -> DataFrame:

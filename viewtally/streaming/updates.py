@@ -1,10 +1,13 @@
 """Jobs downstream of a stream of count updates, which may be repeated and out of order."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 
 from viewtally.functions.times import HOUR_MS, period_start
-from viewtally.operators.counts import hourly_totals, latest_updates
+from viewtally.operators.counts import hourly_totals, latest_updates, written_by
 from viewtally.operators.scaling import cached, days_present
+from viewtally.schemas import COUNT_KEY
 from viewtally.session import side_by_side
 from viewtally.sources.storage import BatchId
 from viewtally.sources.warehouse import Warehouse
@@ -14,19 +17,33 @@ from viewtally.streaming.job import WarehouseJob
 class UpdateMergeJob(WarehouseJob):
     """Applies updates to ``postcode_view_count``, one commit per micro-batch.
 
-    The table keeps the largest ``update_id`` per key, so an update that comes late or twice changes nothing,
-    and the job never has to read the table.
+    In the count table the last write wins, whichever job makes it. So this job keeps the largest ``update_id`` that
+    it has applied to each key in ``applied_update``, and discards what is no newer. That record lies in the
+    warehouse and outlives any checkpoint, so an update that is delivered again never undoes another job's write.
     """
 
     name = "merge-updates"
 
     def __init__(self, warehouse: Warehouse, checkpoint: str | None = None):
         super().__init__(warehouse, checkpoint)
-        self.counts = warehouse["postcode_view_count"]
+        self.counts = self.upserted("postcode_view_count")
+        self.applied = self.upserted("applied_update")
         self.counts.create()
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        self.counts.upsert(latest_updates(rows), batch)
+        if self.applied.has(batch):
+            return
+        days = days_present(rows, "window_start")
+        applied = self.applied.read(days).selectExpr(*COUNT_KEY, "update_id AS applied_id")
+        newer = latest_updates(rows).join(applied, COUNT_KEY, "left").where("(update_id <= applied_id) IS NOT TRUE")
+        with cached(newer):
+            record, _ = side_by_side(
+                self.spark, lambda: self.applied.stage(newer), lambda: self._apply(newer, days, batch)
+            )
+        self.applied.commit_upsert(record, batch)
+
+    def _apply(self, updates: DataFrame, days: list[date], batch: BatchId) -> None:
+        self.counts.stream_upsert(written_by("merge", updates), batch)
 
 
 class HourlyTotalsJob(UpdateMergeJob):
@@ -40,22 +57,16 @@ class HourlyTotalsJob(UpdateMergeJob):
 
     def __init__(self, warehouse: Warehouse, checkpoint: str | None = None):
         super().__init__(warehouse, checkpoint)
-        self.hours = warehouse["hourly_view_count"]
+        self.hours = self.upserted("hourly_view_count")
         if not self.hours.exists():
-            self.hours.upsert(hourly_totals(self.counts.read()))
+            self.hours.append(hourly_totals(self.counts.read()))
 
-    def process(self, rows: DataFrame, batch: BatchId) -> None:
-        if self.hours.has(batch):
-            return
+    def _apply(self, updates: DataFrame, days: list[date], batch: BatchId) -> None:
+        super()._apply(updates, days, batch)
         hour = period_start("window_start", HOUR_MS).alias("hour_start")
-        with cached(rows.select("postcode", hour).distinct()) as touched:
-            days, _ = side_by_side(
-                self.spark,
-                lambda: days_present(touched, "hour_start"),
-                lambda: UpdateMergeJob.process(self, rows, batch),
-            )
+        touched = updates.select("postcode", hour).distinct()
 
-            def in_touched_hours(counts: DataFrame) -> DataFrame:
-                return counts.select("*", hour).join(touched, touched.columns, "left_semi").drop("hour_start")
+        def in_touched_hours(counts: DataFrame) -> DataFrame:
+            return counts.select("*", hour).join(touched, touched.columns, "left_semi").drop("hour_start")
 
-            self.hours.upsert(hourly_totals(self.counts.read(days, in_touched_hours)), batch)
+        self.hours.stream_upsert(hourly_totals(self.counts.read(days, in_touched_hours)), batch)

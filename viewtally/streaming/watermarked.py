@@ -44,7 +44,7 @@ class LiveCountJob(WarehouseJob):
     def __init__(self, warehouse: Warehouse, policy: LatenessPolicy = DEFAULT_POLICY, checkpoint: str | None = None):
         super().__init__(warehouse, checkpoint)
         self.policy = policy
-        self.counts = warehouse["live_view_count"]
+        self.counts = self.upserted("live_view_count")
 
     @staticmethod
     def usable(feed: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ class LiveCountJob(WarehouseJob):
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         # The counts are accumulated ones, so writing them again does no harm.
-        self.counts.upsert(rows)
+        self.counts.stream_upsert(rows)
 
 
 class SlidingCountJob(WarehouseJob):
@@ -77,7 +77,7 @@ class SlidingCountJob(WarehouseJob):
         super().__init__(warehouse, checkpoint)
         self.window = F.window("event_time", _interval(length_ms), _interval(step_ms))
         self.tolerance_ms = tolerance_ms
-        self.counts = warehouse["sliding_view_count"]
+        self.counts = self.upserted("sliding_view_count")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         counts = _near_arrival(stream, self.tolerance_ms).groupBy("postcode", self.window).count()
@@ -86,7 +86,7 @@ class SlidingCountJob(WarehouseJob):
         )
 
     def process(self, rows: DataFrame, batch: BatchId) -> None:
-        self.counts.upsert(rows)
+        self.counts.stream_upsert(rows)
 
 
 class DistinctCountJob(WarehouseJob):
@@ -103,7 +103,7 @@ class DistinctCountJob(WarehouseJob):
     def __init__(self, warehouse: Warehouse, tolerance_ms: int = DAY_MS, checkpoint: str | None = None):
         super().__init__(warehouse, checkpoint)
         self.tolerance_ms = tolerance_ms
-        self.counts = warehouse["distinct_view_count"]
+        self.counts = self.upserted("distinct_view_count")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # In a stream the current timestamp is the micro-batch's own, and stays the same when that is repeated.
@@ -115,4 +115,4 @@ class DistinctCountJob(WarehouseJob):
         added = pin(count_views(rows.where("is_new")))
         days = days_present(added, "window_start")
         stored = self.counts.read(days, lambda counts: counts.join(added, COUNT_KEY, "left_semi"))
-        self.counts.upsert(add_up(stored.select(*COUNT_COLUMNS).union(added)), batch)
+        self.counts.stream_upsert(add_up(stored.select(*COUNT_COLUMNS).union(added)), batch)
