@@ -22,7 +22,7 @@ from viewtally.llm.sampling import collect_first_drawn, draw_per_label
 THRESHOLD = 0.3
 MAX_TRAINING_DOCUMENTS = 4_000
 MAX_TRAINING_BYTES = 32 * 2**20
-TRAINING_STEPS = 300
+TRAINING_STEPS = 600
 FILTERS = 16
 
 CHUNK_BYTES = 256
@@ -31,9 +31,13 @@ FILTER_BYTES = 5
 
 _EMBEDDING_SIZE = 8
 _PADDING = 256
+# About where an untrained filter peaks in a chunk. Taking it off keeps the hidden layer from starting saturated.
+_USUAL_PEAK = 2.5
 _CHUNKS_AT_ONCE = 32
 _DOCUMENTS_PER_STEP = 16
 _LEARNING_RATE = 0.02
+_FILTER_LEARNING_RATE = 0.006
+_EMBEDDING_NOISE = 0.5
 _MOMENT_DECAYS = (0.9, 0.99)
 
 
@@ -75,7 +79,7 @@ class QualityNetwork(NamedTuple):
         """A network that gives every text 0.5."""
         inputs = FILTER_BYTES * _EMBEDDING_SIZE
         return cls(
-            random.standard_normal((_PADDING + 1, _EMBEDDING_SIZE), np.float32) / 4,
+            random.standard_normal((_PADDING + 1, _EMBEDDING_SIZE), np.float32),
             random.standard_normal((filters, inputs), np.float32) / inputs**0.5,
             random.standard_normal((filters, filters), np.float32) / filters**0.5,
             *(np.zeros(size, np.float32) for size in (filters, filters, 1)),
@@ -86,7 +90,7 @@ class QualityNetwork(NamedTuple):
         if not len(texts):
             return np.zeros(0)
         chunks = Chunks(texts)
-        peaks = np.concatenate([self._responses(symbols).max(axis=2).T for symbols in chunks])
+        peaks = np.concatenate([self._responses(symbols).max(axis=2).T for symbols in chunks]) - _USUAL_PEAK
         return self._probability(chunks.mean_per_text(np.tanh(peaks @ self.hidden + self.hidden_bias)))
 
     def gradient(self, texts: pa.Array, labels: np.ndarray) -> "QualityNetwork":
@@ -94,7 +98,7 @@ class QualityNetwork(NamedTuple):
         chunks = Chunks(texts)
         symbols = np.concatenate([self._strongest_windows(some) for some in chunks])
         inputs = self.embedding[symbols].reshape(*symbols.shape[:2], -1)
-        peaks = (inputs * self.filters).sum(axis=2)
+        peaks = (inputs * self.filters).sum(axis=2) - _USUAL_PEAK
         units = np.tanh(peaks @ self.hidden + self.hidden_bias)
         features = chunks.mean_per_text(units)
 
@@ -151,19 +155,24 @@ def train_quality_network(
 
 
 def fit_network(texts: pa.Array, labels: np.ndarray, steps: int, filters: int) -> QualityNetwork:
-    """Adam on random batches, with a learning rate that falls to zero. The same input gives the same network."""
+    """Adam on random batches, with a learning rate that falls to zero. The same input gives the same network.
+
+    Noise on the byte vectors keeps the filters from learning the few words of a repetitive text by heart.
+    """
     random = np.random.default_rng(0)
     network = QualityNetwork.untrained(filters, random)
     moments = [np.zeros((2, *parameter.shape)) for parameter in network]
     mean_decay, square_decay = _MOMENT_DECAYS
     for step in range(1, steps + 1) if len(texts) else ():
         batch = random.integers(len(texts), size=_DOCUMENTS_PER_STEP)
-        gradients = network.gradient(texts.take(batch), labels[batch])
-        rate = _LEARNING_RATE * (1 - (step - 1) / steps) * (1 - square_decay**step) ** 0.5 / (1 - mean_decay**step)
+        noisy = network.embedding + _EMBEDDING_NOISE * random.standard_normal(network.embedding.shape, np.float32)
+        gradients = network._replace(embedding=noisy).gradient(texts.take(batch), labels[batch])
+        scale = (1 - (step - 1) / steps) * (1 - square_decay**step) ** 0.5 / (1 - mean_decay**step)
         for parameter, gradient, (mean, square) in zip(network, gradients, moments):
             mean += (1 - mean_decay) * (gradient - mean)
             square += (1 - square_decay) * (gradient**2 - square)
-            parameter -= rate * mean / (np.sqrt(square) + 1e-8)
+            rate = _FILTER_LEARNING_RATE if parameter is network.filters else _LEARNING_RATE
+            parameter -= rate * scale * mean / (np.sqrt(square) + 1e-8)
     return network
 
 
