@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.llm.decontamination import drop_contaminated
-from viewtally.llm.frames import stored
 from viewtally.llm.line_dedup import drop_repeated_lines
 from viewtally.llm.packing import pack_documents
 from viewtally.llm.quality import drop_low_quality
 from viewtally.llm.queries import PACKING_END_ID, PACKING_VOCABULARY, quality_network, read_table
 from viewtally.llm.simhash import drop_near_duplicates
 from viewtally.llm.tokenizing import tokenizer_file
+from viewtally.operators.scaling import stored
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
