@@ -6,8 +6,6 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewtally.session import expiring_folder
-
 
 def texts_of(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, so that no other column is read or can clash with an operator's own."""
@@ -18,13 +16,6 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL")
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """Compute rows now and keep them as Parquet in the shared folder, for readers that need only some columns."""
-    path = expiring_folder(rows.sparkSession, "rows")
-    rows.write.parquet(f"{path}/data", compression="zstd")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{path}/data")
-
-
 def shared(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with the code of its class. Each Python worker unpacks it once."""
     return spark.sparkContext.broadcast(_WithCode(value))

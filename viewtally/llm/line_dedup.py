@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from viewtally.llm.arrays import Batches, in_slices, starts_run
-from viewtally.llm.frames import identified, stored, texts_of
-from viewtally.operators.scaling import join_lookup
+from viewtally.llm.frames import identified, texts_of
+from viewtally.operators.scaling import join_lookup, stored
 
 MIN_LENGTH = 10
 _SLICE_BYTES = 4 * 2**20
