@@ -112,6 +112,15 @@ def test_two_rewrites_of_one_day_conflict(workspace, counts):
     assert content(table) == [("A", 2)]
 
 
+def test_two_first_writes_of_one_day_conflict(workspace, counts):
+    table = workspace[COUNTS]
+    staged = table.stage(counts(("A", 0, 1)))
+    workspace.reopened()[COUNTS].upsert(counts(("A", 0, 2)))
+    with pytest.raises(ConcurrentChange):
+        table.commit(staged)
+    assert content(table) == [("A", 2)] and table.unused_folders() == []
+
+
 def test_an_upsert_rewrites_only_its_own_days(spark, counts):
     table = Workspace(spark, merge_every=2)[COUNTS]
     table.upsert(counts(("A", 0, 9), ("B", 1, 1)))

@@ -61,6 +61,12 @@ class KeyedTable(Table):
         """
         return self._current(self.folders(days), narrow)
 
+    def _can_swap(self, add: Sequence[str], remove: Sequence[str], area: str) -> bool:
+        """Nor may merged rows be put beside others of their day, where a key could show twice."""
+        staying = (folder for folder in {*self._folders} - {*remove} if not folder.startswith(_PENDING))
+        is_apart = area == _PENDING or set(map(self._day_folder, staying)).isdisjoint(map(self._day_folder, add))
+        return is_apart and super()._can_swap(add, remove, area)
+
     def _pending_per_day(self) -> Counter[date | None]:
         return Counter(self.day_of(folder) for folder in self.folders() if folder.startswith(_PENDING))
 

@@ -213,7 +213,7 @@ class Table:
         """
         while True:
             last = self._newest()
-            if not {*remove, *(folder for folder in add if not folder.startswith(STAGING))} <= set(self._folders):
+            if not self._can_swap(add, remove, area):
                 self.unstage(add)
                 raise ConcurrentChange(f"{self.path} was rewritten meanwhile; run the job again")
             number = last.number + 1
@@ -243,6 +243,9 @@ class Table:
         self._newest()
         return self._root.unused()
 
+    def _can_swap(self, add: Sequence[str], remove: Sequence[str], area: str) -> bool:
+        return {*remove, *(folder for folder in add if not folder.startswith(STAGING))} <= set(self._folders)
+
     def _current(self, folders: Sequence[str]) -> DataFrame:
         return self.scan(folders)
 
