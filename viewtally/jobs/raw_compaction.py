@@ -32,10 +32,10 @@ def compact_lines(lines: DataFrame, target: RawArchive, target_bytes: int = TARG
             plan.append({"folder": folder, "first_task": tasks, "files": math.ceil(byte_count / target_bytes)})
             tasks += plan[-1]["files"]
     if plan:
-        # Each file to be written gets a task of its own.
+        # Each file to be written gets a task of its own. Where lines are numbered, equal ones are spread too.
         files = literal_rows(lines.sparkSession, plan, "folder string, first_task int, files int")
         planned = join_lookup(lines, files, ["folder"], lookup_bytes=len(json.dumps(plan)))
-        task = F.expr("first_task + int(pmod(xxhash64(file, line), files))")
+        task = F.col("first_task") + F.pmod(F.xxhash64(*lines.columns), "files").cast("int")
         target.write(planned.repartitionById(tasks, task), uuid.uuid4().hex)
     written = pin(_describe(target.lines().where(F.col("folder").isin(list(source)))))
     if changed := sorted(folder for folder, _ in source.items() - _contents(written).items()):

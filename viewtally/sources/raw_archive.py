@@ -35,11 +35,11 @@ def lines_of_records(records: DataFrame, *other_columns: Column) -> DataFrame:
 
 
 def lines_of_files(files: DataFrame) -> DataFrame:
-    """Split whole files into ``folder``, ``file`` and ``line``. Only a line feed ends a line."""
+    """Split whole files into ``folder``, ``file``, ``number`` and ``line``. Only a line feed ends a line."""
     split = files.withColumn("pieces", F.split("file_text", "\n"))
     # What follows the last line feed is a line only if it is not empty.
     lines = F.expr("slice(pieces, 1, size(pieces) - int(element_at(pieces, -1) = ''))")
-    return split.select("folder", F.col("file_id").cast("string").alias("file"), F.explode(lines).alias("line"))
+    return split.select("folder", F.expr("string(file_id) AS file"), F.posexplode(lines).alias("number", "line"))
 
 
 class RawArchive:
@@ -102,9 +102,9 @@ class RawArchive:
         kept = keep(self._read([self._root / name for name in names]))
         moved_out = {name: f"{REPLACED}/{name.replace('/', ',')}" for name in names}
         self._write(kept.repartition("file"), uuid.uuid4().hex, ["file", "block", "number"], moved_out)
-        for name, replaced in moved_out.items():
-            if any(f"-{token}-" in name for token in self._own_tokens):
-                self._root.remove_own(replaced)
+        for token in self._own_tokens:
+            for name in self._root.added_files(token) & moved_out.keys():
+                self._root.remove_own(moved_out[name])
 
     def lines(self) -> DataFrame:
         """Every stored line with its ``folder`` and its ``file``."""
@@ -117,7 +117,7 @@ class RawArchive:
         paths = [self._root / day[0] for day in dated if day and first <= tuple(map(int, day.groups())) <= last]
         if not paths:
             return literal_rows(self.spark, [], ", ".join(f"{column} string" for column in _LINE))
-        return self._read(paths).select(*_LINE)
+        return self._read(paths)
 
     def _read(self, paths: list[str]) -> DataFrame:
         """The lines, each with the ``block`` of its file that a task read it from, and a ``number`` rising there."""

@@ -163,6 +163,9 @@ class Folder:
     def has_added(self, token: str) -> bool:
         return self.exists(self._receipt(token))
 
+    def added_files(self, token: str) -> set[str]:
+        return set(self.read_json(self._receipt(token))[-1].values()) if self.has_added(token) else set()
+
     def finish_adding_files(self) -> None:
         """Complete every set of files that a crash left half moved."""
         for staging in self.names(STAGING):
