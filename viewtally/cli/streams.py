@@ -10,7 +10,6 @@ from viewtally.cli.options import ADDRESS, CATALOG_PATH, MIRROR, SOURCE, WAREHOU
 from viewtally.functions.payloads import decode, valid
 from viewtally.operators.event_time import LatenessPolicy
 from viewtally.operators.topic_health import committed_positions
-from viewtally.sources.catalog import CatalogTable
 from viewtally.sources.datasets import stream_files
 from viewtally.sources.generated import VIEWS_PER_SECOND, generated_stream
 from viewtally.sources.keyed_table import MERGE_EVERY

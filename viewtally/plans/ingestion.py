@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewtally.functions.payloads import decode, rejected
 from viewtally.operators.salvage import salvage_views
+from viewtally.operators.scaling import pin
 from viewtally.operators.topic_health import committed_positions
 from viewtally.plans import sql_parts as sql
 from viewtally.plans.workspace import Workspace
@@ -48,14 +49,12 @@ def raw_sink_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over archiving at the consumer group's committed offsets, and show what each day has gained."""
     workspace = Workspace.holding(spark, data_dir, "page_view")
     archive = workspace["page_view"]
-    before = archive.read()
+    before = pin(archive.read().groupBy("event_day").agg(F.count("*").alias("rows_before")))
     positions = committed_positions(load(spark, data_dir, "consumer_offsets"), ArchiveJob.name)
     job = ArchiveJob(workspace, workspace.raw_archive(), start_positions=positions)
     job.drain(load_stream(spark, data_dir, "view_topic"))
-    both = before.selectExpr("event_day", "true AS is_before").union(archive.read().selectExpr("event_day", "false"))
-    days = both.groupBy("event_day").agg(
-        F.expr("count_if(is_before) AS rows_before"), F.expr("count_if(NOT is_before) AS rows_after")
-    )
+    after = archive.read().groupBy("event_day").agg(F.count("*").alias("rows_after"))
+    days = before.join(after, "event_day", "full").fillna(0)
     return days.selectExpr("event_day", "rows_before", "rows_after - rows_before AS rows_added", "rows_after")
 
 

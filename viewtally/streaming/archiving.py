@@ -129,6 +129,8 @@ class ArchiveJob(WarehouseJob):
             return
         self._compaction_is_due |= (batch.number + 1) % COMPACT_EVERY == 0
         with cached(rows):
+            # Filling the cache first keeps the writers from each reading the topic.
+            rows.count()
             if self.strict:
                 fail_on_rejected(rows)
             offsets, folders, *_ = side_by_side(
