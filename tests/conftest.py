@@ -3,7 +3,8 @@ from collections.abc import Sequence
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.classic import dataframe as classic
 
 from tests.made_up import arrow_table, odd_tables, write_tables
 from viewtally.operators import scaling
@@ -73,3 +74,25 @@ def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(scaling, "HOT_KEY_ROWS", 5)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def losses(spark, monkeypatch) -> list[str]:
+    """Drops all cached blocks and shuffle outputs after every write and checkpoint, and notes each time."""
+    context, noted = spark.sparkContext._jsc, []
+
+    def then_lose_everything(step):
+        def run(*arguments, **options):
+            result = step(*arguments, **options)
+            services = context.sc().env()
+            for rdd_id in context.getPersistentRDDs():
+                services.blockManager().master().removeRdd(rdd_id, True)
+            services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
+            noted.append(step.__name__)
+            return result
+
+        return run
+
+    monkeypatch.setattr(classic.DataFrame, "checkpoint", then_lose_everything(classic.DataFrame.checkpoint))
+    monkeypatch.setattr(DataFrameWriter, "parquet", then_lose_everything(DataFrameWriter.parquet))
+    return noted

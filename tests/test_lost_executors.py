@@ -1,8 +1,6 @@
 """Queries must not depend on anything that only an executor holds."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
-from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.compare import assert_same_as_sql
 from viewtally.plans.index import named_queries, sql_of
@@ -18,28 +16,6 @@ THAT_CACHE_OR_PIN = [
 ]
 
 
-@pytest.fixture
-def losses(spark, monkeypatch) -> list[str]:
-    """Drops all cached blocks and shuffle outputs after every write and checkpoint, and notes each time."""
-    context, noted = spark.sparkContext._jsc, []
-
-    def then_lose_everything(step):
-        def run(*arguments, **options):
-            result = step(*arguments, **options)
-            services = context.sc().env()
-            for rdd_id in context.getPersistentRDDs():
-                services.blockManager().master().removeRdd(rdd_id, True)
-            services.mapOutputTracker().removeOutputsOnExecutor(services.executorId())
-            noted.append(step.__name__)
-            return result
-
-        return run
-
-    monkeypatch.setattr(DataFrame, "checkpoint", then_lose_everything(DataFrame.checkpoint))
-    monkeypatch.setattr(DataFrameWriter, "parquet", then_lose_everything(DataFrameWriter.parquet))
-    return noted
-
-
 @pytest.mark.parametrize("name", THAT_CACHE_OR_PIN)
 def test_query_agrees_with_its_sql_when_executors_lose_what_they_hold(spark, odd_dir, losses, name):
     query = named_queries()[name]
