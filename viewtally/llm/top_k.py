@@ -18,14 +18,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.llm.arrays import starts_run
+from viewtally.llm.arrays import spans_within, starts_run
 
 BLOCK_ROWS = 32
 SHARD_BYTES = 32 * 2**20
 
 _HIT = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 _IDS_PER_RANGE = 256
-_QUERIES_AT_ONCE = 2_048
+_BOUNDS_AT_ONCE = 2**22
 _WAVE_GROWTH = 4
 _NO_SCORE = np.iinfo(np.int64).min
 
@@ -148,8 +148,7 @@ def _search_shard(shard: pa.Table, group: pa.Table, k: int, block_rows: int) ->
     exact = np.float64 if dimensions * math.prod(largest) < 2**53 else object
 
     index = BlockIndex(ids, vectors.astype(exact), block_rows)
-    for start in range(0, len(queries), _QUERIES_AT_ONCE):
-        some = slice(start, start + _QUERIES_AT_ONCE)
+    for some in spans_within(np.full(len(queries), len(ids) // block_rows + block_rows + k), _BOUNDS_AT_ONCE):
         yield index.search(query_ids[some], queries[some].astype(exact), k)
 
 
