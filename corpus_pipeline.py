@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables. All but the last
-return the columns that they were given, whatever their names. Each gives no rows for no documents.
+return the columns that they were given, whatever their names. Each takes texts of any length whole, passes nulls in
+other columns on, and gives no rows for no documents. The three stages that compare documents by id leave out rows
+without one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
