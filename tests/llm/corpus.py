@@ -1,9 +1,11 @@
 """Documents for the tests. All texts here are made up."""
 
 import random
+import re
 import string
 
 import pyarrow as pa
+from xxhash import xxh64_intdigest
 
 DOCUMENT = "doc_id bigint, text string"
 
@@ -23,9 +25,16 @@ def prose(seed: int, words: int, letters: str = string.ascii_lowercase) -> str:
     return " ".join("".join(chance.choices(letters, k=chance.randint(2, 8))) for _ in range(words))
 
 
-def numbered(texts: list[str | None], first: int = 0) -> list[tuple[int, str | None]]:
-    return list(enumerate(texts, first))
+def numbered(values: list, first: int = 0) -> list[tuple]:
+    return list(enumerate(values, first))
 
 
 def text_array(texts: list[str | None]) -> pa.Array:
     return pa.array(texts, pa.string())
+
+
+def plain_fingerprint(text: str | None) -> int:
+    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    shingles = [words[first : first + 3] for first in range(max(len(words) - 2, bool(words)))]
+    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
+    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))

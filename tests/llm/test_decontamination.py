@@ -28,7 +28,7 @@ def test_the_sketches_miss_nothing_that_comparing_all_pairs_finds(threshold):
     def damaged(item: str) -> str:
         return " ".join(word if chance.random() > 0.04 else "noise" for word in item.split())
 
-    texts = [f"{damaged(chance.choice(items))} {prose(seed + 99, 60)} {damaged(items[seed % 80])}" for seed in range(500)]
+    texts = [f"{damaged(chance.choice(items))} {prose(n + 99, 60)} {damaged(items[n % 80])}" for n in range(500)]
     wanted, present = list(map(shingles, items)), list(map(shingles, texts))
     expected = [
         (doc_id, item_id, len(item & doc), len(item))

@@ -43,9 +43,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir):
         assert rows_of(docs, "doc_id", "text", "n_chars") == [(*row, len(row[1])) for row in sorted(kept)]
 
 
-def test_the_run_packs_what_is_left(spark, corpus_dir):
+def test_the_run_packs_what_is_left_even_if_executors_lose_what_they_hold(spark, corpus_dir, losses):
     first_pieces = run(spark, corpus_dir).where("piece = 0")
     assert rows_of(first_pieces, "doc_id") == [(doc_id,) for doc_id in CLEAN | WITH_FOOTER]
+    assert losses
 
 
 @pytest.mark.parametrize(("stage", "rows_kept"), list(zip(dict(STAGES).values(), [{0, 5}, {4}, {1}, {4}, {5}])))

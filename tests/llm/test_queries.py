@@ -1,10 +1,48 @@
+"""The corpus queries on the sample tables, and on made-up tables full of odd rows."""
+
+import math
+import struct
+import zlib
+from itertools import accumulate
+
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
-from tests.compare import assert_same_as_sql
+from tests.compare import assert_same_as_sql, rows_of
+from tests.llm.corpus import DOCUMENT, ODD_TEXTS, numbered, plain_fingerprint, prose
 from viewtally.llm import queries
 from viewtally.llm.queries import read_table
+from viewtally.llm.tokenizing import tokenizer_file
+
+ITEM = prose(1, 20)
+TEXTS = [*ODD_TEXTS, f"{ITEM}\n{prose(2, 30)}", f" {ITEM.upper()}\r", ITEM]
+
 
+@pytest.fixture(scope="module")
+def odd_corpus_dir(table, tmp_path_factory) -> str:
+    vectors = [[0.5, -0.5], None, [None, 1.0], [math.nan, 1.0], [0.5, -0.5], [0.5, -0.5], [-0.001, 0.0]]
+    urls = [None, "", "net/", "x://A.Example.NET/en/?/", "x://net", "x://net:80/", "x://example.com/de/#", "://org/fr/"]
+    tables = {
+        "documents": table([(*row, [None, "aa"][row[0] % 2]) for row in numbered(TEXTS)], f"{DOCUMENT}, lang string"),
+        "labels": table(numbered([0, None, 0, 1, 1]), "doc_id bigint, quality int"),
+        "benchmark": table([(1, ITEM), (1, ITEM), (2, None), (3, "")], "item_id bigint, text string"),
+        "embeddings": table(numbered(vectors * 30, first=-100), "vec_id bigint, embedding array<float>"),
+        "pages": table(numbered(urls), "page_id bigint, url string").drop("host", "path"),
+    }
+    folder = tmp_path_factory.mktemp("odd corpus")
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+    return str(folder)
 
+
+def lengths_and_checksums(vocabulary: str, end_id: int) -> list[tuple[int, int]]:
+    tokenizer = Tokenizer.from_file(tokenizer_file(vocabulary))
+    encoded = ([*tokenizer.encode(text or "", add_special_tokens=False).ids, end_id] for text in TEXTS)
+    return [(len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for ids in encoded]
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_corpus_dir"])
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
@@ -15,8 +53,33 @@ from viewtally.llm.queries import read_table
     ],
     ids=lambda value: getattr(value, "__name__", "sql"),
 )
-def test_a_query_gives_the_rows_of_its_sql(spark, sample_dir, query, sql):
-    assert_same_as_sql(query(spark, sample_dir), sql, sample_dir)
+def test_a_query_gives_the_rows_of_its_sql(spark, request, tables, query, sql):
+    data_dir = request.getfixturevalue(tables)
+    assert_same_as_sql(query(spark, data_dir), sql, data_dir)
+
+
+def test_short_documents_share_one_sequence(spark, odd_corpus_dir):
+    pieces = queries.packed_pieces(spark, odd_corpus_dir).drop("offset")
+    expected = enumerate(lengths_and_checksums("byte_bpe_50k.json", end_id=0))
+    assert rows_of(pieces) == [(doc_id, 0, 0, length, checksum, 0) for doc_id, (length, checksum) in expected]
+
+
+def test_stored_token_ids_follow_each_other(spark, odd_corpus_dir):
+    lengths, checksums = zip(*lengths_and_checksums("word_bpe_49k.json", end_id=2))
+    expected = zip(range(len(TEXTS)), accumulate(lengths, initial=0), lengths, checksums)
+    assert rows_of(queries.stored_token_ids(spark, odd_corpus_dir)) == list(expected)
+
+
+def test_near_duplicates_show_sixteen_hexadecimal_digits(spark, odd_corpus_dir):
+    prints = [f"{plain_fingerprint(text):016x}" for text in TEXTS]
+    expected = zip(range(len(TEXTS)), prints, [0, 0, 0, 3, 4, 5, 6, 7, 8, 8], strict=True)
+    assert rows_of(queries.near_duplicates(spark, odd_corpus_dir)) == list(expected)
+
+
+@pytest.mark.parametrize("query", [queries.document_languages, queries.document_quality])
+def test_a_classifier_scores_every_document_and_marks_the_held_out_ones(spark, odd_corpus_dir, query):
+    rows = rows_of(query(spark, odd_corpus_dir).selectExpr("doc_id", "held_out", "score BETWEEN 0 AND 1"))
+    assert rows == [(doc_id, zlib.crc32(str(doc_id).encode()) % 5 == 0, True) for doc_id in range(len(TEXTS))]
 
 
 def test_held_out_languages_are_recognised(spark, sample_dir):

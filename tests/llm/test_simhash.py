@@ -1,12 +1,10 @@
 import random
-import re
 from itertools import combinations
 
 import pytest
-from xxhash import xxh64_intdigest
 
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_TEXTS, numbered, prose
+from tests.llm.corpus import ODD_TEXTS, numbered, plain_fingerprint, prose
 from viewtally.llm import simhash
 from viewtally.llm.components import smallest_reachable
 from viewtally.llm.simhash import drop_near_duplicates, fingerprints, group_fingerprints, near_duplicate_groups
@@ -18,13 +16,6 @@ def signed(value: int) -> int:
     return value - (value >> 63 << 64)
 
 
-def plain_fingerprint(text: str | None) -> int:
-    words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
-    shingles = [words[first : first + 3] for first in range(max(len(words) - 2, bool(words)))]
-    hashes = [xxh64_intdigest(" ".join(shingle).encode(), 42) for shingle in shingles]
-    return sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in hashes) > len(hashes))
-
-
 def components_of_all_pairs(prints: list[int], max_distance: int) -> list[tuple[int, int]]:
     labels = list(range(len(prints)))
     for one, other in combinations(range(len(prints)), 2):
@@ -53,7 +44,8 @@ def test_fingerprints_are_the_majority_of_the_shingle_hashes(table):
 def test_the_anchors_find_every_link_and_no_other(table, max_distance):
     chance = random.Random(max_distance)
     bases = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(600))]
-    prints = bases + [flipped(chance, base, chance.choice([0, *[max_distance] * 4, max_distance + 1])) for base in bases]
+    distances = [0, *[max_distance] * 4, max_distance + 1]
+    prints = bases + [flipped(chance, base, chance.choice(distances)) for base in bases]
     chance.shuffle(prints)
     assert_groups_of_all_pairs(table, prints, max_distance)
 

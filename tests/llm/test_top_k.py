@@ -21,7 +21,7 @@ def scoring_everything(vectors: list[tuple], queries: list[tuple], k: int) -> li
 def test_ties_and_negative_scores_across_many_shards_and_groups(table, monkeypatch):
     monkeypatch.setattr(search, "SHARD_BYTES", 4_000)
     chance = random.Random(0)
-    vectors = [(own * 7, [chance.randint(-2, 2) for _ in range(chance.choice([0, 3, 4, 4]))]) for own in range(-300, 300)]
+    vectors = [(own * 7, chance.choices(range(-2, 3), k=chance.choice([0, 3, 4, 4]))) for own in range(-300, 300)]
     vectors += [(own, [2, 2, 2, 2]) for own in range(9_000, 9_300)]
     queries = vectors[::4]
     found = top_k(table(vectors, VECTOR), table(queries, VECTOR), k=5, block_rows=4)
@@ -41,7 +41,8 @@ def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
 
 def test_scores_are_exact_beyond_what_doubles_hold(table):
     vectors = [(1, [2**31, 1]), (2, [2**31, 2]), (3, [2**31, 3])]
-    assert rows_of(top_k(table(vectors, VECTOR), table(vectors, VECTOR), k=5)) == scoring_everything(vectors, vectors, 5)
+    found = top_k(table(vectors, VECTOR), table(vectors, VECTOR), k=5)
+    assert rows_of(found) == scoring_everything(vectors, vectors, 5)
 
 
 def test_unusable_and_repeated_rows(table):

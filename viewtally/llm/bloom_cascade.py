@@ -35,17 +35,17 @@ class BloomFilter:
         size = math.ceil(count * probes / math.log(2) / _WORD_BITS)
         if size * _WORD_BITS > 8 * MAX_FILTER_BYTES:
             raise ValueError(f"a filter of {count} keys would take more than {MAX_FILTER_BYTES} bytes")
-        empty = cls([0] * size, probes, seed)
+        bloom = cls([0] * size, probes, seed)
 
-        word, bit = empty._place(F.col("key"), F.col("probe"))
-        probed = keys.select("key", F.explode(empty._probes()).alias("probe"))
+        word, bit = bloom._place(F.col("key"), F.col("probe"))
+        probed = keys.select("key", F.explode(bloom._probes()).alias("probe"))
         mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
         words = probed.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
         entries = F.map_from_entries(F.collect_list(F.struct("word", "bits")))
         for _, filled in words.groupBy(F.expr(f"word div {_WORDS_PER_ROW}")).agg(entries).collect():
             for number, bits in filled.items():
-                empty.words[number] = bits
-        return empty
+                bloom.words[number] = bits
+        return bloom
 
     def may_hold(self, key: Column) -> Column:
         words = F.from_json(F.lit(json.dumps(self.words)), "array<bigint>")

@@ -80,8 +80,8 @@ def format_conversations(turns: DataFrame, template: Template = Template(), part
     that size, which different tasks format; joined by ascending ``part`` they give its text.
 
     Turns are ordered by ``turn``, null last, and ties by role and text. Every row is a turn, also a repeated one. A
-    null role or text is empty, and rows without a ``conv_id`` are left out. Other columns are ignored, and no turns
-    give no rows.
+    null role or text is empty, a turn of any length stays whole, and rows without a ``conv_id`` are left out. Other
+    columns are ignored, whatever their names, and no turns give no rows.
     """
     turns = turns.where("conv_id IS NOT NULL").selectExpr(
         "bigint(conv_id) AS conv_id",

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewtally.llm.arrays import Batches, bytes_of, in_slices, offsets_of, ranges, spans_within, starts_run
-from viewtally.llm.frames import identified, shared, texts_of
+from viewtally.llm.frames import identified, shared, texts_of, whole_rows
 from viewtally.operators.scaling import join_lookup, pin
 
 SHINGLE_WORDS = 5
@@ -51,9 +51,9 @@ def find_contamination(
     ``item_shingles`` and ``containment``. The items are sent to the executors in blocks of about ``BLOCK_BYTES``,
     and the documents are read once for each block.
 
-    A text that is null, or has fewer words than a shingle, matches nothing on either side. Documents without an id
-    are left out; items without one are searched too. Repeated rows give their match once. Other columns are
-    ignored, and an empty table on either side gives no rows.
+    A text of any length is searched whole. One that is null, or has fewer words than a shingle, matches nothing on
+    either side. Documents without an id are left out; items without one are searched too. Repeated rows give their
+    match once. Other columns are ignored, whatever their names, and an empty table on either side gives no rows.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -70,8 +70,7 @@ def drop_contaminated(
     Null and empty texts stay, and so do repeated rows. Rows without an id are left out.
     """
     contaminated = find_contamination(docs, benchmark, shingle_words, threshold).select("doc_id").distinct()
-    rows = identified(docs).select("doc_id", F.expr("struct(*) row"))
-    return join_lookup(rows, contaminated, ["doc_id"], "left_anti").select("row.*")
+    return join_lookup(whole_rows(docs), contaminated, ["doc_id"], "left_anti").select("row.*")
 
 
 @dataclass(frozen=True)

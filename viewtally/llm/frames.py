@@ -16,6 +16,11 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL")
 
 
+def whole_rows(docs: DataFrame) -> DataFrame:
+    """Each row that has an id as the struct ``row`` beside its ``doc_id``, so that no name can clash in a join."""
+    return identified(docs).select(F.col("doc_id").cast("bigint"), F.expr("struct(*) AS row"))
+
+
 def shared(spark: SparkSession, value: object) -> Broadcast:
     """Broadcast an object of bounded size with the code of its class. Each Python worker unpacks it once."""
     return spark.sparkContext.broadcast(_WithCode(value))

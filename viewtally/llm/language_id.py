@@ -130,11 +130,11 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` for every row, from its whole text alone.
+    """``doc_id``, ``lang_pred`` and ``score`` for every row, from its whole text alone, however long.
 
     The score is the winning regression's output, cut to the range from 0 to 1, and a tie goes to the language that
     sorts first. A text that is null or has no letter is ``und`` with score 0. Repeated rows and rows without an id
-    are scored like any other. Other columns are ignored, and no documents give no rows.
+    are scored like any other. Other columns are ignored, whatever their names, and no documents give no rows.
     """
     sent = shared(docs.sparkSession, model)
 
@@ -160,6 +160,7 @@ class _Landmarks:
         self.own_kernel = spectrum.project(self.grams, self) / self._norms
 
     def __getitem__(self, rows: np.ndarray | slice) -> np.ndarray:
+        """Some rows, unpacked, so that this can stand in for a matrix of weights."""
         return np.unpackbits(self._bits[rows], axis=1, count=self.shape[1])
 
     def kernel(self, texts: pa.Array) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from viewtally.llm.arrays import Batches, in_slices, starts_run
-from viewtally.llm.frames import identified, texts_of
+from viewtally.llm.frames import identified, texts_of, whole_rows
 from viewtally.operators.scaling import join_lookup, stored
 
 MIN_LENGTH = 10
@@ -34,9 +34,9 @@ _VERDICT = "high long, low long, position int, doc_id long, text_hash long, at_e
 def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     """Per document: ``doc_id``, ``text_hash``, ``n_lines``, ``n_dropped`` and ``keep`` (see ``encode_bitmap``).
 
-    A null or empty text is one empty line. Rows without an id are left out. Rows that share an id never take lines
-    from each other, and each different text among them has its own bitmap. Other columns are ignored, and no
-    documents give no rows.
+    A null or empty text is one empty line, and texts and lines may have any length. Rows without an id are left out.
+    Rows that share an id never take lines from each other, and each different text among them has one bitmap. Other
+    columns are ignored, whatever their names, and no documents give no rows.
     """
     texts = identified(texts_of(docs)).withColumn("text_hash", F.xxhash64("text"))
     hashed = stored(texts.mapInArrow(lambda batches: _hash_lines(batches, min_length), _HASHED_DOCUMENT))
@@ -60,8 +60,8 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 
     A text without a bitmap, such as one that has changed since, is kept whole and has null counts.
     """
-    rows = identified(docs).select("doc_id", F.xxhash64("text").alias("text_hash"), F.expr("struct(*) row"))
-    text = F.col("row.text")
+    text = F.col("row.text").cast("string")
+    rows = whole_rows(docs).withColumn("text_hash", F.xxhash64(text))
     # Texts that lose nothing are not sent to Python.
     shortened = F.arrow_udf(_keep_lines, "string")(F.when(F.col("n_dropped") > 0, text), "keep")
     joined = join_lookup(rows, bitmaps, _DOCUMENT, "left")

@@ -57,8 +57,9 @@ def cut_into_pieces(
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before the piece), ``length`` and ``ids``
     (little-endian unsigned 32-bit integers).
 
-    Every row is a document, also a repeated one or one without an id. A null or empty text is just its end id.
-    Other columns are ignored, and no documents give no pieces.
+    Every row is a document, also a repeated one or one without an id. A null or empty text is just its end id,
+    and a very long one only has more pieces. Other columns are ignored, whatever their names, and no documents give
+    no pieces.
     """
     encoder = shared_encoder(docs.sparkSession, tokenizer_path, end_id)
 

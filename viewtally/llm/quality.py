@@ -179,8 +179,9 @@ def fit_network(texts: pa.Array, labels: np.ndarray, steps: int, filters: int) -
 def score_quality(docs: DataFrame, network: QualityNetwork, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, ``score`` (from 0 to 1, from the whole text alone) and ``predicted`` (1 from ``threshold`` on).
 
-    A null text is empty, and an empty one is scored as one chunk of padding. Repeated rows and rows without an id
-    are scored like any other. Other columns are ignored, and no documents give no rows.
+    A null text is empty, an empty one is scored as one chunk of padding, and a very long one only has more chunks.
+    Repeated rows and rows without an id are scored like any other. Other columns are ignored, whatever their names,
+    and no documents give no rows.
     """
     scored = texts_of(docs).select("doc_id", _score(docs, network).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -23,7 +23,7 @@ from xxhash import xxh64_intdigest
 
 from viewtally.llm.arrays import Batches, in_slices, in_whole_groups, ranges, spans_within, starts_run
 from viewtally.llm.components import smallest_reachable, unite
-from viewtally.llm.frames import identified, texts_of
+from viewtally.llm.frames import identified, texts_of, whole_rows
 from viewtally.operators.scaling import join_lookup, pin
 
 SHINGLE_WORDS = 3
@@ -45,8 +45,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """``doc_id`` and the 64-bit ``fingerprint`` of every row.
 
     Words are split at ASCII white space, with A-Z in lower case. A bit is set if it is set in the XXH64 of more than
-    half of the shingles, repeats included. A text with fewer words than a shingle is one shingle, and a text without
-    words, or a null one, has the fingerprint zero.
+    half of the shingles, repeats included, so a tie leaves it clear. A text with fewer words than a shingle is one
+    shingle, and a text without words, or a null one, has the fingerprint zero.
     """
 
     def of_batches(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -64,9 +64,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that a chain of links leads to.
 
-    Documents are linked if their fingerprints differ in at most ``max_distance`` bits. Null and empty texts are
-    linked like any other. Rows without an id are left out. Every other row is returned, repeated ones too, and rows
-    that share an id share a component. Other columns are ignored, and no documents give no rows.
+    Documents are linked if their fingerprints differ in at most ``max_distance`` bits. Null, empty and very long
+    texts are linked like any other. Rows without an id are left out. Every other row is returned, repeated ones too,
+    and rows that share an id share a component. Other columns are ignored, whatever their names, and no documents
+    give no rows.
     """
     return group_fingerprints(fingerprints(identified(docs), shingle_words), max_distance)
 
@@ -95,7 +96,7 @@ def drop_near_duplicates(
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance).groupBy("doc_id", "component_id").count()
     surplus = pin(groups.where("doc_id != component_id OR count > 1"))
-    rows = identified(docs).select("doc_id", F.expr("struct(*) row"))
+    rows = whole_rows(docs)
     kept = join_lookup(rows, surplus.select("doc_id"), ["doc_id"], "left_anti")
 
     repeated = surplus.where("doc_id = component_id").select("doc_id")

@@ -43,7 +43,8 @@ def write_tokens(
     ``shards`` is the number of files; by default Spark's shuffle settings decide.
 
     Every row is a document. Rows without an id come first, and rows that share one are ordered by text. A null or
-    empty text is just its end id. Other columns are ignored, and no documents give files without rows.
+    empty text is just its end id, and one of any length is encoded whole. Other columns are ignored, whatever their
+    names, and no documents give files without rows.
     """
     spark = docs.sparkSession
     encoder = shared_encoder(spark, tokenizer_path, end_id)

@@ -48,7 +48,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOC
 
     Rows with a null id, vector or component are left out. Of rows that share an id, the smallest vector counts, once.
     Shorter vectors are padded with zeros, and a score beyond 64 bits is cut to that range. Other columns are ignored,
-    and an empty table on either side gives no rows.
+    whatever their names, and an empty table on either side gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

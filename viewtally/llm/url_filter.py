@@ -33,8 +33,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     the verdict is ``default``. A rule's null path is empty. A rule is ignored if it has no host, a path that does
     not start with a slash, or another verdict than ``allow`` or ``block``.
 
-    Repeated rows are each judged, other columns stay, and no pages give no rows. ``pages`` is read more than once
-    and must give the same URLs each time.
+    URLs may have any length, repeated rows are each judged, other columns stay, and no pages give no rows. ``pages``
+    is read more than once and must give the same URLs each time.
     """
     if default not in (ALLOW, BLOCK):
         raise ValueError(f"the default verdict must be {ALLOW} or {BLOCK}")
