@@ -5,7 +5,7 @@ Spark keeps offsets in its checkpoint and tells the broker nothing, so lag and r
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from viewtally.operators.event_time import BATCH_MS, batch_of_arrival
@@ -13,15 +13,7 @@ from viewtally.sources.keyed_table import KeyedTable
 from viewtally.sources.literals import literal_rows
 from viewtally.sources.storage import BatchId
 
-_POSITION = "partition_id bigint, next_offset bigint, records_read bigint"
-
-
-@dataclass(frozen=True)
-class StagedOffsets:
-    """Commits that wait for their outputs, and the last of them for each partition that has a record."""
-
-    folders: list[str]
-    reached: list[dict]
+_POSITION = "partition_id bigint, batch_ms bigint, next_offset bigint, records_read bigint"
 
 
 @dataclass(frozen=True)
@@ -31,34 +23,43 @@ class OffsetLog:
     table: KeyedTable
     group: str
 
-    def stage(self, records: DataFrame, batch: BatchId) -> StagedOffsets:
-        read = records.groupBy("partition_id", batch_of_arrival()).agg(
-            (F.max("msg_offset") + 1).alias("next_offset"), F.count("*").alias("records_read")
-        )
+    def stage(self, records: DataFrame, batch: BatchId) -> list[str]:
+        read = _read_by(records, "partition_id", batch_of_arrival())
         # What was read before enters as a batch without a start, which sorts first.
         earlier = literal_rows(records.sparkSession, self._positions(batch), _POSITION)
-        so_far = Window.partitionBy("partition_id").orderBy("batch_ms")
-        commits = read.unionByName(earlier, allowMissingColumns=True).select(
-            F.lit(self.group).alias("group_name"),
+        so_far = "OVER (PARTITION BY partition_id ORDER BY batch_ms)"
+        commits = read.union(earlier).selectExpr(
             "partition_id",
-            F.timestamp_millis(F.col("batch_ms") + BATCH_MS).alias("commit_time"),
-            F.max("next_offset").over(so_far).alias("next_offset"),
-            F.sum("records_read").over(so_far).alias("records_read"),
+            f"timestamp_millis(batch_ms + {BATCH_MS}) AS commit_time",
+            f"max(next_offset) {so_far} AS next_offset",
+            f"sum(records_read) {so_far} AS records_read",
         )
-        folders = self.table.stage(commits.where("commit_time IS NOT NULL"))
-        # One row per partition of the topic, as many as the stream itself keeps offsets for.
-        last = (F.max(name).alias(name) for name in ("next_offset", "records_read"))
-        reached = self.table.scan(folders).groupBy("partition_id").agg(*last).collect()
-        return StagedOffsets(folders, [row.asDict() for row in reached])
+        return self.table.stage(commits.where("commit_time IS NOT NULL").withColumn("group_name", F.lit(self.group)))
 
-    def commit(self, staged: StagedOffsets, batch: BatchId) -> None:
+    def commit(self, staged: list[str], read: list[Row], batch: BatchId) -> None:
         """Call this once the micro-batch's outputs are stored. A repeated micro-batch commits nothing."""
         if self.table.has(batch):
-            self.table.unstage(staged.folders)
+            self.table.unstage(staged)
             return
-        positions = {row["partition_id"]: row for row in [*self._positions(batch), *staged.reached]}
-        self.table.commit_upsert(staged.folders, batch, {self.group: {batch.stream: list(positions.values())}})
+        positions = {position["partition_id"]: position for position in self._positions(batch)}
+        for partition, next_offset, records in read:
+            before = positions.get(partition, {})
+            positions[partition] = {
+                "partition_id": partition,
+                "next_offset": max(next_offset, before.get("next_offset", next_offset)),
+                "records_read": records + before.get("records_read", 0),
+            }
+        self.table.commit_upsert(staged, batch, {self.group: {batch.stream: list(positions.values())}})
 
     def _positions(self, batch: BatchId) -> list[dict]:
         """A job with a new checkpoint is a new stream, and counts from nothing."""
         return self.table.notes().get(self.group, {}).get(batch.stream, [])
+
+
+def read_per_partition(records: DataFrame) -> list[Row]:
+    """Each partition with its next offset and number of records: as many rows as the stream keeps offsets."""
+    return _read_by(records, "partition_id").collect()
+
+
+def _read_by(records: DataFrame, *keys: str | Column) -> DataFrame:
+    return records.groupBy(*keys).agg(F.expr("max(msg_offset) + 1 AS next_offset"), F.expr("count(*) AS records_read"))

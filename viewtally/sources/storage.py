@@ -86,14 +86,14 @@ class Folder:
             finally:
                 stream.close()
 
-        return set(compress(names, _for_each(begins, names)))
+        return set(compress(names, self._for_each(begins, names)))
 
     def last_matching(self, pattern: str) -> str | None:
         found = self._files.globStatus(self._at(pattern))
         return _relative(found[len(found) - 1], pattern) if found else None
 
     def move(self, source: str, target: str) -> None:
-        self.make(posixpath.dirname(target))
+        """The target's parent must exist."""
         if not self._files.rename(self._at(source), self._at(target)):
             raise OSError(f"could not move {self / source} to {self / target}")
 
@@ -102,14 +102,18 @@ class Folder:
 
         def complete(move: tuple[str, str]) -> None:
             try:
-                if self.exists(move[0]):
-                    self.move(*move)
+                self.move(*move)
             except (OSError, Py4JJavaError):
                 if self.exists(move[0]):
                     raise
 
         for moves in steps:
-            _for_each(complete, moves.items())
+            self._for_each(self.make, set(map(posixpath.dirname, moves.values())))
+            self._for_each(complete, moves.items())
+
+    def finish_moves(self, *steps: Mapping[str, str]) -> None:
+        """``move_all`` for moves that have most likely been made. It then only reads."""
+        self.move_all(*(dict(compress(moves.items(), self._for_each(self.exists, moves))) for moves in steps))
 
     def unused(self) -> list[str]:
         """The full paths of what was staged or replaced here, and is still there."""
@@ -171,21 +175,20 @@ class Folder:
         for staging in self.names(STAGING):
             token = staging.partition("-")[2]
             if self.has_added(token):
-                self.move_all(*self.read_json(self._receipt(token)))
+                self.finish_moves(*self.read_json(self._receipt(token)))
+
+    def _for_each(self, action: Callable, files: Collection) -> list:
+        """On a remote store each file costs a round trip, so many of them are handled side by side."""
+        if len(files) < _FILES_PER_MOVER or self.is_local():
+            return list(map(action, files))
+        with ThreadPoolExecutor(min(len(files) // _FILES_PER_MOVER, _MAX_MOVERS)) as movers:
+            return list(movers.map(action, files))
 
     @staticmethod
     def _receipt(token: str) -> str:
         return f"_receipts/{token}.json"
 
 
-def _for_each(action: Callable, files: Collection) -> list:
-    """Each file costs a round trip to the store, so many of them are handled side by side."""
-    if len(files) < _FILES_PER_MOVER:
-        return list(map(action, files))
-    with ThreadPoolExecutor(min(len(files) // _FILES_PER_MOVER, _MAX_MOVERS)) as movers:
-        return list(movers.map(action, files))
-
-
 def _relative(status, pattern: str) -> str:
     """As many of the last parts of a file's path as the pattern has."""
     return "/".join(status.getPath().toString().split("/")[-len(pattern.split("/")) :])

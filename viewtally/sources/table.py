@@ -257,7 +257,7 @@ class Table:
         """The newest receipt, completed. The folders are listed only when someone else has changed the table."""
         while self._is_behind() and (name := self._root.last_matching("_receipts/[0-9]*.json")):
             receipt = _Receipt(**self._root.read_json(name))
-            self._root.move_all(receipt.moved_out, receipt.moved_in)
+            self._root.finish_moves(receipt.moved_out, receipt.moved_in)
             writes = f"{self.layout.day[0]}=*/write=*" if self.layout.day else "write=*"
             listed = (self._root.matching(posixpath.join(area, writes)) for area in self._AREAS)
             self._receipt, self._folders = receipt, sorted(folder for folders in listed for folder in folders)

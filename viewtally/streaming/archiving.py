@@ -10,7 +10,7 @@ from viewtally.operators.scaling import cached
 from viewtally.session import side_by_side
 from viewtally.sources.catalog import CatalogTable
 from viewtally.sources.literals import literal_rows
-from viewtally.sources.offsets import OffsetLog
+from viewtally.sources.offsets import OffsetLog, read_per_partition
 from viewtally.sources.quarantine import fail_on_rejected
 from viewtally.sources.raw_archive import RawArchive, lines_of_records
 from viewtally.sources.storage import BatchId, Folder
@@ -129,8 +129,8 @@ class ArchiveJob(WarehouseJob):
             return
         self._compaction_is_due |= (batch.number + 1) % COMPACT_EVERY == 0
         with cached(rows):
-            # Filling the cache first keeps the writers from each reading the topic.
-            rows.count()
+            # This fills the cache too, which keeps the writers from each reading the topic.
+            read = read_per_partition(rows)
             if self.strict:
                 fail_on_rejected(rows)
             offsets, folders, *_ = side_by_side(
@@ -143,11 +143,11 @@ class ArchiveJob(WarehouseJob):
             if self.mirror:
                 self.mirror.append(typed_views(rows), batch)
         positions = self.saved_positions()
-        for partition, offset in ((row["partition_id"], row["next_offset"]) for row in offsets.reached):
+        for partition, offset, _ in read:
             positions[partition] = max(offset, positions.get(partition, offset))
         self.views.commit(folders, batch=batch, notes={"positions": positions})
         # Last, because this commit is what marks the micro-batch as done.
-        self.offsets.commit(offsets, batch)
+        self.offsets.commit(offsets, read, batch)
 
     def rewrites(self) -> list[Rewrite]:
         """Looking for small files means listing them, so it is done only now and then."""

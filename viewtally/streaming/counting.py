@@ -23,7 +23,7 @@ from viewtally.operators.event_time import DEFAULT_POLICY, LatenessPolicy, count
 from viewtally.operators.scaling import cached, join_lookup
 from viewtally.session import side_by_side
 from viewtally.sources.catalog import CatalogTable
-from viewtally.sources.offsets import OffsetLog
+from viewtally.sources.offsets import OffsetLog, read_per_partition
 from viewtally.sources.quarantine import fail_on_rejected
 from viewtally.sources.storage import BatchId
 from viewtally.sources.table import Layout, Rewrite
@@ -133,14 +133,15 @@ class LateViewJob(WarehouseJob):
 
             timed = join_lookup(views, clock, ["batch_ms"], lookup_bytes=batches * CLOCK_ROW_BYTES)
             too_late = self.policy.is_closed("before_ms")
-            new_state, offsets, *_ = side_by_side(
+            new_state, offsets, read, *_ = side_by_side(
                 self.spark,
                 lambda: self._count(_Step(batch, timed.where(~too_late), clock, before, after)),
                 lambda: self.offsets.stage(rows, batch),
+                lambda: read_per_partition(rows),
                 lambda: self.late_topic.write(timed.where(too_late).select(encode()), batch),
                 *other_writes,
             )
-        self.offsets.commit(offsets, batch)
+        self.offsets.commit(offsets, read, batch)
         self._commit_state(new_state, after, batch)
 
     def rewrites(self) -> list[Rewrite]:
