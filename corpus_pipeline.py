@@ -6,17 +6,21 @@ other columns on, and gives no rows for no documents. The three stages that comp
 without one.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from viewtally.llm.decontamination import drop_contaminated
 from viewtally.llm.line_dedup import drop_repeated_lines
-from viewtally.llm.packing import pack_documents
+from viewtally.llm.packing import assemble_sequences, pack_documents
 from viewtally.llm.quality import drop_low_quality
 from viewtally.llm.queries import PACKING_END_ID, PACKING_VOCABULARY, quality_network, read_table
 from viewtally.llm.simhash import drop_near_duplicates
 from viewtally.llm.tokenizing import tokenizer_file
 from viewtally.operators.scaling import stored
+from viewtally.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description="Clean a corpus and write it as packed training sequences.")
+    parser.add_argument("--data-dir", required=True, help="folder with documents, labels and benchmark as NAME.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the sequences as Parquet")
+    args = parser.parse_args(arguments)
+    assemble_sequences(run(build_session("corpus pipeline"), args.data_dir)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
