@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
 from tests.compare import rows_of
 from tests.llm.corpus import DOCUMENT, prose
 from viewtally.llm.queries import read_table
@@ -43,9 +43,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, corpus_dir):
         assert rows_of(docs, "doc_id", "text", "n_chars") == [(*row, len(row[1])) for row in sorted(kept)]
 
 
-def test_the_run_packs_what_is_left_even_if_executors_lose_what_they_hold(spark, corpus_dir, losses):
-    first_pieces = run(spark, corpus_dir).where("piece = 0")
-    assert rows_of(first_pieces, "doc_id") == [(doc_id,) for doc_id in CLEAN | WITH_FOOTER]
+def test_a_run_packs_what_is_left_even_if_executors_lose_what_they_hold(spark, corpus_dir, tmp_path, losses):
+    main(["--data-dir", corpus_dir, "--output", f"{tmp_path}/sequences"])
+    packed = spark.read.parquet(f"{tmp_path}/sequences").selectExpr("explode(doc_ids)").distinct()
+    assert rows_of(packed) == [(doc_id,) for doc_id in CLEAN | WITH_FOOTER]
     assert losses
 
 
