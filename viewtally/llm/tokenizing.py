@@ -17,8 +17,8 @@ from tokenizers import AddedToken, Tokenizer
 from viewtally.llm.arrays import bytes_of, cut_at, offsets_of
 from viewtally.llm.frames import shared
 
-SLICE_BYTES = 8 * 2**20
-REMEMBERED_BYTES = 32 * 2**20
+SLICE_BYTES = 4 * 2**20
+REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 256
 
 # No word can hold this, because a word would end inside it.
@@ -88,10 +88,13 @@ class Encoder:
         ids = self._word_ids.take(places)
         if self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
             self._words, self._word_ids = words, ids
+        # Arrow would hold on to the memory of the arrays that were just outgrown.
+        pa.default_memory_pool().release_unused()
         return ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        ids = np.array(_ids(self._tokenizer, _WORD_END.join(words.to_pylist()) + _WORD_END), np.int32)
+        joined = _WORD_END.join(words.to_numpy(zero_copy_only=False)) + _WORD_END
+        ids = np.array(_ids(self._tokenizer, joined), np.int32)
         is_end = ids == self._tokenizer.token_to_id(_WORD_END)
         lengths = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
         return pa.ListArray.from_arrays(offsets_of(lengths), ids[~is_end])
