@@ -30,7 +30,8 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 
 def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("root").alias("lowest"))
+    """Pinned, because adaptive execution splits a hub's side of a join only if no aggregate sits on the other."""
+    return pin(links.groupBy("node").agg(F.min("root").alias("lowest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -78,8 +78,7 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> D
         raise ValueError(f"the anchors serve distances from 0 to {_LARGEST_DISTANCE}")
     prints = pin(prints.select("doc_id", "fingerprint"))
     distinct = pin(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    members = join_lookup(prints, distinct, ["fingerprint"])
-    copies = members.where("doc_id > node").selectExpr("doc_id AS node", "node AS root")
+    copies = prints.join(distinct, "fingerprint").where("doc_id > node").selectExpr("doc_id AS node", "node AS root")
     roots = smallest_reachable(_links(distinct, max_distance).union(copies)).withColumnRenamed("node", "doc_id")
     return prints.join(roots, "doc_id", "left").selectExpr(
         "doc_id", "fingerprint", "coalesce(root, doc_id) AS component_id"
