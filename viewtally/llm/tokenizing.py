@@ -4,6 +4,7 @@ Most tokenizers never join a word to the space or punctuation after it, so a tex
 Words repeat so often that looking them up is several times faster than encoding every text.
 """
 
+import json
 import os
 from pathlib import Path
 
@@ -12,17 +13,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from viewtally.llm.arrays import bytes_of, cut_at, offsets_of
 from viewtally.llm.frames import shared
 
 SLICE_BYTES = 4 * 2**20
 REMEMBERED_BYTES = 64 * 2**20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 32
+_WORDS_AT_ONCE = 8_192
 
-# No word can hold this, because a word would end inside it.
-_WORD_END = "<word end>"
 # A tokenizer is used word by word only if that gives the same ids as encoding these texts whole.
 _PROBES = [
     "It's one of the  best, isn't it?! Yes... e.g. at 3.14: a;b\n\nNew York.\n  indented\ttab end. ",
@@ -51,27 +51,28 @@ class Encoder:
         self._words = pa.array([], pa.string())
         self._word_ids = pa.array([], pa.list_(pa.int32()))
 
-        plain = _load(definition)
-        self._tokenizer = _load(definition)
-        self._tokenizer.add_tokens([AddedToken(_WORD_END, normalized=False)])
-        added = [f"a {token.content} b{token.content}." for token in plain.get_added_tokens_decoder().values()]
-        probes = pa.array(_PROBES + added)
-        self.by_words = self._encode_by_words(probes).equals(_encode_whole(plain, probes))
-        if not self.by_words:
-            self._tokenizer = plain
+        unwanted = dict.fromkeys(["truncation", "padding", "post_processor"])
+        self._tokenizer = Tokenizer.from_str(json.dumps(json.loads(definition) | unwanted))
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        probes = pa.array(_PROBES + [f"a {token.content} b{token.content}." for token in added])
+        whole, apart = self._encode_whole(probes), self._encode_whole(_split_words(probes)[0])
+        self.by_words = whole.values.equals(apart.values) and whole.equals(self._encode_by_words(probes))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which they start and end. Null is empty."""
-        encoded = self._encode_by_words(texts) if self.by_words else _encode_whole(self._tokenizer, texts)
+        encoded = self._encode_by_words(texts) if self.by_words else self._encode_whole(texts)
         offsets = encoded.offsets.to_numpy()
         return np.insert(encoded.values.to_numpy(), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
+    def _encode_whole(self, texts: pa.Array) -> pa.ListArray:
+        encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
+        return pa.array((encoding.ids for encoding in encodings), pa.list_(pa.int32()))
+
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
-        data, text_offsets = bytes_of(texts)
-        word_offsets = _word_offsets(data, text_offsets)
-        words = cut_at(data, word_offsets, pa.string()).dictionary_encode()
+        words, first_words = _split_words(texts)
+        words = words.dictionary_encode()
         ids = self._look_up(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(word_offsets, text_offsets)), ids.values)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     def _look_up(self, words: pa.Array) -> pa.ListArray:
         """The ids of distinct words. When memory is full, only the words of this call stay remembered."""
@@ -82,8 +83,8 @@ class Encoder:
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
 
-        calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, calls)])
+        portions = (new[start : start + _WORDS_AT_ONCE] for start in range(0, len(new), _WORDS_AT_ONCE))
+        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, portions)])
         self._words = pa.concat_arrays([self._words, new])
         ids = self._word_ids.take(places)
         if self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
@@ -93,30 +94,32 @@ class Encoder:
         return ids
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        joined = _WORD_END.join(words.to_numpy(zero_copy_only=False)) + _WORD_END
-        ids = np.array(_ids(self._tokenizer, joined), np.int32)
-        is_end = ids == self._tokenizer.token_to_id(_WORD_END)
-        lengths = np.diff(np.flatnonzero(is_end), prepend=-1) - 1
-        return pa.ListArray.from_arrays(offsets_of(lengths), ids[~is_end])
-
-
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
-def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
-    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    return pa.array((_ids(tokenizer, text or "") for text in texts.to_pylist()), pa.list_(pa.int32()))
+        """Where words laid end to end would be cut apart again, they are encoded as one text, which is faster."""
+        data, offsets = bytes_of(words)
+        begins_call = ~_is_cut(data)[offsets]
+        begins_call[::_WORDS_PER_CALL] = begins_call[-1] = True
+        char_offsets = offsets_of(pc.utf8_length(words).to_numpy())
+        texts = cut_at(data, offsets[begins_call], pa.string()).to_pylist()
+
+        ids, token_starts = [], []
+        for text, first_char in zip(texts, char_offsets[begins_call].tolist()):
+            encoding = self._tokenizer.encode(text, add_special_tokens=False)
+            ids += encoding.ids
+            token_starts += [first_char + start for start, _ in encoding.offsets]
+        return pa.ListArray.from_arrays(np.searchsorted(token_starts, char_offsets), pa.array(ids, pa.int32()))
+
+
+def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts in a row, and the offsets at which each text's words start and end."""
+    data, text_offsets = bytes_of(texts)
+    is_cut = _is_cut(data)
+    is_cut[text_offsets] = True
+    word_offsets = np.flatnonzero(is_cut)
+    return cut_at(data, word_offsets, pa.string()), np.searchsorted(word_offsets, text_offsets)
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, before a space or line feed that follows no white space, and between a letter and a stop."""
+def _is_cut(data: np.ndarray) -> np.ndarray:
+    """Where a word ends: before a space or line feed that follows no white space, and between a letter and a stop."""
     marks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")) | (data == ord(".")) | (data == ord(",")))
     before, two_before = data.take(marks - 1, mode="clip"), data.take(marks - 2, mode="clip")
     after_letter = (before >= ord("a")) & (before <= ord("z"))
@@ -124,5 +127,4 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     after_visible = ((before > ord(" ")) & (before <= ord("~"))) | ((two_before >= 0xC3) & (two_before <= 0xDF))
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[marks] = np.where(data[marks] > ord(" "), after_letter, after_visible)
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    return is_cut
