@@ -43,7 +43,7 @@ def test_the_sketches_miss_nothing_that_comparing_all_pairs_finds(threshold):
 def test_a_phrase_that_all_items_share_makes_no_candidates():
     index = index_of([f"which of the following is true {prose(seed, 20 + seed)}" for seed in range(100)])
     assert len(index.partitions) == 3
-    assert list(index.candidates(text_array([f"{prose(999, 500)} which of the following is true"]))) == []
+    assert index.candidates(text_array([f"{prose(999, 500)} which of the following is true"])) == {}
 
 
 def test_items_are_found_at_the_threshold_and_at_the_end_of_a_very_long_text(table, monkeypatch):

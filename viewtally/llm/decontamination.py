@@ -16,10 +16,12 @@ spacing and punctuation hide nothing.
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -118,23 +120,26 @@ class BenchmarkIndex:
         for partition in self.partitions:
             self._table[partition.hashes >> self._table_shift] = True
 
-    def candidates(self, texts: pa.Array) -> Iterator[tuple[int, list[int]]]:
-        """The positions of texts, each with the items of one partition whose sketches it meets often enough."""
+    def candidates(self, texts: pa.Array) -> dict[int, list[int]]:
+        """By the position of a text, the items whose sketches it meets often enough."""
         documents, hashes = _shingle_hashes(texts, self._shingle_words)
         possible = self._table[(hashes >> self._table_shift).view(np.int64)]
         documents, hashes = _distinct(documents[possible], hashes[possible])
+        found = defaultdict(list)
         for partition in self.partitions:
             for document, items, hits in partition.hits(documents, hashes):
                 if likely := items[hits >= self._hits_needed[items]].tolist():
-                    yield document, likely
+                    found[document] += likely
+        return found
 
     def matches(self, docs: pa.RecordBatch) -> Iterator[tuple[int, int | None, int, int]]:
         """The ids of each document and item that match, their shared shingles, and the item's shingles."""
-        for document, items in self.candidates(docs["text"]):
-            present = _shingles(docs["text"][document], self._shingle_words)
-            for item in items:
-                wanted = _shingles(self._texts[item], self._shingle_words)
-                if (lacking := len(wanted - present)) <= self._may_lack(len(wanted)):
+        for document, items in self.candidates(docs["text"]).items():
+            of_items = [set(_shingles(self._texts[item], self._shingle_words)) for item in items]
+            absent = set().union(*of_items)
+            absent.difference_update(_shingles(docs["text"][document], self._shingle_words))
+            for item, wanted in zip(items, of_items):
+                if (lacking := len(wanted & absent)) <= self._may_lack(len(wanted)):
                     yield docs["doc_id"][document].as_py(), self._ids[item], len(wanted) - lacking, len(wanted)
 
     def _may_lack(self, size: int) -> int:
@@ -171,9 +176,9 @@ def _search(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
     return found
 
 
-def _shingles(text: pa.Scalar, shingle_words: int) -> set[tuple[bytes, ...]]:
+def _shingles(text: pa.Scalar, shingle_words: int) -> Iterator[tuple[bytes, ...]]:
     words = pc.utf8_lower(text).as_buffer().to_pybytes().translate(_ONLY_WORDS).split()
-    return set(zip(*(words[skipped:] for skipped in range(shingle_words))))
+    return zip(*(islice(words, skipped, None) for skipped in range(shingle_words)))
 
 
 def _shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
