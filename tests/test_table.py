@@ -1,5 +1,6 @@
 """What readers and other writers of a table see."""
 
+import shutil
 from datetime import date
 from pathlib import Path
 from threading import Event
@@ -134,6 +135,26 @@ def test_an_upsert_rewrites_only_its_own_days(spark, counts):
     assert content(table) == [("A", 7), ("B", 1)]
 
 
+def test_the_last_change_to_a_day_falls_due_when_the_stream_has_moved_on(spark, counts):
+    table = Workspace(spark, merge_every=3)[COUNTS]
+    for day in (0, 1, 1):
+        assert table.crowded_days() == []
+        table.stream_upsert(counts(("A", day, 1)))
+    assert table.crowded_days() == [FIRST_DAY, SECOND_DAY]
+
+
+def test_a_move_that_an_object_store_left_half_copied_is_completed(workspace, counts):
+    table = workspace[COUNTS]
+    (staged,) = table.stage(counts(*((postcode, 0, 1) for postcode in "ABC")).repartitionByRange(3, "postcode"))
+    assert crashes_after_one_step(lambda: table.commit([staged]))
+    moved, copied, _ = Path(table.path, staged).glob("*.parquet")
+    target = Path(table.path, "window_day=1970-01-01/write=000000001-00000")
+    target.mkdir(parents=True)
+    shutil.move(moved, target)
+    shutil.copy(copied, target)
+    assert content(workspace.reopened()[COUNTS]) == seen_by_another_engine(table) == [("A", 1), ("B", 1), ("C", 1)]
+
+
 def test_a_run_deletes_only_what_it_wrote_itself(spark, workspace, counts):
     workspace.reopened()[COUNTS].upsert(counts(("A", 0, 1)))
     table = workspace[COUNTS]

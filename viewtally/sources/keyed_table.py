@@ -5,7 +5,6 @@ for whole days in every micro-batch, so it may leave its changes in the hidden f
 few at a time. ``read`` includes them at once. Other engines see each key once, as it was at the last merge.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -20,7 +19,7 @@ _PENDING = "_pending"
 
 
 class KeyedTable(Table):
-    """A table with one row per key. A day is due for merging once it has ``merge_every`` pending changes."""
+    """A table with one row per key. Changes are due for merging after ``merge_every`` commits."""
 
     _AREAS = ("", _PENDING)
 
@@ -44,15 +43,17 @@ class KeyedTable(Table):
 
     def merge(self) -> None:
         """Apply all pending changes. One that is alone on its day only has to be moved."""
-        days = self._pending_per_day()
-        sizes = self.folders_per_day()
+        days, sizes = set(map(self.day_of, self._pending())), self.folders_per_day()
         alone = self.folders(day for day in days if sizes[day] == 1 and not self.layout.deleted_when)
-        merged = self.rewrite(days.keys() - map(self.day_of, alone))
+        merged = self.rewrite(days.difference(map(self.day_of, alone)))
         if days:
             self.commit(alone + (merged.stage() if merged.old else []), merged.old)
 
     def crowded_days(self) -> list[date | None]:
-        return [day for day, changes in self._pending_per_day().items() if changes >= self.merge_every]
+        """All days with pending changes, if the oldest of these is due. A day that has gone quiet is merged too."""
+        numbers = [int(folder.rpartition("write=")[2].partition("-")[0]) for folder in self._pending()]
+        is_due = numbers and self._newest().number - min(numbers) + 1 >= self.merge_every
+        return list(dict.fromkeys(map(self.day_of, self._pending()))) if is_due else []
 
     def read(self, days: Iterable[date] | None = None, narrow: Transform = lambda rows: rows) -> DataFrame:
         """The current rows of the given days, or of the whole table.
@@ -67,8 +68,8 @@ class KeyedTable(Table):
         is_apart = area == _PENDING or set(map(self._day_folder, staying)).isdisjoint(map(self._day_folder, add))
         return is_apart and super()._can_swap(add, remove, area)
 
-    def _pending_per_day(self) -> Counter[date | None]:
-        return Counter(self.day_of(folder) for folder in self.folders() if folder.startswith(_PENDING))
+    def _pending(self) -> list[str]:
+        return [folder for folder in self.folders() if folder.startswith(_PENDING)]
 
     def _current(self, folders: Sequence[str], narrow: Transform = lambda rows: rows) -> DataFrame:
         pending = [folder for folder in folders if folder.startswith(_PENDING)]

@@ -112,8 +112,15 @@ class Folder:
             self._for_each(complete, moves.items())
 
     def finish_moves(self, *steps: Mapping[str, str]) -> None:
-        """``move_all`` for moves that have most likely been made. It then only reads."""
-        self.move_all(*(dict(compress(moves.items(), self._for_each(self.exists, moves))) for moves in steps))
+        """``move_all`` for moves that may have been begun. If all of them were made, this only reads."""
+        for moves in steps:
+            for source, target in compress(moves.items(), self._for_each(self.exists, moves)):
+                if self.exists(target):
+                    # An object store moves by copying and then deleting, so it can stop with files on both sides.
+                    lacking = set(self.names(source)) - set(self.names(target)) if self._is_folder(source) else ()
+                    self.move_all({f"{source}/{file}": f"{target}/{file}" for file in lacking})
+                    target = f"{REPLACED}/{uuid.uuid4().hex}"
+                self.move_all({source: target})
 
     def unused(self) -> list[str]:
         """The full paths of what was staged or replaced here, and is still there."""
@@ -159,9 +166,8 @@ class Folder:
         after a crash therefore completes the same set rather than writing another.
         """
         staging = f"{STAGING}/{uuid.uuid4().hex}-{token}"
-        if not self.has_added(token):
-            self.create_json(self._receipt(token), [moved_out or {}, stage(staging)])
-        self.move_all(*self.read_json(self._receipt(token)))
+        is_new = not self.has_added(token) and self.create_json(self._receipt(token), [moved_out or {}, stage(staging)])
+        (self.move_all if is_new else self.finish_moves)(*self.read_json(self._receipt(token)))
         self.remove_own(staging)
 
     def has_added(self, token: str) -> bool:
@@ -177,6 +183,9 @@ class Folder:
             if self.has_added(token):
                 self.finish_moves(*self.read_json(self._receipt(token)))
 
+    def _is_folder(self, name: str) -> bool:
+        return self._files.getFileStatus(self._at(name)).isDirectory()
+
     def _for_each(self, action: Callable, files: Collection) -> list:
         """On a remote store each file costs a round trip, so many of them are handled side by side."""
         if len(files) < _FILES_PER_MOVER or self.is_local():
