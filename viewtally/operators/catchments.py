@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from viewtally.operators.components import smallest_reachable
 from viewtally.operators.scaling import join_lookup, pin
 
 
@@ -16,41 +17,9 @@ def areas(views: DataFrame) -> DataFrame:
     homes = visits.groupBy("user_id").agg(F.min("postcode").alias("home"))
     links = pin(join_lookup(visits, homes, ["user_id"]).groupBy("postcode", "home").agg(F.count("*").alias("users")))
     residents = links.groupBy("postcode").agg(F.expr("sum(if(postcode = home, users, 0)) AS users"))
-    roots = smallest_connected(links.selectExpr("postcode AS high", "home AS low").where("high != low"))
-    members = residents.join(roots.selectExpr("high AS postcode", "low"), "postcode", "left").selectExpr(
-        "postcode", "coalesce(low, postcode) AS area", "users"
+    roots = smallest_reachable(links.selectExpr("postcode AS node", "home AS root").where("node != root"))
+    members = residents.join(roots.selectExpr("node AS postcode", "root"), "postcode", "left").selectExpr(
+        "postcode", "coalesce(root, postcode) AS area", "users"
     )
     sizes = members.groupBy("area").agg(F.count("*").alias("area_postcodes"), F.sum("users").alias("area_users"))
     return join_lookup(members, sizes, ["area"]).select("postcode", "area", "area_postcodes", "area_users")
-
-
-def smallest_connected(edges: DataFrame) -> DataFrame:
-    """Connected components of edges with ``high > low``: every other node with its component's smallest.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
-    Beyond" (2014). They never add to the number of edges, and long chains shrink geometrically.
-    """
-    # Every lookup below has a row of at most two nodes and a number for each node.
-    nodes = _both_ways(edges).select("node").distinct()
-    lookup_bytes = nodes.selectExpr("coalesce(count(*) * (32 + 2 * max(octet_length(node))), 0)").first()[0]
-    while True:
-        neighbours = pin(
-            _both_ways(edges)
-            .groupBy("node")
-            .agg(F.expr("least(node, min(other)) AS least"), F.count("*").alias("degree"))
-        )
-        # Done once the graph is all stars: a node with a smaller neighbour has no other.
-        if neighbours.where("least < node AND degree > 1").isEmpty():
-            return edges
-        least_of_low = neighbours.selectExpr("node AS low", "least")
-        raised = join_lookup(edges, least_of_low, ["low"], lookup_bytes=lookup_bytes).selectExpr("high", "least AS low")
-        lowest = raised.groupBy("high").agg(F.min("low").alias("least"))
-        edges = pin(
-            join_lookup(raised, lowest, ["high"], lookup_bytes=lookup_bytes)
-            .selectExpr("if(low = least, high, low) AS high", "least AS low")
-            .distinct()
-        )
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("stack(2, high, low, low, high) AS (node, other)")
