@@ -6,7 +6,6 @@ import pytest
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, numbered, plain_fingerprint, prose
 from viewtally.llm import simhash
-from viewtally.llm.components import smallest_reachable
 from viewtally.llm.simhash import drop_near_duplicates, fingerprints, group_fingerprints, near_duplicate_groups
 
 PRINT = "doc_id bigint, fingerprint bigint"
@@ -58,10 +57,9 @@ def test_a_crowded_anchor_is_sliced_without_losing_links(table, monkeypatch):
     assert_groups_of_all_pairs(table, prints, 3)
 
 
-def test_a_long_chain_is_one_component(table):
-    nodes = random.Random(0).sample(range(100), 100)
-    links = table([(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])], "node bigint, root bigint")
-    assert rows_of(smallest_reachable(links.select("node", "root"))) == [(node, 0) for node in range(1, 100)]
+def test_a_long_chain_of_links_is_one_group(table):
+    prints = [(1 << ones) - 1 for ones in range(0, 64, 3)]
+    assert_groups_of_all_pairs(table, random.Random(0).sample(prints, len(prints)), 3)
 
 
 def test_one_row_of_each_group_stays(table, nothing_is_small):

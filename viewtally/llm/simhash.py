@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from viewtally.llm.arrays import Batches, in_slices, in_whole_groups, ranges, spans_within, starts_run
-from viewtally.llm.components import smallest_reachable, unite
 from viewtally.llm.frames import identified, texts_of, whole_rows
+from viewtally.operators.components import smallest_reachable
 from viewtally.operators.scaling import join_lookup, pin
 
 SHINGLE_WORDS = 3
@@ -180,6 +180,15 @@ def _compare_in_cells(batches: Batches, max_distance: int) -> Iterator[pa.Record
         for span in spans_within(sizes, _COMPARISONS_AT_ONCE):
             home, visitor = np.repeat(homes[span], sizes[span]), ranges(starts[span], sizes[span])
             close = np.bitwise_count(prints[home] ^ prints[visitor]) <= max_distance
-            unite(roots, node_of[home[close]], node_of[visitor[close]])
+            _unite(roots, node_of[home[close]], node_of[visitor[close]])
         linked = nodes[roots] != nodes
         yield pa.record_batch({"node": nodes[linked], "root": nodes[roots[linked]]})
+
+
+def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the sets of each pair of nodes. ``roots`` holds the smallest member of every node's set."""
+    while (apart := roots[left] != roots[right]).any():
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(above := roots[roots], roots):
+            roots[:] = above
