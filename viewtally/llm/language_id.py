@@ -6,8 +6,8 @@ span of a few *landmark* texts, so tasks only have to add up a small matrix each
 language, against all others. To score, the landmarks are folded into one weight per n-gram and language, and a
 batch's presence matrix is multiplied with these.
 
-Presence ignores how often an n-gram occurs, so one foreign paragraph could outweigh a book. Long texts are therefore
-cut into passages of equal length, and count as the mean of all their passages.
+Presence ignores how often an n-gram occurs, so one foreign paragraph could outweigh a page. Texts are therefore
+cut into short passages of equal length, and count as the mean of all their passages.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewtally.llm.arrays import Batches, bytes_of, cut_at, in_slices, offsets_of, ranges, spans_within, starts_run
+from viewtally.llm.arrays import Batches, bytes_of, cut_at, in_slices, offsets_of, ranges, starts_run
 from viewtally.llm.frames import identified, shared, texts_of
 from viewtally.llm.sampling import collect_first_drawn, draw_per_label
 
@@ -28,14 +28,14 @@ MAX_TRAINING_DOCUMENTS = 10_000
 LANDMARKS = 256
 LANDMARK_BYTES = 2 * 2**20
 RIDGE = 0.01
-PASSAGE_BYTES = 4_096
+PASSAGE_BYTES = 512
 
 _LONGEST_GRAM = 4
 # No UTF-8 text holds this byte, so it can fill the windows that reach past the end of a text.
 _FILLER = 0xFF
 _LETTER = r"\p{L}"
-_SLICE_BYTES = 2**17
-_TEXTS_PER_SLICE = 64
+_SLICE_BYTES = 2**19
+_PASSAGES_AT_ONCE = 64
 _MATRIX_CELLS = 2**23
 _MAX_TRAINING_TASKS = 32
 
@@ -139,7 +139,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     sent = shared(docs.sparkSession, model)
 
     def predict(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in _in_small_slices(batches):
+        for batch in in_slices(batches, _SLICE_BYTES):
             languages, scores = sent.value.predict(batch["text"])
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": languages, "score": scores})
 
@@ -180,7 +180,7 @@ def _moments(sample: DataFrame, basis: _Landmarks, languages: list[str]) -> np.n
 
     def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
         total = np.zeros(shape)
-        for batch in _in_small_slices(batches):
+        for batch in in_slices(batches, _SLICE_BYTES):
             kernel = sent.value.kernel(batch["text"])
             targets = pc.index_in(batch["label"], pa.array(languages)).to_numpy()[:, None] == np.arange(len(languages))
             total += kernel.T @ np.hstack([kernel, targets])
@@ -190,10 +190,6 @@ def _moments(sample: DataFrame, basis: _Landmarks, languages: list[str]) -> np.n
     return sum(np.frombuffer(row.total).reshape(shape) for row in spread.mapInArrow(add_up, "total binary").collect())
 
 
-def _in_small_slices(batches: Batches) -> Iterator[pa.RecordBatch]:
-    return in_slices(batches, _SLICE_BYTES, _SLICE_BYTES // _TEXTS_PER_SLICE)
-
-
 def _passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The bytes of all passages in lower case, and the offsets at which each text's passages start and end."""
     data, offsets = bytes_of(pc.utf8_lower(texts))
@@ -207,8 +203,8 @@ def _passages(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _project_texts(texts: pa.Array, grams: np.ndarray, weights: np.ndarray | _Landmarks) -> np.ndarray:
     """For each text, the mean of ``Spectrum.project`` over its passages."""
     passages, offsets = _passages(texts)
-    spans = spans_within(pc.binary_length(passages).to_numpy(), _SLICE_BYTES)
-    projected = np.concatenate([Spectrum(passages[span]).project(grams, weights) for span in spans])
+    portions = (passages[start : start + _PASSAGES_AT_ONCE] for start in range(0, len(passages), _PASSAGES_AT_ONCE))
+    projected = np.concatenate([Spectrum(portion).project(grams, weights) for portion in portions])
     return np.add.reduceat(projected, offsets[:-1]) / np.diff(offsets)[:, None]
 
 
