@@ -192,6 +192,46 @@ def test_delays_and_clock_anomalies_at_the_edges_of_their_classes(report):
 def test_a_visit_survives_a_gap_of_exactly_half_an_hour(report):
     stored = views((1, "A", "a?x", 0), (1, "A", "b", HOUR_MS // 2), (1, "A", "c", HOUR_MS + 1), (2, "A", "d", 1))
     assert [row[:3] for row in report(audience.page_transitions, page_view=stored)] == [("a", "b", 1)]
+    assert report(audience.page_entries_and_exits, page_view=stored) == [
+        ("a", 1, 1, 0, 0.0),
+        ("b", 1, 0, 1, 1.0),
+        ("c", 1, 1, 1, 1.0),
+        ("d", 1, 1, 1, 1.0),
+    ]
+
+
+def test_users_are_new_only_once_and_back_only_from_the_day_before(report):
+    visits = [(1, "A", 0), (2, "A", 0), (1, "B", 1), (1, "B", 1), (3, "B", 1), (2, "A", 2)]
+    stored = views(*((user, postcode, "w", day * DAY_MS) for user, postcode, day in visits))
+    assert report(audience.daily_audience, page_view=stored) == [
+        (DAY_1, "A", 2, 2, 2, 0),
+        (DAY_2, "B", 3, 2, 1, 1),
+        (DAY_3, "A", 1, 1, 0, 0),
+    ]
+    assert report(audience.user_retention_cohorts, page_view=stored) == [
+        (DAY_1, 0, 2, 1.0),
+        (DAY_1, 1, 1, 0.5),
+        (DAY_1, 2, 1, 0.5),
+        (DAY_2, 0, 1, 1.0),
+    ]
+
+
+def test_top_pages_ignore_queries_and_count_the_empty_page(report):
+    stored = views(*((1, "A", address, 0) for address in ("z?1", "z#2", "?only", "a", "B")))
+    assert report(audience.top_pages_per_postcode, page_view=stored) == [
+        ("A", 1, "z", 2, 1),
+        ("A", 2, "", 1, 1),
+        ("A", 3, "B", 1, 1),
+    ]
+
+
+def test_bad_repeated_and_late_messages_of_a_topic(report):
+    old, new = message(1, "A", "w", 0), message(1, "A", "w", CLOSED)
+    records = [(1, 5, minute(0), old), (0, 1, minute(0), new), (0, 2, minute(0), None), (0, 3, minute(1), old)]
+    records += [(0, 4, minute(1), None), (1, 6, minute(0), new)]
+    assert report(topic_health.strict_ingest_check, view_topic=records) == [(0, 4, 2, 2, 1, 3), (1, 2, 0, None, 2, 0)]
+    assert report(topic_health.redelivered_messages, view_topic=records) == [(0, 3, 1, 5, 60_000), (1, 6, 0, 1, 0)]
+    assert report(event_time.event_accounting, view_topic=records) == [(6, 2, 1, 3, 1, 2)]
 
 
 def test_the_audit_and_the_backfill_preview_explain_each_difference(report):
