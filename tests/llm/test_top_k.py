@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pytest
 
 from tests.compare import rows_of
 from viewtally.llm import top_k as search
@@ -28,10 +29,11 @@ def test_ties_and_negative_scores_across_many_shards_and_groups(table, monkeypat
     assert rows_of(found) == scoring_everything(vectors, queries, 5)
 
 
-def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_most_blocks_of_clustered_vectors_are_skipped_whatever_their_ids(shuffled):
     chance = np.random.default_rng(0)
     vectors = np.repeat(chance.integers(-100, 100, (100, 16)), 32, axis=0) + chance.integers(-5, 5, (3_200, 16))
-    ids = np.arange(len(vectors))
+    ids, vectors = np.arange(len(vectors)), chance.permutation(vectors) if shuffled else vectors
     index = BlockIndex(ids, vectors.astype(float), block_rows=32)
     found = index.search(ids[::64], vectors[::64].astype(float), k=5)
     rows = list(enumerate(vectors.tolist()))
@@ -39,9 +41,31 @@ def test_most_blocks_are_skipped_where_neighbouring_ids_are_alike():
     assert index.blocks_scored < 0.05 * 50 * 100
 
 
-def test_scores_are_exact_beyond_what_doubles_hold(table):
+def test_blocks_of_copies_are_skipped_once_they_cannot_win_a_tie():
+    ids, copies = np.arange(3_200), np.tile([3.0, -1.0], (3_200, 1))
+    index = BlockIndex(ids, copies, block_rows=32)
+    assert index.search(ids[[2, -1]], copies[:2], k=3)["vec_id"].to_pylist() == [0, 1, 3, 0, 1, 2]
+    assert index.blocks_scored < 0.06 * 2 * 100
+
+
+def test_an_id_that_most_rows_have_reaches_its_shard_once(table, monkeypatch):
+    as_matrix = search._as_matrix
+
+    def refusing_repeats(rows, dimensions):
+        if len(rows) != len(rows["vec_id"].unique()):
+            raise ValueError("an id was dealt more than once")
+        return as_matrix(rows, dimensions)
+
+    monkeypatch.setattr(search, "_as_matrix", refusing_repeats)
+    distinct = [(own, [own, -own]) for own in range(20)]
+    vectors = table(distinct + [(7, [8, copy]) for copy in range(2_000)], VECTOR)
+    assert rows_of(top_k(vectors, vectors, k=3)) == scoring_everything(distinct, distinct, 3)
+
+
+@pytest.mark.parametrize("block_rows", [1, 32])
+def test_scores_are_exact_beyond_what_doubles_hold(table, block_rows):
     vectors = [(1, [2**31, 1]), (2, [2**31, 2]), (3, [2**31, 3])]
-    found = top_k(table(vectors, VECTOR), table(vectors, VECTOR), k=5)
+    found = top_k(table(vectors, VECTOR), table(vectors, VECTOR), k=5, block_rows=block_rows)
     assert rows_of(found) == scoring_everything(vectors, vectors, 5)
 
 

@@ -1,9 +1,10 @@
 """Exact top-k search by inner product, with block-max pruning.
 
-Vectors are cut into blocks of consecutive ids. A block keeps the largest and the smallest value of every dimension,
-from which a query gets an upper bound on all of the block's scores. Each query visits blocks by falling bound,
-scores them through their forward index, and stops once the bounds are below its k-th score (Mallia et al., "Faster
-Learned Sparse Retrieval with Block-Max Pruning", 2024). Pruning is strongest where neighbouring ids are alike.
+Vectors are numbered so that neighbours are alike, and cut into blocks of consecutive numbers. A block keeps the
+largest and the smallest value of every dimension, from which a query gets an upper bound on all of the block's
+scores. Each query visits blocks by falling bound, scores them through their forward index, and stops once the bounds
+are below its k-th score (Mallia et al., "Faster Learned Sparse Retrieval with Block-Max Pruning", 2024). Pruning is
+strong where vectors form clusters, and weak where they are spread evenly over many dimensions.
 
 Spark deals the vectors into shards and the queries into groups, both of bounded size. A task searches one shard for
 one group, and only k rows per query leave it.
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from viewtally.llm.arrays import spans_within, starts_run
+from viewtally.llm.arrays import spans_within
 
 BLOCK_ROWS = 32
 SHARD_BYTES = 32 * 2**20
@@ -27,6 +28,7 @@ _HIT = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa
 _IDS_PER_RANGE = 256
 _BOUNDS_AT_ONCE = 2**22
 _WAVE_GROWTH = 4
+_POWER_STEPS = 2
 _NO_SCORE = np.iinfo(np.int64).min
 
 
@@ -58,8 +60,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOC
 
     shard = F.pmod(F.xxhash64(F.expr(f"vec_id div {_IDS_PER_RANGE}")), F.lit(shards)).cast("int")
     group = F.pmod(F.xxhash64("vec_id"), F.lit(groups)).cast("int")
-    dealt_vectors = vectors.select("*", shard.alias("shard"), _each_of(groups).alias("group"))
-    dealt_queries = queries.select("*", _each_of(shards).alias("shard"), group.alias("group"))
+    dealt_vectors = _one_per_id(vectors).select("*", shard.alias("shard"), _each_of(groups).alias("group"))
+    dealt_queries = _one_per_id(queries).select("*", _each_of(shards).alias("shard"), group.alias("group"))
 
     def search(shard_rows: pa.Table, query_rows: pa.Table) -> pa.Table:
         return pa.Table.from_batches(_search_shard(shard_rows, query_rows, k, block_rows), _HIT)
@@ -71,11 +73,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, block_rows: int = BLOC
 
 
 class BlockIndex:
-    """One shard's vectors by ascending id, with the extremes of every dimension in every block."""
+    """One shard's vectors in blocks, with each block's smallest id and its extremes in every dimension."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int):
+        order = _alike_together(vectors.astype(np.float64, copy=False), block_rows)
+        ids, vectors = ids[order], vectors[order]
         self._ids, self._forward, self._block_rows = ids, vectors, block_rows
         starts = np.arange(0, len(ids), block_rows)
+        self._smallest_ids = np.minimum.reduceat(ids, starts)
         self._extremes = np.hstack([np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)])
         self.blocks_scored = 0
 
@@ -95,14 +100,14 @@ class BlockIndex:
             wave = order[:, done : done * _WAVE_GROWTH + 1]
             done += wave.shape[1]
             is_due = np.zeros(bounds.shape[::-1], bool)
-            # A block whose bound equals the k-th score may still win a tie.
             np.put_along_axis(is_due.T, wave, np.take_along_axis(bounds, wave, 1) >= scores[:, -1:], 1)
             if not is_due.any():
                 break
             for block in np.flatnonzero(is_due.any(axis=1)):
                 due = np.flatnonzero(is_due[block])
-                due = due[bounds[due, block] >= scores[due, -1]]
-                self._score_block(block, due, query_ids, queries, scores, ids)
+                bound, kth = bounds[due, block], scores[due, -1]
+                may_win_tie = (bound == kth) & (self._smallest_ids[block] < ids[due, -1])
+                self._score_block(block, due[(bound > kth) | may_win_tie], query_ids, queries, scores, ids)
 
         found = scores != _NO_SCORE
         return pa.record_batch([np.repeat(query_ids, found.sum(axis=1)), ids[found], scores[found]], schema=_HIT)
@@ -129,6 +134,11 @@ def _complete(rows: DataFrame) -> DataFrame:
     return complete.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<bigint>) AS vector")
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    """Repeats are merged where they are read, so an id that most rows have cannot overfill its shard."""
+    return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
 def _parts_needed(rows: DataFrame) -> int:
     padded_bytes = rows.selectExpr("8 * count(*) * (1 + max(size(vector)))").first()[0]
     return math.ceil((padded_bytes or 1) / SHARD_BYTES)
@@ -153,17 +163,42 @@ def _search_shard(shard: pa.Table, group: pa.Table, k: int, block_rows: int) ->
 
 
 def _as_matrix(rows: pa.Table, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct ids in ascending order, and a row of ``dimensions`` components for each."""
+    """The ids in ascending order, and a row of ``dimensions`` components for each."""
     ids, lengths = rows["vec_id"].to_numpy(), pc.list_value_length(rows["vector"]).to_numpy()
     matrix = np.zeros((len(ids), dimensions), np.int64)
     matrix[np.arange(dimensions) < lengths[:, None]] = pc.list_flatten(rows["vector"]).to_numpy()
     order = np.argsort(ids)
-    if not starts_run(ids[order]).all():
-        order = np.lexsort((*matrix.T[::-1], ids))
-        order = order[starts_run(ids[order])]
     return ids[order], matrix[order]
 
 
+def _alike_together(vectors: np.ndarray, block_rows: int) -> np.ndarray:
+    """An order that tightens the bounds of blocks. It decides how many are skipped, but never a result.
+
+    Rows are sorted along the direction in which they spread most, and cut at the widest gap in the middle half. Each
+    side is then ordered likewise, until it fits a block.
+    """
+    order, pending = np.arange(len(vectors)), [(0, len(vectors))]
+    while pending:
+        start, end = pending.pop()
+        if end - start <= block_rows:
+            continue
+        positions = _along_widest_spread(vectors[order[start:end]])
+        ranked, margin = np.argsort(positions, kind="stable"), (end - start) // 4
+        order[start:end] = order[start:end][ranked]
+        cut = start + margin + 1 + int(np.diff(positions[ranked[margin : len(ranked) - margin]]).argmax())
+        pending += [(start, cut), (cut, end)]
+    return order
+
+
+def _along_widest_spread(vectors: np.ndarray) -> np.ndarray:
+    """Each row's position along about the first principal axis, by power iteration from the outermost row."""
+    centred = vectors - vectors.mean(axis=0)
+    direction = centred[np.einsum("ij,ij->i", centred, centred).argmax()]
+    for _ in range(_POWER_STEPS):
+        direction = (centred @ direction) @ centred
+    return centred @ direction
+
+
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     products = queries @ vectors.T
     if products.dtype == object:
