@@ -57,6 +57,24 @@ def test_a_crowded_anchor_is_sliced_without_losing_links(table, monkeypatch):
     assert_groups_of_all_pairs(table, prints, 3)
 
 
+def test_crowds_with_different_homes_meet_without_losing_links(table, monkeypatch):
+    monkeypatch.setattr(simhash, "ROWS_PER_SLICE", 50)
+    chance = random.Random(0)
+    crowd = [0xDEADBEEF << 32 | chance.getrandbits(32) for _ in range(330)]
+    neighbours = [flipped(chance, base, 2, among=32) ^ 1 << chance.choice([33, 33, 40]) for base in crowd]
+    assert_groups_of_all_pairs(table, crowd + neighbours, 3)
+
+
+def test_a_crowd_fills_no_cell_and_is_multiplied_only_at_its_home(table, monkeypatch):
+    monkeypatch.setattr(simhash, "ROWS_PER_SLICE", 100)
+    chance = random.Random(0)
+    crowd = numbered([1 << 32 | chance.getrandbits(32) for _ in range(2_000)])
+    cells = simhash.deal_into_cells(table(crowd, "node bigint, fingerprint bigint")).groupBy("anchor", "cell").count()
+    [(largest, copies)] = rows_of(cells.selectExpr("max(count) AS largest", "sum(count) AS copies"))
+    most_anchors, other_slices = 34, 19
+    assert largest < 300 and copies <= len(crowd) * (most_anchors + 2 * other_slices)
+
+
 def test_a_long_chain_of_links_is_one_group(table):
     prints = [(1 << ones) - 1 for ones in range(0, 64, 3)]
     assert_groups_of_all_pairs(table, random.Random(0).sample(prints, len(prints)), 3)

@@ -105,6 +105,33 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
+def deal_into_cells(distinct: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
+    """Copy rows of ``node`` and ``fingerprint`` so that close ones share an ``anchor`` and ``cell``, one ``is_home``.
+
+    Most anchors are one cell. A crowded one is a grid: each slice of the fingerprints that are at home there meets
+    each slice of all its fingerprints in a cell of their own. So a crowd is not multiplied at the anchors that it only
+    visits. An anchor has only so many halves within reach, so it cannot be crowded unless some of them are common.
+    """
+    reach = _COVERING_RADIUS + max_distance // 2
+    low, high = f"fingerprint & {2**_HALF_BITS - 1}", f"shiftrightunsigned(fingerprint, {_HALF_BITS}) + {2**_HALF_BITS}"
+    halves = distinct.selectExpr("node", "fingerprint", f"explode(array({low}, {high})) AS half")
+
+    common = halves.groupBy("half").count().where(F.col("count") >= COMMON_HALF_ROWS)
+    slices = F.expr(f"ceil(sum(count) / {ROWS_PER_SLICE}) AS slices")
+    home_slices = F.expr(f"greatest(ceil(sum(count) FILTER (WHERE is_home) / {ROWS_PER_SLICE}), 1) AS home_slices")
+    crowded = _at_anchors(common, reach).groupBy("anchor").agg(slices, home_slices).where("slices > 1")
+
+    # From a row's own cell, the steps back visit the other home slices, and the steps on receive the other slices.
+    steps = "sequence(1 - home_slices, if(is_home, slices - 1, 0))"
+    cell = "pmod(lot + least(step, 0), home_slices) * slices + pmod(lot + greatest(step, 0), slices)"
+    return (
+        join_lookup(_at_anchors(halves, reach), crowded, ["anchor"], "left")
+        .fillna({"slices": 1, "home_slices": 1})
+        .selectExpr("*", "hash(fingerprint) AS lot", f"explode({steps}) AS step")
+        .selectExpr("anchor", f"{cell} AS cell", "is_home AND step >= 0 AS is_home", "node", "fingerprint")
+    )
+
+
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
     # On bytes, lower and split know only ASCII.
     words = text.lower().split()
@@ -143,26 +170,9 @@ def _at_anchors(halves: DataFrame, reach: int) -> DataFrame:
 
 
 def _links(distinct: DataFrame, max_distance: int) -> DataFrame:
-    """Enough links of a ``node`` to a smaller ``root`` to connect all close fingerprints.
-
-    The rows of a crowded anchor are dealt into slices, and each pair of slices is a cell that goes to a task of its
-    own. An anchor has only so many halves within reach, so it cannot be crowded unless some of them are common.
-    """
-    reach = _COVERING_RADIUS + max_distance // 2
-    low, high = f"fingerprint & {2**_HALF_BITS - 1}", f"shiftrightunsigned(fingerprint, {_HALF_BITS}) + {2**_HALF_BITS}"
-    halves = distinct.selectExpr("node", "fingerprint", f"explode(array({low}, {high})) AS half")
-
-    common = halves.groupBy("half").count().where(F.col("count") >= COMMON_HALF_ROWS)
-    needed = F.ceil(F.sum("count") / ROWS_PER_SLICE).alias("slices")
-    crowded = _at_anchors(common, reach).groupBy("anchor").agg(needed).where("slices > 1")
-    cells = (
-        join_lookup(_at_anchors(halves, reach), crowded, ["anchor"], "left")
-        .fillna({"slices": 1})
-        .selectExpr("*", "pmod(xxhash64(fingerprint), slices) AS own", "explode(sequence(0, slices - 1)) AS other")
-        .selectExpr("anchor", "least(own, other) * slices + greatest(own, other) AS cell", "is_home", *distinct.columns)
-    )
-    in_cells = cells.repartition("anchor", "cell").sortWithinPartitions("anchor", "cell")
-    return in_cells.mapInArrow(lambda batches: _compare_in_cells(batches, max_distance), "node bigint, root bigint")
+    """Enough links of a ``node`` to a smaller ``root`` to connect all close fingerprints."""
+    cells = deal_into_cells(distinct, max_distance).repartition("anchor", "cell").sortWithinPartitions("anchor", "cell")
+    return cells.mapInArrow(lambda batches: _compare_in_cells(batches, max_distance), "node bigint, root bigint")
 
 
 def _compare_in_cells(batches: Batches, max_distance: int) -> Iterator[pa.RecordBatch]:
