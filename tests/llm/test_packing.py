@@ -8,8 +8,10 @@ from tokenizers import Tokenizer
 
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, numbered, prose
-from viewtally.llm.packing import assemble_sequences, pack_documents, plan_slots
+from viewtally.llm import packing
+from viewtally.llm.packing import assemble_sequences, pack_documents, place_pieces, plan_slots
 from viewtally.llm.tokenizing import tokenizer_file
+from viewtally.session import temporary_settings
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -45,7 +47,8 @@ def test_a_piece_that_no_sequence_holds_is_refused():
         plan_slots({25: 1}, 24)
 
 
-def test_every_token_is_packed_once_and_without_gaps(table, small_batches):
+def test_every_token_is_packed_once_and_without_gaps(table, small_batches, monkeypatch):
+    monkeypatch.setattr(packing, "TOKENS_PER_SALT", 100)
     lengths_around_a_sequence = [" a" * words for words in (62, 63, 64, 127)]
     texts = [*ODD_TEXTS, *lengths_around_a_sequence, prose(0, 30_000), *(prose(seed, seed % 20) for seed in range(150))]
     docs = [*numbered(texts), (3, "one"), (3, "another text"), (None, "no id")]
@@ -68,5 +71,15 @@ def test_every_token_is_packed_once_and_without_gaps(table, small_batches):
     assert dict(rows_of(assemble_sequences(placed), "sequence_id", "ids")) == sequences
 
 
+def test_full_pieces_are_spread_evenly_and_placed_alike_on_any_number_of_tasks(spark, small_batches):
+    pieces = spark.range(40_000).selectExpr("id div 1000 AS doc_id", "int(id % 1000) AS piece", "2048L AS length")
+    on_few_tasks = rows_of(place_pieces(pieces), "sequence_id", "doc_id", "piece")
+    assert [row[0] for row in on_few_tasks] == list(range(40_000))
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "20"}):
+        on_many = rows_of(place_pieces(pieces).selectExpr("sequence_id", "doc_id", "piece", "spark_partition_id()"))
+    assert [row[:3] for row in on_many] == on_few_tasks
+    assert max(Counter(row[3] for row in on_many).values()) < 1.5 * 40_000 / 20
+
+
 def test_no_documents_give_no_pieces(table):
     assert rows_of(pack_documents(table([]), tokenizer_file(VOCABULARY), end_id=0)) == []

@@ -5,6 +5,8 @@ The plan is a list of runs of slots, whose size depends on the sequence length b
 then takes the slot that its rank among the pieces of its length points to.
 """
 
+import json
+import math
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
@@ -21,6 +23,9 @@ from viewtally.operators.scaling import stored
 from viewtally.sources.literals import literal_rows
 
 SEQUENCE_LENGTH = 2048
+TOKENS_PER_SALT = 2**16
+MAX_SALTS = 2**20
+
 _PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _ID_TYPE = np.dtype("<u4")
 
@@ -117,7 +122,7 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``. Other columns stay.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Pieces of equal length take their slots
-    in the order of a hash of their id, which mixes the corpus.
+    in the order of a hash of their id, which mixes the corpus and does not depend on Spark's settings.
     """
     spark = pieces.sparkSession
     pieces = stored(pieces.drop("sequence_id", "offset"))
@@ -127,7 +132,7 @@ def place_pieces(pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH) -> D
 
     place = "(rank - first_rank)"
     return (
-        _ranked_within_length(pieces)
+        _ranked_within_length(pieces, histogram)
         .join(F.broadcast(slots), "length")
         .where(f"{place} BETWEEN 0 AND pieces - 1")
         .selectExpr(
@@ -153,9 +158,15 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_within_length(pieces: DataFrame) -> DataFrame:
-    """Each piece as ``row``, with its ``length`` and ``rank``. Every length is spread over many tasks by a salt."""
-    salts = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _ranked_within_length(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
+    """Each piece as ``row``, with its ``length`` and ``rank``.
+
+    A length is salted in proportion to its tokens. Full pieces may hold most of the corpus, and still fall into
+    groups so small that every task gets about the same number of them.
+    """
+    tokens = (length * histogram.get(length, 0) for length in range(max(histogram, default=0) + 1))
+    salts_by_length = [min(math.ceil(count / TOKENS_PER_SALT), MAX_SALTS) for count in tokens]
+    salts = F.from_json(F.lit(json.dumps(salts_by_length)), "array<bigint>")[F.col("length").cast("int")]
     lot = F.xxhash64("doc_id", "piece")
     salted = pieces.select("length", F.pmod(lot, F.lit(salts)).alias("salt"), lot.alias("lot"), F.expr("struct(*) row"))
     earlier_salts = Window.partitionBy("length").orderBy("salt")
