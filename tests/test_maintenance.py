@@ -22,6 +22,7 @@ from viewtally.plans import archive as archive_queries
 from viewtally.plans import count_tables, sql_parts
 from viewtally.plans.workspace import Workspace
 from viewtally.schemas import COUNT_COLUMNS, COUNT_UPDATE, DECODED_RECORD, RAW_FILE, TOPIC_RECORD, VIEW, VIEW_COLUMNS
+from viewtally.session import temporary_settings
 from viewtally.sources.datasets import load
 from viewtally.sources.raw_archive import RawArchive, lines_of_files
 from viewtally.sources.storage import BatchId
@@ -312,3 +313,11 @@ def test_file_groups_match_a_walk_over_all_files(frame, group_bytes, sizes):
         cycle, (first, _, count, size, joined) = (folder, checkpoint // 5), groups[-1]
         groups[-1] = (first, folder, count + 1, size + len(text), joined + text)
     assert rows_of(concatenate_small_files(frame(files, RAW_FILE), group_bytes)) == sorted(groups)
+
+
+def test_groups_of_files_go_on_across_batches_and_take_null_as_empty(spark, frame):
+    texts = ["é", None, "", "ab", "a", None, "abcdef"] * 100
+    files = frame([(number, "folder", 0, text) for number, text in enumerate(texts)], RAW_FILE)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        groups = rows_of(concatenate_small_files(files, group_bytes=4))
+    assert [group[2:] for group in groups] == [(4, 4, "éab"), (3, 7, "aabcdef")] * 100

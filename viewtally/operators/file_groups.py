@@ -25,15 +25,18 @@ from viewtally.operators.ordered import BLOCK, in_blocks
 from viewtally.operators.scaling import join_lookup
 
 _ORDER = ["folder", "checkpoint_no", "file_id"]
-_GROUP = "first_file_id bigint, folder string, file_count bigint, byte_count bigint, file_text string"
 
 
 def concatenate_small_files(files: DataFrame, group_bytes: int = 1_024, checkpoints: int = 5) -> DataFrame:
-    """One row per group: its first file, folder, number of files, bytes, and the texts joined in order."""
+    """One row per group: its first file, folder, number of files, bytes, and the texts joined in order.
+
+    A file whose text is null counts as an empty one.
+    """
     if group_bytes < 1 or checkpoints < 1:
         raise ValueError("the group size and the number of checkpoints must be positive")
     cycle = F.concat_ws(" ", slot("checkpoint_no", checkpoints), "folder")
-    files = in_blocks(files, _ORDER).withColumns({"cycle": cycle, "bytes": F.octet_length("file_text")})
+    size = F.expr("coalesce(octet_length(file_text), 0L)")
+    files = in_blocks(files, _ORDER).withColumns({"cycle": cycle, "bytes": size})
     overhangs = _chain(_summarise(files.drop("file_text"), group_bytes), group_bytes)
 
     hangs_over = "last_cycle IS NULL OR cycle = last_cycle AND (checkpoint_no, file_id) <= (last_checkpoint, last_id)"
@@ -108,24 +111,40 @@ def _chain(summaries: DataFrame, full: int) -> DataFrame:
 
 
 def _join_texts(in_order: DataFrame, full: int) -> DataFrame:
-    def groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-        """The groups that each batch completes, and at the end the last one."""
-        begun, place = [], None
-        for batch in batches:
-            for file in batch.to_pylist():
-                if (file["home"], file["cycle"]) != place or begun[-1]["byte_count"] >= full:
-                    place, first = (file["home"], file["cycle"]), {"first_file_id": file["file_id"]}
-                    begun.append(first | {"folder": file["folder"], "file_count": 0, "byte_count": 0, "file_text": []})
-                begun[-1]["file_count"] += 1
-                if file["bytes"]:
-                    begun[-1]["byte_count"] += file["bytes"]
-                    begun[-1]["file_text"].append(file["file_text"])
-            yield begun[:-1]
-            begun = begun[-1:]
-        yield begun
+    """Each file starts as a group of one. A batch's last group may be open, so it is put before the next batch."""
+
+    def merged(groups: pa.RecordBatch) -> pa.RecordBatch:
+        changes = (pc.not_equal(groups[name][1:], groups[name][:-1]) for name in ("home", "cycle"))
+        must_close = np.append(pc.or_(*changes).to_numpy(zero_copy_only=False), True)
+        weights = np.where(must_close, full, groups["byte_count"].to_numpy())
+        ends = np.cumsum(weights)
+        following = (np.searchsorted(ends, ends - weights + full) + 1).tolist()
+        bounds = [0]
+        while bounds[-1] < len(following):
+            bounds.append(following[bounds[-1]])
+
+        starts = np.array(bounds[:-1])
+        firsts = {name: groups[name].take(starts) for name in ("home", "cycle", "first_file_id", "folder")}
+        sums = {name: np.add.reduceat(groups[name].to_numpy(), starts) for name in ("file_count", "byte_count")}
+        texts = groups["file_text"]
+        joined = pc.binary_join(pa.ListArray.from_arrays(bounds, texts), pa.scalar("", texts.type))
+        return pa.record_batch(firsts | sums | {"file_text": joined}, schema=groups.schema)
 
     def join(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for complete in filter(None, groups(batches)):
-            yield pa.RecordBatch.from_pylist([group | {"file_text": "".join(group["file_text"])} for group in complete])
-
-    return in_order.mapInArrow(join, _GROUP)
+        last = []
+        for batch in filter(len, batches):
+            groups = merged(pa.concat_batches([*last, batch]))
+            yield groups[:-1]
+            last = [groups[-1:]]
+        yield from last
+
+    singles = in_order.selectExpr(
+        "home",
+        "cycle",
+        "file_id AS first_file_id",
+        "folder",
+        "1L AS file_count",
+        "bytes AS byte_count",
+        "coalesce(file_text, '') AS file_text",
+    )
+    return singles.mapInArrow(join, singles.schema).drop("home", "cycle")
