@@ -13,7 +13,7 @@ from tests.made_up import instant, spoil_rows
 from viewtally.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from viewtally.plans import count_tables, live, sql_parts
 from viewtally.plans.workspace import Workspace
-from viewtally.schemas import DECODED_RECORD
+from viewtally.schemas import COUNT_UPDATE, DECODED_RECORD
 from viewtally.sources import table as tables
 from viewtally.sources.datasets import load
 from viewtally.sources.storage import BatchId
@@ -21,7 +21,7 @@ from viewtally.streaming.frequent import FrequentPagesJob
 from viewtally.streaming.replay import Replay, even_pieces
 from viewtally.streaming.sessions import SessionJob
 from viewtally.streaming.silence import SilenceJob
-from viewtally.streaming.updates import HourlyTotalsJob
+from viewtally.streaming.updates import HourlyTotalsJob, UpdateMergeJob
 from viewtally.streaming.watermarked import DistinctCountJob, LiveCountJob, SlidingCountJob
 
 
@@ -160,3 +160,23 @@ def test_frequent_pages_keep_their_bounds_with_far_more_addresses_than_counters(
         seen.update(pages)
         assert job.summary.read().count() <= 49
     assert_lists_the_frequent(rows_of(job.pages.read()), seen, shortfall=0.02, min_share=0.05)
+
+
+def test_a_few_updates_read_only_the_applied_ids_of_their_own_hours(workspace, frame):
+    job = UpdateMergeJob(workspace)
+
+    def merge(number: int, update_id: int, *hours: int) -> None:
+        updates = [(update_id, instant(0), "A", instant(hour * HOUR_MS), update_id) for hour in hours]
+        job.process(frame(updates, COUNT_UPDATE), BatchId("run", number))
+
+    merge(0, 1, *range(1, 23))
+    (rest_of_the_day,) = job.applied.folders()
+    merge(1, 5, 0)
+    spoil_rows(Path(job.applied.path, rest_of_the_day))
+    merge(2, 3, 0, 23)
+    assert rows_of(job.counts.read().where("view_count > 1"), "window_start", "view_count") == [
+        (instant(0), 5),
+        (instant(23 * HOUR_MS), 3),
+    ]
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        merge(3, 9, 12)

@@ -79,11 +79,16 @@ def within_days(instant: str, first: date, last: date) -> Column:
 
 def around_days(instant: str, days: Iterable[date]) -> Column:
     """A filter that lets a scan skip data. It passes these UTC days, and others only if these are widely scattered."""
-    return _in_ranges(instant, _covering_ranges(map(epoch_ms, days), DAY_MS), "timestamp_millis({})")
+    return around_periods(instant, map(epoch_ms, days), DAY_MS)
+
+
+def around_periods(instant: str, starts_ms: Iterable[int], length_ms: int) -> Column:
+    """Like ``around_days``, for periods of any length."""
+    return _in_ranges(instant, _covering_ranges(starts_ms, length_ms), "timestamp_millis({})")
 
 
 def in_periods(ms: str, starts_ms: Iterable[int], length_ms: int) -> Column:
-    """Like ``around_days``, for epoch milliseconds and periods of any length."""
+    """Like ``around_periods``, for a column of epoch milliseconds."""
     return _in_ranges(ms, _covering_ranges(starts_ms, length_ms), "{}L")
 
 

@@ -27,7 +27,9 @@ LAYOUTS = {
         "postcode string, day_start timestamp, users binary", day=("event_day", "day_start"), regroup=True
     ),
     "postcode_view_count": Layout(f"{schemas.COUNT}, written_by string", _WINDOW_DAY, COUNT_KEY),
-    "applied_update": Layout("postcode string, window_start timestamp, update_id bigint", _WINDOW_DAY, COUNT_KEY),
+    "applied_update": Layout(
+        "postcode string, window_start timestamp, update_id bigint", _WINDOW_DAY, COUNT_KEY, sorted_by="window_start"
+    ),
     "count_publication": Layout("postcode string, window_start timestamp, published_in timestamp", _WINDOW_DAY),
     "live_view_count": _COUNTS,
     "distinct_view_count": _COUNTS,

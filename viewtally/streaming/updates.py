@@ -1,12 +1,11 @@
 """Jobs downstream of a stream of count updates, which may be repeated and out of order."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from viewtally.functions.times import HOUR_MS, period_start
+from viewtally.functions.times import HOUR_MS, around_periods, epoch_ms, period_start, utc_day, utc_hour_of_day
 from viewtally.operators.counts import hourly_totals, latest_updates, written_by
-from viewtally.operators.scaling import cached, days_present
+from viewtally.operators.scaling import cached
 from viewtally.schemas import COUNT_KEY
 from viewtally.session import side_by_side
 from viewtally.sources.storage import BatchId
@@ -14,6 +13,18 @@ from viewtally.sources.warehouse import Warehouse
 from viewtally.streaming.job import WarehouseJob
 
 
+class _Touched:
+    """The days and hours that some updates fall in, so that a lookup of their keys skips the rest of a table."""
+
+    def __init__(self, updates: DataFrame):
+        by_day = updates.groupBy(utc_day("window_start")).agg(F.collect_set(utc_hour_of_day("window_start"))).collect()
+        self.days = [day for day, _ in by_day]
+        self._hours_ms = [epoch_ms(day) + hour * HOUR_MS for day, hours in by_day for hour in hours]
+
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        return rows.where(around_periods("window_start", self._hours_ms, HOUR_MS))
+
+
 class UpdateMergeJob(WarehouseJob):
     """Applies updates to ``postcode_view_count``, one commit per micro-batch.
 
@@ -33,16 +44,16 @@ class UpdateMergeJob(WarehouseJob):
     def process(self, rows: DataFrame, batch: BatchId) -> None:
         if self.applied.has(batch):
             return
-        days = days_present(rows, "window_start")
-        applied = self.applied.read(days).selectExpr(*COUNT_KEY, "update_id AS applied_id")
+        touched = _Touched(rows)
+        applied = self.applied.read(touched.days, touched.narrow).selectExpr(*COUNT_KEY, "update_id AS applied_id")
         newer = latest_updates(rows).join(applied, COUNT_KEY, "left").where("(update_id <= applied_id) IS NOT TRUE")
         with cached(newer):
             record, _ = side_by_side(
-                self.spark, lambda: self.applied.stage(newer), lambda: self._apply(newer, days, batch)
+                self.spark, lambda: self.applied.stage(newer), lambda: self._apply(newer, touched, batch)
             )
         self.applied.commit_upsert(record, batch)
 
-    def _apply(self, updates: DataFrame, days: list[date], batch: BatchId) -> None:
+    def _apply(self, updates: DataFrame, touched: _Touched, batch: BatchId) -> None:
         self.counts.stream_upsert(written_by("merge", updates), batch)
 
 
@@ -61,12 +72,12 @@ class HourlyTotalsJob(UpdateMergeJob):
         if not self.hours.exists():
             self.hours.append(hourly_totals(self.counts.read()))
 
-    def _apply(self, updates: DataFrame, days: list[date], batch: BatchId) -> None:
-        super()._apply(updates, days, batch)
+    def _apply(self, updates: DataFrame, touched: _Touched, batch: BatchId) -> None:
+        super()._apply(updates, touched, batch)
         hour = period_start("window_start", HOUR_MS).alias("hour_start")
-        touched = updates.select("postcode", hour).distinct()
+        keys = updates.select("postcode", hour).distinct()
 
         def in_touched_hours(counts: DataFrame) -> DataFrame:
-            return counts.select("*", hour).join(touched, touched.columns, "left_semi").drop("hour_start")
+            return touched.narrow(counts).select("*", hour).join(keys, keys.columns, "left_semi").drop("hour_start")
 
-        self.hours.stream_upsert(hourly_totals(self.counts.read(days, in_touched_hours)), batch)
+        self.hours.stream_upsert(hourly_totals(self.counts.read(touched.days, in_touched_hours)), batch)
