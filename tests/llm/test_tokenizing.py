@@ -1,6 +1,9 @@
+import json
 from itertools import pairwise
 from pathlib import Path
+from unittest.mock import Mock
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -44,3 +47,41 @@ def test_a_tokenizer_that_merges_across_spaces_gets_whole_texts():
     encoder = Encoder(tokenizer.to_str(), end_id=7)
     assert not encoder.by_words
     assert_same_ids(encoder, tokenizer, ["e e e", None])
+
+
+def test_remembered_words_add_nothing_to_the_work_on_a_text(vocabulary):
+    encoder, pool = Encoder(vocabulary[1].to_str(), end_id=7), pa.default_memory_pool()
+
+    def allocated_for(text: str) -> int:
+        before = pool.total_bytes_allocated()
+        encoder.encode(text_array([text]))
+        return pool.total_bytes_allocated() - before
+
+    at_first = allocated_for(prose(1, 100))
+    allocated_for(prose(2, 50_000))
+    assert allocated_for(prose(3, 100)) < 2 * at_first
+
+
+def test_words_of_letters_go_straight_to_the_model(vocabulary, monkeypatch):
+    encoder, tokenizer = vocabulary
+    watched = Mock(wraps=tokenizer, model=tokenizer.model)
+    monkeypatch.setattr(encoder, "_tokenizer", watched)
+    assert_same_ids(encoder, tokenizer, [prose(3, 500, letters="abcXYZéÜßΣжש")])
+    watched.encode.assert_not_called()
+
+
+def test_every_character_gives_the_same_ids_anywhere_in_a_word(vocabulary):
+    assert_same_ids(*vocabulary, ["{0}e e{0} {0}{0} E{0}s\n{0}t".format(chr(code)) for code in range(0x900)])
+
+
+@pytest.mark.parametrize(
+    "steps, added",
+    [
+        ({"normalizer": {"type": "Replace", "pattern": {"String": "ph"}, "content": "f"}}, []),
+        ({}, ["phan"]),
+    ],
+)
+def test_steps_and_added_tokens_that_span_letters_are_not_left_out(vocabulary, steps, added):
+    tokenizer = Tokenizer.from_str(json.dumps(json.loads(vocabulary[1].to_str()) | steps))
+    tokenizer.add_tokens(added)
+    assert_same_ids(Encoder(tokenizer.to_str(), end_id=7), tokenizer, ["an elephant in a photograph"])

@@ -2,10 +2,14 @@
 
 Most tokenizers never join a word to the space or punctuation after it, so a text's ids are its words' ids in a row.
 Words repeat so often that looking them up is several times faster than encoding every text.
+
+Most of the remaining time goes to words not seen before. Where the tokenizer is known to keep a word of letters in one
+piece, such a *plain* word goes straight to its model, which takes less than half the time of all its steps.
 """
 
 import json
 import os
+import string
 from pathlib import Path
 
 import numpy as np
@@ -17,11 +21,13 @@ from tokenizers import Tokenizer
 
 from viewtally.llm.arrays import bytes_of, cut_at, offsets_of
 from viewtally.llm.frames import shared
+from viewtally.llm.word_cache import WordCache
 
 SLICE_BYTES = 4 * 2**20
 REMEMBERED_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 32
 _WORDS_AT_ONCE = 8_192
+_ID_TYPE = np.dtype(np.int32)
 
 # A tokenizer is used word by word only if that gives the same ids as encoding these texts whole.
 _PROBES = [
@@ -29,6 +35,16 @@ _PROBES = [
     " é è\N{NO-BREAK SPACE} ß, 中文 。 ΟΔΟΣ. x \N{COMBINING ACUTE ACCENT} 😀 \r\n});\nself.name = f(x):\n",
 ]
 
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x800))))
+# The steps that keep a run of these letters in one piece, and change none of them because of its neighbours.
+_LETTERWISE_STEPS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}},
+    {"type": "ByteLevel", "add_prefix_space": False},
+]
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
@@ -48,15 +64,18 @@ class Encoder:
 
     def __init__(self, definition: str, end_id: int):
         self._end_id = end_id
-        self._words = pa.array([], pa.string())
-        self._word_ids = pa.array([], pa.list_(pa.int32()))
+        self._cache = None
 
         unwanted = dict.fromkeys(["truncation", "padding", "post_processor"])
-        self._tokenizer = Tokenizer.from_str(json.dumps(json.loads(definition) | unwanted))
+        settings = json.loads(definition) | unwanted
+        self._tokenizer = Tokenizer.from_str(json.dumps(settings))
+        self._spelling = _spelling_of(self._tokenizer) if _keeps_letters_together(settings) else {}
         added = self._tokenizer.get_added_tokens_decoder().values()
         probes = pa.array(_PROBES + [f"a {token.content} b{token.content}." for token in added])
         whole, apart = self._encode_whole(probes), self._encode_whole(_split_words(probes)[0])
         self.by_words = whole.values.equals(apart.values) and whole.equals(self._encode_by_words(probes))
+        # Each worker starts a cache of its own, so none is sent to them.
+        self._cache = None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which they start and end. Null is empty."""
@@ -71,29 +90,43 @@ class Encoder:
     def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
         words, first_words = _split_words(texts)
         words = words.dictionary_encode()
-        ids = self._look_up(words.dictionary).take(words.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+        ids, offsets = bytes_of(self._look_up(words.dictionary).take(words.indices))
+        return pa.ListArray.from_arrays(offsets[first_words] // _ID_TYPE.itemsize, ids.view(_ID_TYPE))
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
+    def _look_up(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. When memory is full, only the words of this call stay remembered."""
-        # Hashing the few words asked for, and probing with the many known ones, keeps the hash table small.
-        asked_as = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-
-        portions = (new[start : start + _WORDS_AT_ONCE] for start in range(0, len(new), _WORDS_AT_ONCE))
-        self._word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_words, portions)])
-        self._words = pa.concat_arrays([self._words, new])
-        ids = self._word_ids.take(places)
-        if self._words.nbytes + self._word_ids.nbytes > REMEMBERED_BYTES:
-            self._words, self._word_ids = words, ids
-        # Arrow would hold on to the memory of the arrays that were just outgrown.
+        self._cache = self._cache or WordCache()
+        ids = self._cache.look_up(words, self._encode_words)
+        if self._cache.nbytes > REMEMBERED_BYTES:
+            self._cache = WordCache()
+            self._cache.look_up(words, lambda _: ids)
+        # Arrow would hold on to the memory of the arrays that were just used.
         pa.default_memory_pool().release_unused()
         return ids
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Each word's ids as bytes, which Arrow copies at once where it would copy a list id by id."""
+        is_plain, parts = self._is_plain(words), []
+        for encode, chosen in ((self._encode_plain, is_plain), (self._encode_in_runs, ~is_plain)):
+            some = words.filter(chosen)
+            parts += [encode(some[start : start + _WORDS_AT_ONCE]) for start in range(0, len(some), _WORDS_AT_ONCE)]
+        places = np.where(is_plain, is_plain.cumsum(), is_plain.sum() + (~is_plain).cumsum()) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _is_plain(self, words: pa.Array) -> np.ndarray:
+        if not self._spelling:
+            return np.zeros(len(words), bool)
+        known = "".join(map(chr, self._spelling))
+        return pc.match_substring_regex(words, f"^[{known}][{known.strip()}]+$").to_numpy(zero_copy_only=False)
+
+    def _encode_plain(self, words: pa.Array) -> pa.Array:
+        tokenize, ids, offsets = self._tokenizer.model.tokenize, [], [0]
+        for word in words.to_numpy(zero_copy_only=False):
+            ids += [token.id for token in tokenize(word.translate(self._spelling))]
+            offsets.append(len(ids))
+        return _as_bytes(ids, np.array(offsets))
+
+    def _encode_in_runs(self, words: pa.Array) -> pa.Array:
         """Where words laid end to end would be cut apart again, they are encoded as one text, which is faster."""
         data, offsets = bytes_of(words)
         begins_call = ~_is_cut(data)[offsets]
@@ -106,7 +139,33 @@ class Encoder:
             encoding = self._tokenizer.encode(text, add_special_tokens=False)
             ids += encoding.ids
             token_starts += [first_char + start for start, _ in encoding.offsets]
-        return pa.ListArray.from_arrays(np.searchsorted(token_starts, char_offsets), pa.array(ids, pa.int32()))
+        return _as_bytes(ids, np.searchsorted(token_starts, char_offsets))
+
+
+def _as_bytes(ids: list[int], offsets: np.ndarray) -> pa.Array:
+    return cut_at(np.array(ids, _ID_TYPE), offsets * _ID_TYPE.itemsize, pa.binary()).cast(pa.large_binary())
+
+
+def _keeps_letters_together(settings: dict) -> bool:
+    """Whether every step before the model is a letterwise one, and no added token can lie inside a word of letters."""
+    steps = []
+    for stage, members in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
+        if step := settings.get(stage):
+            steps += step.get(members, [step])
+    letterwise = all(any(known.items() <= step.items() for known in _LETTERWISE_STEPS) for step in steps)
+    added = (set(token["content"]) for token in settings.get("added_tokens", []))
+    return letterwise and not any(characters.isdisjoint(string.punctuation) for characters in added)
+
+
+def _spelling_of(tokenizer: Tokenizer) -> dict[int, str]:
+    """What the model is given for each letter or leading white space that stays in one piece with the next letter."""
+    spelling = {}
+    for character in " \n" + _LETTERS:
+        text = tokenizer.normalizer.normalize_str(f"{character}a") if tokenizer.normalizer else f"{character}a"
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(text) if tokenizer.pre_tokenizer else []
+        if len(pieces) == 1 and pieces[0][0].endswith("a"):
+            spelling[ord(character)] = pieces[0][0].removesuffix("a")
+    return spelling
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -120,11 +179,10 @@ def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _is_cut(data: np.ndarray) -> np.ndarray:
     """Where a word ends: before a space or line feed that follows no white space, and between a letter and a stop."""
-    marks = np.flatnonzero((data == ord(" ")) | (data == ord("\n")) | (data == ord(".")) | (data == ord(",")))
-    before, two_before = data.take(marks - 1, mode="clip"), data.take(marks - 2, mode="clip")
+    padded = np.pad(data, (2, 1))
+    two_before, before, here = padded[:-2], padded[1:-1], padded[2:]
     after_letter = (before >= ord("a")) & (before <= ord("z"))
     # No character from U+00C0 to U+07FF, whose two bytes start with C3 to DF, is white space.
     after_visible = ((before > ord(" ")) & (before <= ord("~"))) | ((two_before >= 0xC3) & (two_before <= 0xDF))
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[marks] = np.where(data[marks] > ord(" "), after_letter, after_visible)
-    return is_cut
+    is_space, is_stop = (here == ord(" ")) | (here == ord("\n")), (here == ord(".")) | (here == ord(","))
+    return (is_space & after_visible) | (is_stop & after_letter)
